@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from schemaledger.distributed.joins import lookup
 from schemaledger.distributed.ordered import previous, with_running
 from schemaledger.distributed.scratch import materialize, materialize_with
 from schemaledger.functions.aggregates import heaviest
@@ -41,32 +40,32 @@ def change_activity_cube(events: DataFrame) -> DataFrame:
 def most_changed_objects(events: DataFrame, top: int = 5) -> DataFrame:
     """Each database's most often changed objects, with their logins and rebuilds."""
     history = materialize(events.select(*OBJECT_KEY, *EVENT_ORDER, "operation", login_key()))
-    # Spark applies the limit on a rank in every task before it shuffles a database's objects.
-    busiest_first = Window.partitionBy("db_id").orderBy(F.desc("event_count"), *FLEET_NAME)
-    ranked = materialize(
-        history.groupBy(*OBJECT_KEY)
-        .agg(F.count("*").alias("event_count"))
-        .withColumn("churn_rank", F.row_number().over(busiest_first))
-        .where(F.col("churn_rank") <= top)
-        .join(history.groupBy("db_id").agg(F.count("*").alias("db_events")), "db_id")
-    )
-    their_events = lookup(history, ranked, OBJECT_KEY, "left_semi")
-    details = (
-        with_running(their_events, OBJECT_KEY, EVENT_ORDER, before=previous("operation"))
+    is_rebuild = F.expr("before = 'DROP' AND operation = 'CREATE'")
+    objects = (
+        with_running(history, OBJECT_KEY, EVENT_ORDER, before=previous("operation"))
         .groupBy(*OBJECT_KEY)
         .agg(
+            F.count("*").alias("event_count"),
             F.count_distinct(F.nullif("login_key", F.lit(""))).alias("login_count"),
-            F.expr("count_if(before = 'DROP' AND operation = 'CREATE')").alias("rebuild_count"),
+            F.count_if(is_rebuild).alias("rebuild_count"),
         )
     )
-    return ranked.join(details, OBJECT_KEY).selectExpr(
-        "db_id",
-        "churn_rank",
-        *FLEET_NAME,
-        "event_count",
-        "login_count",
-        "rebuild_count",
-        "event_count / db_events AS db_share",
+    totals = history.groupBy("db_id").agg(F.count("*").alias("db_events"))
+    # Spark applies the limit on a rank in every task before it shuffles a database's objects.
+    busiest_first = Window.partitionBy("db_id").orderBy(F.desc("event_count"), *FLEET_NAME)
+    return (
+        objects.withColumn("churn_rank", F.row_number().over(busiest_first))
+        .where(F.col("churn_rank") <= top)
+        .join(totals, "db_id")
+        .selectExpr(
+            "db_id",
+            "churn_rank",
+            *FLEET_NAME,
+            "event_count",
+            "login_count",
+            "rebuild_count",
+            "event_count / db_events AS db_share",
+        )
     )
 
 

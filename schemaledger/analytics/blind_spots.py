@@ -62,7 +62,7 @@ def script_gaps(events: DataFrame, baseline: DataFrame, readable: DataFrame) ->
 
 
 def trace_catalog_mismatch(events: DataFrame, baseline: DataFrame) -> DataFrame:
-    """The objects whose last event contradicts the catalog, which means a lost event or a rename."""
+    """The objects whose last event contradicts the catalog: a lost event, or a rename."""
     last_id = F.max(F.struct(*EVENT_ORDER, "object_id")).getField("object_id").alias("last_id")
     latest = changes.with_live_ids(changes.roll_up(events, last_id), baseline)
     dropped = F.col("last_operation") == "DROP"
@@ -128,11 +128,11 @@ def with_polled_at(events: DataFrame, settings: DataFrame, run_log: DataFrame) -
     """
 
     def first_poll(marks: DataFrame, polls: DataFrame, by: str, name: str) -> DataFrame:
-        timed = marks.withColumn("time", F.col("change_time"))
-        first = {name: min_before("update_time")}
-        return with_later_facts(timed, polls, [by], "time", inclusive=True, **first).drop("time")
+        first = {name: min_before(F.when(F.isnull("event_seq"), F.col("change_time")))}
+        facts = polls.selectExpr(by, "update_time AS change_time")
+        return with_later_facts(marks, facts, [by], "change_time", inclusive=True, **first)
 
-    polls = run_log.where("is_success").selectExpr("source_id", "update_time", "update_time time")
+    polls = run_log.where("is_success")
     links = settings.select("source_id", "db_id").dropna().distinct()
     widely_shared = links.groupBy("source_id").count().where(F.col("count") > _MAX_POLL_COPIES)
 

@@ -6,12 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schemaledger.distributed.joins import lookup
 from schemaledger.distributed.similarity import similar_sets
-from schemaledger.functions.aggregates import ordered_list
 from schemaledger.functions.names import fold
-from schemaledger.model import OBJECT_ID, OBJECT_KEY, TABLE
-from schemaledger.operators import catalog
+from schemaledger.model import COLUMN_ID, INDEX_ID, OBJECT_ID, OBJECT_KEY, TABLE
+from schemaledger.operators import catalog, details
 from schemaledger.operators.events import delivered_events
 from schemaledger.sources.fleet import Fleet
 
@@ -22,14 +20,9 @@ def redundant_indexes(fleet: Fleet) -> DataFrame:
     An index covers another if its key starts with the other's key and it holds all the other's
     columns, as a clustered index always does. Indexes meet on that common start of their keys.
     """
-    key_column = F.when(F.col("key_no") > 0, F.col("column_no"))
-    indexes = (
-        catalog.index_key_catalog(fleet)
-        .groupBy(*catalog.INDEX_ID, "index_name", "index_kind")
-        .agg(
-            F.array_compact(ordered_list(key_column, ["key_no"])).alias("keys"),
-            F.collect_set("column_no").alias("columns"),
-        )
+    own_keys = F.filter("keys", lambda key: key["key_no"] > 0)
+    indexes = details.index_catalog(fleet).withColumns(
+        {"keys": own_keys["column_no"], "columns": F.col("keys.column_no")}
     )
     starts = F.transform("keys", lambda _, position: F.slice("keys", 1, position + 1))
     covering = indexes.select(
@@ -38,12 +31,12 @@ def redundant_indexes(fleet: Fleet) -> DataFrame:
         F.explode(starts).alias("keys"),
     )
     return (
-        indexes.where((F.col("index_kind") == catalog.PLAIN_INDEX) & (F.col("index_no") > 1))
+        indexes.where((F.col("index_kind") == details.PLAIN_INDEX) & (F.col("index_no") > 1))
         .join(covering, [*OBJECT_ID, "keys"])
         .where("index_no != other.index_no")
         .where("other.index_no = 1 OR size(array_except(columns, other.columns)) = 0")
         .selectExpr(
-            *catalog.INDEX_ID,
+            *INDEX_ID,
             "other.index_no AS covering_index_no",
             "index_name",
             "other.index_name AS covering_index_name",
@@ -55,11 +48,11 @@ def redundant_indexes(fleet: Fleet) -> DataFrame:
 def tables_without_key(fleet: Fleet) -> DataFrame:
     """The tables that have no primary key, and when the trace last saw them created."""
     constrained = (
-        catalog.constraints(fleet, "PK", "UQ")
+        details.constraints(fleet, "PK", "UQ")
         .groupBy(*OBJECT_ID)
         .agg(F.bool_or(F.col("constraint_type") == "PK").alias("has_key"))
     )
-    clustered = fleet.indexes.where("index_no = 1").select(*catalog.INDEX_ID)
+    clustered = fleet.indexes.where("index_no = 1").select(*INDEX_ID)
     created = (
         delivered_events(fleet)
         .where((F.col("operation") == "CREATE") & (F.col("object_type") == TABLE))
@@ -84,20 +77,22 @@ def tables_without_key(fleet: Fleet) -> DataFrame:
 
 def catalog_orphans(fleet: Fleet) -> DataFrame:
     """Per object, the catalog rows that refer to nothing and so drop out of its script."""
+
+    def unmatched(rows: DataFrame, target: DataFrame, on: list[str] = OBJECT_ID) -> DataFrame:
+        return rows.join(target, on, "left_anti")
+
     real_indexes = fleet.indexes.where("index_no > 0")
-    # Each rule: the rows to check, what they must find, and by which columns.
     rules = {
-        "column_without_object": (fleet.columns, fleet.objects, OBJECT_ID),
-        "index_without_object": (fleet.indexes, fleet.objects, OBJECT_ID),
-        "module_without_object": (fleet.modules, fleet.objects, OBJECT_ID),
-        "column_without_type": (fleet.columns, fleet.types, catalog.TYPE_ID),
-        "key_without_column": (fleet.index_keys, fleet.columns, catalog.COLUMN_ID),
-        "index_without_keys": (real_indexes, fleet.index_keys, catalog.INDEX_ID),
-        "table_without_columns": (fleet.objects_of_type(TABLE), fleet.columns, OBJECT_ID),
+        "column_without_object": unmatched(fleet.columns, fleet.objects),
+        "index_without_object": unmatched(fleet.indexes, fleet.objects),
+        "module_without_object": unmatched(fleet.modules, fleet.objects),
+        "column_without_type": details.typed_columns(fleet).where(F.isnull("type_name")),
+        "key_without_column": unmatched(fleet.index_keys, fleet.columns, COLUMN_ID),
+        "index_without_keys": unmatched(real_indexes, fleet.index_keys, INDEX_ID),
+        "table_without_columns": unmatched(fleet.objects_of_type(TABLE), fleet.columns),
     }
     flagged = (
-        lookup(rows, target, on, "left_anti").select(*OBJECT_ID, F.lit(name).alias("rule_name"))
-        for name, (rows, target, on) in rules.items()
+        rows.select(*OBJECT_ID, F.lit(name).alias("rule_name")) for name, rows in rules.items()
     )
     return (
         reduce(DataFrame.union, flagged)

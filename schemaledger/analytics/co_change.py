@@ -31,11 +31,12 @@ def co_change_rules(
         .select(*TRANSACTION, F.struct(*FLEET_NAME).alias("item"))
     )
     transaction_count = entries.select(*TRANSACTION).distinct().count()
+    needed = F.greatest(F.floor(F.col("support") * min_confidence), F.lit(min_count))
     supports = materialize(
         entries.groupBy("item")
         .agg(F.count("*").alias("support"))
         .where(F.col("support") >= min_count)
-        .withColumn("needed", F.greatest(F.floor(F.col("support") * min_confidence), F.lit(min_count)))
+        .withColumn("needed", needed)
     )
     pairs = _pair_counts(lookup(entries, supports, ["item"], "inner"))
 
@@ -55,7 +56,8 @@ def _pair_counts(frequent: DataFrame) -> DataFrame:
     size = F.col("count")
     tier = F.when(size > SMALL_TRANSACTION, F.ceil(F.log2(size))).otherwise(0).alias("tier")
     tiers = frequent.groupBy(*TRANSACTION).count().where(size > 1).select(*TRANSACTION, tier)
-    members, top_tier = materialize_with(lookup(frequent, tiers, TRANSACTION, "inner"), F.max("tier"))
+    tiered = lookup(frequent, tiers, TRANSACTION, "inner")
+    members, top_tier = materialize_with(tiered, F.max("tier"))
     others = members.selectExpr(*TRANSACTION, "item AS other", "support AS other_support")
     pair = ["item", "other", "support", "other_support", "needed"]
     plausible = F.expr("item != other AND other_support >= needed")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schemaledger.distributed import graphs
-from schemaledger.distributed.joins import lookup
+from schemaledger.distributed.joins import lookup, roughly_in
 from schemaledger.distributed.scratch import materialize
 from schemaledger.functions.formats import LF
 from schemaledger.functions.names import fold
@@ -43,27 +43,25 @@ def _mentions(modules: DataFrame) -> DataFrame:
 
 
 def module_dependencies(baseline: DataFrame, modules: DataFrame) -> DataFrame:
-    """Which other objects of its database each module names, and how often."""
+    """Which other objects of its database each module names, and how often.
+
+    Most words of a text are keywords and columns. They are dropped before they are shuffled, by a
+    filter of the fleet's object names. Reads `baseline` three times.
+    """
     first, second = F.get("parts", 0), F.get("parts", 1)
-    name = (
-        F.when(F.size("parts") == 1, first)
-        .when(F.size("parts") > 2, None)
-        .when(F.lower(first) == DEFAULT_SCHEMA, second)
-        .otherwise(F.concat_ws(".", first, second))
-    )
-    references = (
-        _mentions(modules)
-        .groupBy(*OBJECT_ID, fold(name).alias("name_key"))
-        .agg(F.count("*").alias("mentions"))
-    )
+    kept_first = F.when(second.isNull() | (F.lower(first) != DEFAULT_SCHEMA), first)
+    name_key = fold(F.concat_ws(".", kept_first, second)).alias("name_key")
+    named = _mentions(modules).where(F.size("parts") <= 2).select(*OBJECT_ID, name_key)
     targets = baseline.selectExpr(
         "db_id", "name_key", "object_id AS target_id", "object_type AS target_type"
     )
+    likely = roughly_in(named, ["name_key"], baseline.select("name_key"))
     return (
-        lookup(references, targets, ["db_id", "name_key"], "inner")
+        lookup(likely, targets, ["db_id", "name_key"], "inner")
         .where("object_id != target_id")
         .join(baseline.select(*OBJECT_ID), OBJECT_ID)
-        .select(*OBJECT_ID, "target_id", "target_type", "mentions")
+        .groupBy(*OBJECT_ID, "target_id", "target_type")
+        .agg(F.count("*").alias("mentions"))
     )
 
 
@@ -79,20 +77,18 @@ def broken_references(fleet: Fleet) -> DataFrame:
         F.explode(F.array(fold("object_name"), fold("type_name"))).alias("missing_name"),
     )
     schemas = fleet.objects.select("db_id", fold("schema_name").alias("missing_schema")).distinct()
+    schema, name = (fold(F.coalesce(F.get("parts", part), F.lit(""))) for part in (0, 1))
     references = (
         _mentions(fleet.modules)
         .where(F.col("name").contains(".") & (F.size("parts") == 2))
-        .select(
-            *OBJECT_ID,
-            fold(F.get("parts", 0)).alias("missing_schema"),
-            fold(F.get("parts", 1)).alias("missing_name"),
-        )
+        .select(*OBJECT_ID, schema.alias("missing_schema"), name.alias("missing_name"))
     )
+    likely = roughly_in(references, ["missing_schema"], schemas.drop("db_id"))
     return (
-        lookup(lookup(references, schemas, schema_id, "left_semi"), known, name_id, "left_anti")
+        lookup(lookup(likely, known, name_id, "left_anti"), schemas, schema_id, "left_semi")
+        .join(catalog.baseline_objects(fleet).select(*OBJECT_ID), OBJECT_ID)
         .groupBy(*OBJECT_ID, "missing_schema", "missing_name")
         .agg(F.count("*").alias("mentions"))
-        .join(catalog.baseline_objects(fleet).select(*OBJECT_ID), OBJECT_ID)
     )
 
 
@@ -101,7 +97,8 @@ class DependencyGraph:
 
     def __init__(self, fleet: Fleet):
         self.objects = materialize(catalog.baseline_objects(fleet).drop("db_name"))
-        self.edges = module_dependencies(self.objects, fleet.modules).selectExpr(
+        self.dependencies = module_dependencies(self.objects, fleet.modules)
+        self.edges = self.dependencies.selectExpr(
             "db_id", "object_id AS source", "target_id AS target"
         )
 

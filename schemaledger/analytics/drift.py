@@ -156,8 +156,10 @@ def module_line_diff(fleet: Fleet) -> DataFrame:
 def database_compare(fleet: Fleet) -> DataFrame:
     """The objects in which a database differs from the first database of the same name."""
     named = traced_databases(fleet.databases).withColumn("db_key", fold("db_name"))
-    groups = named.groupBy("db_key").agg(F.min("db_id").alias("base_db_id"), F.count("*").alias("n"))
-    compared = materialize(lookup(named, groups.where("n > 1"), ["db_key"], "inner"))
+    groups = named.groupBy("db_key").agg(
+        F.min("db_id").alias("base_db_id"), F.count("*").alias("members")
+    )
+    compared = materialize(lookup(named, groups.where("members > 1"), ["db_key"], "inner"))
     bases = compared.select("db_id", "base_db_id")
 
     text = F.replace(F.nullif("body", F.lit("")), F.lit(CRLF), F.lit(LF))

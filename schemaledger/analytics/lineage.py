@@ -51,8 +51,10 @@ def column_lineage(fleet: Fleet) -> DataFrame:
     columns = materialize(_with_starred(stored.union(named), references))
 
     paths = graphs.shortest_paths(_column_edges(references, columns)).select(
-        "db_id", *_unpacked("node", "object_id", "column"), "distance",
+        "db_id",
+        *_unpacked("node", "object_id", "column"),
         *_unpacked("origin", "table_id", "table_column"),
+        "distance",
     )
     traced = columns.where("NOT is_stored").join(paths, [*OBJECT_ID, "column"], "left")
     table_names = objects.selectExpr("db_id", "object_id AS table_id", "object_name AS table_name")
@@ -178,10 +180,10 @@ def _sources(tokens: DataFrame, objects: DataFrame) -> DataFrame:
 def _references(outputs: DataFrame, sources: DataFrame) -> DataFrame:
     """Each view `column` with a `source_id` and `source_column` that it may read."""
     is_star = F.col("read").endswith(_STAR)
-    position = F.when(is_star, -1).otherwise(-2)
+    parts = sql_text.name_parts(F.regexp_replace("read", r"\*\z", "[*]"))
     reads = outputs.withColumn("read", F.explode("reads")).withColumns(
         {
-            "qualifier": F.rtrim(F.try_element_at(sql_text.name_parts("read"), position)),
+            "qualifier": F.rtrim(F.try_element_at(parts, F.lit(-2))),
             "source_column": F.when(is_star, _STAR).otherwise(_last_part("read")),
         }
     )

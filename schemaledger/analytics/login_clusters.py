@@ -14,7 +14,7 @@ _MAX_STARTS = 20
 
 
 def login_clusters(events: DataFrame, clusters: int = 4, min_events: int = 5) -> DataFrame:
-    """Each login's shares of creates, drops, table changes and night work, and its k-means cluster."""
+    """Each login's shares of creates, drops, table changes and night work, and its cluster."""
     traits = {
         "create_share": F.col("operation") == "CREATE",
         "drop_share": F.col("operation") == "DROP",
@@ -53,8 +53,8 @@ def _centres(points: DataFrame, clusters: int) -> list[list[float]]:
 
 
 def _nearest(centres: list[list[float]], columns: list[str]) -> Column:
-    squares = (
-        sum((F.col(name) - value) ** 2 for name, value in zip(columns, centre)) for centre in centres
-    )
-    distances = F.array(*squares).cast("array<double>")
+    def squared_distance(centre: list[float]) -> Column:
+        return sum((F.col(name) - value) ** 2 for name, value in zip(columns, centre))
+
+    distances = F.array(*map(squared_distance, centres)).cast("array<double>")
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

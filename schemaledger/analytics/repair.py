@@ -5,17 +5,19 @@ defaults by their expression, so generated constraint names do not count as drif
 audit scripts these statements are meant to run, so names are quoted and types are exact.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from schemaledger.analytics import drift
 from schemaledger.distributed.joins import lookup
 from schemaledger.distributed.scratch import materialize
-from schemaledger.functions.aggregates import heaviest, ordered_list, ordered_text
+from schemaledger.functions.aggregates import heaviest, ordered_text
 from schemaledger.functions.formats import SCALED_TYPES, render
 from schemaledger.functions.names import bracketed, fold
 from schemaledger.model import OBJECT_ID, TABLE
-from schemaledger.operators import catalog
+from schemaledger.operators import catalog, details
 from schemaledger.sources.fleet import Fleet
 
 # Type codes that take a length (varbinary, varchar, binary, char, nvarchar, nchar), and those that
@@ -60,7 +62,8 @@ def drift_repair_scripts(fleet: Fleet) -> DataFrame:
     )
     model = usual.join(spellings, [*_PART, "expected_form"])
     wanted = lookup(drifted.select(*OBJECT_ID, "name_key"), model, ["name_key"], "inner")
-    compared = parts.join(drifted, OBJECT_ID, "left_semi").join(wanted, [*OBJECT_ID, *_PART], "full")
+    present = parts.join(drifted, OBJECT_ID, "left_semi")
+    compared = present.join(wanted, [*OBJECT_ID, *_PART], "full")
     steps = _steps(compared.join(drifted.drop("name_key"), OBJECT_ID))
 
     statements = ordered_text(F.concat("statement", F.lit("\nGO\n")), ["step"])
@@ -100,7 +103,7 @@ def _columns(fleet: Fleet) -> DataFrame:
     nullability = F.when(F.col("is_nullable"), " NULL").otherwise(" NOT NULL")
     form = F.concat(bracketed("type_name"), size, nullability)
     return _as_parts(
-        lookup(fleet.columns, fleet.types, catalog.TYPE_ID),
+        details.typed_columns(fleet),
         key=render("column {name}", name=fold("column_name")),
         form=form,
         kind=F.lit("column"),
@@ -111,24 +114,23 @@ def _columns(fleet: Fleet) -> DataFrame:
 
 
 def _indexes(fleet: Fleet) -> DataFrame:
-    def listed(condition: Column, order: str) -> Column:
-        return F.array_join(ordered_list(F.when(condition, bracketed("column_name")), [order]), ", ")
+    def names(condition: Callable[[Column], Column]) -> Column:
+        return F.filter("all_keys", condition)["column_name"]
+
+    def sortable(name: Column) -> Column:
+        return F.struct(fold(name), bracketed(name).alias("quoted"))
 
-    is_key = F.col("key_no") > 0
+    keys = F.transform(names(lambda key: key["key_no"] > 0), bracketed)
+    included = F.sort_array(F.transform(names(lambda key: key["key_no"] <= 0), sortable))["quoted"]
     indexes = (
-        catalog.index_key_catalog(fleet)
-        .withColumn("column_key", fold("column_name"))
-        .groupBy(*catalog.INDEX_ID, "index_name", "index_kind", "clustering")
-        .agg(
-            listed(is_key, "key_no").alias("keys"),
-            listed(~is_key, "column_key").alias("included"),
-            F.sort_array(F.collect_set("column_key")).alias("uses"),
-            F.bool_and(F.isnotnull("column_name")).alias("is_whole"),
-        )
-        .where("is_whole AND keys != '' AND index_name IS NOT NULL")
+        details.index_catalog(fleet)
+        .withColumnRenamed("keys", "all_keys")
+        .where(F.forall("all_keys.column_name", F.isnotnull) & F.isnotnull("index_name"))
+        .withColumns({"keys": F.array_join(keys, ", "), "included": F.array_join(included, ", ")})
+        .where("keys != ''")
     )
     include = F.when(F.col("included") != "", render(" INCLUDE ({included})")).otherwise("")
-    is_plain = F.col("index_kind") == catalog.PLAIN_INDEX
+    is_plain = F.col("index_kind") == details.PLAIN_INDEX
     coverage = render("({keys}){include}", include=include)
     return _as_parts(
         indexes,
@@ -137,13 +139,13 @@ def _indexes(fleet: Fleet) -> DataFrame:
         kind=F.when(is_plain, render("{clustering} INDEX")).otherwise("constraint"),
         name="index_name",
         text=F.when(is_plain, coverage).otherwise(render("{index_kind} {clustering} ({keys})")),
-        uses=F.col("uses"),
+        uses=F.sort_array(F.transform("all_keys.column_name", fold)),
     )
 
 
 def _defaults(fleet: Fleet) -> DataFrame:
     return _as_parts(
-        catalog.default_catalog(fleet),
+        details.default_catalog(fleet),
         key=render("default {name}", name=fold("column_name")),
         form=render("DEFAULT {definition}"),
         kind=F.lit("constraint"),
@@ -191,6 +193,7 @@ def _steps(compared: DataFrame) -> DataFrame:
     is_risky = is_column & (has | F.col("expected_form").endswith("NOT NULL"))
     return (
         compared.withColumns(table_wide)
-        .select("*", is_risky.alias("is_risky"), F.posexplode(F.array(*in_order)).alias("step", "all"))
+        .withColumn("is_risky", is_risky)
+        .select("*", F.posexplode(F.array(*in_order)).alias("step", "all"))
         .withColumn("statement", F.explode("all"))
     )

@@ -88,10 +88,11 @@ def object_change_risk(events: DataFrame, cut: datetime, horizon_days: int = 7)
     time = F.col("change_time")
     just_before = timestamp(cut - timedelta(microseconds=1))
     age = F.when(time <= just_before, elapsed(time, just_before, DAY)).otherwise(-1)
+    last_event = F.max(F.struct(*EVENT_ORDER, "operation")).alias("last")
     days, oldest = materialize_with(
         events.where(time < timestamp(cut + horizon_days * DAY))
         .groupBy(*OBJECT_KEY, age.alias("age"))
-        .agg(F.count("*").alias("events"), F.max(F.struct(*EVENT_ORDER, "operation")).alias("last")),
+        .agg(F.count("*").alias("events"), last_event),
         F.max("age"),
     )
     observed_days = (oldest or 0) + 1

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from schemaledger.distributed.joins import lookup
-from schemaledger.distributed.scratch import materialize, materialize_counted
+from schemaledger.distributed.scratch import materialize, materialize_with
 from schemaledger.functions.names import login_key
 from schemaledger.functions.times import ticks
 from schemaledger.model import FLEET_NAME
@@ -24,12 +24,12 @@ _HOURS_PER_BAND = 3
 _FLEET_PRIOR_SESSIONS = 1.0
 
 
-def _span_measures() -> list[Column]:
-    return [
-        F.max("change_time").alias("session_end"),
-        F.count("*").alias("event_count"),
-        F.count_if(F.col("operation") == "DROP").alias("drop_count"),
-    ]
+def _session_totals() -> dict[str, Column]:
+    return {
+        "session_end": F.max("session_end"),
+        "event_count": F.sum("event_count"),
+        "drop_count": F.sum("drop_count"),
+    }
 
 
 def _in_slots(events: DataFrame) -> DataFrame:
@@ -38,8 +38,16 @@ def _in_slots(events: DataFrame) -> DataFrame:
 
 def spans(events: DataFrame) -> DataFrame:
     """The pieces of sessions that lie within one `slot`, a half hour of the clock."""
-    start = F.min("change_time").alias("session_start")
-    return _in_slots(events).groupBy(*WORKER, "slot").agg(start, *_span_measures())
+    return (
+        _in_slots(events)
+        .groupBy(*WORKER, "slot")
+        .agg(
+            F.min("change_time").alias("session_start"),
+            F.max("change_time").alias("session_end"),
+            F.count("*").alias("event_count"),
+            F.count_if(F.col("operation") == "DROP").alias("drop_count"),
+        )
+    )
 
 
 def _joined_up(pieces: DataFrame) -> DataFrame:
@@ -54,30 +62,27 @@ def _joined_up(pieces: DataFrame) -> DataFrame:
 
 def merge_spans(pieces: DataFrame) -> DataFrame:
     """Whole sessions from pieces, which may overlap in time but share no event."""
-    return (
-        _joined_up(pieces)
-        .groupBy(*SESSION_KEY)
-        .agg(
-            F.max("session_end").alias("session_end"),
-            F.sum("event_count").alias("event_count"),
-            F.sum("drop_count").alias("drop_count"),
-        )
-    )
+    totals = (total.alias(name) for name, total in _session_totals().items())
+    return _joined_up(pieces).groupBy(*SESSION_KEY).agg(*totals)
 
 
 def in_sessions(events: DataFrame, *columns: str) -> DataFrame:
-    """The time, operation and given columns of each event, with the key of its session."""
+    """The time, operation and given columns of each event, with its session's key and totals."""
     kept = materialize(events.select("db_id", "login_name", "change_time", "operation", *columns))
-    starts = _joined_up(spans(kept)).select(*SESSION_KEY, "slot")
-    return lookup(_in_slots(kept), starts, [*WORKER, "slot"], "inner")
+    whole_session = Window.partitionBy(*SESSION_KEY)
+    totals = {name: total.over(whole_session) for name, total in _session_totals().items()}
+    slots = _joined_up(spans(kept)).withColumns(totals)
+    return lookup(_in_slots(kept), slots, [*WORKER, "slot"], "inner")
 
 
 def deployment_sessions(events: DataFrame) -> DataFrame:
     """One row per session, the natural unit for a commit or a release review."""
-    end, event_count, drop_count = _span_measures()
-    object_count = F.count_distinct(*FLEET_NAME).alias("object_count")
-    sessions = in_sessions(events, *FLEET_NAME).groupBy(*SESSION_KEY)
-    return sessions.agg(end, event_count, object_count, drop_count)
+    return (
+        in_sessions(events, *FLEET_NAME)
+        .groupBy(*SESSION_KEY, *_session_totals())
+        .agg(F.count_distinct(*FLEET_NAME).alias("object_count"))
+        .select(*SESSION_KEY, "session_end", "event_count", "object_count", "drop_count")
+    )
 
 
 def _habits() -> dict[str, Column]:
@@ -118,22 +123,21 @@ def unusual_sessions(events: DataFrame) -> DataFrame:
 def _surprises(events: DataFrame) -> DataFrame:
     """Per session and habit, the mean -log2 probability of its events given the login's other
     sessions. Every session weighs the same, so one huge session cannot become the habit."""
-    habits = _habits()
-    events = materialize(events.withColumns(habits).select(*SESSION_KEY, "change_time", *habits))
-    sessions, session_count = materialize_counted(
-        events.groupBy(*SESSION_KEY).agg(*_span_measures())
-    )
-    trait = ["habit", "value"]
-    counts = events.unpivot(SESSION_KEY, list(habits), *trait).groupBy(*SESSION_KEY, *trait).count()
-    shares = materialize(
-        lookup(counts, sessions, SESSION_KEY, "inner").selectExpr(
-            *SESSION_KEY, "session_end", "event_count", *trait, "count / event_count AS share"
-        )
+    habits, trait = _habits(), ["habit", "value"]
+    session = [*SESSION_KEY, "session_end", "event_count"]
+    # A session lies in one database, so it has exactly one row for that habit.
+    count_sessions = F.count_if(F.col("habit") == "database")
+    shares, session_count = materialize_with(
+        events.withColumns(habits)
+        .unpivot(session, list(habits), *trait)
+        .groupBy(*session, *trait)
+        .agg((F.count("*") / F.col("event_count")).alias("share")),
+        count_sessions,
     )
 
     by_login = shares.groupBy("login_key", *trait).agg(F.sum("share").alias("login_weight"))
     by_fleet = by_login.groupBy(*trait).agg(F.sum("login_weight").alias("fleet_weight"))
-    others = sessions.groupBy("login_key").agg((F.count("*") - 1).alias("other_sessions"))
+    others = shares.groupBy("login_key").agg((count_sessions - 1).alias("other_sessions"))
     profiles = lookup(lookup(by_login, by_fleet, trait, "inner"), others, ["login_key"], "inner")
 
     elsewhere = F.greatest(F.col("login_weight") - F.col("share"), F.lit(0.0))
@@ -142,6 +146,6 @@ def _surprises(events: DataFrame) -> DataFrame:
     bits = -F.col("share") * F.log2(probability)
     return (
         lookup(shares, profiles, ["login_key", *trait], "inner")
-        .groupBy(*SESSION_KEY, "session_end", "event_count", "other_sessions")
+        .groupBy(*session, "other_sessions")
         .agg(*(F.sum(F.when(F.col("habit") == habit, bits)).alias(habit) for habit in habits))
     )

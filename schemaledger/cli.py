@@ -24,7 +24,6 @@ STREAM_JOBS = [
     reports.RunLogStream,
     reports.FailureAlertStream,
 ]
-_PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat}
 
 
 def named_queries() -> dict[str, Callable]:
@@ -65,21 +64,24 @@ def _add_command(commands, name: str, target: Callable) -> argparse.ArgumentPars
         if parameter.default is parameter.empty:
             command.add_argument(parameter.name)
         else:
-            flag = "--" + parameter.name.replace("_", "-")
-            shown = None if parameter.default is None else "default: %(default)s"
-            parsing = _parsing(parameter.annotation)
-            command.add_argument(flag, default=parameter.default, help=shown, **parsing)
+            command.add_argument("--" + parameter.name.replace("_", "-"), **_option(parameter))
     return command
 
 
-def _parsing(annotation) -> dict:
-    if isinstance(annotation, UnionType):
-        (annotation,) = set(get_args(annotation)) - {NoneType}
-    if annotation is bool:
+def _option(parameter: inspect.Parameter) -> dict:
+    """How a parameter is read. The clock is the wall clock, and any other time must be given."""
+    kind = parameter.annotation
+    if isinstance(kind, UnionType):
+        (kind,) = set(get_args(kind)) - {NoneType}
+    if parameter.name == "now":
+        return {"type": datetime.fromisoformat, "default": datetime.now(), "help": "default: now"}
+    if kind in (date, datetime):
+        return {"type": kind.fromisoformat, "required": parameter.default is not None}
+    if kind is bool:
         return {"action": "store_true"}
-    if get_origin(annotation) is list:
-        return {"nargs": "+", "type": get_args(annotation)[0]}
-    return {"type": _PARSERS.get(annotation, annotation)}
+    if get_origin(kind) is list:
+        return {"nargs": "+", "type": get_args(kind)[0]}
+    return {"type": kind, "default": parameter.default, "help": "default: %(default)r"}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

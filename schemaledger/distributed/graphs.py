@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import count, groupby, islice
 from operator import itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,49 +28,61 @@ _OUTPUT_BATCH_ROWS = 10_000
 _STEPS_PER_MERGE = 16
 
 
+class _Search(NamedTuple):
+    """A graph algorithm for one task, and the columns it returns; `{node}` is the node type."""
+
+    solve: Callable[[list[tuple]], Iterator[tuple]]
+    result: str
+
+
+_SHORTEST = _Search(in_task.shortest_paths, "origin {node}, node {node}, distance int")
+_LONGEST = _Search(in_task.longest_paths, "node {node}, length int")
+_CYCLES = _Search(in_task.cycle_groups, "node {node}, component {node}")
+_COMPONENTS = _Search(in_task.connected_components, "node {node}, component {node}")
+
+
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """Each `node` that an `origin` reaches, and its `distance` in edges.
 
     The edges' column `is_origin` tells whether their source is a node to start from.
     """
-    result = "origin {node}, node {node}, distance int"
-    chosen = edges.select(*_EDGE, "is_origin")
-    return _solve(chosen, result, in_task.shortest_paths, _shortest_paths_by_joins)
+    return _by_size(edges.select(*_EDGE, "is_origin"), _SHORTEST, _shortest_paths_by_joins)
 
 
 def longest_paths(edges: DataFrame) -> DataFrame:
     """The `length` of the longest path from each `node` with edges; null if it reaches a cycle."""
-    result = "node {node}, length int"
-    return _solve(edges.select(*_EDGE), result, in_task.longest_paths, _longest_paths_by_joins)
+    return _by_size(edges.select(*_EDGE), _LONGEST, _longest_paths_by_joins)
 
 
 def cycle_groups(edges: DataFrame) -> DataFrame:
     """Each `node` on a cycle, with the least node of its strong component as `component`."""
-    result = "node {node}, component {node}"
-    return _solve(edges.select(*_EDGE), result, in_task.cycle_groups, _cycle_groups_by_joins)
+    return _by_size(edges.select(*_EDGE), _CYCLES, _cycle_groups_by_joins)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node`, with the least node that it is linked to in any direction as `component`."""
-    result = "node {node}, component {node}"
-    return _solve(edges.select(*_EDGE), result, in_task.connected_components, _components_by_joins)
+    return _by_size(edges.select(*_EDGE), _COMPONENTS, _components_by_joins)
 
 
-def _solve(
-    edges: DataFrame, result: str, in_one_pass: Callable, by_joins: Callable[[DataFrame], DataFrame]
+def _by_size(
+    edges: DataFrame, search: _Search, by_joins: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    edges = materialize(edges)
-    schema = StructType.fromDDL("db_id bigint, " + result.format(node=dict(edges.dtypes)["source"]))
-    large = edges.groupBy("db_id").count().where(F.col("count") > group_limit(edges.sparkSession))
-    if large.isEmpty():
-        return _each_graph(edges, in_one_pass, schema)
-    large = materialize(large)
-    small_results = _each_graph(lookup(edges, large, ["db_id"], "left_anti"), in_one_pass, schema)
+    limit = group_limit(edges.sparkSession)
+    edges, edge_count = materialize_counted(edges)
+    if edge_count <= limit:
+        return _each_graph(edges, search)
+    sizes = edges.groupBy("db_id").count()
+    large, large_count = materialize_counted(sizes.where(F.col("count") > limit))
+    if not large_count:
+        return _each_graph(edges, search)
+    small_results = _each_graph(lookup(edges, large, ["db_id"], "left_anti"), search)
     return small_results.unionByName(by_joins(lookup(edges, large, ["db_id"], "left_semi")))
 
 
-def _each_graph(edges: DataFrame, solve: Callable, schema: StructType) -> DataFrame:
+def _each_graph(edges: DataFrame, search: _Search) -> DataFrame:
     """Stream many small graphs through each task, holding one of them at a time."""
+    solve, result = search
+    schema = StructType.fromDDL("db_id bigint, " + result.format(node=dict(edges.dtypes)["source"]))
     arrow_schema = to_arrow_schema(schema)
 
     def solve_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,27 +123,33 @@ def _shortest_paths_by_joins(edges: DataFrame) -> DataFrame:
     return reached.where("distance > 0")
 
 
-def _peel(edges: DataFrame) -> list[DataFrame]:
-    """The edges that start a path of at least 1, 2, 3, ... edges; the last start endless ones."""
+def _peel(edges: DataFrame) -> tuple[list[DataFrame], bool]:
+    """The edges that start a path of at least 1, 2, 3, ... edges, and whether the last fit a task.
+
+    If they do not, all of them start endless paths.
+    """
+    limit = group_limit(edges.sparkSession)
     edges, remaining = materialize_counted(edges)
     layers, before = [edges], None
-    while remaining not in (0, before):
-        continued = layers[-1].selectExpr("db_id", "source AS target").distinct()
-        longer = lookup(layers[-1], continued, ["db_id", "target"], "left_semi")
+    while remaining > limit and remaining != before:
+        continued = edges.selectExpr("db_id", "source AS target").distinct()
         before = remaining
-        edges, remaining = materialize_counted(longer)
+        edges, remaining = materialize_counted(
+            lookup(edges, continued, ["db_id", "target"], "left_semi")
+        )
         layers.append(edges)
-    return layers
+    return layers, remaining <= limit
 
 
 def _longest_paths_by_joins(edges: DataFrame) -> DataFrame:
-    layers = _peel(edges)
-    starts = (
-        layer.select("db_id", F.col("source").alias("node"), F.lit(length).alias("length"))
-        for length, layer in enumerate(layers, 1)
-    )
-    longest = F.nullif(F.max("length"), F.lit(len(layers))).alias("length")
-    return reduce(DataFrame.union, starts).groupBy("db_id", "node").agg(longest)
+    (*peeled, rest), rest_fits = _peel(edges)
+    if rest_fits:
+        deep = _each_graph(rest, _LONGEST).withColumn("length", F.col("length") + len(peeled))
+    else:
+        deep = rest.selectExpr("db_id", "source AS node", "int(NULL) AS length")
+    shallow = (layer.select("db_id", "source", F.lit(n)) for n, layer in enumerate(peeled, 1))
+    longest = F.when(F.count("length") == F.count("*"), F.max("length")).alias("length")
+    return reduce(DataFrame.union, shallow, deep).groupBy("db_id", "node").agg(longest)
 
 
 def _least_reachable(edges: DataFrame) -> DataFrame:
@@ -165,17 +184,18 @@ def _cycle_groups_by_joins(edges: DataFrame) -> DataFrame:
     The members of any other component agree on both labels, so edges between nodes that do not
     are cut, and the search is repeated on what is left.
     """
-    found = [edges.selectExpr("db_id", "source AS node", "source AS component").limit(0)]
-    while not (edges := _peel(edges)[-1]).isEmpty():
-        labels = materialize(_least_reachable(edges))
+    found = []
+    layers, rest_fits = _peel(edges)
+    while not rest_fits:
+        labels = materialize(_least_reachable(layers[-1]))
         complete = labels.where("ahead = behind")
         found.append(complete.selectExpr("db_id", "node", "ahead AS component"))
         undecided = labels.where("ahead != behind")
         sources, targets = (undecided.withColumnRenamed("node", end) for end in _EDGE[1:])
-        labelled = lookup(edges, sources, ["db_id", "source"], "inner")
+        labelled = lookup(layers[-1], sources, ["db_id", "source"], "inner")
         alike = lookup(labelled, targets, ["db_id", "target", "ahead", "behind"], "left_semi")
-        edges = alike.select(*_EDGE)
-    return reduce(DataFrame.union, found)
+        layers, rest_fits = _peel(alike.select(*_EDGE))
+    return reduce(DataFrame.union, found, _each_graph(layers[-1], _CYCLES))
 
 
 def _components_by_joins(edges: DataFrame) -> DataFrame:

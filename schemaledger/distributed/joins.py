@@ -1,17 +1,22 @@
-"""Equi-joins on keys that may be hot.
+"""Equi-joins on keys that may be hot, and the two cases in which a side is broadcast on purpose.
 
-Neither join forces a broadcast. Spark broadcasts a side when it has measured it to be under
-`spark.sql.autoBroadcastJoinThreshold`, and shuffles both sides otherwise.
+Elsewhere Spark broadcasts a side that it finds to be under `spark.sql.autoBroadcastJoinThreshold`,
+and shuffles both sides otherwise.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
+from schemaledger.functions import ColumnOrName
 from schemaledger.session import shuffle_partitions
 
+BROADCAST_ROWS = 500_000
 GRID_BLOCK_ROWS = 500
+# A Bloom filter of 2^25 bits: it lets 3% of other rows pass for each million keys.
+_FILTER_WORDS = 2**19
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -20,10 +25,47 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     Spark splits a skewed join only if both inputs come straight from a shuffle and no later step
     relies on the join's partitioning. A join with a per-key aggregate, or one followed by a
     grouping that includes the key, fails that test and sends the whole hot key to one task.
-    Joining on the key packed in a struct gives the join shuffles of its own.
+    Also joining on a hash of the key gives the join shuffles of its own.
     """
-    packed = table.dropna(subset=list(on)).withColumn("_key", F.struct(*on)).drop(*on)
-    return rows.join(packed, F.struct(*on) == F.col("_key"), how).drop("_key")
+    renamed = {name: f"_their_{name}" for name in on}
+    theirs = list(renamed.values())
+    same_key = F.expr(" AND ".join(f"`{name}` = `{other}`" for name, other in renamed.items()))
+    same_hash = F.xxhash64(*on) == _hash_as(theirs, [rows.schema[name] for name in on])
+    return rows.join(table.withColumnsRenamed(renamed), same_hash & same_key, how).drop(*theirs)
+
+
+def _hash_as(columns: Sequence[str], fields: Iterable[StructField]) -> Column:
+    """A hash of columns in the types of other fields; equal numbers of two types hash apart."""
+    types = (field.dataType.simpleString() for field in fields)
+    casts = (f"try_cast(`{name}` AS {data_type})" for name, data_type in zip(columns, types))
+    return F.expr(f"xxhash64({', '.join(casts)})")
+
+
+def roughly_in(rows: DataFrame, key: Sequence[ColumnOrName], wanted: DataFrame) -> DataFrame:
+    """All rows whose key is a row of `wanted`, and some others; thins out the input of a join.
+
+    `rows` are not shuffled. What is broadcast is a Bloom filter, whose size is fixed.
+    """
+
+    def word(key_hash: Column) -> Column:
+        return F.pmod(key_hash, F.lit(_FILTER_WORDS))
+
+    def bit(key_hash: Column) -> Column:
+        position = F.shiftrightunsigned(key_hash, 58).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), position)
+
+    ours, theirs = F.xxhash64(*key), _hash_as(wanted.columns, rows.select(*key).schema)
+    words = wanted.groupBy(word(theirs).alias("_word")).agg(F.bit_or(bit(theirs)).alias("_bits"))
+    is_set = (word(ours) == F.col("_word")) & (bit(ours).bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
+def broadcast_if_few(table: DataFrame) -> DataFrame:
+    """Count a table now, and have a join broadcast it if it is small and shuffle it otherwise.
+
+    For tables that compress so well that their file size, which Spark goes by, is misleading.
+    """
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table.hint("merge")
 
 
 def grid_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -16,6 +16,9 @@ from schemaledger.functions import ColumnOrName, as_column
 from schemaledger.functions.times import MICROSECOND, ticks
 from schemaledger.session import group_limit, shuffle_partitions
 
+# A group's size is estimated from about this many of its rows when it is at the limit.
+_PROBES_PER_HOT_GROUP = 200
+
 
 @dataclass(frozen=True)
 class Running:
@@ -82,7 +85,7 @@ def with_running(
 ) -> DataFrame:
     """Add running columns over the groups `by`, each in ascending `order`, which must not tie.
 
-    Counts the groups at once and reads `rows` again later, so materialize a costly input.
+    Sizes the groups at once and reads `rows` again later, so materialize a costly input.
     """
     hot_hashes = _hot_group_hashes(rows, by)
     if not hot_hashes:
@@ -93,14 +96,16 @@ def with_running(
 
 
 def _hot_group_hashes(rows: DataFrame, by: Sequence[str]) -> list[int]:
-    """The groups worth slicing.
+    """The groups worth slicing, by estimated size; results do not depend on which are chosen.
 
     At most one per shuffle partition is needed, since no group beyond that many larger ones can
     exceed the average partition.
     """
     spark = rows.sparkSession
-    sizes = rows.groupBy(F.xxhash64(*by).alias("hash")).count()
-    oversized = sizes.where(F.col("count") > group_limit(spark)).orderBy(F.desc("count"))
+    probes = min(_PROBES_PER_HOT_GROUP, group_limit(spark))
+    probed = rows.select(*by).sample(probes / group_limit(spark), seed=0)
+    sizes = probed.groupBy(F.xxhash64(*by).alias("hash")).count()
+    oversized = sizes.where(F.col("count") > probes).orderBy(F.desc("count"))
     return [row["hash"] for row in oversized.take(shuffle_partitions(spark))]
 
 
@@ -108,8 +113,9 @@ def _in_whole_groups(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], columns: dict[str, Running]
 ) -> DataFrame:
     group = Window.partitionBy(*by).orderBy(*order)
+    nothing = F.lit(None)
     return rows.withColumns(
-        {name: run.combine(run.over(run.value, group), F.lit(None)) for name, run in columns.items()}
+        {name: run.combine(run.over(run.value, group), nothing) for name, run in columns.items()}
     )
 
 
@@ -117,26 +123,33 @@ def _in_slices(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], columns: dict[str, Running]
 ) -> DataFrame:
     # Range bounds differ from run to run, so the slice numbers are fixed by writing them down.
-    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *by, *order)
-    slice_key = F.struct(F.struct(*by).alias("group"), F.spark_partition_id().alias("number"))
-    sliced = materialize(ranges.withColumn("_slice", slice_key))
+    partitions = shuffle_partitions(rows.sparkSession)
+    ranges = rows.repartitionByRange(partitions, *by, *order)
+    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+    slice_key = ["_slice", *by]
 
     position = F.struct(*order)
-    summaries = sliced.groupBy("_slice").agg(
+    summaries = sliced.groupBy(*slice_key).agg(
         *(run.summary(run.value, position).alias(name) for name, run in columns.items())
     )
-    slices = Window.partitionBy("_slice.group").orderBy("_slice.number")
+    slices = Window.partitionBy(*by).orderBy("_slice")
     inherited = [run.over(F.col(name), slices).alias(name) for name, run in columns.items()]
-    carried = summaries.select("_slice", F.struct(*inherited).alias("_carried"))
+    carried = summaries.select(
+        F.struct(*slice_key).alias("_heir"), F.struct(*inherited).alias("_carried")
+    )
 
-    within = Window.partitionBy("_slice").orderBy(*order)
-    results = {
-        name: run.combine(run.over(run.value, within), F.col("_carried").getField(name))
-        for name, run in columns.items()
-    }
-    # One row per range and one more per hot group: under twice the number of shuffle partitions.
-    joined = sliced.join(F.broadcast(carried), "_slice")
-    return joined.withColumns(results).drop("_slice", "_carried")
+    within = Window.partitionBy(*slice_key).orderBy(*order)
+    near = {name: run.over(run.value, within) for name, run in columns.items()}
+    far = F.col("_carried")
+    whole = {name: run.combine(F.col(name), far[name]) for name, run in columns.items()}
+    return (
+        sliced.repartitionById(partitions, "_slice")
+        .withColumns(near)
+        # One row per range and one more per hot group: under twice the number of partitions.
+        .join(F.broadcast(carried), F.struct(*slice_key) == F.col("_heir"))
+        .withColumns(whole)
+        .drop("_slice", "_heir", "_carried")
+    )
 
 
 def with_later_facts(
@@ -155,17 +168,22 @@ def with_later_facts(
     `max_before` see exactly the later facts. `inclusive` also counts those at the mark's own time.
     A null time is older than any other, and a mark with a null time sees every fact.
     """
-
-    def placed(rows: DataFrame, is_mark: bool, rank: Column) -> DataFrame:
-        age = F.coalesce(-ticks(time, MICROSECOND), F.lit(1))
-        spread = F.xxhash64(*rows.columns)
-        return rows.withColumns(
-            {"_is_mark": F.lit(is_mark), "_age": age, "_rank": rank, "_spread": spread}
-        )
-
+    both = marks.withColumn("_is_mark", F.lit(True)).unionByName(facts, allowMissingColumns=True)
     mark_rank = F.when(F.lit(inclusive) | F.isnull(time), 1).otherwise(-1)
-    sequence = placed(marks, True, mark_rank).unionByName(
-        placed(facts, False, F.lit(0)), allowMissingColumns=True
-    )
-    swept = with_running(materialize(sequence), by, ["_age", "_rank", "_spread"], **columns)
+    position = {
+        "_age": F.coalesce(-ticks(time, MICROSECOND), F.lit(1)),
+        "_rank": F.when(F.col("_is_mark"), mark_rank).otherwise(0),
+        "_spread": F.xxhash64(*both.columns),
+    }
+    swept = with_running(materialize(both).withColumns(position), by, list(position), **columns)
     return swept.where("_is_mark").select(*marks.columns, *columns)
+
+
+def one_per(rows: DataFrame, key: str) -> DataFrame:
+    """One row for each value of `key`, where rows that share it are copies.
+
+    `dropDuplicates` does the same, but as an aggregate that buffers every column, which takes about
+    twice as long. Here too each task drops its own copies before the shuffle.
+    """
+    copy_no = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    return rows.withColumn("_copy_no", copy_no).where("_copy_no = 1").drop("_copy_no")

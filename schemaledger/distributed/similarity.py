@@ -76,7 +76,7 @@ def _share_of(size: Column, share: Fraction) -> Column:
 
 
 def _rarest_first(members: DataFrame) -> DataFrame:
-    """One row per shape, under its least id, with the tokens ordered by their use in the database."""
+    """One row per shape, under its least id, with the database's rarest tokens first."""
     shapes = members.groupBy("db_id", "shape", "tokens").agg(
         F.min("id").alias("id"), F.count("*").alias("copies")
     )
@@ -140,7 +140,7 @@ def _candidates(signatures: DataFrame, threshold: Fraction) -> DataFrame:
     size, other_size = F.col("size"), F.col("other_size")
     overlap_share = threshold / (1 + threshold)
     possible = size - F.col("skipped")
-    smaller = signatures.where(F.col("is_own_tier") & (possible >= _share_of(2 * size, overlap_share)))
+    smaller = signatures.where("is_own_tier").where(possible >= _share_of(2 * size, overlap_share))
     needed = _share_of(size + other_size, overlap_share)
     return (
         lookup(smaller, _as_other(signatures, "signature"), ["db_id", "signature"], "inner")

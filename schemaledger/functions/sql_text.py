@@ -12,6 +12,7 @@ from schemaledger.functions import ColumnOrName
 WORD_CHARACTER = r"[\p{L}\p{Nd}_@#$]"
 IDENTIFIER = rf"(?:\[[^\]]*+\]|{WORD_CHARACTER}++)"
 NAME = rf"{IDENTIFIER}(?:\.{IDENTIFIER})*+"
+_PART = rf"\[?((?<=\[)[^\]]*+|{WORD_CHARACTER}++)\]?"
 # Unclosed strings and comments run to the end of the text.
 STRING = r"'[^']*+'?"
 COMMENT = r"--[^\n]*+|/\*(?s:.*?)(?:\*/|\z)"
@@ -25,10 +26,5 @@ def names_in(definition: ColumnOrName) -> Column:
 
 def name_parts(name: ColumnOrName) -> Column:
     """The identifiers of a dotted name, without their brackets."""
-    parts = F.regexp_extract_all(name, F.lit(IDENTIFIER), 0)
-    return F.transform(
-        parts,
-        lambda part: F.when(
-            part.startswith("["), F.substring(part, 2, F.length(part) - 2)
-        ).otherwise(part),
-    )
+    unquoted = F.regexp_extract_all(name, F.lit(_PART), 1)
+    return F.when(F.contains(name, F.lit("[")), unquoted).otherwise(F.split(name, r"\."))

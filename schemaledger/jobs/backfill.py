@@ -29,7 +29,8 @@ class DailyChanges(CommitTable):
     def rerun(self, events: DataFrame, poll_date: date) -> None:
         """Replace the records of the poll at the start of one date, reading only its events."""
         midnight = datetime.combine(poll_date, time())
-        day = changes_since(events, midnight - DAY).where(F.col("change_time") <= timestamp(midnight))
+        until_midnight = events.where(F.col("change_time") <= timestamp(midnight))
+        day = changes_since(until_midnight, midnight - DAY)
         self.append(daily_changes(day), poll_date.isoformat())
 
     def read(self) -> DataFrame:

@@ -1,17 +1,12 @@
 """Writing down everything that one capture delivers."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from schemaledger.operators.capture import Capture
-from schemaledger.sources.commits import CommitTable
-
-
-def publish(rows: DataFrame, folder: str) -> DataFrame:
-    """Replace the table in a folder with these rows, and return them as they were written."""
-    schema = ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)
-    return CommitTable(rows.sparkSession, folder, schema).replace(rows)
+from schemaledger.sources.commits import publish
 
 
 def publish_capture(captured: Capture, now: datetime, out: str) -> DataFrame:
@@ -22,5 +17,5 @@ def publish_capture(captured: Capture, now: datetime, out: str) -> DataFrame:
     change_set = publish(captured.change_set(), f"{out}/change_set")
     publish(captured.tracing(), f"{out}/tracing")
     publish(captured.unnamed_events(), f"{out}/unnamed_events")
-    publish(captured.next_checkpoints(now), f"{out}/next_checkpoints")
+    publish(replace(captured, objects=change_set).next_checkpoints(now), f"{out}/next_checkpoints")
     return change_set

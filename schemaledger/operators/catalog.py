@@ -1,20 +1,15 @@
-"""The objects, indexes and defaults that a catalog snapshot describes."""
+"""The objects that a catalog snapshot describes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schemaledger.distributed.joins import lookup
-from schemaledger.distributed.scratch import materialize
+from schemaledger.distributed.joins import lookup, roughly_in
 from schemaledger.functions.names import fold, qualified
 from schemaledger.model import OBJECT_ID, OBJECT_KEY, TRACKED_TYPES
+from schemaledger.operators.details import typed_columns
 from schemaledger.operators.events import capture_gate
 from schemaledger.sources.fleet import Fleet
 
-INDEX_ID = [*OBJECT_ID, "index_no"]
-COLUMN_ID = [*OBJECT_ID, "column_no"]
-TYPE_ID = ["db_id", "type_code"]
-PLAIN_INDEX, PRIMARY_KEY, UNIQUE = "INDEX", "PRIMARY KEY", "UNIQUE"
-
 
 def with_bare_names(objects: DataFrame, table_types: DataFrame) -> DataFrame:
     """Add `bare_name`, the name users know; a table type's catalog name is an internal one."""
@@ -29,14 +24,13 @@ def baseline_objects(fleet: Fleet, *types: str) -> DataFrame:
     id stands for them.
     """
     objects = with_bare_names(fleet.objects_of_type(*(types or TRACKED_TYPES)), fleet.table_types)
-    details = F.struct("object_id", "db_name", "object_name")
+    kept = (F.max_by(name, "object_id").alias(name) for name in ("db_name", "object_name"))
     return (
         capture_gate(objects, fleet.databases)
         .withColumn("object_name", qualified("schema_name", "bare_name"))
         .withColumn("name_key", fold("object_name"))
         .groupBy(*OBJECT_KEY)
-        .agg(F.max(details).alias("kept"))
-        .select(*OBJECT_KEY, "kept.db_name", "kept.object_name", "kept.object_id")
+        .agg(*kept, F.max("object_id").alias("object_id"))
     )
 
 
@@ -45,80 +39,30 @@ def readable_modules(fleet: Fleet) -> DataFrame:
     return fleet.modules.where(F.isnotnull("definition")).select(*OBJECT_ID, "definition")
 
 
-def constraints(fleet: Fleet, *types: str) -> DataFrame:
-    """The constraints of some types, under the `object_id` of the table that owns them."""
-    return fleet.objects_of_type(*types).selectExpr(
-        "db_id",
-        "parent_object_id AS object_id",
-        "object_id AS constraint_id",
-        "object_name AS constraint_name",
-        "object_type AS constraint_type",
-    )
-
-
-def index_key_catalog(fleet: Fleet) -> DataFrame:
-    """One row per index column, with its name, the kind of index and its clustering.
-
-    An index enforces a constraint if its own table has a constraint of the same name.
-    """
-    kind = F.when(F.bool_or(F.col("constraint_type") == "UQ"), UNIQUE).otherwise(PRIMARY_KEY)
-    kinds = (
-        constraints(fleet, "PK", "UQ")
-        .groupBy(*OBJECT_ID, fold("constraint_name").alias("index_key"))
-        .agg(kind.alias("index_kind"))
-    )
-    indexes = (
-        fleet.indexes.where("index_no > 0")
-        .withColumn("index_key", fold("index_name"))
-        .join(kinds, [*OBJECT_ID, "index_key"], "left")
-    )
-    clustering = F.when(F.col("index_no") == 1, "CLUSTERED").otherwise("NONCLUSTERED")
-    return (
-        fleet.index_keys.join(fleet.columns, COLUMN_ID, "left")
-        .join(indexes, INDEX_ID)
-        .select(
-            *INDEX_ID,
-            "column_no",
-            "key_no",
-            "index_name",
-            "column_name",
-            F.coalesce("index_kind", F.lit(PLAIN_INDEX)).alias("index_kind"),
-            clustering.alias("clustering"),
-        )
-    )
-
-
-def default_catalog(fleet: Fleet) -> DataFrame:
-    """One row per column with a default: the constraint's name and its expression, if readable."""
-    expressions = fleet.modules.selectExpr("db_id", "object_id AS constraint_id", "definition")
-    defaults = constraints(fleet, "D").join(expressions, ["db_id", "constraint_id"])
-    return (
-        fleet.columns.withColumnRenamed("default_id", "constraint_id")
-        .join(defaults, [*OBJECT_ID, "constraint_id"])
-        .select(*COLUMN_ID, "column_name", "constraint_name", "definition")
-    )
-
-
 def narrowed_to(fleet: Fleet, object_ids: DataFrame) -> Fleet:
-    """The fleet with a catalog of only the given objects and their constraints.
+    """The fleet with a catalog of the given objects, their constraints and little else.
 
-    A poll usually finds a tiny share of the objects changed. Their ids are materialized so that
-    Spark sees how few they are and filters the catalog as it reads it, without shuffling it.
+    A poll usually finds a tiny share of the objects changed. The rest of the catalog is dropped as
+    it is read, before any shuffle.
     """
-    parents = object_ids.selectExpr("db_id", "object_id AS parent_object_id")
-    owned = fleet.objects.join(parents, ["db_id", "parent_object_id"], "left_semi")
-    wanted = materialize(object_ids.select(*OBJECT_ID).union(owned.select(*OBJECT_ID)))
-    tables = ["objects", "modules", "columns", "indexes", "index_keys"]
-    names = [f"catalog_{table}" for table in tables]
+    ids = object_ids.select(*OBJECT_ID)
+    is_constraint = F.col("object_type").isin("PK", "UQ", "D")
+    owner = F.when(is_constraint, F.col("parent_object_id")).otherwise(F.col("object_id"))
+    objects = roughly_in(fleet.objects, ["db_id", owner], ids)
+    default_ids = objects.where("object_type = 'D'").select(*OBJECT_ID)
     return fleet.with_tables(
-        **{name: fleet.table(name).join(wanted, OBJECT_ID, "left_semi") for name in names}
+        catalog_objects=objects,
+        catalog_modules=roughly_in(fleet.modules, OBJECT_ID, ids.union(default_ids)),
+        catalog_columns=roughly_in(fleet.columns, OBJECT_ID, ids),
+        catalog_indexes=roughly_in(fleet.indexes, OBJECT_ID, ids),
+        catalog_index_keys=roughly_in(fleet.index_keys, OBJECT_ID, ids),
     )
 
 
 def object_inventory(fleet: Fleet) -> DataFrame:
     """Every catalog object of every database, with how much of its detail the snapshot holds."""
     columns = (
-        lookup(fleet.columns, fleet.types, TYPE_ID)
+        typed_columns(fleet)
         .groupBy(*OBJECT_ID)
         .agg(
             F.count("*").alias("column_count"),

@@ -21,8 +21,9 @@ _LAST_EVENT = {
 
 def _latest_event(events: DataFrame, by: Sequence[str], *measures: Column) -> DataFrame:
     """Each group as its latest event, except that `object_id` is the greatest of the group."""
-    latest = F.max(F.struct(*EVENT_ORDER, "operation", "object_name", "db_name")).alias("latest")
-    groups = events.groupBy(*by).agg(latest, F.max("object_id").alias("object_id"), *measures)
+    latest = F.max(F.struct(*EVENT_ORDER, "operation", "object_name")).alias("latest")
+    greatest = (F.max(name).alias(name) for name in ("object_id", "db_name"))
+    groups = events.groupBy(*by).agg(latest, *greatest, *measures)
     return groups.select("*", "latest.*").drop("latest")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schemaledger.distributed.joins import lookup
+from schemaledger.distributed.ordered import one_per
 from schemaledger.functions.formats import AUDIT_LINE, label_of, render
 from schemaledger.functions.names import fold, qualified
 from schemaledger.functions.times import clock_text, timestamp
@@ -99,7 +100,7 @@ def delivered_events(fleet: Fleet) -> DataFrame:
 
 def without_repeats(events: DataFrame) -> DataFrame:
     """One row for each event, however often it was delivered."""
-    return events.dropDuplicates(["event_seq"])
+    return one_per(events, "event_seq")
 
 
 def ddl_events(fleet: Fleet) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schemaledger.distributed.joins import lookup
-from schemaledger.distributed.ordered import count_before, with_running
+from schemaledger.distributed.ordered import count_before, one_per, with_running
 from schemaledger.distributed.scratch import materialize
 from schemaledger.functions.names import fold
 from schemaledger.functions.times import seconds_crossed, timestamp
@@ -65,7 +65,7 @@ def source_key() -> Column:
 
 def distinct_reports(reports: DataFrame) -> DataFrame:
     """One row for each report, however often it was delivered."""
-    return reports.dropDuplicates(["run_seq"])
+    return one_per(reports, "run_seq")
 
 
 def rejection_reason(is_known: Column) -> Column:

@@ -1,24 +1,23 @@
 """The current source script of an object: stored text for modules, rebuilt DDL for tables.
 
 A table's script is an audit record, not a migration. It leaves out foreign keys, checks and key
-directions, and lists included columns as keys. Every group that is joined into text here is the
-columns or indexes of one table, which the database limits.
+directions, and lists included columns as keys.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schemaledger.distributed.joins import lookup
-from schemaledger.functions import formats
-from schemaledger.functions.aggregates import ordered_text
+from schemaledger.functions import ColumnOrName, formats
 from schemaledger.functions.formats import LF, label_of, render
-from schemaledger.model import OBJECT_ID, TABLE
-from schemaledger.operators import catalog
+from schemaledger.model import COLUMN_ID, OBJECT_ID, TABLE
+from schemaledger.operators import details
 from schemaledger.sources.fleet import Fleet
 
 
-def type_text() -> Column:
-    """A typed column's data type as scripts show it."""
+def _type_text() -> Column:
     code = F.col("type_code")
     sizes = {"precision": F.zeroifnull("num_precision"), "scale": F.zeroifnull("num_scale")}
     size = (
@@ -26,84 +25,103 @@ def type_text() -> Column:
         .when(code.isin(formats.SCALED_TYPES), render(" ({precision},{scale})", **sizes))
         .otherwise("")
     )
-    unlimited = F.when(F.col("max_length") == -1, label_of("type_code", formats.UNLIMITED_TYPES))
+    is_unlimited = (F.col("max_length") == -1) & F.isnotnull("type_name")
+    unlimited = F.when(is_unlimited, label_of("type_code", formats.UNLIMITED_TYPES))
     return F.coalesce(unlimited, render("[{type_name}]{size}", size=size))
 
 
-def column_definitions(fleet: Fleet) -> DataFrame:
-    """The columns of known type, with `type_text` and `column_text`, their CREATE TABLE line."""
+def _rendered_columns(fleet: Fleet) -> DataFrame:
+    """Every column with `type_text` and `column_text`, both null if its type is unknown."""
     line = render(
         formats.COLUMN,
         nullability=F.when(F.col("is_nullable"), formats.NULLABLE).otherwise(formats.NOT_NULLABLE),
         identity=F.when(F.col("is_identity"), formats.IDENTITY).otherwise(""),
     )
-    typed = lookup(fleet.columns, fleet.types, catalog.TYPE_ID, "inner")
-    return typed.withColumn("type_text", type_text()).withColumn("column_text", line)
+    typed = details.typed_columns(fleet)
+    return typed.withColumn("type_text", _type_text()).withColumn("column_text", line)
+
+
+def column_definitions(fleet: Fleet) -> DataFrame:
+    """The columns of known type, with `type_text` and `column_text`, their CREATE TABLE line."""
+    return _rendered_columns(fleet).where(F.isnotnull("type_name"))
+
+
+def _tables(fleet: Fleet, **parts: DataFrame) -> DataFrame:
+    """Every table, even one without details, with its `table_name` and the gathered parts."""
+    names = fleet.objects_of_type(TABLE).select(*OBJECT_ID, "object_name")
+    gathered = details.gather(table=names, **parts)
+    return gathered.withColumn("table_name", F.explode("table.object_name"))
 
 
-def _table_names(fleet: Fleet) -> DataFrame:
-    return fleet.objects_of_type(TABLE).selectExpr(*OBJECT_ID, "object_name AS table_name")
+def _column_list(newline: str) -> Column:
+    lines = F.array_join("columns.column_text", formats.COLUMN_SEPARATOR.replace(LF, newline))
+    return render(formats.COLUMN_LIST, newline, columns=lines).alias("column_list")
 
 
-def _section(statement: Column, order: str, newline: str) -> Column:
+def _section(
+    items: ColumnOrName, statement: Callable[[Column], Column], newline: str, if_empty: str
+) -> Column:
     """A table's statements of one kind. One that cannot be rendered empties the whole section."""
-    section = render(formats.SECTION, newline, statements=ordered_text(statement, [order]))
-    return F.coalesce(section, F.lit(""))
 
+    def closed(statements: Column) -> Column:
+        section = render(formats.SECTION, newline, statements=statements)
+        return F.when(statements == "", if_empty).otherwise(F.coalesce(section, F.lit("")))
 
-def with_column_list(tables: DataFrame, fleet: Fleet, newline: str = LF) -> DataFrame:
-    """Add `column_list`: a table's CREATE TABLE statement from after its name."""
-    separator = formats.COLUMN_SEPARATOR.replace(LF, newline)
-    lines = (
-        column_definitions(fleet)
-        .groupBy(*OBJECT_ID)
-        .agg(ordered_text("column_text", ["column_no"], separator).alias("column_list"))
-    )
-    text = render(formats.COLUMN_LIST, newline, columns=F.coalesce("column_list", F.lit("")))
-    return tables.join(lines, OBJECT_ID, "left").withColumn("column_list", text)
-
-
-def with_index_ddl(tables: DataFrame, fleet: Fleet, newline: str = LF) -> DataFrame:
-    """Add `index_ddl`: the statements for a table's primary key, unique constraints and indexes."""
-    separator = formats.KEY_SEPARATOR.replace(LF, newline)
-    is_plain = F.col("index_kind") == catalog.PLAIN_INDEX
-    head = F.when(is_plain, render(formats.INDEX_HEAD)).otherwise(render(formats.CONSTRAINT_HEAD))
-    statement = render(formats.INDEX, newline, head=head)
-    sections = (
-        catalog.index_key_catalog(fleet)
-        .groupBy(*catalog.INDEX_ID, "index_name", "index_kind", "clustering")
-        .agg(ordered_text("column_name", ["key_no", "column_no"], separator).alias("keys"))
-        .join(_table_names(fleet), OBJECT_ID)
-        .groupBy(*OBJECT_ID)
-        .agg(_section(statement, "index_no", newline).alias("index_ddl"))
-    )
-    return tables.join(sections, OBJECT_ID, "left").fillna({"index_ddl": ""})
-
-
-def with_default_ddl(tables: DataFrame, fleet: Fleet, newline: str = LF) -> DataFrame:
-    """Add `default_count` and `default_ddl`: the statements for a table's default constraints."""
-    sections = (
-        catalog.default_catalog(fleet)
-        .join(_table_names(fleet), OBJECT_ID)
-        .groupBy(*OBJECT_ID)
-        .agg(
-            F.count("*").alias("default_count"),
-            _section(render(formats.DEFAULT, newline), "column_no", newline).alias("default_ddl"),
-        )
+    return F.aggregate(items, F.lit(""), lambda text, item: F.concat(text, statement(item)), closed)
+
+
+def _index_section(newline: str) -> Column:
+    def statement(index: Column) -> Column:
+        fields = {name: index[name] for name in ("index_name", "index_kind", "clustering")}
+        head = F.when(
+            index["index_kind"] == details.PLAIN_INDEX, render(formats.INDEX_HEAD, **fields)
+        ).otherwise(render(formats.CONSTRAINT_HEAD, **fields))
+        names = index["keys"]["column_name"]
+        keys = F.array_join(names, formats.KEY_SEPARATOR.replace(LF, newline))
+        is_whole = F.forall(names, F.isnotnull)
+        return F.when(is_whole, render(formats.INDEX, newline, head=head, keys=keys))
+
+    return _section(details.gathered_indexes(), statement, newline, if_empty="").alias("index_ddl")
+
+
+def _default_section(newline: str) -> Column:
+    def statement(default: Column) -> Column:
+        fields = {name: default[name] for name in ("constraint_name", "definition", "column_name")}
+        return render(formats.DEFAULT, newline, **fields)
+
+    return _section("defaults", statement, newline, if_empty=newline).alias("default_ddl")
+
+
+def column_lists(fleet: Fleet, newline: str = LF) -> DataFrame:
+    """Each table's `column_list`: its CREATE TABLE statement from after its name."""
+    columns = column_definitions(fleet).select(*COLUMN_ID, "column_text")
+    return _tables(fleet, columns=columns).select(*OBJECT_ID, _column_list(newline))
+
+
+def index_sections(fleet: Fleet, newline: str = LF) -> DataFrame:
+    """Each table's `index_ddl`: the statements for its key, unique constraints and indexes."""
+    return _tables(fleet, **details.index_parts(fleet)).select(*OBJECT_ID, _index_section(newline))
+
+
+def default_sections(fleet: Fleet, newline: str = LF) -> DataFrame:
+    """Each table's `default_count` and `default_ddl`, the statements for its defaults."""
+    return _tables(fleet, defaults=details.default_catalog(fleet)).select(
+        *OBJECT_ID,
+        F.size("defaults").cast("long").alias("default_count"),
+        _default_section(newline),
     )
-    without_defaults = {"default_count": 0, "default_ddl": newline}
-    return tables.join(sections, OBJECT_ID, "left").fillna(without_defaults)
 
 
 def script_bodies(fleet: Fleet, newline: str = LF) -> DataFrame:
     """The part of each script that the catalog alone decides, by `object_id` and `is_table`."""
-    tables = _table_names(fleet).select(*OBJECT_ID)
-    for add_part in (with_column_list, with_index_ddl, with_default_ddl):
-        tables = add_part(tables, fleet, newline)
-    body = "concat(column_list, index_ddl, default_ddl) AS body"
-    return tables.selectExpr(*OBJECT_ID, "true AS is_table", body).unionByName(
-        fleet.modules.selectExpr(*OBJECT_ID, "false AS is_table", "definition AS body")
-    )
+    parts = details.index_parts(fleet) | {
+        "columns": _rendered_columns(fleet).select(*COLUMN_ID, "column_name", "column_text"),
+        "defaults": details.default_catalog(fleet),
+    }
+    body = F.concat(_column_list(newline), _index_section(newline), _default_section(newline))
+    tables = _tables(fleet, **parts).withColumns({"is_table": F.lit(True), "body": body})
+    modules = fleet.modules.selectExpr(*OBJECT_ID, "false AS is_table", "definition AS body")
+    return modules.union(tables.select(*modules.columns))
 
 
 def script_id() -> Column:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from schemaledger.analytics import activity, co_change, risk, sessions
 from schemaledger.analytics import login_clusters as clustering
 from schemaledger.distributed.scratch import scratch_folder
-from schemaledger.jobs.capture import publish
 from schemaledger.operators.events import ddl_events, delivered_events
+from schemaledger.sources.commits import publish
 from schemaledger.sources.fleet import Fleet
 
 

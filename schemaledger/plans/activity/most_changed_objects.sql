@@ -9,7 +9,8 @@ WITH counted AS (
     GROUP BY ALL
 )
 SELECT db_id,
-       (row_number() OVER (PARTITION BY db_id ORDER BY event_count DESC, name_key, object_type))::INT
+       (row_number() OVER (PARTITION BY db_id
+                           ORDER BY event_count DESC, name_key, object_type))::INT
            AS churn_rank,
        name_key, object_type, event_count, login_count, rebuild_count,
        event_count / sum(event_count) OVER (PARTITION BY db_id) AS db_share

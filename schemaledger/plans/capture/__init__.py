@@ -29,11 +29,11 @@ def change_set(
 ) -> DataFrame:
     """Every object changed since the checkpoint, with its last operation, trail and script.
 
-    With `out`, also writes it there, along with each database's tracing flag, the events that name
-    no object, and the next checkpoints.
+    It is written along with each database's tracing flag, the events that were set aside because
+    they name no object, and each traced database's next checkpoint.
     """
     captured = capture(Fleet.open(spark, data_dir), since, initial=initial, db_ids=db_ids)
-    return publish_capture(captured, now, out) if out else captured.change_set()
+    return publish_capture(captured, now, out or scratch_folder(spark))
 
 
 def change_set_initial(

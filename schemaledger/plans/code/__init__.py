@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from schemaledger.analytics import code, lineage
-from schemaledger.operators.catalog import baseline_objects
 from schemaledger.operators.events import events_since
 from schemaledger.plans import DEFAULT_SINCE
 from schemaledger.sources.fleet import Fleet
@@ -21,8 +20,7 @@ def code_search(spark: SparkSession, data_dir: str, terms: list[str] | None = No
 
 def module_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The objects that each procedure, view and function refers to."""
-    fleet = Fleet.open(spark, data_dir)
-    return code.module_dependencies(baseline_objects(fleet), fleet.modules)
+    return code.DependencyGraph(Fleet.open(spark, data_dir)).dependencies
 
 
 def broken_references(spark: SparkSession, data_dir: str) -> DataFrame:

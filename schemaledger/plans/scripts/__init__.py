@@ -9,8 +9,8 @@ from schemaledger.distributed.scratch import scratch_folder
 from schemaledger.functions.formats import CRLF, TABLE_DDL, render
 from schemaledger.functions.times import timestamp
 from schemaledger.jobs.script_store import ScriptExport, ScriptStore
-from schemaledger.model import OBJECT_ID, OBJECT_KEY, TABLE
-from schemaledger.operators import catalog, changes, scripts
+from schemaledger.model import COLUMN_ID, OBJECT_ID, OBJECT_KEY, TABLE
+from schemaledger.operators import catalog, changes, details, scripts
 from schemaledger.operators.capture import capture, script_objects
 from schemaledger.operators.events import events_since
 from schemaledger.plans import DEFAULT_SINCE
@@ -39,38 +39,39 @@ def module_scripts(
 def column_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every catalog column as its line of a CREATE TABLE statement."""
     rendered = scripts.column_definitions(Fleet.open(spark, data_dir))
-    return rendered.select(*catalog.COLUMN_ID, "column_name", "type_text", "column_text")
+    return rendered.select(*COLUMN_ID, "column_name", "type_text", "column_text")
 
 
 def create_table_ddl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CREATE TABLE statement of every table, rebuilt from its columns."""
     fleet = Fleet.open(spark, data_dir)
-    tables = scripts.with_column_list(catalog.baseline_objects(fleet, TABLE), fleet)
+    tables = scripts.column_lists(fleet).join(catalog.baseline_objects(fleet, TABLE), OBJECT_ID)
     table_ddl = render(TABLE_DDL, body="column_list").alias("table_ddl")
     return tables.select(*OBJECT_ID, "object_name", table_ddl)
 
 
 def index_key_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every index column with its name, the kind of index and its clustering."""
-    return catalog.index_key_catalog(Fleet.open(spark, data_dir))
+    return details.index_key_catalog(Fleet.open(spark, data_dir))
 
 
 def index_ddl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's primary key, unique constraints and indexes as script text."""
     fleet = Fleet.open(spark, data_dir)
-    return scripts.with_index_ddl(catalog.baseline_objects(fleet, TABLE).select(*OBJECT_ID), fleet)
+    tables = catalog.baseline_objects(fleet, TABLE).select(*OBJECT_ID)
+    return scripts.index_sections(fleet).join(tables, OBJECT_ID)
 
 
 def default_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every default constraint with its table, column and expression."""
-    return catalog.default_catalog(Fleet.open(spark, data_dir))
+    return details.default_catalog(Fleet.open(spark, data_dir))
 
 
 def default_ddl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's default constraints as script text."""
     fleet = Fleet.open(spark, data_dir)
     tables = catalog.baseline_objects(fleet, TABLE).select(*OBJECT_ID)
-    return scripts.with_default_ddl(tables, fleet)
+    return scripts.default_sections(fleet).join(tables, OBJECT_ID)
 
 
 def script_store_upsert(

@@ -49,7 +49,8 @@ default_blocks AS (
     GROUP BY ALL
 )
 SELECT db_id, object_id, name_key, object_name, nl,
-       nl || '(' || nl || coalesce(c.text, '') || nl || ')' || nl || 'GO' || nl || nl AS column_list,
+       nl || '(' || nl || coalesce(c.text, '') || nl || ')' || nl || 'GO' || nl || nl
+           AS column_list,
        IF(NOT i.broken, i.text || nl, '') AS index_ddl,
        coalesce(d.n, 0) AS default_count,
        IF(d.broken, '', coalesce(d.text, '') || nl) AS default_ddl

@@ -1,10 +1,13 @@
 """Spark session defaults, and the session settings that size the library's tasks."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 GROUP_LIMIT_SETTING = "spark.schemaledger.maxGroupRows"
-DEFAULT_GROUP_LIMIT = 25_000
+DEFAULT_GROUP_LIMIT = 100_000
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -26,6 +29,19 @@ def build_session(
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+@contextmanager
+def defaulting_to(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those settings that the session does not make itself."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which this cluster spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

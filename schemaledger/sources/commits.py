@@ -5,6 +5,7 @@ Spark has marked it `_SUCCESS`. Nothing is overwritten or deleted, so readers al
 complete state. A table has one writer at a time.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
@@ -12,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from schemaledger.distributed.ordered import one_per
 from schemaledger.functions.times import date_of
 from schemaledger.sources import files
 from schemaledger.sources.schemas import column_names
@@ -81,7 +83,8 @@ class CommitTable:
 
     def commits(self) -> list[Commit]:
         """The complete commits, oldest first."""
-        return sorted(map(Commit.at, files.matching(self.spark, f"{self.folder}/commit=*/_SUCCESS")))
+        markers = files.matching(self.spark, f"{self.folder}/commit=*/_SUCCESS")
+        return sorted(map(Commit.at, markers))
 
     def live_commits(self) -> list[Commit]:
         """The commits that make up the table now."""
@@ -122,7 +125,13 @@ class CommitTable:
         return self.scan([commit]).select(*self.columns)
 
 
-class MergedTable(CommitTable):
+def publish(rows: DataFrame, folder: str) -> DataFrame:
+    """Replace the table in a folder with these rows, and return them as they were written."""
+    schema = ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)
+    return CommitTable(rows.sparkSession, folder, schema).replace(rows)
+
+
+class MergedTable(CommitTable, ABC):
     """A keyed table. A merge writes only its own rows; `combine` settles each key on reading.
 
     The table is compacted once the merged rows are about as large as what they were merged into,
@@ -131,9 +140,9 @@ class MergedTable(CommitTable):
 
     MIN_COMMITS_TO_COMPACT = 16
 
+    @abstractmethod
     def combine(self, rows: DataFrame) -> DataFrame:
         """The table's rows from those of several commits, told apart by `commit_no`."""
-        raise NotImplementedError
 
     def merge(self, rows: DataFrame, label: str = "rows") -> DataFrame:
         """Merge in a batch with one row per key, and return the batch as it was written."""
@@ -165,13 +174,13 @@ class Archive(CommitTable):
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The rows whose id is not in the archive, once each."""
-        key = [self.id_column]
-        distinct = rows.dropDuplicates(key)
+        key = self.id_column
+        distinct = one_per(rows, key)
         if not self.commits():
             return distinct
         dates = F.collect_set(self.partition_by["event_date"])
-        first, last, dates = rows.agg(F.min(*key), F.max(*key), dates).first()
-        nearby = F.col("event_date").isin(dates) & F.col(*key).between(first, last)
+        first, last, dates = rows.agg(F.min(key), F.max(key), dates).first()
+        nearby = F.col("event_date").isin(dates) & F.col(key).between(first, last)
         return distinct.join(self.read().where(nearby), key, "left_anti")
 
     def add(self, rows: DataFrame) -> DataFrame:

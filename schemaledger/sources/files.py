@@ -10,10 +10,12 @@ def resolve(spark: SparkSession | SparkContext, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is there."""
+def modified_at(spark: SparkSession, path: str) -> int | None:
+    """When a file or folder was last changed, in milliseconds; None if it is not there."""
     file_system, hadoop_path = resolve(spark, path)
-    return file_system.exists(hadoop_path)
+    if not file_system.exists(hadoop_path):
+        return None
+    return file_system.getFileStatus(hadoop_path).getModificationTime()
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:

@@ -1,7 +1,7 @@
 """The input tables of a fleet: its audit trace, catalog snapshot and poller records."""
 
 from collections.abc import Callable, Iterable
-from functools import cache, partial
+from functools import cache, lru_cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,19 +14,25 @@ class InputError(ValueError):
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read `<folder>/<table>.parquet`, a file or a folder of files, with its declared schema.
-
-    Spark would fill a column that the files lack with nulls, and scripts would silently lose
-    parts, so the stored columns are checked first.
-    """
+    """Read `<folder>/<table>.parquet`, a file or a folder of files, with its declared schema."""
     path = f"{folder}/{table}.parquet"
-    if not files.exists(spark, path):
+    modified = files.modified_at(spark, path)
+    if modified is None:
         raise InputError(f"table {table} is missing: nothing at {path}")
+    _check_columns(spark, table, path, modified)
+    return spark.read.schema(schemas.TABLES[table]).parquet(path)
+
+
+@lru_cache(maxsize=len(schemas.TABLES))
+def _check_columns(spark: SparkSession, table: str, path: str, modified: int) -> None:
+    """Spark would fill a column that the files lack with nulls, and scripts would lose parts.
+
+    A stream opens its tables for every batch; they are checked again only once `modified` changes.
+    """
     stored = {name.lower() for name in spark.read.parquet(path).columns}
     missing = [name for name in schemas.column_names(schemas.TABLES[table]) if name not in stored]
     if missing:
         raise InputError(f"table {table} at {path} lacks the columns {', '.join(missing)}")
-    return spark.read.schema(schemas.TABLES[table]).parquet(path)
 
 
 def _table(name: str) -> property:

@@ -21,7 +21,7 @@ _FORMATS = {
             "multiLine": "true",
             "escape": '"',
             # Spark reads "" as null unless null is given another spelling; no field has this one.
-            "nullValue": "￿￿",
+            "nullValue": "\uffff\uffff",
         },
     ),
     "json": ("{json,jsonl}", _TEXT_OPTIONS),

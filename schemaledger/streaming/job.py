@@ -1,14 +1,25 @@
 """What all streaming jobs share: the file source, recorded progress and the two ways to run."""
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from schemaledger.distributed.scratch import scratch_scope
+from schemaledger.session import defaulting_to
 from schemaledger.sources import schemas
 from schemaledger.sources.fleet import Fleet
 
+# State grows with the fleet, so it is kept on the executors' disks and not in their heaps.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
-class StreamJob:
+class StreamJob(ABC):
     """A job that keeps tables under `out` current as Parquet files of one input table arrive.
 
     `data_dir` holds the fleet's other tables. Progress is recorded under `out` as well, so starting
@@ -28,13 +39,13 @@ class StreamJob:
         """The part of the job that runs as a streaming query, with Spark keeping its state."""
         return arrivals
 
+    @abstractmethod
     def absorb(self, batch: DataFrame, label: str) -> None:
         """Write one batch of `transform`. After a stop it comes again under the same label."""
-        raise NotImplementedError
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The job's result so far."""
-        raise NotImplementedError
 
     def fleet(self, arrivals: DataFrame | None = None) -> Fleet:
         """The fleet's tables as they are now, with `arrivals` in place of the input table."""
@@ -49,14 +60,15 @@ class StreamJob:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.transform(reader.parquet(inbox))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.out}/progress/{self.name}")
             .trigger(**trigger)
             .foreachBatch(self._run_batch)
-            .start()
         )
+        with defaulting_to(self.spark, _STATE_SETTINGS):
+            return writer.start()
 
     def drain(self, inbox: str, files_per_batch: int | None = None) -> DataFrame:
         """Process the files that have arrived and return the result."""

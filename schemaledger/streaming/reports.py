@@ -69,7 +69,8 @@ class FailureAlertStream(StreamJob):
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         failed = F.expr("is_success IS NOT TRUE").alias("failed")
-        return arrivals.dropna(subset="source_name").select(runs.source_key(), *REPORT_ORDER, failed)
+        named = arrivals.dropna(subset="source_name")
+        return named.select(runs.source_key(), *REPORT_ORDER, failed)
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         schema = "source_key string, run_time timestamp_ntz, run_seq bigint, failed boolean"

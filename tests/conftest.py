@@ -17,6 +17,11 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        # With so few rows, compiling a query thoroughly takes far longer than running it.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.wholeStage": "false",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.ui.explainMode": "simple",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # A zone with an odd offset and daylight saving, which must not show in any result.
         "spark.sql.session.timeZone": "America/St_Johns",
@@ -38,13 +43,13 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_fleet(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def make_dir(tmp_path_factory):
     """Write the given rows as a fleet's tables; tables that are not given are empty."""
     return lambda **tables: write_fleet(tmp_path_factory.mktemp("fleet"), **tables)
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def make_fleet(spark, make_dir):
     return lambda **tables: Fleet.open(spark, make_dir(**tables))
 

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from schemaledger.distributed.joins import never_broadcast
 from schemaledger.distributed.similarity import similar_sets
 from schemaledger.functions.names import fold
 from schemaledger.model import COLUMN_ID, INDEX_ID, OBJECT_ID, OBJECT_KEY, TABLE
@@ -79,9 +80,10 @@ def catalog_orphans(fleet: Fleet) -> DataFrame:
     """Per object, the catalog rows that refer to nothing and so drop out of its script."""
 
     def unmatched(rows: DataFrame, target: DataFrame, on: list[str] = OBJECT_ID) -> DataFrame:
-        return rows.join(target, on, "left_anti")
+        return rows.join(never_broadcast(target), on, "left_anti")
 
     real_indexes = fleet.indexes.where("index_no > 0")
+    with_columns = fleet.columns.select(*OBJECT_ID).distinct()
     rules = {
         "column_without_object": unmatched(fleet.columns, fleet.objects),
         "index_without_object": unmatched(fleet.indexes, fleet.objects),
@@ -89,7 +91,7 @@ def catalog_orphans(fleet: Fleet) -> DataFrame:
         "column_without_type": details.typed_columns(fleet).where(F.isnull("type_name")),
         "key_without_column": unmatched(fleet.index_keys, fleet.columns, COLUMN_ID),
         "index_without_keys": unmatched(real_indexes, fleet.index_keys, INDEX_ID),
-        "table_without_columns": unmatched(fleet.objects_of_type(TABLE), fleet.columns),
+        "table_without_columns": unmatched(fleet.objects_of_type(TABLE), with_columns),
     }
     flagged = (
         rows.select(*OBJECT_ID, F.lit(name).alias("rule_name")) for name, rows in rules.items()

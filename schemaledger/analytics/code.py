@@ -102,10 +102,9 @@ class DependencyGraph:
             "db_id", "object_id AS source", "target_id AS target"
         )
 
-    def change_impact(self, events: DataFrame) -> DataFrame:
-        """For each live table that the events change, all code that depends on it at any depth."""
-        is_table = F.col("object_type") == TABLE
-        changed = events.where(is_table).select(*OBJECT_KEY).distinct()
+    def change_impact(self, touched: DataFrame) -> DataFrame:
+        """For each live table whose key is `touched`, all code that depends on it at any depth."""
+        changed = touched.where(F.col("object_type") == TABLE)
         tables = self.objects.join(changed, OBJECT_KEY).selectExpr(
             "db_id", "object_id AS target", "true AS changed"
         )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from schemaledger.distributed import in_task
-from schemaledger.distributed.joins import grid_join, lookup
+from schemaledger.distributed.joins import grid_join, lookup, roughly_in
 from schemaledger.distributed.ordered import count_before, with_running
 from schemaledger.distributed.scratch import materialize
 from schemaledger.functions.formats import CRLF, LF, digest, squeezed
@@ -19,21 +19,27 @@ ABSENT = "absent"
 MIN_COPIES = 3
 
 
-def usual_forms(copies: DataFrame, parts: DataFrame) -> DataFrame:
+def comparable(copies: DataFrame) -> DataFrame:
+    """The tables whose name has enough copies for a vote, with their number as `total_copies`."""
+    totals = copies.groupBy("name_key").agg(F.count("*").alias("total_copies"))
+    return lookup(copies, totals.where(F.col("total_copies") >= MIN_COPIES), ["name_key"], "inner")
+
+
+def usual_forms(parts: DataFrame) -> DataFrame:
     """For each part of each table name, the form that most copies have, which may be `ABSENT`.
 
-    `copies` has one row per `db_id` and `name_key`; `parts` adds `part_key` and `form`. Ties go to
-    the least form. Copies that lack a part are counted by subtraction and never listed.
+    `parts` has one row per `comparable` table and `part_key`, with its `form`. Ties go to the least
+    form. Copies that lack a part are counted by subtraction and never listed.
     """
 
     def ranked(votes, form):
         return F.struct((-votes).alias("rank"), form.alias("form"))
 
-    totals = copies.groupBy("name_key").agg(F.count("*").alias("total_copies"))
+    part = ["name_key", "part_key", "total_copies"]
     votes = (
-        parts.groupBy("name_key", "part_key", "form")
+        parts.groupBy(*part, "form")
         .count()
-        .groupBy("name_key", "part_key")
+        .groupBy(*part)
         .agg(
             F.sum("count").alias("present_copies"),
             F.min(ranked(F.col("count"), F.col("form"))).alias("leader"),
@@ -41,22 +47,18 @@ def usual_forms(copies: DataFrame, parts: DataFrame) -> DataFrame:
     )
     absent = ranked(F.col("total_copies") - F.col("present_copies"), F.lit(ABSENT))
     winner = F.least("leader", absent)
-    comparable = totals.where(F.col("total_copies") >= MIN_COPIES)
-    return lookup(votes, comparable, ["name_key"], "inner").select(
-        "name_key",
-        "part_key",
+    return votes.select(
+        *part,
         winner["form"].alias("expected_form"),
         (-winner["rank"]).alias("expected_copies"),
-        "total_copies",
         "present_copies",
     )
 
 
 def deviations(copies: DataFrame, parts: DataFrame, usual: DataFrame) -> DataFrame:
     """Each part of a copy whose `form` is not the usual one, missing parts included."""
-    differing = lookup(parts, usual, ["name_key", "part_key"], "inner").where(
-        "form != expected_form"
-    )
+    compared = lookup(parts.drop("total_copies"), usual, ["name_key", "part_key"], "inner")
+    differing = compared.where("form != expected_form")
     # At least half of the copies have an expected part, so this lists at most twice their rows.
     sometimes_missing = usual.where(F.col("expected_form") != ABSENT).where(
         "present_copies < total_copies"
@@ -77,11 +79,11 @@ def column_drift(fleet: Fleet) -> DataFrame:
     form = F.concat("type_text", F.when(F.col("is_nullable"), " null").otherwise(" not null"))
     parts = materialize(
         scripts.column_definitions(fleet)
-        .join(copies, OBJECT_ID)
-        .groupBy(*OBJECT_ID, "name_key", fold("column_name").alias("part_key"))
+        .join(comparable(copies), OBJECT_ID)
+        .groupBy(*OBJECT_ID, "name_key", "total_copies", fold("column_name").alias("part_key"))
         .agg(F.min_by(form, "column_no").alias("form"))
     )
-    found = deviations(copies, parts, materialize(usual_forms(copies, parts)))
+    found = deviations(copies, parts, materialize(usual_forms(parts)))
     return found.withColumnsRenamed({"part_key": "column_key", "form": "actual_form"})
 
 
@@ -161,13 +163,14 @@ def database_compare(fleet: Fleet) -> DataFrame:
     )
     compared = materialize(lookup(named, groups.where("members > 1"), ["db_key"], "inner"))
     bases = compared.select("db_id", "base_db_id")
+    members = Fleet(lambda name: roughly_in(fleet.table(name), ["db_id"], compared.select("db_id")))
 
     text = F.replace(F.nullif("body", F.lit("")), F.lit(CRLF), F.lit(LF))
-    texts = scripts.script_bodies(fleet).select(*OBJECT_ID, "is_table", digest(text).alias("text"))
+    texts = scripts.script_bodies(members).withColumn("text", digest(text)).drop("body")
     # A table's script begins with its name as spelled, so a change of case is a difference.
     spelling = F.when(F.col("is_table"), F.col("object_name")).alias("spelling")
     objects = materialize(
-        lookup(catalog.baseline_objects(fleet), bases, ["db_id"], "inner")
+        lookup(catalog.baseline_objects(members), bases, ["db_id"], "inner")
         .withColumn("is_table", F.col("object_type") == TABLE)
         .join(texts, [*OBJECT_ID, "is_table"], "left")
         .select(*OBJECT_KEY, "base_db_id", F.struct(spelling, "text").alias("text"))

@@ -1,64 +1,47 @@
-"""Column lineage: the table columns that each view column is made from.
+"""Column lineage: the table columns that each view column is made from."""
 
-View text is read with patterns, not parsed. The outermost select lists give a view's columns, with
-their aliases, expressions, `*` and UNION branches; FROM, JOIN and APPLY give the objects it reads.
-A reference whose qualifier is no such object, as with a derived table or a common table
-expression, is matched by column name against everything the view reads. Renames inside those, and
-table functions, are not followed.
-"""
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from schemaledger.analytics.select_lists import STAR, column_reads
 from schemaledger.distributed import graphs
-from schemaledger.distributed.joins import lookup
+from schemaledger.distributed.joins import lookup, never_broadcast
 from schemaledger.distributed.scratch import materialize
-from schemaledger.functions import sql_text
-from schemaledger.functions.names import fold, qualified
+from schemaledger.functions.formats import digest
+from schemaledger.functions.names import fold
 from schemaledger.model import OBJECT_ID, TABLE
 from schemaledger.operators import catalog
 from schemaledger.sources.fleet import Fleet
 
-# T-SQL keywords that open a clause, and the others that can stand where a name could.
-_CLAUSES = "select from where group having order union except intersect option for".split()
-_KEYWORDS = _CLAUSES + (
-    "all and apply as between by case collate cross distinct else end exists full in inner is "
-    "join left like not null on or outer over partition pivot right then unpivot when with"
-).split()
-_STAR = "*"
-
-_TOP = r"top\s*+(?:\([^()]*+\)|(?<=\s)\d++)(?:\s*+percent\b)?(?:\s*+with\s++ties\b)?"
-_TOKEN = rf"{sql_text.COMMENT}|{_TOP}|(n?(?:{sql_text.STRING})++|{sql_text.NAME}(?:\.\*)?|\S)"
-
 
 def column_lineage(fleet: Fleet) -> DataFrame:
-    """One row per view column and table column it comes from, through `depth` views.
+    """One row per view column and table column it comes from, through `depth` definitions.
 
-    A view column that leads to no table column, such as a constant or one whose source is gone,
-    has one row with nulls. Column names are folded.
+    Other views and inline table functions are followed to any depth. A view column that leads to
+    no table column, such as a constant or one whose source is gone, has one row with nulls. Column
+    names are folded.
     """
-    objects = materialize(catalog.baseline_objects(fleet, TABLE, "V"))
-    views = objects.where("object_type = 'V'").select(*OBJECT_ID)
-    tokens = materialize(_tokens(fleet.modules.join(views, OBJECT_ID)))
-    outputs = materialize(_outputs(tokens))
-    references = materialize(_references(outputs, _sources(tokens, objects)))
-
-    tables = objects.where(F.col("object_type") == TABLE).select(*OBJECT_ID)
-    stored = fleet.columns.join(tables, OBJECT_ID).select(
+    objects = materialize(catalog.baseline_objects(fleet, TABLE, "V", "IF").drop("db_name"))
+    is_table = F.col("object_type") == TABLE
+    reads = materialize(_reads(fleet, objects.where(~is_table), objects))
+
+    stored = fleet.columns.join(objects.where(is_table), OBJECT_ID).select(
         *OBJECT_ID, fold("column_name").alias("column"), F.lit(True).alias("is_stored")
     )
-    named = outputs.where(F.col("column") != _STAR).selectExpr(*OBJECT_ID, "column", "false")
-    columns = materialize(_with_starred(stored.union(named), references))
+    named = reads.where(F.col("column") != STAR).selectExpr(*OBJECT_ID, "column", "false")
+    columns = materialize(_with_starred(stored.union(named), reads))
 
-    paths = graphs.shortest_paths(_column_edges(references, columns)).select(
+    paths = graphs.shortest_paths(_column_edges(reads, columns)).select(
         "db_id",
         *_unpacked("node", "object_id", "column"),
         *_unpacked("origin", "table_id", "table_column"),
         "distance",
     )
-    traced = columns.where("NOT is_stored").join(paths, [*OBJECT_ID, "column"], "left")
+    views = objects.where("object_type = 'V'")
+    view_columns = columns.where("NOT is_stored").join(never_broadcast(views), OBJECT_ID)
+    traced = view_columns.join(never_broadcast(paths), [*OBJECT_ID, "column"], "left")
     table_names = objects.selectExpr("db_id", "object_id AS table_id", "object_name AS table_name")
-    return lookup(traced.join(objects, OBJECT_ID), table_names, ["db_id", "table_id"]).selectExpr(
+    return lookup(traced, table_names, ["db_id", "table_id"]).selectExpr(
         "db_id",
         "object_id AS view_id",
         "object_name AS view_name",
@@ -70,145 +53,38 @@ def column_lineage(fleet: Fleet) -> DataFrame:
     )
 
 
-def _tokens(views: DataFrame) -> DataFrame:
-    """The tokens of each view in lower case, with their neighbours and place in the statement.
+def _reads(fleet: Fleet, views: DataFrame, objects: DataFrame) -> DataFrame:
+    """Each `column` of a view with a `source_id` and `source_column` that it may read.
 
-    Every window here spans the text of a single view.
+    Most views have copies all over the fleet, so each different text is read only once.
     """
-    found = F.array_remove(F.regexp_extract_all(F.lower("definition"), F.lit(_TOKEN), 1), "")
-    in_view = Window.partitionBy(*OBJECT_ID).orderBy("position")
-    at_depth = Window.partitionBy(*OBJECT_ID, "depth").orderBy("position")
-    token = F.col("token")
-    is_name = token.rlike(r"^(?!n')[\p{L}_\[]") & ~token.isin(_KEYWORDS)
-    opens_clause = token.isin(_CLAUSES) | (token == "(")
-    return (
-        views.repartition(*OBJECT_ID)
-        .select(*OBJECT_ID, F.posexplode(found).alias("position", "token"))
-        .withColumn("is_name", is_name)
-        .withColumns(
-            {
-                "depth": F.sum(F.expr("int(token = '(') - int(token = ')')")).over(in_view),
-                "in_body": F.max(token == "as").over(in_view),
-                "before": F.lag("token", 1, "").over(in_view),
-                "after": F.lead("token", 1, "").over(in_view),
-                "after_next": F.lead("token", 2, "").over(in_view),
-                "name_follows": F.lead("is_name", 1, False).over(in_view),
-            }
-        )
-        .withColumn("branch", F.count_if(F.expr("token = 'select' AND depth = 0")).over(in_view))
-        .withColumn("clause", F.last(F.when(opens_clause, token), True).over(at_depth))
-    )
-
-
-def _last_part(name: Column | str) -> Column:
-    return F.rtrim(F.try_element_at(sql_text.name_parts(name), F.lit(-1)))
-
-
-def _outputs(tokens: DataFrame) -> DataFrame:
-    """Each `column` of a view, or `*`, with `reads`: the references in its expressions."""
-    in_branch = Window.partitionBy(*OBJECT_ID, "branch").orderBy("position")
-    outermost_clause = F.last(F.when(F.col("depth") == 0, F.col("clause")), True)
-    listed = (
-        tokens.where("branch > 0")
-        .withColumns(
-            {
-                "item": F.count_if(F.expr("token = ',' AND depth = 0")).over(in_branch),
-                "outermost_clause": outermost_clause.over(in_branch),
-            }
-        )
-        .where("outermost_clause = 'select'")
-    )
-    token, before, after = F.col("token"), F.col("before"), F.col("after")
-    is_name, is_outermost = F.col("is_name"), F.col("depth") == 0
-    opens_item = is_outermost & before.isin("select", "all", "distinct", ",")
-    after_value = before.isin(")", "end", "null") | (
-        before.rlike(rf"^(?:{sql_text.WORD_CHARACTER}|['\[])") & ~before.isin(_KEYWORDS)
-    )
-    is_alias = is_name & ((before == "as") | after_value | (opens_item & (after == "=")))
-    is_star = opens_item & token.endswith(_STAR)
-    is_read = is_star | (is_name & ~is_alias & (after != "(") & ~token.endswith(_STAR))
-    items = listed.groupBy(*OBJECT_ID, "branch", "item").agg(
-        F.max(F.when(is_alias & is_outermost, token)).alias("alias"),
-        F.collect_set(F.when(is_read, token)).alias("reads"),
-    )
-
-    # CREATE VIEW v (a, b) names the columns by position; so does the first branch of a UNION.
-    declared = tokens.where("NOT in_body AND depth = 1 AND is_name").select(
-        *OBJECT_ID,
-        (F.row_number().over(Window.partitionBy(*OBJECT_ID).orderBy("position")) - 1).alias("item"),
-        token.alias("declared"),
-    )
-    only_read = F.array_min("reads")
-    in_position = Window.partitionBy(*OBJECT_ID, "item").orderBy("branch")
-    name = F.first(F.coalesce("declared", "alias", only_read)).over(in_position)
-    column = F.when(only_read.endswith(_STAR), _STAR).when(~name.endswith(_STAR), _last_part(name))
-    return (
-        items.join(declared, [*OBJECT_ID, "item"], "left")
-        .select(*OBJECT_ID, column.alias("column"), "reads")
-        .dropna(subset="column")
-    )
-
-
-def _sources(tokens: DataFrame, objects: DataFrame) -> DataFrame:
-    """Per view, `sources`: each thing it reads, by alias, with its id if it is a table or view."""
-    is_source = "before IN ('from', 'join', 'apply') OR (before = ',' AND clause = 'from')"
-    parts = sql_text.name_parts("token")
-    name = qualified(F.try_element_at(parts, F.lit(-2)), F.try_element_at(parts, F.lit(-1)))
-    # A function's alias stands after the parenthesis that closes its arguments.
-    own_alias = F.when(F.col("after") == "as", F.col("after_next")).when(
-        F.col("name_follows"), F.col("after")
-    )
-    at_depth = Window.partitionBy(*OBJECT_ID, "depth").orderBy("position")
-    alias = F.when(F.col("after") == "(", F.lead(own_alias).over(at_depth)).otherwise(own_alias)
-    named = (
-        tokens.withColumn("alias", alias)
-        .where(F.col("is_name") & F.expr(is_source))
-        .select(
-            *OBJECT_ID,
-            F.when(F.size(parts) <= 2, fold(name)).alias("name_key"),
-            _last_part(F.coalesce("alias", "token")).alias("alias"),
-        )
-    )
+    modules = catalog.readable_modules(fleet).join(views, OBJECT_ID, "left_semi")
+    texts = materialize(modules.withColumn("text_id", digest("definition")))
+    by_text = column_reads(texts.drop(*OBJECT_ID).distinct())
+    by_view = lookup(texts.drop("definition"), by_text, ["text_id"], "inner")
     ids = objects.selectExpr("db_id", "name_key", "object_id AS source_id")
-    return (
-        lookup(named, ids, ["db_id", "name_key"])
-        .groupBy(*OBJECT_ID)
-        .agg(F.collect_set(F.struct("alias", "source_id")).alias("sources"))
-    )
+    return lookup(by_view, ids, ["db_id", "name_key"]).drop("text_id", "name_key")
 
 
-def _references(outputs: DataFrame, sources: DataFrame) -> DataFrame:
-    """Each view `column` with a `source_id` and `source_column` that it may read."""
-    is_star = F.col("read").endswith(_STAR)
-    parts = sql_text.name_parts(F.regexp_replace("read", r"\*\z", "[*]"))
-    reads = outputs.withColumn("read", F.explode("reads")).withColumns(
-        {
-            "qualifier": F.rtrim(F.try_element_at(parts, F.lit(-2))),
-            "source_column": F.when(is_star, _STAR).otherwise(_last_part("read")),
-        }
-    )
-    addressed = F.filter("sources", lambda source: source["alias"] == F.col("qualifier"))
-    candidates = F.when(F.size(addressed) > 0, addressed).otherwise(F.col("sources"))
-    source_id = F.explode(F.array_compact(candidates.getField("source_id"))).alias("source_id")
-    return reads.join(sources, OBJECT_ID).select(*OBJECT_ID, "column", "source_column", source_id)
+def _stars(reads: DataFrame) -> DataFrame:
+    return reads.where(F.col("column") == STAR).select(*OBJECT_ID, "source_id").dropna()
 
 
-def _with_starred(columns: DataFrame, references: DataFrame) -> DataFrame:
-    """The given columns, and those that views take over from them through chains of `*`."""
-    stars = references.where(F.col("column") == _STAR).selectExpr(
+def _with_starred(columns: DataFrame, reads: DataFrame) -> DataFrame:
+    """The given columns, and those that views take over from them through chains of stars."""
+    edges = _stars(reads).selectExpr(
         "db_id", "source_id AS source", "object_id AS target", "true AS is_origin"
     )
-    heirs = graphs.shortest_paths(stars).selectExpr("db_id", "origin AS object_id", "node")
+    heirs = graphs.shortest_paths(edges).selectExpr("db_id", "origin AS object_id", "node")
     inherited = lookup(heirs, columns, OBJECT_ID, "inner")
     return columns.union(inherited.selectExpr("db_id", "node", "column", "false")).distinct()
 
 
-def _column_edges(references: DataFrame, columns: DataFrame) -> DataFrame:
+def _column_edges(reads: DataFrame, columns: DataFrame) -> DataFrame:
     """An edge from each existing column to each view column that reads it."""
-    offered = columns.toDF("db_id", "source_id", "source_column", "is_origin")
-    by_name = lookup(references, offered, ["db_id", "source_id", "source_column"], "inner")
-    stars = references.where(F.col("column") == _STAR).select(*OBJECT_ID, "source_id")
-    by_star = lookup(stars, offered, ["db_id", "source_id"], "inner")
+    offered = never_broadcast(columns.toDF("db_id", "source_id", "source_column", "is_origin"))
+    by_name = lookup(reads, offered, ["db_id", "source_id", "source_column"], "inner")
+    by_star = lookup(_stars(reads), offered, ["db_id", "source_id"], "inner")
     return by_name.unionByName(by_star.withColumn("column", F.col("source_column"))).select(
         "db_id",
         F.concat_ws(" ", "source_id", "source_column").alias("source"),

@@ -44,12 +44,12 @@ def drift_repair_scripts(fleet: Fleet) -> DataFrame:
     copies = materialize(catalog.baseline_objects(fleet, TABLE).join(names, OBJECT_ID))
     all_parts = _columns(fleet).union(_indexes(fleet)).union(_defaults(fleet))
     parts = materialize(
-        all_parts.join(copies, OBJECT_ID)
-        .groupBy(*OBJECT_ID, *_PART)
+        all_parts.join(drift.comparable(copies), OBJECT_ID)
+        .groupBy(*OBJECT_ID, *_PART, "total_copies")
         .agg(F.min(F.struct("form", "part")).alias("first"), F.collect_set("part").alias("twins"))
-        .select(*OBJECT_ID, *_PART, "first.*", "twins")
+        .select(*OBJECT_ID, *_PART, "total_copies", "first.*", "twins")
     )
-    usual = materialize(drift.usual_forms(copies, parts))
+    usual = materialize(drift.usual_forms(parts))
     drifted = materialize(
         copies.join(drift.deviations(copies, parts, usual), ["db_id", "name_key"], "left_semi")
     )
@@ -62,7 +62,7 @@ def drift_repair_scripts(fleet: Fleet) -> DataFrame:
     )
     model = usual.join(spellings, [*_PART, "expected_form"])
     wanted = lookup(drifted.select(*OBJECT_ID, "name_key"), model, ["name_key"], "inner")
-    present = parts.join(drifted, OBJECT_ID, "left_semi")
+    present = parts.drop("total_copies").join(drifted, OBJECT_ID, "left_semi")
     compared = present.join(wanted, [*OBJECT_ID, *_PART], "full")
     steps = _steps(compared.join(drifted.drop("name_key"), OBJECT_ID))
 

@@ -188,8 +188,9 @@ def _cycle_groups_by_joins(edges: DataFrame) -> DataFrame:
     layers, rest_fits = _peel(edges)
     while not rest_fits:
         labels = materialize(_least_reachable(layers[-1]))
-        complete = labels.where("ahead = behind")
-        found.append(complete.selectExpr("db_id", "node", "ahead AS component"))
+        # A node that is both its own labels is on a cycle only if another node has them too.
+        followers = labels.where("ahead = behind AND ahead != node")
+        found.append(_star_members(followers.select("db_id", "node", "ahead").toDF(*_EDGE)))
         undecided = labels.where("ahead != behind")
         sources, targets = (undecided.withColumnRenamed("node", end) for end in _EDGE[1:])
         labelled = lookup(layers[-1], sources, ["db_id", "source"], "inner")
@@ -221,5 +222,10 @@ def _components_by_joins(edges: DataFrame) -> DataFrame:
         )
         edges, checksum = materialize_with(small_stars.distinct(), F.bit_xor(F.xxhash64(*_EDGE)))
         checksums.append(checksum)
+    return _star_members(edges)
+
+
+def _star_members(edges: DataFrame) -> DataFrame:
+    """Each `node` of edges that point at the centres of stars, with its centre as `component`."""
     members = edges.selectExpr("db_id", "explode(array(source, target)) AS node", "target")
     return members.distinct().withColumnRenamed("target", "component")

@@ -5,6 +5,7 @@ and shuffles both sides otherwise.
 """
 
 from collections.abc import Iterable, Sequence
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,20 +26,22 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     Spark splits a skewed join only if both inputs come straight from a shuffle and no later step
     relies on the join's partitioning. A join with a per-key aggregate, or one followed by a
     grouping that includes the key, fails that test and sends the whole hot key to one task.
-    Also joining on a hash of the key gives the join shuffles of its own.
+    Also joining on a hash of the key gives the join shuffles of its own; the seed keeps it from
+    sharing them with another lookup on the same key.
     """
     renamed = {name: f"_their_{name}" for name in on}
     theirs = list(renamed.values())
+    seed = F.lit(crc32(" ".join(rows.columns + table.columns).encode()))
+    their_key = _typed_like(theirs, [rows.schema[name] for name in on])
+    same_hash = F.xxhash64(seed, *on) == F.xxhash64(seed, *their_key)
     same_key = F.expr(" AND ".join(f"`{name}` = `{other}`" for name, other in renamed.items()))
-    same_hash = F.xxhash64(*on) == _hash_as(theirs, [rows.schema[name] for name in on])
     return rows.join(table.withColumnsRenamed(renamed), same_hash & same_key, how).drop(*theirs)
 
 
-def _hash_as(columns: Sequence[str], fields: Iterable[StructField]) -> Column:
-    """A hash of columns in the types of other fields; equal numbers of two types hash apart."""
+def _typed_like(columns: Sequence[str], fields: Iterable[StructField]) -> list[Column]:
+    """Columns in the types of other fields, because equal numbers of two types hash apart."""
     types = (field.dataType.simpleString() for field in fields)
-    casts = (f"try_cast(`{name}` AS {data_type})" for name, data_type in zip(columns, types))
-    return F.expr(f"xxhash64({', '.join(casts)})")
+    return [F.expr(f"try_cast(`{name}` AS {data_type})") for name, data_type in zip(columns, types)]
 
 
 def roughly_in(rows: DataFrame, key: Sequence[ColumnOrName], wanted: DataFrame) -> DataFrame:
@@ -54,18 +57,25 @@ def roughly_in(rows: DataFrame, key: Sequence[ColumnOrName], wanted: DataFrame)
         position = F.shiftrightunsigned(key_hash, 58).cast("int")
         return F.call_function("shiftleft", F.lit(1).cast("long"), position)
 
-    ours, theirs = F.xxhash64(*key), _hash_as(wanted.columns, rows.select(*key).schema)
+    ours = F.xxhash64(*key)
+    theirs = F.xxhash64(*_typed_like(wanted.columns, rows.select(*key).schema))
     words = wanted.groupBy(word(theirs).alias("_word")).agg(F.bit_or(bit(theirs)).alias("_bits"))
     is_set = (word(ours) == F.col("_word")) & (bit(ours).bitwiseAND(F.col("_bits")) != 0)
     return rows.join(F.broadcast(words), is_set, "left_semi")
 
 
-def broadcast_if_few(table: DataFrame) -> DataFrame:
-    """Count a table now, and have a join broadcast it if it is small and shuffle it otherwise.
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Have the join with this table shuffle both of its sides.
 
-    For tables that compress so well that their file size, which Spark goes by, is misleading.
+    Spark goes by file size, and lists of columns or types compress to a byte or so per row, so it
+    would broadcast many millions of them.
     """
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table.hint("merge")
+    return table.hint("merge")
+
+
+def broadcast_if_few(table: DataFrame) -> DataFrame:
+    """Count a table now, and have a join broadcast it if it is small and shuffle it otherwise."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else never_broadcast(table)
 
 
 def grid_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:

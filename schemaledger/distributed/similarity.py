@@ -35,7 +35,7 @@ def similar_sets(sets: DataFrame, threshold: Fraction, min_size: int) -> DataFra
     )
     shapes = materialize(_rarest_first(members))
     width = min(_SIGNATURE_TOKENS, ceil(threshold * min_size))
-    candidates = _candidates(_signatures(shapes, threshold, width), threshold)
+    candidates = _candidates(materialize(_signatures(shapes, threshold, width)), threshold)
     themselves = shapes.where("copies > 1").selectExpr("db_id", "id", "id AS other_id")
 
     pairs = lookup(candidates.union(themselves), shapes, ["db_id", "id"], "inner")
@@ -76,7 +76,10 @@ def _share_of(size: Column, share: Fraction) -> Column:
 
 
 def _rarest_first(members: DataFrame) -> DataFrame:
-    """One row per shape, under its least id, with the database's rarest tokens first."""
+    """One row per shape, under its least id, with the database's rarest tokens first.
+
+    The first `unshared` of them occur in no other shape.
+    """
     shapes = members.groupBy("db_id", "shape", "tokens").agg(
         F.min("id").alias("id"), F.count("*").alias("copies")
     )
@@ -85,7 +88,10 @@ def _rarest_first(members: DataFrame) -> DataFrame:
     return (
         lookup(tokens, uses, ["db_id", "token"], "inner")
         .groupBy("db_id", "shape", "id", "copies")
-        .agg(ordered_list("token", ["uses"]).alias("tokens"))
+        .agg(
+            ordered_list("token", ["uses"]).alias("tokens"),
+            F.count_if(F.col("uses") == 1).alias("unshared"),
+        )
     )
 
 
@@ -108,10 +114,11 @@ def _signatures(shapes: DataFrame, threshold: Fraction, width: int) -> DataFrame
     smallest_partner = _share_of(size, threshold)
     front = F.slice("tokens", 1, (size - smallest_partner + lead).cast("int"))
     placed = F.transform(front, lambda t, at: F.struct(F.xxhash64(t).alias("hash"), at.alias("at")))
+    shareable = F.filter(placed, lambda token: token["at"] >= F.col("unshared"))
     choices = (
         shapes.withColumn("size", F.size("tokens"))
         .withColumn("tier", F.explode(F.sequence(tier(smallest_partner), tier(size))))
-        .withColumns({"signature": F.xxhash64("tier"), "rest": placed})
+        .withColumns({"signature": F.xxhash64("tier"), "rest": shareable})
     )
     chosen = F.col("chosen")
 

@@ -85,9 +85,8 @@ def _never_changed() -> dict[str, Column]:
     }
 
 
-def untouched_objects(baseline: DataFrame, events: DataFrame) -> DataFrame:
-    """The catalog objects whose name and type occur in no event."""
-    touched = events.select(*OBJECT_KEY).distinct()
+def untouched_objects(baseline: DataFrame, touched: DataFrame) -> DataFrame:
+    """The catalog objects whose name and type are not among those that events have `touched`."""
     return baseline.join(touched, OBJECT_KEY, "left_anti").withColumns(_never_changed())
 
 

@@ -10,7 +10,14 @@ from schemaledger.distributed.ordered import one_per
 from schemaledger.functions.formats import AUDIT_LINE, label_of, render
 from schemaledger.functions.names import fold, qualified
 from schemaledger.functions.times import clock_text, timestamp
-from schemaledger.model import BEGIN, DEFAULT_SCHEMA, OBJECT_ID, OBJECT_TYPES, OPERATIONS
+from schemaledger.model import (
+    BEGIN,
+    DEFAULT_SCHEMA,
+    OBJECT_ID,
+    OBJECT_KEY,
+    OBJECT_TYPES,
+    OPERATIONS,
+)
 from schemaledger.sources.fleet import Fleet
 
 EVENT_COLUMNS = [
@@ -87,15 +94,28 @@ def qualify_names(records: DataFrame) -> DataFrame:
     return renamed.withColumn("name_key", fold("object_name"))
 
 
+def _named_records(fleet: Fleet) -> DataFrame:
+    return decode(tracked_records(fleet.trace).where(F.isnotnull("object_name")))
+
+
+def _resolved(records: DataFrame, fleet: Fleet) -> DataFrame:
+    located = with_catalog_entry(capture_gate(records, fleet.databases), fleet.objects)
+    return qualify_names(exclude_system_objects(located))
+
+
 def delivered_events(fleet: Fleet) -> DataFrame:
     """The decoded, qualified DDL events of traced databases, as often as each was delivered.
 
     Use these where a repeat cannot change the result, to save the shuffle that removes repeats.
     """
-    named = tracked_records(fleet.trace).where(F.isnotnull("object_name"))
-    located = with_catalog_entry(capture_gate(named, fleet.databases), fleet.objects)
-    events = qualify_names(decode(exclude_system_objects(located)))
-    return events.select(*EVENT_COLUMNS, "bare_name")
+    return _resolved(_named_records(fleet), fleet).select(*EVENT_COLUMNS, "bare_name")
+
+
+def touched_objects(fleet: Fleet, since: datetime | None = None) -> DataFrame:
+    """The key of each object that has an event at all, or one strictly after `since`."""
+    records = changes_since(_named_records(fleet), since) if since else _named_records(fleet)
+    spellings = records.select(*OBJECT_ID, "object_name", "object_type").distinct()
+    return _resolved(spellings, fleet).select(*OBJECT_KEY).distinct()
 
 
 def without_repeats(events: DataFrame) -> DataFrame:
@@ -124,13 +144,14 @@ def events_since(fleet: Fleet, since: datetime | None) -> DataFrame:
     return changes_since(delivered_events(fleet), since)
 
 
-def changes_since_each(events: DataFrame, checkpoints: DataFrame) -> DataFrame:
-    """The events strictly after their own database's `since`, or all of them if that is null.
+def events_since_each(fleet: Fleet, checkpoints: DataFrame) -> DataFrame:
+    """The `delivered_events` strictly after their own database's `since`; all if that is null.
 
     `checkpoints` has one row per database; other databases give nothing.
     """
-    paired = lookup(events, checkpoints.select("db_id", "since"), ["db_id"], "inner")
-    return paired.where("since IS NULL OR change_time > since").drop("since")
+    paired = lookup(_named_records(fleet), checkpoints.select("db_id", "since"), ["db_id"], "inner")
+    due = paired.where("since IS NULL OR change_time > since")
+    return _resolved(due, fleet).select(*EVENT_COLUMNS)
 
 
 def audit_line() -> Column:

@@ -23,18 +23,18 @@ from schemaledger.functions.times import MICROSECOND, ticks, timestamp
 from schemaledger.model import OBJECT_ID, OBJECT_KEY, TABLE
 from schemaledger.operators import catalog, changes, runs
 from schemaledger.operators.capture import script_objects
-from schemaledger.operators.events import changes_since_each, delivered_events, without_repeats
+from schemaledger.operators.events import events_since_each, without_repeats
 from schemaledger.sources.fleet import Fleet
 
 
-def pending_changes(settings: DataFrame, events: DataFrame) -> DataFrame:
+def pending_changes(fleet: Fleet) -> DataFrame:
     """Each enabled source's backlog: the events, and their objects, beyond its checkpoint."""
-    sources = runs.active_sources(settings).selectExpr(
+    sources = runs.active_sources(fleet.settings).selectExpr(
         "source_name", "db_id", "last_change_time AS time"
     )
     earliest = sources.groupBy("db_id").agg(F.min("time").alias("since"))
     pending = materialize(
-        without_repeats(changes_since_each(events, earliest)).selectExpr(
+        without_repeats(events_since_each(fleet, earliest)).selectExpr(
             *OBJECT_KEY, "event_seq", "change_time AS time"
         )
     )
@@ -63,7 +63,7 @@ class FleetPoll:
         self.sources = materialize(self._plan())
         earliest = F.when(F.max("is_first_run") == 0, F.min("since")).alias("since")
         self._databases = self.sources.where("is_success").groupBy("db_id").agg(earliest)
-        self._events = changes_since_each(delivered_events(fleet), self._databases)
+        self._events = events_since_each(fleet, self._databases)
 
     def _plan(self) -> DataFrame:
         """The enabled sources with `since`, null for a full reload, and why a poll must fail."""

@@ -91,7 +91,7 @@ def untouched_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The objects with no change in the trace, which only an initial load picks up."""
     fleet = Fleet.open(spark, data_dir)
     baseline = catalog.baseline_objects(fleet)
-    untouched = changes.untouched_objects(baseline, events.delivered_events(fleet))
+    untouched = changes.untouched_objects(baseline, events.touched_objects(fleet))
     return untouched.select(*OBJECT_KEY, *_LAST_CHANGE, "operation_text")
 
 

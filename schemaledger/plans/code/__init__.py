@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from schemaledger.analytics import code, lineage
-from schemaledger.operators.events import events_since
+from schemaledger.operators.events import touched_objects
 from schemaledger.plans import DEFAULT_SINCE
 from schemaledger.sources.fleet import Fleet
 
@@ -36,7 +36,7 @@ def column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_impact(spark: SparkSession, data_dir: str, since: datetime = DEFAULT_SINCE) -> DataFrame:
     """For every changed table, all code that depends on it and should be retested."""
     fleet = Fleet.open(spark, data_dir)
-    return code.DependencyGraph(fleet).change_impact(events_since(fleet, since))
+    return code.DependencyGraph(fleet).change_impact(touched_objects(fleet, since))
 
 
 def script_deploy_order(spark: SparkSession, data_dir: str) -> DataFrame:

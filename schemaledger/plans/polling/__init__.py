@@ -8,7 +8,6 @@ from schemaledger.distributed.scratch import scratch_folder
 from schemaledger.jobs import poll_cycle as poll_job
 from schemaledger.jobs import run_log as log_job
 from schemaledger.operators import polling, runs
-from schemaledger.operators.events import delivered_events
 from schemaledger.plans import DEFAULT_NOW
 from schemaledger.sources.fleet import Fleet
 
@@ -31,8 +30,7 @@ def source_plan(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW)
 
 def pending_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each enabled source's backlog: the changes beyond its own stored checkpoint."""
-    fleet = Fleet.open(spark, data_dir)
-    return polling.pending_changes(fleet.settings, delivered_events(fleet))
+    return polling.pending_changes(Fleet.open(spark, data_dir))
 
 
 def poll_cycle(

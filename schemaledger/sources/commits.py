@@ -173,7 +173,7 @@ class Archive(CommitTable):
         self.id_column = id_column
 
     def unseen(self, rows: DataFrame) -> DataFrame:
-        """The rows whose id is not in the archive, once each."""
+        """The rows whose id is not in the archive, once each. Reads `rows` twice."""
         key = self.id_column
         distinct = one_per(rows, key)
         if not self.commits():

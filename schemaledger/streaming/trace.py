@@ -11,6 +11,7 @@ from schemaledger.model import BEGIN, COMMIT, ROLLBACK, TABLE, TRANSACTION
 from schemaledger.operators.capture import capture_events
 from schemaledger.operators.events import audit_line, ddl_records, delivered_events
 from schemaledger.sources.commits import Archive, MergedTable
+from schemaledger.sources.schemas import column_names
 from schemaledger.streaming.job import StreamJob
 
 
@@ -37,19 +38,20 @@ class AuditFeedStream(StreamJob):
 
     name = "audit_feed"
     input_table = "trace_events"
+    _SCHEMA = """
+        event_seq bigint, db_id bigint, object_name string, object_type string, operation string,
+        change_time timestamp_ntz, audit_line string
+    """
 
     @property
     def archive(self) -> Archive:
         """The written archive, readable by date."""
-        schema = """
-            event_seq bigint, db_id bigint, object_name string, object_type string,
-            operation string, change_time timestamp_ntz, audit_line string
-        """
-        return Archive(self.spark, f"{self.out}/audit_feed", schema, "event_seq", "change_time")
+        folder = f"{self.out}/audit_feed"
+        return Archive(self.spark, folder, self._SCHEMA, "event_seq", "change_time")
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         events = delivered_events(self.fleet(batch)).withColumn("audit_line", audit_line())
-        self.archive.add(events)
+        self.archive.add(materialize(events.select(*column_names(self._SCHEMA))))
 
     def read(self) -> DataFrame:
         return self.archive.read().drop("event_date")
@@ -153,7 +155,8 @@ class SessionStream(StreamJob):
             change_time timestamp_ntz
         """
         seen = Archive(self.spark, f"{self.out}/session_events", schema, "event_seq", "change_time")
-        events = seen.admit(delivered_events(self.fleet(batch)), label)
+        delivered = delivered_events(self.fleet(batch)).select(*column_names(schema))
+        events = seen.admit(materialize(delivered), label)
         first, last = events.agg(F.min("change_time"), F.max("change_time")).first()
         pieces = sessions.spans(events).drop("slot")
         reachable = materialize(

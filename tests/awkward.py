@@ -39,6 +39,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             # Most objects are the same in every database, so that there are majorities.
             local = rng.random() < 0.3
             _add_object(tables, db_id, object_id, random.Random(f"{seed} {object_id}"), rng, local)
+        tables["catalog_objects"] += [b.obj(n, f"TT_{n}", "TT", db_id=db_id) for n in (40, 41)]
+        tables["catalog_table_types"].append({"db_id": db_id, "object_id": 40, "type_name": "T "})
     tables["trace_events"] = _with_repeats(rng, [_event(rng, 3 * n) for n in range(1500)])
     source_names = ["a", "A", "a ", "b", " b", "c", "源", "s" * 51, *(f"s{n}" for n in range(22))]
     tables["source_settings"] = [_source(rng, name) for name in source_names]

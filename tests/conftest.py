@@ -26,7 +26,7 @@ def spark(tmp_path_factory):
         # A zone with an odd offset and daylight saving, which must not show in any result.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -1,11 +1,12 @@
-"""Stopping a job in the middle of a write."""
+"""Stopping a job in the middle of a write, and making its tasks fail."""
 
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, DataFrameWriter
 
 
 @contextmanager
@@ -23,3 +24,14 @@ def stopped_while_writing(table: str, *, committed: bool = False):
     with patch.object(DataFrameWriter, "parquet", failing):
         with pytest.raises(Exception, match="stopped by the test"):
             yield
+
+
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt fails after it has handed them all on."""
+
+    def flaky(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("task lost on purpose")
+
+    return rows.mapInArrow(flaky, rows.schema)

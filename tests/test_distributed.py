@@ -3,7 +3,7 @@
 import random
 from collections import defaultdict
 from fractions import Fraction
-from itertools import combinations, count
+from itertools import combinations, count, permutations
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -84,6 +84,7 @@ def test_a_grid_join_is_a_plain_join(spread_out, sides, monkeypatch):
 def test_spark_splits_the_hot_key_of_a_lookup_where_it_would_not_split_a_join(spark, spread_out):
     rows = spark.range(0, 30_000, 1, 8).selectExpr("IF(id % 2 = 0, 0, id) AS key", "id")
     totals = rows.groupBy("key").count()
+    rare = spark.range(1, 9).toDF("key")
     thresholds = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -96,6 +97,7 @@ def test_spark_splits_the_hot_key_of_a_lookup_where_it_would_not_split_a_join(sp
 
     with configured(spark, thresholds):
         assert is_split(joins.lookup(rows, totals, ["key"]))
+        assert is_split(joins.lookup(rows, joins.lookup(totals, rare, ["key"], "anti"), ["key"]))
         assert not is_split(rows.join(totals, "key", "left"))
 
 
@@ -158,14 +160,24 @@ def test_searches_in_one_task(search, edges):
     assert sorted(getattr(in_task, search)(given_edges)) == SEARCHES[search](edges)
 
 
-CHAIN = [(n + 1, n) for n in range(6)] + [(5, 1)]
-LINKED_RINGS = [(9, 4), (4, 5), (5, 6), (6, 4), (6, 1), (1, 2), (2, 1), (2, 7), (7, 8), (8, 7)]
+def random_graph(seed: int, acyclic: bool = False) -> list[tuple]:
+    rng = random.Random(seed)
+    possible = (combinations if acyclic else permutations)(rng.sample(range(-2, 12), 10), 2)
+    return rng.sample(list(possible), rng.randrange(1, 17))
+
+
+# Each fleet has graphs on both sides of the group limit.
+FLEETS = {
+    "chain": [[(n + 1, n) for n in range(6)] + [(5, 1)], [(1, 2), (2, 1), (3, 1)]],
+    "acyclic": [random_graph(seed, acyclic=True) for seed in range(30)],
+    "tangled": [random_graph(seed) for seed in range(100)],
+}
 
 
 @pytest.mark.parametrize("search", SEARCHES)
-@pytest.mark.parametrize("large", [CHAIN, LINKED_RINGS], ids=["chain", "rings"])
-def test_searches_by_joins_beside_a_small_graph(spark, spread_out, search, large):
-    fleet = {1: large, 2: [(1, 2), (2, 1), (3, 1)]}
+@pytest.mark.parametrize("shape", FLEETS)
+def test_searches_by_joins(spark, spread_out, search, shape):
+    fleet = dict(enumerate(FLEETS[shape]))
     rows = [(db_id, a, b, a % 2 == 1) for db_id, edges in fleet.items() for a, b in edges]
     edges = spark.createDataFrame(rows, "db_id long, source long, target long, is_origin boolean")
     expected = [(db_id, *row) for db_id, own in fleet.items() for row in SEARCHES[search](own)]

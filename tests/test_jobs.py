@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from schemaledger import Fleet
+from schemaledger.distributed.scratch import materialize_counted
 from schemaledger.jobs.poll_cycle import poll_cycle
 from schemaledger.jobs.run_log import RunLog, SourceSettings, record_runs
 from schemaledger.jobs.script_store import ScriptExport, ScriptStore
@@ -14,8 +15,9 @@ from schemaledger.model import NEVER
 from schemaledger.plans.capture import daily_change_backfill
 from schemaledger.plans.polling import run_history
 from schemaledger.plans.scripts import script_export
+from schemaledger.sources.commits import publish
 from tests.builders import NOW, SINCE, at, event, logged, module, obj, report, source, values
-from tests.faults import stopped_while_writing
+from tests.faults import failing_once, stopped_while_writing
 
 SCRIPTED = """
     db_id bigint, name_key string, object_name string, object_type string, db_name string,
@@ -108,6 +110,12 @@ def test_recording_runs_survives_a_stop_at_each_write(spark, make_dir, out):
     assert values(quarantine, "run_seq", "reason") == [(3, "unknown_source")]
 
 
+def test_retried_tasks_write_and_count_each_row_once(spark, out):
+    rows = failing_once(spark.range(0, 50_000, 1, 2))
+    table, row_count = materialize_counted(rows)
+    assert (table.count(), row_count, publish(rows, out).count()) == (50_000,) * 3
+
+
 def test_written_state_is_combined_with_the_current_configuration(make_fleet, out):
     record_runs(make_fleet(source_settings=[source()], run_results=[report(1, minutes=5)]), out)
     edited = make_fleet(source_settings=[source(poll_interval=5), source("added")])

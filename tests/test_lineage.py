@@ -9,6 +9,10 @@ from schemaledger.analytics.lineage import column_lineage
 from tests.builders import column, module, obj
 
 TABLES = {"orders": ["id", "total", "buyer"], "sales.Buyers": ["id", "Full Name"]}
+FUNCTION = """
+    CREATE FUNCTION due (@buyer decimal(9, 0)) RETURNS TABLE
+    AS RETURN (SELECT sum(total) AS due FROM orders WHERE buyer = @buyer)
+"""
 # Each view's text after its name, and the table columns behind each of its columns.
 VIEWS = {
     "aliases": (
@@ -41,6 +45,7 @@ VIEWS = {
         "AS SELECT d.total FROM (SELECT total, id FROM orders) d",
         {"total": "orders.total"},
     ),
+    "called": ("AS SELECT f.due FROM orders o CROSS APPLY due(o.id) f", {"due": "orders.total"}),
     "broken": ("AS SELECT g.id, o.gone FROM dbo.gone g, orders o", {"id": "", "gone": ""}),
     "ring_a": ("AS SELECT id FROM ring_b", {"id": ""}),
     "ring_b": ("AS SELECT id FROM ring_a", {"id": ""}),
@@ -48,16 +53,17 @@ VIEWS = {
 
 
 def lineage_of(make_fleet, views: dict[str, str]) -> list:
-    objects, columns = [], []
+    objects, columns = [obj(98, "due", "IF"), obj(99, "encrypted", "V")], []
     for table_id, (name, names) in enumerate(TABLES.items()):
         schema, _, bare_name = name.rpartition(".")
         objects.append(obj(table_id, bare_name, schema=schema or "dbo"))
         columns += [column(table_id, number, name) for number, name in enumerate(names)]
     numbered = list(enumerate(views, 100))
     fleet = make_fleet(
-        catalog_objects=[*objects, obj(99, "encrypted", "V"), *(obj(*v, "V") for v in numbered)],
+        catalog_objects=[*objects, *(obj(view_id, name, "V") for view_id, name in numbered)],
         catalog_columns=columns,
         catalog_modules=[
+            module(98, FUNCTION),
             module(99, None),
             *(module(view_id, f"CREATE VIEW {name} {views[name]}") for view_id, name in numbered),
         ],

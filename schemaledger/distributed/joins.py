@@ -1,4 +1,4 @@
-"""Equi-joins on keys that may be hot, and the two cases in which a side is broadcast on purpose.
+"""Equi-joins on keys that may be hot, and broadcasts of what has a fixed or counted size.
 
 Elsewhere Spark broadcasts a side that it finds to be under `spark.sql.autoBroadcastJoinThreshold`,
 and shuffles both sides otherwise.
@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from schemaledger.distributed.hot_keys import hot_key_hashes
 from schemaledger.functions import ColumnOrName
 from schemaledger.session import shuffle_partitions
 
-BROADCAST_ROWS = 500_000
+BROADCAST_ROWS = 1_000_000
 GRID_BLOCK_ROWS = 500
 # A Bloom filter of 2^25 bits: it lets 3% of other rows pass for each million keys.
 _FILTER_WORDS = 2**19
@@ -38,6 +39,30 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return rows.join(table.withColumnsRenamed(renamed), same_hash & same_key, how).drop(*theirs)
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread: str, probe: DataFrame
+) -> DataFrame:
+    """A left join that broadcasts `table` if it counts few rows, and otherwise salts hot keys.
+
+    A plain `lookup` is split only from hundreds of megabytes up, which is too late where costly
+    work follows. Here the rows of a hot key are dealt to all tasks by their column `spread`. Hot
+    keys are found in `probe`, a cheaper stand-in for `rows`; a stream has none. Adds `salt`, so
+    that a later grouping which includes `on` and `salt` can reuse the join's shuffle.
+    """
+    if _has_few_rows(table):
+        return rows.join(F.broadcast(table), list(on), "left").withColumn("salt", F.lit(0))
+    hot_hashes = [] if probe.isStreaming else hot_key_hashes(probe, on)
+    is_hot = F.xxhash64(*_typed_like(on, probe.select(*on).schema)).isin(hot_hashes)
+    salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
+    dealt = rows.withColumn("salt", F.pmod(F.hash(spread), salts))
+    copied = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [*on, "salt"], "left")
+
+
+def _has_few_rows(table: DataFrame) -> bool:
+    return table.count() <= BROADCAST_ROWS
+
+
 def _typed_like(columns: Sequence[str], fields: Iterable[StructField]) -> list[Column]:
     """Columns in the types of other fields, because equal numbers of two types hash apart."""
     types = (field.dataType.simpleString() for field in fields)
@@ -75,7 +100,7 @@ def never_broadcast(table: DataFrame) -> DataFrame:
 
 def broadcast_if_few(table: DataFrame) -> DataFrame:
     """Count a table now, and have a join broadcast it if it is small and shuffle it otherwise."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else never_broadcast(table)
+    return F.broadcast(table) if _has_few_rows(table) else never_broadcast(table)
 
 
 def grid_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:

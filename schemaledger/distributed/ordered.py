@@ -11,13 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from schemaledger.distributed.hot_keys import hot_key_hashes
 from schemaledger.distributed.scratch import materialize
 from schemaledger.functions import ColumnOrName, as_column
 from schemaledger.functions.times import MICROSECOND, ticks
-from schemaledger.session import group_limit, shuffle_partitions
-
-# A group's size is estimated from about this many of its rows when it is at the limit.
-_PROBES_PER_HOT_GROUP = 200
+from schemaledger.session import shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -87,7 +85,7 @@ def with_running(
 
     Sizes the groups at once and reads `rows` again later, so materialize a costly input.
     """
-    hot_hashes = _hot_group_hashes(rows, by)
+    hot_hashes = hot_key_hashes(rows, by)
     if not hot_hashes:
         return _in_whole_groups(rows, by, order, columns)
     is_hot = F.xxhash64(*by).isin(hot_hashes)
@@ -95,20 +93,6 @@ def with_running(
     return ordinary.unionByName(_in_slices(rows.where(is_hot), by, order, columns))
 
 
-def _hot_group_hashes(rows: DataFrame, by: Sequence[str]) -> list[int]:
-    """The groups worth slicing, by estimated size; results do not depend on which are chosen.
-
-    At most one per shuffle partition is needed, since no group beyond that many larger ones can
-    exceed the average partition.
-    """
-    spark = rows.sparkSession
-    probes = min(_PROBES_PER_HOT_GROUP, group_limit(spark))
-    probed = rows.select(*by).sample(probes / group_limit(spark), seed=0)
-    sizes = probed.groupBy(F.xxhash64(*by).alias("hash")).count()
-    oversized = sizes.where(F.col("count") > probes).orderBy(F.desc("count"))
-    return [row["hash"] for row in oversized.take(shuffle_partitions(spark))]
-
-
 def _in_whole_groups(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], columns: dict[str, Running]
 ) -> DataFrame:
@@ -179,11 +163,11 @@ def with_later_facts(
     return swept.where("_is_mark").select(*marks.columns, *columns)
 
 
-def one_per(rows: DataFrame, key: str) -> DataFrame:
+def one_per(rows: DataFrame, *key: str) -> DataFrame:
     """One row for each value of `key`, where rows that share it are copies.
 
     `dropDuplicates` does the same, but as an aggregate that buffers every column, which takes about
     twice as long. Here too each task drops its own copies before the shuffle.
     """
-    copy_no = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    copy_no = F.row_number().over(Window.partitionBy(*key).orderBy(key[0]))
     return rows.withColumn("_copy_no", copy_no).where("_copy_no = 1").drop("_copy_no")

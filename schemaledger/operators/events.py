@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from schemaledger.distributed.joins import lookup
+from schemaledger.distributed.joins import lookup, salted_lookup
 from schemaledger.distributed.ordered import one_per
 from schemaledger.functions.formats import AUDIT_LINE, label_of, render
 from schemaledger.functions.names import fold, qualified
@@ -70,16 +70,20 @@ def capture_gate(rows: DataFrame, databases: DataFrame) -> DataFrame:
     return lookup(rows, traced_databases(databases), ["db_id"], "inner")
 
 
-def with_catalog_entry(records: DataFrame, objects: DataFrame) -> DataFrame:
-    """Add what only the catalog knows of a record's object: `schema_name` and `is_system`.
+def catalog_entries(objects: DataFrame) -> DataFrame:
+    """What only the catalog knows of a record's object: `schema_name` and `is_system`.
 
-    Both are null for a dropped object. They are also left null for an ordinary object of the
-    default schema, which reads the same and keeps most of the catalog out of the join.
+    Joined to records, both are null for a dropped object. An ordinary object of the default schema
+    reads the same, so it is left out, which keeps most of the catalog out of the join.
     """
     is_system = F.col("object_type") == "S"
     notable = objects.where(is_system | (fold("schema_name") != DEFAULT_SCHEMA))
-    entries = notable.select(*OBJECT_ID, "schema_name", is_system.alias("is_system"))
-    return lookup(records, entries, OBJECT_ID)
+    return notable.select(*OBJECT_ID, "schema_name", is_system.alias("is_system"))
+
+
+def with_catalog_entry(records: DataFrame, objects: DataFrame) -> DataFrame:
+    """Add the `catalog_entries` of each record's object."""
+    return lookup(records, catalog_entries(objects), OBJECT_ID)
 
 
 def exclude_system_objects(records: DataFrame) -> DataFrame:
@@ -98,29 +102,30 @@ def _named_records(fleet: Fleet) -> DataFrame:
     return decode(tracked_records(fleet.trace).where(F.isnotnull("object_name")))
 
 
-def _resolved(records: DataFrame, fleet: Fleet) -> DataFrame:
-    located = with_catalog_entry(capture_gate(records, fleet.databases), fleet.objects)
-    return qualify_names(exclude_system_objects(located))
+def _as_events(records: DataFrame, fleet: Fleet, scan: DataFrame) -> DataFrame:
+    """Events from named records; `scan` is where they came from, before any join."""
+    traced, entries = capture_gate(records, fleet.databases), catalog_entries(fleet.objects)
+    located = salted_lookup(traced, entries, OBJECT_ID, spread="event_seq", probe=scan)
+    events = qualify_names(exclude_system_objects(located))
+    return events.select(*EVENT_COLUMNS, "bare_name", "salt")
 
 
 def delivered_events(fleet: Fleet) -> DataFrame:
     """The decoded, qualified DDL events of traced databases, as often as each was delivered.
 
-    Use these where a repeat cannot change the result, to save the shuffle that removes repeats.
+    Use these where a repeat cannot change the result, to save the work of removing repeats.
     """
-    return _resolved(_named_records(fleet), fleet).select(*EVENT_COLUMNS, "bare_name")
-
-
-def touched_objects(fleet: Fleet, since: datetime | None = None) -> DataFrame:
-    """The key of each object that has an event at all, or one strictly after `since`."""
-    records = changes_since(_named_records(fleet), since) if since else _named_records(fleet)
-    spellings = records.select(*OBJECT_ID, "object_name", "object_type").distinct()
-    return _resolved(spellings, fleet).select(*OBJECT_KEY).distinct()
+    records = _named_records(fleet)
+    return _as_events(records, fleet, scan=records)
 
 
 def without_repeats(events: DataFrame) -> DataFrame:
-    """One row for each event, however often it was delivered."""
-    return one_per(events, "event_seq")
+    """One row for each of the `delivered_events`.
+
+    `event_seq` alone tells events apart; the rest of the key lets this share the catalog join's
+    shuffle.
+    """
+    return one_per(events, "event_seq", *OBJECT_ID, "salt").drop("salt")
 
 
 def ddl_events(fleet: Fleet) -> DataFrame:
@@ -131,7 +136,7 @@ def ddl_events(fleet: Fleet) -> DataFrame:
 def unnamed_events(fleet: Fleet) -> DataFrame:
     """The tracked records of traced databases that name no object and so cannot be captured."""
     unnamed = tracked_records(fleet.trace).where(F.isnull("object_name"))
-    return without_repeats(capture_gate(unnamed, fleet.databases))
+    return one_per(capture_gate(unnamed, fleet.databases), "event_seq")
 
 
 def changes_since(events: DataFrame, since: datetime | None) -> DataFrame:
@@ -141,7 +146,8 @@ def changes_since(events: DataFrame, since: datetime | None) -> DataFrame:
 
 def events_since(fleet: Fleet, since: datetime | None) -> DataFrame:
     """The `delivered_events` strictly after a checkpoint, which reaches the scan of the trace."""
-    return changes_since(delivered_events(fleet), since)
+    records = changes_since(_named_records(fleet), since)
+    return _as_events(records, fleet, scan=records)
 
 
 def events_since_each(fleet: Fleet, checkpoints: DataFrame) -> DataFrame:
@@ -149,9 +155,17 @@ def events_since_each(fleet: Fleet, checkpoints: DataFrame) -> DataFrame:
 
     `checkpoints` has one row per database; other databases give nothing.
     """
-    paired = lookup(_named_records(fleet), checkpoints.select("db_id", "since"), ["db_id"], "inner")
-    due = paired.where("since IS NULL OR change_time > since")
-    return _resolved(due, fleet).select(*EVENT_COLUMNS)
+    records = _named_records(fleet)
+    paired = lookup(records, checkpoints.select("db_id", "since"), ["db_id"], "inner")
+    return _as_events(paired.where("since IS NULL OR change_time > since"), fleet, scan=records)
+
+
+def touched_objects(fleet: Fleet, since: datetime | None = None) -> DataFrame:
+    """The key of each object that has an event at all, or one strictly after `since`."""
+    records = changes_since(_named_records(fleet), since) if since else _named_records(fleet)
+    spellings = records.select(*OBJECT_ID, "object_name", "object_type").distinct()
+    located = with_catalog_entry(capture_gate(spellings, fleet.databases), fleet.objects)
+    return qualify_names(exclude_system_objects(located)).select(*OBJECT_KEY).distinct()
 
 
 def audit_line() -> Column:

@@ -178,8 +178,10 @@ class Archive(CommitTable):
         distinct = one_per(rows, key)
         if not self.commits():
             return distinct
-        dates = F.collect_set(self.partition_by["event_date"])
-        first, last, dates = rows.agg(F.min(key), F.max(key), dates).first()
+        days = rows.groupBy(self.partition_by["event_date"].alias("day")).agg(
+            F.min(key).alias("first"), F.max(key).alias("last")
+        )
+        first, last, dates = days.agg(F.min("first"), F.max("last"), F.collect_list("day")).first()
         nearby = F.col("event_date").isin(dates) & F.col(key).between(first, last)
         return distinct.join(self.read().where(nearby), key, "left_anti")
 

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from schemaledger import Fleet, build_session
+from schemaledger.distributed import joins
 from schemaledger.session import GROUP_LIMIT_SETTING
 from tests.awkward import awkward_tables
 from tests.builders import configured, write_fleet
@@ -12,7 +13,7 @@ pytest.register_assert_rewrite("tests.compare")
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
@@ -22,7 +23,6 @@ def spark(tmp_path_factory):
         "spark.sql.codegen.wholeStage": "false",
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.ui.explainMode": "simple",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # A zone with an odd offset and daylight saving, which must not show in any result.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
@@ -60,8 +60,9 @@ def out(tmp_path) -> str:
 
 
 @pytest.fixture
-def spread_out(spark):
+def spread_out(spark, monkeypatch):
     """Make small inputs take the paths of huge ones: no broadcasts, and nearly every group hot."""
     settings = {GROUP_LIMIT_SETTING: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     with configured(spark, settings):
         yield

@@ -5,6 +5,7 @@ from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations, count, permutations
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -101,6 +102,16 @@ def test_spark_splits_the_hot_key_of_a_lookup_where_it_would_not_split_a_join(sp
         assert not is_split(rows.join(totals, "key", "left"))
 
 
+def test_a_salted_lookup_deals_a_hot_key_to_many_tasks(spark, spread_out):
+    rows = spark.range(4000).selectExpr("id", "IF(id < 3000, 1, nullif(id, 3000)) AS key")
+    table = spark.range(0, 4000, 1, 2).selectExpr("int(id) AS key", "-id AS value")
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        joined = joins.salted_lookup(rows, table, ["key"], spread="id", probe=rows)
+        found = values(joined.withColumn("task", F.spark_partition_id()), "key", "value", "task")
+    assert [row[:2] for row in found] == values(rows.join(table, "key", "left"), "key", "value")
+    assert len({task for key, _, task in found if key == 1}) >= 4
+
+
 def test_a_rough_filter_keeps_every_wanted_row_and_few_others(spark):
     wanted = spark.range(-500, 500).selectExpr("int(id * 7)")
     kept = set(values(joins.roughly_in(spark.range(-50_000, 50_000), ["id"], wanted), "id"))
@@ -216,6 +227,14 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     lasting = folder(scratch.materialize(spark.range(1)))
     with scratch.scratch_scope(spark):
         scoped = folder(scratch.materialize(spark.range(1)))
-        assert scoped.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+        assert scoped.is_relative_to(urlparse(scratch.shared_folder(spark)).path)
     assert lasting.exists()
     assert not scoped.exists()
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="set spark.checkpoint.dir"):
+        scratch.shared_folder(cluster)
+    cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared/"
+    assert scratch.shared_folder(cluster) == "hdfs:///shared"

@@ -40,6 +40,11 @@ def test_capture_uses_only_equi_joins_and_no_python(plan_of, spread_out, fleet):
     assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan)
 
 
+def test_repeats_are_removed_in_the_shuffle_of_the_catalog_join(plan_of, spread_out, fleet):
+    with_repeats = plan_of(events.delivered_events(fleet))
+    assert plan_of(events.ddl_events(fleet)).count("Exchange") == with_repeats.count("Exchange")
+
+
 def test_indexes_meet_their_keys_columns_and_constraints_in_one_shuffle(plan_of, spread_out, fleet):
     assert plan_of(details.index_key_catalog(fleet)).count("Exchange") == 1
 

@@ -11,8 +11,10 @@ QUERIES = {name: query for name, query in named_queries().items() if name in sql
 SIZE_AWARE = [
     "capture_lag",
     "change_impact",
+    "change_set",
     "checkpoint_regressions",
     "conflicting_edits",
+    "ddl_events",
     "dependency_cycles",
     "failure_streaks",
     "forced_reloads",

@@ -128,7 +128,8 @@ def with_polled_at(events: DataFrame, settings: DataFrame, run_log: DataFrame) -
     """
 
     def first_poll(marks: DataFrame, polls: DataFrame, by: str, name: str) -> DataFrame:
-        first = {name: min_before(F.when(F.isnull("event_seq"), F.col("change_time")))}
+        is_poll = F.isnull("event_seq")
+        first = {name: min_before(F.when(is_poll, F.col("change_time")))}
         facts = polls.selectExpr(by, "update_time AS change_time")
         return with_later_facts(marks, facts, [by], "change_time", inclusive=True, **first)
 

@@ -1,6 +1,6 @@
 """How the copies of an object differ from database to database."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schemaledger.distributed import in_task
@@ -32,7 +32,7 @@ def usual_forms(parts: DataFrame) -> DataFrame:
     form. Copies that lack a part are counted by subtraction and never listed.
     """
 
-    def ranked(votes, form):
+    def ranked(votes: Column, form: Column) -> Column:
         return F.struct((-votes).alias("rank"), form.alias("form"))
 
     part = ["name_key", "part_key", "total_copies"]

@@ -3,7 +3,7 @@
 Every function takes edges with the columns `db_id`, `source` and `target`, the two being different
 nodes of any ordered type. Nearly all databases have a graph of a few dozen edges, and each graph
 within the group limit is solved in a single pass. Larger ones are spread over the cluster and
-solved by repeated joins, so only they pay for one shuffle per step.
+shrunk or solved by repeated joins, so only they pay for one shuffle per step.
 """
 
 from collections.abc import Callable, Iterator
@@ -102,27 +102,6 @@ def _reversed(edges: DataFrame) -> DataFrame:
     return edges.withColumns({"source": F.col("target"), "target": F.col("source")})
 
 
-def _shortest_paths_by_joins(edges: DataFrame) -> DataFrame:
-    """Breadth-first search from all origins at once."""
-    steps = edges.selectExpr("db_id", "source AS node", "target")
-    origins = edges.where("is_origin").selectExpr("db_id", "source AS origin", "source AS node")
-    reached = frontier = materialize(origins.distinct().withColumn("distance", F.lit(0)))
-    for distance in count(1):
-        frontier, found = materialize_counted(
-            lookup(frontier, steps, ["db_id", "node"], "inner")
-            .selectExpr("db_id", "origin", "target AS node")
-            .distinct()
-            .join(reached, ["db_id", "origin", "node"], "left_anti")
-            .withColumn("distance", F.lit(distance))
-        )
-        if not found:
-            break
-        reached = reached.unionByName(frontier)
-        if distance % _STEPS_PER_MERGE == 0:
-            reached = materialize(reached)
-    return reached.where("distance > 0")
-
-
 def _peel(edges: DataFrame) -> tuple[list[DataFrame], bool]:
     """The edges that start a path of at least 1, 2, 3, ... edges, and whether the last fit a task.
 
@@ -141,6 +120,38 @@ def _peel(edges: DataFrame) -> tuple[list[DataFrame], bool]:
     return layers, remaining <= limit
 
 
+def _shortest_paths_by_joins(edges: DataFrame) -> DataFrame:
+    """Breadth-first search from all origins at once.
+
+    Step n needs only the edges that end a path of n edges. Once those fit a task, all further steps
+    are taken there, so one long chain does not cost a shuffle for each of its links.
+    """
+    layers, rest_fits = _peel(_reversed(edges.select(*_EDGE)))
+    origins = edges.where("is_origin").selectExpr("db_id", "source AS origin", "source AS node")
+    reached = frontier = materialize(origins.distinct().withColumn("distance", F.lit(0)))
+    for step in count(1):
+        usable = _reversed(layers[min(step, len(layers)) - 1])
+        is_last = rest_fits and step == len(layers)
+        if is_last:
+            starts = frontier.selectExpr("db_id", "node AS source", "true AS is_origin").distinct()
+            hops = _each_graph(usable.join(starts, ["db_id", "source"], "left"), _SHORTEST)
+        else:
+            hops = usable.withColumn("length", F.lit(1))
+        hops = hops.toDF("db_id", "node", "target", "length")
+        frontier, found = materialize_counted(
+            lookup(frontier, hops, ["db_id", "node"], "inner")
+            .groupBy("db_id", "origin", F.col("target").alias("node"))
+            .agg(F.min(F.col("distance") + F.col("length")).alias("distance"))
+            .join(reached, ["db_id", "origin", "node"], "left_anti")
+        )
+        reached = reached.unionByName(frontier)
+        if is_last or not found:
+            break
+        if step % _STEPS_PER_MERGE == 0:
+            reached = materialize(reached)
+    return reached.where("distance > 0")
+
+
 def _longest_paths_by_joins(edges: DataFrame) -> DataFrame:
     (*peeled, rest), rest_fits = _peel(edges)
     if rest_fits:

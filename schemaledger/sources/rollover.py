@@ -1,6 +1,7 @@
 """Exported rollover files of the audit trace, in CSV, JSON lines or Parquet.
 
 CSV files have a header and RFC 4180 quoting; an empty field is null and `""` the empty string.
+Text files may be compressed.
 """
 
 from functools import reduce
@@ -12,19 +13,19 @@ from schemaledger.sources.schemas import TRACE_EVENTS, column_names
 
 _REQUIRED = ["event_seq", "event_class", "start_time"]
 _TEXT_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "unparsed"}
+_CSV_OPTIONS = {
+    **_TEXT_OPTIONS,
+    "header": "true",
+    "multiLine": "true",
+    "escape": '"',
+    # Spark reads "" as null unless null is given another spelling; no field has this one.
+    "nullValue": "\uffff\uffff",
+}
+_COMPRESSION = "{,.gz,.bz2,.snappy}"
+# Each format's file extensions, as a glob pattern, and its reader options.
 _FORMATS = {
-    "csv": (
-        "csv",
-        {
-            **_TEXT_OPTIONS,
-            "header": "true",
-            "multiLine": "true",
-            "escape": '"',
-            # Spark reads "" as null unless null is given another spelling; no field has this one.
-            "nullValue": "\uffff\uffff",
-        },
-    ),
-    "json": ("{json,jsonl}", _TEXT_OPTIONS),
+    "csv": ("csv" + _COMPRESSION, _CSV_OPTIONS),
+    "json": ("{json,jsonl}" + _COMPRESSION, _TEXT_OPTIONS),
     "parquet": ("parquet", {}),
 }
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from schemaledger.distributed import graphs, in_task, joins, ordered, scratch
 from schemaledger.distributed.similarity import similar_sets
+from schemaledger.session import GROUP_LIMIT_SETTING
 from tests.builders import at, configured, values
 
 
@@ -195,6 +196,17 @@ def test_searches_by_joins(spark, spread_out, search, shape):
     assert values(getattr(graphs, search)(edges)) == expected
 
 
+def test_a_long_chain_in_a_large_graph_takes_few_steps(spark, monkeypatch):
+    steps = Mock(wraps=graphs.materialize_counted)
+    monkeypatch.setattr(graphs, "materialize_counted", steps)
+    source = "IF(id <= 300, id - 1, 0) AS source"
+    edges = spark.range(1, 2001).selectExpr("1L AS db_id", source, "id AS target")
+    with configured(spark, {GROUP_LIMIT_SETTING: "1000"}):
+        paths = graphs.shortest_paths(edges.withColumn("is_origin", F.col("source") == 0))
+    assert values(paths, "distance") == [1] * 1700 + list(range(1, 301))
+    assert steps.call_count < 10
+
+
 def test_a_path_may_be_far_deeper_than_the_call_stack():
     ring = [(n, (n + 1) % 5000) for n in range(5000)]
     assert dict(in_task.longest_paths(ring[:-1]))[0] == 4999

@@ -1,5 +1,6 @@
 """Reading, checking and loading the inputs."""
 
+import gzip
 import json
 from datetime import date
 from pathlib import Path
@@ -68,7 +69,7 @@ def test_rollover_files_load_once_and_damaged_records_are_quarantined(spark, tmp
     folder = tmp_path / "exports"
     write_rows(folder / "server_b" / "log_3.parquet", "trace_events", [event(5), event(8)])
     (folder / "log_1.csv").write_bytes(CSV.encode())
-    (folder / "log_2.json").write_text("\n".join(JSON_LINES))
+    (folder / "log_2.json.gz").write_bytes(gzip.compress("\n".join(JSON_LINES).encode()))
     (folder / "inventory.json").write_text(json.dumps(event(9), default=str))
 
     table = TraceTable(spark, out)
@@ -82,4 +83,4 @@ def test_rollover_files_load_once_and_damaged_records_are_quarantined(spark, tmp
     assert loaded[0] == (1, " t ", "", None, 'a,"b"\\\r\n订单')
     assert values(table.events.on(date(2024, 1, 16)), "event_seq") == [4]
     quarantined = [Path(name).name for name in values(table.quarantine.read(), "file_name")]
-    assert quarantined == ["log_1.csv", "log_1.csv", "log_2.json", "log_2.json"]
+    assert quarantined == ["log_1.csv"] * 2 + ["log_2.json.gz"] * 2

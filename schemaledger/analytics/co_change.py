@@ -58,18 +58,19 @@ def _pair_counts(frequent: DataFrame) -> DataFrame:
     tiers = frequent.groupBy(*TRANSACTION).count().where(size > 1).select(*TRANSACTION, tier)
     tiered = lookup(frequent, tiers, TRANSACTION, "inner")
     members, top_tier = materialize_with(tiered, F.max("tier"))
-    others = members.selectExpr(*TRANSACTION, "item AS other", "support AS other_support")
+    as_other = [*TRANSACTION, "item AS other", "support AS other_support"]
+    in_small, in_large = (members.where(t).selectExpr(*as_other) for t in ("tier = 0", "tier > 0"))
     pair = ["item", "other", "support", "other_support", "needed"]
     plausible = F.expr("item != other AND other_support >= needed")
     if not top_tier:
-        met = members.join(others, TRANSACTION).where(plausible)
+        met = members.join(in_small, TRANSACTION).where(plausible)
         return met.groupBy(*pair).agg(F.count("*").alias("pair_count"))
 
     members = materialize(lookup(members, _left_out_tiers(members), ["item"]))
     is_left_out = F.coalesce(F.col("tier") >= F.col("first_left_out"), F.lit(False))
-    searched = members.where(~is_left_out)
     candidates = materialize(
-        grid_join(searched, others, TRANSACTION)
+        grid_join(members.where("tier > 0").where(~is_left_out), in_large, TRANSACTION)
+        .unionByName(members.where("tier = 0").join(in_small, TRANSACTION))
         .where(plausible)
         .groupBy(*pair, "left_out")
         .agg(F.count("*").alias("pair_count"))
@@ -78,7 +79,7 @@ def _pair_counts(frequent: DataFrame) -> DataFrame:
     left_out = members.where(is_left_out).select("item", *TRANSACTION)
     found = (
         grid_join(candidates.select(*pair), left_out, ["item"])
-        .join(others, [*TRANSACTION, "other"], "left_semi")
+        .join(in_large, [*TRANSACTION, "other"], "left_semi")
         .select(*pair, F.lit(1))
     )
     counts = candidates.select(*pair, "pair_count").union(found)

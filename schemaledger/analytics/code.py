@@ -15,6 +15,8 @@ from schemaledger.model import DEFAULT_SCHEMA, OBJECT_ID, OBJECT_KEY, TABLE
 from schemaledger.operators import catalog
 from schemaledger.sources.fleet import Fleet
 
+_FILTER_CHARACTERS = 8
+
 
 def code_search(fleet: Fleet, terms: Iterable[str]) -> DataFrame:
     """Each line of stored code that contains one of the terms, in any case."""
@@ -45,8 +47,8 @@ def _mentions(modules: DataFrame) -> DataFrame:
 def module_dependencies(baseline: DataFrame, modules: DataFrame) -> DataFrame:
     """Which other objects of its database each module names, and how often.
 
-    Most words of a text are keywords and columns. They are dropped before they are shuffled, by a
-    filter of the fleet's object names. Reads `baseline` three times.
+    Most words of a text are keywords and columns. Those that begin like no object of the fleet are
+    dropped before the shuffle, and the rest are matched in full. Reads `baseline` three times.
     """
     first, second = F.get("parts", 0), F.get("parts", 1)
     kept_first = F.when(second.isNull() | (F.lower(first) != DEFAULT_SCHEMA), first)
@@ -55,7 +57,9 @@ def module_dependencies(baseline: DataFrame, modules: DataFrame) -> DataFrame:
     targets = baseline.selectExpr(
         "db_id", "name_key", "object_id AS target_id", "object_type AS target_type"
     )
-    likely = roughly_in(named, ["name_key"], baseline.select("name_key"))
+    # Names begin in far fewer ways than there are names, so this filter never fills up.
+    beginning = F.left("name_key", F.lit(_FILTER_CHARACTERS)).alias("beginning")
+    likely = roughly_in(named, [beginning], baseline.select(beginning))
     return (
         lookup(likely, targets, ["db_id", "name_key"], "inner")
         .where("object_id != target_id")

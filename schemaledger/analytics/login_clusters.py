@@ -43,9 +43,7 @@ def _centres(points: DataFrame, clusters: int) -> list[list[float]]:
     for seed in range(_MAX_STARTS):
         # The careful start can find too few centres among few points; a random one cannot.
         start = "random" if seed else "k-means||"
-        k_means = KMeans(
-            k=clusters, weightCol="weight", initMode=start, seed=seed, tol=1e-7, maxIter=1000
-        )
+        k_means = KMeans(k=clusters, weightCol="weight", initMode=start, seed=seed, maxIter=1000)
         model = k_means.fit(vectors)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             return sorted(centre.tolist() for centre in model.clusterCenters())

@@ -24,6 +24,23 @@ STREAM_JOBS = [
     reports.RunLogStream,
     reports.FailureAlertStream,
 ]
+_HELP = {
+    "data_dir": "the folder that holds the input",
+    "out": "the folder for the job's tables",
+    "since": "the checkpoint; only later events count",
+    "now": "the clock, by default the current time",
+    "initial": "ignore the checkpoint and capture every object",
+    "db_ids": "only these databases",
+    "moment": "the past time to reconstruct",
+    "cut": "learn from what came before this time, and predict what follows",
+    "poll_date": "redo only the poll at the start of this date",
+    "newline": "the line break of generated text, by default %(default)r",
+    "terms": "the texts to look for, in any case",
+    "top": "objects per database, by default %(default)s",
+    "clusters": "the number of groups, by default %(default)s",
+    "min_drops": "drops in an hour that raise an alert, by default %(default)s",
+    "max_lateness": 'ignore events that arrive later than this: "30 days"',
+}
 
 
 def named_queries() -> dict[str, Callable]:
@@ -52,7 +69,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = _add_command(commands, f"stream_{job.name}", job)
         command.add_argument("--inbox", required=True, help="the folder in which files arrive")
         command.add_argument("--interval", help='keep running, and look this often: "1 minute"')
-        command.add_argument("--files-per-batch", type=int)
+        command.add_argument("--files-per-batch", type=int, help="by default all that are new")
     return parser
 
 
@@ -61,10 +78,12 @@ def _add_command(commands, name: str, target: Callable) -> argparse.ArgumentPars
     command = commands.add_parser(name, help=description.splitlines()[0], description=description)
     command.set_defaults(target=target)
     for parameter in list(inspect.signature(target).parameters.values())[1:]:
+        text = _HELP.get(parameter.name)
         if parameter.default is parameter.empty:
-            command.add_argument(parameter.name)
+            command.add_argument(parameter.name, help=text)
         else:
-            command.add_argument("--" + parameter.name.replace("_", "-"), **_option(parameter))
+            flag = "--" + parameter.name.replace("_", "-")
+            command.add_argument(flag, help=text, **_option(parameter))
     return command
 
 
@@ -74,14 +93,14 @@ def _option(parameter: inspect.Parameter) -> dict:
     if isinstance(kind, UnionType):
         (kind,) = set(get_args(kind)) - {NoneType}
     if parameter.name == "now":
-        return {"type": datetime.fromisoformat, "default": datetime.now(), "help": "default: now"}
+        return {"type": datetime.fromisoformat, "default": datetime.now()}
     if kind in (date, datetime):
         return {"type": kind.fromisoformat, "required": parameter.default is not None}
     if kind is bool:
         return {"action": "store_true"}
     if get_origin(kind) is list:
         return {"nargs": "+", "type": get_args(kind)[0]}
-    return {"type": kind, "default": parameter.default, "help": "default: %(default)r"}
+    return {"type": kind, "default": parameter.default}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -14,6 +14,7 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Recording a Python call site for every expression doubles the time to build a large plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

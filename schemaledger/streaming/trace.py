@@ -76,7 +76,8 @@ class DropAlertStream(StreamJob):
     """An alert for each sliding hour in which a database has at least `min_drops` DROP events.
 
     With `max_lateness`, such as "30 days", Spark forgets older windows and ignores their events.
-    Without it no event is too late, and the state keeps one entry per DROP and window.
+    Without it no event is too late, and the state keeps one entry per DROP and window. The catalog
+    is opened when the job starts, so restart it after a new snapshot.
     """
 
     name = "drop_alerts"

@@ -153,6 +153,21 @@ def test_each_accepted_report_is_logged_once(spark, replay, awkward_dir, out):
     assert values(spark.read.parquet(f"{out}/rejected_runs"), "run_seq", "reason") == rejected
 
 
+def test_a_running_job_picks_up_files_as_they_arrive(spark, make_dir, tmp_path, out):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = trace.AuditFeedStream(spark, make_dir(), out)
+    query = job.start(str(inbox), interval="1 second")
+    try:
+        for seq in (1, 2):
+            write_rows(tmp_path / "arriving", "trace_events", [event(1), event(seq)])
+            (tmp_path / "arriving").rename(inbox / f"{seq}.parquet")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(job.read(), "event_seq") == [1, 2]
+
+
 def test_failure_alerts_follow_the_order_of_runs_and_not_of_arrival(deliver, make_dir):
     def alerts(*runs) -> list:
         return values(deliver(reports.FailureAlertStream, data_dir, runs))

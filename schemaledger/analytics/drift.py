@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schemaledger.distributed import in_task
-from schemaledger.distributed.joins import grid_join, lookup, roughly_in
+from schemaledger.distributed.joins import grid_join, lookup, never_broadcast, roughly_in
 from schemaledger.distributed.ordered import count_before, with_running
 from schemaledger.distributed.scratch import materialize
 from schemaledger.functions.formats import CRLF, LF, digest, squeezed
@@ -65,7 +65,7 @@ def deviations(copies: DataFrame, parts: DataFrame, usual: DataFrame) -> DataFra
     )
     missing = (
         lookup(copies, sometimes_missing, ["name_key"], "inner")
-        .join(parts, ["db_id", "name_key", "part_key"], "left_anti")
+        .join(never_broadcast(parts), ["db_id", "name_key", "part_key"], "left_anti")
         .withColumn("form", F.lit(ABSENT))
     )
     columns = ["db_id", "name_key", "part_key", "form"]

@@ -71,10 +71,11 @@ def run_failure_risk(run_log: DataFrame, cut: datetime) -> DataFrame:
         "pause": log_minutes("last_run.update_time", "update_time"),
         "failure_odds": _coarse_log(F.expr("(failures + 1) / (runs - failures + 10)")),
     }
-    examples = materialize(runs.withColumns({**features, "failed": ~F.col("is_success")}))
-    is_past = F.col("update_time") < timestamp(cut)
-    probability = fit_probability(examples.where(is_past), list(features), "failed")
-    return examples.where(~is_past).select(
+    labels = {"failed": ~F.col("is_success"), "is_past": F.col("update_time") < timestamp(cut)}
+    described = runs.withColumns(features | labels)
+    examples = materialize(described.select("log_id", "source_id", *features, *labels))
+    probability = fit_probability(examples.where("is_past"), list(features), "failed")
+    return examples.where("NOT is_past").select(
         "log_id", "source_id", "failed", probability.alias("failure_probability")
     )
 

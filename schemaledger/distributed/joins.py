@@ -49,7 +49,7 @@ def salted_lookup(
     keys are found in `probe`, a cheaper stand-in for `rows`; a stream has none. Adds `salt`, so
     that a later grouping which includes `on` and `salt` can reuse the join's shuffle.
     """
-    if _has_few_rows(table):
+    if has_few_rows(table):
         return rows.join(F.broadcast(table), list(on), "left").withColumn("salt", F.lit(0))
     hot_hashes = [] if probe.isStreaming else hot_key_hashes(probe, on)
     is_hot = F.xxhash64(*_typed_like(on, probe.select(*on).schema)).isin(hot_hashes)
@@ -59,7 +59,8 @@ def salted_lookup(
     return dealt.join(copied, [*on, "salt"], "left")
 
 
-def _has_few_rows(table: DataFrame) -> bool:
+def has_few_rows(table: DataFrame) -> bool:
+    """Count a table of narrow rows now, and tell whether it may be broadcast."""
     return table.count() <= BROADCAST_ROWS
 
 
@@ -100,7 +101,7 @@ def never_broadcast(table: DataFrame) -> DataFrame:
 
 def broadcast_if_few(table: DataFrame) -> DataFrame:
     """Count a table now, and have a join broadcast it if it is small and shuffle it otherwise."""
-    return F.broadcast(table) if _has_few_rows(table) else never_broadcast(table)
+    return F.broadcast(table) if has_few_rows(table) else never_broadcast(table)
 
 
 def grid_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:

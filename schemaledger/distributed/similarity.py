@@ -13,7 +13,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from schemaledger.distributed.joins import grid_join, lookup
+from schemaledger.distributed.joins import grid_join, lookup, never_broadcast
 from schemaledger.distributed.scratch import materialize
 from schemaledger.functions.aggregates import ordered_list
 from schemaledger.functions.formats import digest
@@ -86,7 +86,7 @@ def _rarest_first(members: DataFrame) -> DataFrame:
     tokens = shapes.select("db_id", "shape", "id", "copies", F.explode("tokens").alias("token"))
     uses = tokens.groupBy("db_id", "token").agg(F.count("*").alias("uses"))
     return (
-        lookup(tokens, uses, ["db_id", "token"], "inner")
+        lookup(tokens, never_broadcast(uses), ["db_id", "token"], "inner")
         .groupBy("db_id", "shape", "id", "copies")
         .agg(
             ordered_list("token", ["uses"]).alias("tokens"),

@@ -10,7 +10,9 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from schemaledger.distributed.joins import broadcast_if_few, lookup
+from schemaledger.distributed.joins import broadcast_if_few, has_few_rows, lookup
+from schemaledger.distributed.scratch import materialize
+from schemaledger.functions.formats import digest
 from schemaledger.functions.names import fold
 from schemaledger.model import COLUMN_ID, INDEX_ID, OBJECT_ID
 from schemaledger.sources.fleet import Fleet
@@ -30,8 +32,21 @@ def gather(**parts: DataFrame) -> DataFrame:
 
 
 def typed_columns(fleet: Fleet) -> DataFrame:
-    """Every catalog column with its `type_name`, which is null if the type is unknown."""
-    return lookup(fleet.columns, broadcast_if_few(fleet.types), ["db_id", "type_code"])
+    """Every catalog column with its `type_name`, which is null if the type is unknown.
+
+    Each database lists all its types, and most lists are alike. Once the lists are too many to
+    broadcast, a column goes from its database to one of the different lists, and so still need not
+    be shuffled.
+    """
+    if has_few_rows(fleet.types):
+        return fleet.columns.join(F.broadcast(fleet.types), ["db_id", "type_code"], "left")
+    types = F.sort_array(F.collect_list(F.struct("type_code", "type_name"))).alias("types")
+    lists = materialize(
+        fleet.types.groupBy("db_id").agg(types).withColumn("list_id", digest(F.to_json("types")))
+    )
+    names = materialize(lists.drop("db_id").distinct().select("list_id", F.inline("types")))
+    listed = lookup(fleet.columns, broadcast_if_few(lists.drop("types")), ["db_id"])
+    return lookup(listed, broadcast_if_few(names), ["list_id", "type_code"]).drop("list_id")
 
 
 def constraints(fleet: Fleet, *types: str) -> DataFrame:

@@ -14,6 +14,7 @@ from schemaledger.operators.constraints import TableRules, violations
 from schemaledger.operators.events import ddl_events
 from schemaledger.plans.loading import catalog_load
 from schemaledger.sources.fleet import InputError
+from schemaledger.sources.schemas import CATALOG_TABLES
 from tests.builders import event, values, write_rows
 
 # Made up for the test, the damaged records included.
@@ -32,9 +33,12 @@ JSON_LINES = [
 ]
 
 
-def test_a_missing_table_is_named(spark, tmp_path):
-    with pytest.raises(InputError, match="table catalog_columns is missing"):
-        catalog_load(spark, str(tmp_path))
+@pytest.mark.parametrize("table", CATALOG_TABLES)
+def test_a_missing_table_is_named(spark, make_dir, table):
+    data_dir = make_dir()
+    Path(data_dir, f"{table}.parquet").unlink()
+    with pytest.raises(InputError, match=f"table {table} is missing"):
+        catalog_load(spark, data_dir)
 
 
 def test_a_column_that_goes_missing_is_named(spark, make_dir):

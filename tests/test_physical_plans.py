@@ -8,7 +8,7 @@ from schemaledger import Fleet, capture
 from schemaledger.distributed import joins
 from schemaledger.jobs.script_store import ScriptStore
 from schemaledger.operators import details, events
-from tests.builders import SINCE, configured
+from tests.builders import SINCE, column, configured, values
 
 
 @pytest.fixture
@@ -49,10 +49,23 @@ def test_indexes_meet_their_keys_columns_and_constraints_in_one_shuffle(plan_of,
     assert plan_of(details.index_key_catalog(fleet)).count("Exchange") == 1
 
 
-def test_data_types_are_broadcast_only_while_they_are_few(plan_of, fleet, monkeypatch):
-    assert "Broadcast" in plan_of(details.typed_columns(fleet))
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
-    assert "Broadcast" not in plan_of(details.typed_columns(fleet))
+@pytest.mark.parametrize("row_limit, broadcasts", [(12, 1), (6, 2), (5, 1), (3, 0)])
+def test_data_types_are_broadcast_only_as_far_as_they_are_few(
+    plan_of, make_fleet, monkeypatch, row_limit, broadcasts
+):
+    own_types = {1: "phone", **dict.fromkeys(range(2, 7), "email")}
+    fleet = make_fleet(
+        catalog_types=[
+            {"db_id": db_id, "type_code": code, "type_name": name}
+            for db_id, own in own_types.items()
+            for code, name in ((56, "int"), (300, own))
+        ],
+        catalog_columns=[column(1, 1, "c", db_id=db_id, type_code=300) for db_id in range(1, 8)],
+    )
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", row_limit)
+    typed = details.typed_columns(fleet)
+    assert plan_of(typed).count("BroadcastExchange") == broadcasts
+    assert dict(values(typed, "db_id", "type_name")) == own_types | {7: None}
 
 
 def test_one_database_is_read_from_its_own_part_of_the_store(spark, plan_of, fleet, out):

@@ -61,7 +61,7 @@ def cycle_groups(edges: DataFrame) -> DataFrame:
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node`, with the least node that it is linked to in any direction as `component`."""
-    return _by_size(edges.select(*_EDGE), _COMPONENTS, _components_by_joins)
+    return _by_size(edges.select(*_EDGE), _COMPONENTS, components_by_joins)
 
 
 def _by_size(
@@ -210,7 +210,7 @@ def _cycle_groups_by_joins(edges: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, found, _each_graph(layers[-1], _CYCLES))
 
 
-def _components_by_joins(edges: DataFrame) -> DataFrame:
+def components_by_joins(edges: DataFrame) -> DataFrame:
     """Alternating large-star and small-star steps (Kiveris et al., 2014).
 
     Each component contracts to a star around its least node in a logarithmic number of steps.

@@ -16,6 +16,8 @@ from schemaledger.functions import ColumnOrName
 from schemaledger.session import shuffle_partitions
 
 BROADCAST_ROWS = 1_000_000
+# A loop keeps several broadcasts alive at once, so each has to be smaller.
+_BROADCASTS_AT_ONCE = 4
 GRID_BLOCK_ROWS = 500
 # A Bloom filter of 2^25 bits: it lets 3% of other rows pass for each million keys.
 _FILTER_WORDS = 2**19
@@ -39,6 +41,16 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return rows.join(table.withColumnsRenamed(renamed), same_hash & same_key, how).drop(*theirs)
 
 
+def sized_lookup(
+    rows: DataFrame, table: DataFrame, size: int, on: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A `lookup` in a table known to have at most `size` narrow rows, broadcast if those are few."""
+    if size * _BROADCASTS_AT_ONCE < BROADCAST_ROWS:
+        joined = rows.join(F.broadcast(table), list(on), how)
+        return joined.select(*rows.columns, *joined.drop(*rows.columns).columns)
+    return lookup(rows, table, on, how)
+
+
 def salted_lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], spread: str, probe: DataFrame
 ) -> DataFrame:

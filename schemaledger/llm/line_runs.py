@@ -8,8 +8,8 @@ so it stands as a gap between strings and needs no suffix of its own.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from schemaledger.distributed.joins import lookup
-from schemaledger.distributed.scratch import materialize
+from schemaledger.distributed.joins import sized_lookup
+from schemaledger.distributed.scratch import materialize, materialize_counted
 from schemaledger.llm import spans
 from schemaledger.llm.documents import doc_key, unwrapped, wrapped
 from schemaledger.llm.suffix_array import lcp_intervals, suffix_array
@@ -79,7 +79,7 @@ def _repeated_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFram
         .sortWithinPartitions(*_LINE_HASH)
         .select(*_LINE_HASH, F.monotonically_increasing_id().alias("symbol"))
     )
-    repeated = lookup(lines, materialize(line_ids), _LINE_HASH, "inner")
+    repeated = sized_lookup(lines, *materialize_counted(line_ids), _LINE_HASH, "inner")
     by_position = Window.partitionBy("doc").orderBy("pos")
     too_short = (
         (F.sum("n_chars").over(by_position.rowsBetween(0, more)) < min_chars).cast("int")

@@ -39,7 +39,7 @@ def test_suffix_array_and_lcp_equal_a_plain_sort(spark):
     assert [row.lcp for row in actual] == [0, *shared]
 
 
-def test_deleted_lines_equal_brute_force_with_a_hot_line(make_docs):
+def test_deleted_lines_equal_brute_force_with_a_hot_line(make_docs, spread_out):
     rng = random.Random(2)
     lines = ["hot", "hot", "hot", "b", "c", "d", "eeeeeee", "ffffff", "a long enough line"]
     texts = {

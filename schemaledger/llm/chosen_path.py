@@ -17,12 +17,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from schemaledger.distributed.graphs import components_by_joins
-from schemaledger.distributed.joins import broadcast_if_few, lookup, roughly_in
-from schemaledger.distributed.scratch import materialize, materialize_with
+from schemaledger.distributed.graphs import connected_components
+from schemaledger.distributed.joins import broadcast_if_few, lookup, roughly_in, sized_lookup
+from schemaledger.distributed.scratch import materialize, materialize_counted
 from schemaledger.llm import batches, shingles, tiles
 from schemaledger.llm.documents import DOC_TYPE, doc_key, unwrapped, wrapped
 from schemaledger.session import shuffle_partitions
@@ -31,6 +31,8 @@ _TOKENS = 64
 _SKETCH_BYTES = 128
 _SLICE_BYTES = 2**20
 _PLANNED_DEPTH = 8
+# Splitting hardly thins out a bucket whose mean similarity is this share of the threshold.
+_DENSE = 0.9
 _SIGNATURES = (
     f"doc {DOC_TYPE}, digest binary, n_shingles long, tokens binary, sketch binary, bits long"
 )
@@ -111,21 +113,38 @@ def _classes(docs: DataFrame, join: Join) -> DataFrame:
         )
     )
     links = _brute_force(_final_buckets(sets.where("n_shingles > 0"), join), sets, texts, join)
-    edges = links.where("doc != root").selectExpr("0 AS db_id", "doc AS source", "root AS target")
-    components = components_by_joins(edges).selectExpr("node AS doc", "component")
-    classes = (
-        sets.join(links.groupBy("doc").agg(F.sum("links").alias("links")), "doc", "left")
-        .join(components, "doc", "left")
-        .where("n_shingles > 0 AND (copies > 1 OR links > 0)")
-        .selectExpr(
-            "digest", "coalesce(component, doc) AS first", "copies - 1 + nvl(links, 0) AS n_links"
+    linked, linked_count = materialize_counted(
+        links.groupBy("doc").agg(
+            F.sum("links").alias("links"), F.sort_array(F.collect_set("root")).alias("roots")
         )
     )
-    return lookup(signatures.select("doc", "digest"), classes, ["digest"]).selectExpr(
-        "doc", "coalesce(first, doc) AS first", "coalesce(n_links, 0) AS n_links"
+    rooted = sized_lookup(sets, linked, linked_count, ["doc"]).selectExpr(
+        "digest",
+        "coalesce(roots[0], doc) AS root",
+        "IF(n_shingles > 0, copies - 1 + coalesce(links, 0), 0) AS n_links",
+    )
+    classes = sized_lookup(rooted.where("n_links > 0"), *_least_roots(linked), ["root"])
+    members = sized_lookup(signatures, *materialize_counted(classes), ["digest"])
+    return members.selectExpr(
+        "doc", "coalesce(least, root, doc) AS first", "coalesce(n_links, 0) AS n_links"
     )
 
 
+def _least_roots(linked: DataFrame) -> tuple[DataFrame, int]:
+    """Each `root` whose class has others, with the `least` of them, and the number of such roots.
+
+    Tiles have connected their own sets already, so the only edges left are between the different
+    `roots` that one set got in different tiles.
+    """
+    bridges = linked.selectExpr("roots[0] AS root", "explode(slice(roots, 2, size(roots))) AS other")
+    edges = bridges.selectExpr("0L AS db_id", "to_json(root) AS source", "to_json(other) AS target")
+    roots = materialize(
+        connected_components(edges.distinct()).withColumn("root", F.from_json("node", DOC_TYPE))
+    )
+    least = roots.groupBy("component").agg(F.min("root").alias("least"))
+    return materialize_counted(lookup(roots, least, ["component"]).select("root", "least"))
+
+
 def _signatures(texts: DataFrame, join: Join) -> DataFrame:
     """Each text's MinHash values: in full as `tokens`, one byte as `sketch`, one bit as `bits`."""
 
@@ -150,52 +169,55 @@ def _signatures(texts: DataFrame, join: Join) -> DataFrame:
 
 def _final_buckets(sets: DataFrame, join: Join) -> DataFrame:
     """Each `doc` that ends up with other sets, and those `buckets` as their `path` and `blocks`."""
-    levels, runs, depth = [], 0, _PLANNED_DEPTH
+    small, dense, runs, depth = [], [], 0, _PLANNED_DEPTH
     while runs < (needed := runs_needed(join, depth)):
-        roots = F.expr(f"transform(sequence({runs + 1}, {needed}), n -> xxhash64({join.seed}, n))")
-        level, is_open, first_level = sets.withColumn("paths", roots), True, len(levels)
-        while is_open:
-            level, is_open = materialize_with(
-                _split(level.where("size(paths) > 0"), join), F.expr("any(size(paths) > 0)")
+        roots = f"transform(sequence({runs + 1}, {needed}), run -> xxhash64({join.seed}, run))"
+        members, first_level = sets.withColumn("path", F.explode(F.expr(roots))), len(small)
+        while True:
+            children = _children(members, join)
+            sizes = children.groupBy("path").count()
+            large, large_count = materialize_counted(sizes.where(F.col("count") > join.bucket_sets))
+            if not large_count:
+                small.append(children.select("doc", "path"))
+                break
+            level = materialize(
+                sized_lookup(children, large, large_count, ["path"]).withColumn(
+                    "tokens", F.expr("IF(count IS NULL, NULL, tokens)")
+                )
             )
-            levels.append(level.select("doc", F.explode("buckets").alias("bucket")))
-        runs, depth = needed, max(depth, len(levels) - first_level)
-    buckets = reduce(DataFrame.union, levels)
-    return buckets.groupBy("doc").agg(F.collect_list("bucket").alias("buckets"))
-
-
-def _split(sets: DataFrame, join: Join) -> DataFrame:
-    """Take all open `paths` one level down, to final `buckets` and to `paths` that stay open."""
+            small.append(level.where("count IS NULL").select("doc", "path"))
+            crowded = level.where("count IS NOT NULL")
+            judged = sized_lookup(crowded, *materialize_counted(_dense(crowded, join)), ["path"])
+            dense.append(judged.where("blocks IS NOT NULL").select("doc", "path", "blocks"))
+            members = judged.where("blocks IS NULL")
+        runs, depth = needed, max(depth, len(small) - first_level)
+    size = F.count("*").over(Window.partitionBy("path"))
+    shared = reduce(DataFrame.union, small).withColumn("size", size).where("size > 1")
+    buckets = reduce(DataFrame.union, dense, shared.selectExpr("doc", "path", "1 AS blocks"))
+    return buckets.groupBy("doc").agg(F.collect_list(F.struct("path", "blocks")).alias("buckets"))
+
+
+def _children(members: DataFrame, join: Join) -> DataFrame:
+    """Each member of a bucket in every child: one for each token place that its `path` samples."""
     branches = f"floor({1 / join.threshold}D + pmod(path, 65536) / 65536)"
     token = f"substring(tokens, 4 * int(pmod(xxhash64(path, branch), {_TOKENS})) + 1, 4)"
-    members = (
-        sets.withColumn("path", F.explode("paths"))
-        .withColumn("branch", F.expr(f"explode(sequence(1, {branches}))"))
-        .selectExpr("doc", "n_shingles", "bits", f"xxhash64(path, branch, {token}) AS path")
+    return members.withColumn("branch", F.expr(f"explode(sequence(1, {branches}))")).selectExpr(
+        "doc", "n_shingles", "bits", "tokens", f"xxhash64(path, branch, {token}) AS path"
     )
-    # A bucket is dense if a random pair of its sets looks similar. It is thus brute-forced with
-    # about the share of its pairs that are links, and the expected work follows their number.
-    draw = F.xxhash64("path", "bits")
-    differing = F.bit_count(F.min_by("bits", draw).bitwiseXOR(F.max_by("bits", draw)))
-    is_dense = differing <= int(_TOKENS * (1 - join.threshold) / 2)
-    size = F.count("*")
-    load = F.greatest(size / join.block_sets, F.sum("n_shingles") / join.block_shingles)
+
+
+def _dense(members: DataFrame, join: Join) -> DataFrame:
+    """The `path` of each dense bucket, and the number of `blocks` to cut it into.
+
+    If a share p of the members have a bit set, (2p - 1)² estimates their mean similarity.
+    """
+    estimates = " + ".join(f"pow(2 * avg(getbit(bits, {n})) - 1, 2)" for n in range(_TOKENS))
+    load = f"greatest(count(*) / {join.block_sets}, sum(n_shingles) / {join.block_shingles})"
     buckets = members.groupBy("path").agg(
-        size.alias("size"),
-        ((size <= join.bucket_sets) | is_dense).alias("is_final"),
-        F.least(size, F.ceil(load)).cast("int").alias("blocks"),
-    )
-    placed = (
-        lookup(members.select("doc", "path"), buckets.where("size > 1"), ["path"], "inner")
-        .groupBy("doc")
-        .agg(
-            F.expr("collect_list(struct(path, blocks)) FILTER (WHERE is_final)").alias("buckets"),
-            F.expr("collect_list(path) FILTER (WHERE NOT is_final)").alias("paths"),
-        )
-    )
-    return placed.join(sets.select("doc", "n_shingles", "bits", "tokens"), "doc").withColumn(
-        "tokens", F.expr("IF(size(paths) > 0, tokens, NULL)")
+        F.expr(f"({estimates}) / {_TOKENS}").alias("similarity"),
+        F.expr(f"int(least(count(*), ceil({load})))").alias("blocks"),
     )
+    return buckets.where(F.col("similarity") >= _DENSE * join.threshold).drop("similarity")
 
 
 def _brute_force(buckets: DataFrame, sets: DataFrame, texts: DataFrame, join: Join) -> DataFrame:

@@ -51,8 +51,12 @@ def rows():
     return [*enumerate(texts), *[(900, "a row that is there twice")] * 2]
 
 
-@pytest.mark.parametrize("join", [Join(), Join(bucket_sets=12, block_sets=25)])
-def test_classes_and_link_counts_equal_brute_force(make_docs, rows, join):
+def test_classes_and_link_counts_equal_brute_force(make_docs, rows):
+    assert bag(similarity_classes(make_docs(rows)).collect()) == brute_force(rows)
+
+
+def test_deep_splits_and_many_tiles_give_the_same_result(make_docs, rows, spread_out):
+    join = Join(bucket_sets=12, block_sets=25)
     assert bag(similarity_classes(make_docs(rows), join).collect()) == brute_force(rows)
 
 

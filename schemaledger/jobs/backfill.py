@@ -40,3 +40,8 @@ class DailyChanges(CommitTable):
         whole = self.scan([commit for commit in live if commit.mode == "replace"])
         kept = whole.where(~F.col("poll_date").isin(list(reruns)))
         return kept.union(self.scan(list(reruns.values()))).select(*self.columns)
+
+    def _tidy(self) -> None:
+        """Reruns replace days and cannot be merged with each other, only into the whole table."""
+        if len(self.live_commits()) > self.COMMITS_PER_TIER**2:
+            self.compact()

@@ -1,11 +1,16 @@
 """Parquet tables that a job can stop writing at any moment.
 
-Every write goes to a new folder `commit=<number>.<append|replace>.<label>` and counts only once
-Spark has marked it `_SUCCESS`. Nothing is overwritten or deleted, so readers always see the last
-complete state. A table has one writer at a time.
+Every write goes to a new folder `commit=<number>.<mode>.<label>` and counts only once Spark has
+marked it `_SUCCESS`. Nothing is overwritten or deleted, so readers always see the last complete
+state. A table has one writer at a time.
+
+Before a write, a numbered manifest lists the commits that will make up the table if it completes.
+Readers find the last manifest by bisection, and small commits are merged tier by tier, so the cost
+of reading or adding grows only with the logarithm of the number of writes.
 """
 
 from abc import ABC, abstractmethod
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
@@ -18,9 +23,11 @@ from schemaledger.functions.times import date_of
 from schemaledger.sources import files
 from schemaledger.sources.schemas import column_names
 
+UNLABELLED = "rows"
+
 
 class Commit(NamedTuple):
-    """One write to a table."""
+    """One write to a table: a `replace`, an `append`, or `tier<n>` for merged appends."""
 
     number: int
     mode: str
@@ -32,6 +39,13 @@ class Commit(NamedTuple):
         number, mode, label = path.rsplit("/commit=", 1)[1].split("/")[0].split(".", 2)
         return cls(int(number), mode, label)
 
+    @property
+    def tier(self) -> int | None:
+        """How often these rows have been merged since they were appended; None for a replace."""
+        if self.mode.startswith("tier"):
+            return int(self.mode.removeprefix("tier"))
+        return 0 if self.mode == "append" else None
+
     @property
     def folder(self) -> str:
         """The name of the commit's folder."""
@@ -45,6 +59,9 @@ class CommitTable:
     `sort_by`, so that filters on it skip most of each.
     """
 
+    # So many commits of one tier are merged into one of the next.
+    COMMITS_PER_TIER = 8
+
     def __init__(
         self,
         spark: SparkSession,
@@ -60,37 +77,33 @@ class CommitTable:
         self.partition_by = dict(partition_by or {})
         self.sort_by = sort_by
 
-    def append(self, rows: DataFrame, label: str = "rows") -> DataFrame:
+    def append(self, rows: DataFrame, label: str = UNLABELLED) -> DataFrame:
         """Add rows, and return them as they were written."""
-        return self._write(rows, "append", label)
+        written = self._write(rows, "append", label, self.live_commits())
+        self._tidy()
+        return written
 
-    def replace(self, rows: DataFrame, label: str = "rows") -> DataFrame:
+    def replace(self, rows: DataFrame, label: str = UNLABELLED) -> DataFrame:
         """Make these rows the whole table, and return them as they were written."""
-        return self._write(rows, "replace", label)
+        return self._write(rows, "replace", label, [])
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned rows."""
         return self.scan(self.live_commits()).select(*self.columns)
 
     def written(self, label: str) -> DataFrame | None:
-        """The rows written under a label, if any were; lets a rerun skip a step that is done."""
-        labelled = [commit for commit in self.commits() if commit.label == label]
+        """The rows written under a label, merged since or not; lets a rerun skip a done step."""
+        attempts = map(Commit.at, files.matching(self.spark, f"{self.folder}/_labels/{label}/*"))
+        labelled = list(filter(self._is_complete, attempts))
         return self.scan(labelled[-1:]).select(*self.columns) if labelled else None
 
     def compact(self) -> None:
         """Rewrite the table as a single commit."""
-        self.replace(self.read(), "compacted")
-
-    def commits(self) -> list[Commit]:
-        """The complete commits, oldest first."""
-        markers = files.matching(self.spark, f"{self.folder}/commit=*/_SUCCESS")
-        return sorted(map(Commit.at, markers))
+        self.replace(self.read())
 
     def live_commits(self) -> list[Commit]:
-        """The commits that make up the table now."""
-        commits = self.commits()
-        start = max((c.number for c in commits if c.mode == "replace"), default=0)
-        return [commit for commit in commits if commit.number >= start]
+        """The commits that make up the table now, oldest first."""
+        return self._state(self._manifest_count())[0]
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer open, for a retention policy to expire."""
@@ -112,8 +125,55 @@ class CommitTable:
     def _attempts(self) -> list[Commit]:
         return sorted(map(Commit.at, files.matching(self.spark, f"{self.folder}/commit=*")))
 
-    def _write(self, rows: DataFrame, mode: str, label: str) -> DataFrame:
-        commit = Commit(max((c.number for c in self._attempts()), default=0) + 1, mode, label)
+    def _is_complete(self, commit: Commit) -> bool:
+        return files.exists(self.spark, f"{self.path(commit)}/_SUCCESS")
+
+    def _manifest(self, index: int) -> str:
+        return f"{self.folder}/_manifests/{index:09d}"
+
+    def _manifest_count(self) -> int:
+        def is_free(index: int) -> bool:
+            return not files.exists(self.spark, self._manifest(index))
+
+        bound = 0
+        while not is_free(bound):
+            bound = 2 * bound + 1
+        return bisect_left(range(bound), True, (bound + 1) // 2, key=is_free)
+
+    def _state(self, manifest_count: int) -> tuple[list[Commit], int]:
+        """The live commits, and the greatest number that any attempt may have used."""
+        for failures, index in enumerate(reversed(range(manifest_count))):
+            text = files.read_text(self.spark, self._manifest(index))
+            if text.endswith("\n"):
+                live = [Commit.at(f"/{folder}") for folder in text[:-1].split("/")]
+                if self._is_complete(live[-1]):
+                    return live, live[-1].number + failures
+        # A table without a complete manifest is made up of what its folder holds.
+        attempts = self._attempts()
+        complete = list(filter(self._is_complete, attempts))
+        start = max((c.number for c in complete if c.mode == "replace"), default=0)
+        live = [commit for commit in complete if commit.number >= start and not commit.tier]
+        return live, max((commit.number for commit in attempts), default=0)
+
+    def _tidy(self) -> None:
+        """Merge the newest commits for as long as they fill a tier."""
+        live = self.live_commits()
+        older, newest = live[: -self.COMMITS_PER_TIER], live[-self.COMMITS_PER_TIER :]
+        tier = newest[-1].tier
+        if [commit.tier for commit in newest] == [tier] * self.COMMITS_PER_TIER:
+            self._write(self._merged(newest), f"tier{tier + 1}", newest[-1].label, older)
+            self._tidy()
+
+    def _merged(self, commits: Sequence[Commit]) -> DataFrame:
+        return self.scan(commits)
+
+    def _write(self, rows: DataFrame, mode: str, label: str, kept: Sequence[Commit]) -> DataFrame:
+        index = self._manifest_count()
+        commit = Commit(self._state(index)[1] + 1, mode, label)
+        listing = "/".join(one.folder for one in [*kept, commit])
+        files.write_new(self.spark, self._manifest(index), f"{listing}\n")
+        if label != UNLABELLED and not commit.tier:
+            files.write_new(self.spark, f"{self.folder}/_labels/{label}/{commit.folder}", "")
         rows = rows.withColumns(self.partition_by).select(*self.columns)
         if self.partition_by:
             # Unlike a repartition, this spreads a large partition over as many tasks as it needs.
@@ -138,26 +198,31 @@ class MergedTable(CommitTable, ABC):
     so over time a merge costs in proportion to its batch and not to the table.
     """
 
-    MIN_COMMITS_TO_COMPACT = 16
+    MIN_COMMITS_TO_COMPACT = 8
 
     @abstractmethod
     def combine(self, rows: DataFrame) -> DataFrame:
         """The table's rows from those of several commits, told apart by `commit_no`."""
 
-    def merge(self, rows: DataFrame, label: str = "rows") -> DataFrame:
+    def merge(self, rows: DataFrame, label: str = UNLABELLED) -> DataFrame:
         """Merge in a batch with one row per key, and return the batch as it was written."""
-        batch = self.append(rows, label)
+        return self.append(rows, label)
+
+    def read(self) -> DataFrame:
+        live = self.live_commits()
+        rows = self.scan(live)
+        return (self.combine(rows) if len(live) > 1 else rows).select(*self.columns)
+
+    def _tidy(self) -> None:
         live = self.live_commits()
         if len(live) >= self.MIN_COMMITS_TO_COMPACT:
             base, *later = (files.size_in_bytes(self.spark, self.path(c)) for c in live)
             if 2 * sum(later) >= base:
                 self.compact()
-        return batch
+        super()._tidy()
 
-    def read(self) -> DataFrame:
-        live = self.live_commits()
-        rows = self.scan(live)
-        return (self.combine(rows) if len(live) > 1 else rows).select(*self.columns)
+    def _merged(self, commits: Sequence[Commit]) -> DataFrame:
+        return self.combine(self.scan(commits))
 
 
 class Archive(CommitTable):
@@ -176,7 +241,7 @@ class Archive(CommitTable):
         """The rows whose id is not in the archive, once each. Reads `rows` twice."""
         key = self.id_column
         distinct = one_per(rows, key)
-        if not self.commits():
+        if not self.live_commits():
             return distinct
         days = rows.groupBy(self.partition_by["event_date"].alias("day")).agg(
             F.min(key).alias("first"), F.max(key).alias("last")

@@ -1,12 +1,14 @@
 """Folder operations on whichever file system the cluster's paths name."""
 
+from contextlib import closing
+
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
 def resolve(spark: SparkSession | SparkContext, path: str):
     """Hadoop's file system and path objects for a path."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -29,3 +31,23 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The total size of everything under a path."""
     file_system, hadoop_path = resolve(spark, path)
     return file_system.getContentSummary(hadoop_path).getLength()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def write_new(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file; fails if the path is taken."""
+    file_system, hadoop_path = resolve(spark, path)
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a small text file."""
+    file_system, hadoop_path = resolve(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode()

@@ -2,9 +2,9 @@
 
 from pyspark.sql import SparkSession
 
-from schemaledger.distributed.scratch import materialize, scratch_scope
+from schemaledger.distributed.scratch import materialize, materialize_counted, scratch_scope
 from schemaledger.sources.commits import Archive, CommitTable
-from schemaledger.sources.rollover import scan_rollover_files
+from schemaledger.sources.rollover import FILE_VERSION, rollover_files, scan_rollover_files
 from schemaledger.sources.schemas import TRACE_EVENTS
 
 
@@ -18,12 +18,21 @@ class TraceTable:
         self.quarantine = CommitTable(
             spark, f"{out}/unparsed_records", "file_name string, unparsed string"
         )
+        self.loaded_files = CommitTable(spark, f"{out}/loaded_files", FILE_VERSION)
 
-    def ingest(self, folder: str, name: str = "log*") -> None:
-        """Load the rollover files of a folder. Loading them again adds nothing."""
+    def ingest(self, folder: str, name: str = "log*") -> int:
+        """Load the rollover files of a folder that are new or changed, and return their number.
+
+        Files are recorded last. After a stop they are parsed again, which adds nothing twice.
+        """
         with scratch_scope(self.spark):
-            # Spark parses only the fields that a query uses, so each record is judged once, whole.
-            records = materialize(scan_rollover_files(self.spark, folder, name))
-            self.events.add(records.where("unparsed IS NULL"))
-            unparsed = records.where("unparsed IS NOT NULL").select(*self.quarantine.columns)
-            self.quarantine.append(unparsed.subtract(self.quarantine.read()))
+            listed = rollover_files(self.spark, folder, name)
+            arrived, file_count = materialize_counted(listed.subtract(self.loaded_files.read()))
+            if file_count:
+                # Spark parses only the fields that a query uses, so records are judged once, whole.
+                records = materialize(scan_rollover_files(arrived))
+                self.events.add(records.where("unparsed IS NULL"))
+                unparsed = records.where("unparsed IS NOT NULL").select(*self.quarantine.columns)
+                self.quarantine.append(unparsed.subtract(self.quarantine.read()))
+                self.loaded_files.append(arrived)
+        return file_count

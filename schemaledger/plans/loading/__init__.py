@@ -4,16 +4,18 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from schemaledger.distributed.scratch import scratch_folder
+from schemaledger.distributed.scratch import materialize, scratch_folder
 from schemaledger.jobs.ingest import TraceTable
 from schemaledger.operators import catalog
 from schemaledger.operators.constraints import FLEET_RULES, violations
 from schemaledger.sources.fleet import Fleet
+from schemaledger.sources.rollover import rollover_files, scan_rollover_files
 
 
-def trace_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw audit trace under its declared schema, repeats and noise included."""
-    return Fleet.open(spark, data_dir).trace
+def trace_scan(spark: SparkSession, data_dir: str, name: str = "log*") -> DataFrame:
+    """The readable records of a folder of rollover files, repeats and noise included."""
+    records = materialize(scan_rollover_files(rollover_files(spark, data_dir, name)))
+    return records.where("unparsed IS NULL").drop("unparsed", "file_name")
 
 
 def catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,48 +1,61 @@
 """Exported rollover files of the audit trace, in CSV, JSON lines or Parquet.
 
-CSV files have a header and RFC 4180 quoting; an empty field is null and `""` the empty string.
-Text files may be compressed.
+Text files may be compressed. `csv_records` describes the CSV dialect.
 """
 
+import re
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from schemaledger.sources.csv_records import parse_csv
 from schemaledger.sources.schemas import TRACE_EVENTS, column_names
 
+FILE_VERSION = "path string, length bigint, modified_ms bigint"
 _REQUIRED = ["event_seq", "event_class", "start_time"]
-_TEXT_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "unparsed"}
-_CSV_OPTIONS = {
-    **_TEXT_OPTIONS,
-    "header": "true",
-    "multiLine": "true",
-    "escape": '"',
-    # Spark reads "" as null unless null is given another spelling; no field has this one.
-    "nullValue": "\uffff\uffff",
-}
-_COMPRESSION = "{,.gz,.bz2,.snappy}"
-# Each format's file extensions, as a glob pattern, and its reader options.
+_COMPRESSED = r"(\.gz|\.bz2|\.snappy)?"
+# The reader for each pattern of file extensions.
 _FORMATS = {
-    "csv": ("csv" + _COMPRESSION, _CSV_OPTIONS),
-    "json": ("{json,jsonl}" + _COMPRESSION, _TEXT_OPTIONS),
-    "parquet": ("parquet", {}),
+    "text": rf"\.csv{_COMPRESSED}$",
+    "json": rf"\.jsonl?{_COMPRESSED}$",
+    "parquet": r"\.parquet$",
 }
 
 
-def scan_rollover_files(spark: SparkSession, folder: str, name: str = "log*") -> DataFrame:
-    """Every record of the files under `folder` whose name, less its extension, matches `name`.
+def rollover_files(spark: SparkSession, folder: str, name: str = "log*") -> DataFrame:
+    """The `FILE_VERSION` of each file under `folder` whose name, less its extension, matches."""
+    listed = spark.read.load(
+        folder, "binaryFile", recursiveFileLookup="true", pathGlobFilter=f"{name}.*"
+    )
+    return listed.where(F.col("path").rlike("|".join(_FORMATS.values()))).selectExpr(
+        "path", "length", "unix_millis(modificationTime) AS modified_ms"
+    )
+
+
+def scan_rollover_files(listed: DataFrame) -> DataFrame:
+    """Every record of some `rollover_files`, whose paths Spark needs at hand to plan the scan.
 
     Adds `file_name` and `unparsed`, which is null for a good record. For one that cannot be parsed
     or lacks a required field it holds the record's text.
     """
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row["path"]) for row in listed.collect()]
     scans = (
-        spark.read.schema(f"{TRACE_EVENTS}, unparsed string")
-        .options(recursiveFileLookup="true", pathGlobFilter=f"{name}.{extension}", **options)
-        .load(folder, file_format)
-        .withColumn("file_name", F.col("_metadata.file_path"))
-        for file_format, (extension, options) in _FORMATS.items()
+        _scan(listed.sparkSession, reader, [path for path in paths if re.search(extension, path)])
+        for reader, extension in _FORMATS.items()
     )
     incomplete = F.array_contains(F.array(*map(F.isnull, _REQUIRED)), True)
     as_text = F.when(incomplete, F.to_json(F.struct(*column_names(TRACE_EVENTS))))
     return reduce(DataFrame.union, scans).withColumn("unparsed", F.coalesce("unparsed", as_text))
+
+
+def _scan(spark: SparkSession, reader: str, paths: Sequence[str]) -> DataFrame:
+    schema = f"{TRACE_EVENTS}, unparsed string"
+    if not paths:
+        return spark.createDataFrame([], f"{schema}, file_name string").limit(0)
+    if reader == "text":
+        return parse_csv(spark.read.text(paths, lineSep="\n"), StructType.fromDDL(TRACE_EVENTS))
+    rows = spark.read.load(paths, reader, schema, columnNameOfCorruptRecord="unparsed")
+    return rows.withColumn("file_name", F.col("_metadata.file_path"))

@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import random
 from datetime import date
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from schemaledger import Fleet
 from schemaledger.jobs.ingest import TraceTable
 from schemaledger.operators.constraints import TableRules, violations
 from schemaledger.operators.events import ddl_events
-from schemaledger.plans.loading import catalog_load
+from schemaledger.plans.loading import catalog_load, trace_scan
 from schemaledger.sources.fleet import InputError
 from schemaledger.sources.schemas import CATALOG_TABLES
 from tests.builders import event, values, write_rows
@@ -77,9 +78,9 @@ def test_rollover_files_load_once_and_damaged_records_are_quarantined(spark, tmp
     (folder / "inventory.json").write_text(json.dumps(event(9), default=str))
 
     table = TraceTable(spark, out)
-    table.ingest(str(folder))
-    write_rows(folder / "log_4.parquet", "trace_events", [event(8), event(10)])
-    table.ingest(str(folder))
+    assert table.ingest(str(folder)) == 3
+    write_rows(folder / "log [4].parquet", "trace_events", [event(8), event(10)])
+    assert [table.ingest(str(folder)), table.ingest(str(folder))] == [1, 0]
 
     texts = ["object_name", "server_name", "login_name", "application_name"]
     loaded = values(table.events.read(), "event_seq", *texts)
@@ -88,3 +89,35 @@ def test_rollover_files_load_once_and_damaged_records_are_quarantined(spark, tmp
     assert values(table.events.on(date(2024, 1, 16)), "event_seq") == [4]
     quarantined = [Path(name).name for name in values(table.quarantine.read(), "file_name")]
     assert quarantined == ["log_1.csv"] * 2 + ["log_2.json.gz"] * 2
+
+
+def test_cut_off_csv_records_cost_only_themselves(spark, tmp_path, out):
+    def field(value) -> str:
+        if isinstance(value, str):
+            return '"' + value.replace('"', '""') + '"'
+        return "" if value is None else str(value)
+
+    rng, good = random.Random(1), []
+    texts = [None, "", "ann", "a\r\nb", "\n", 'x\n\n"y",\n', ",", '"', "\r", " \\ "]
+    names = CSV.partition("\n")[0].split(",")
+    for number in range(8):
+        order = rng.sample(names, len(names)) if number else names
+        lines = [",".join(order)]
+        for seq in range(200 * number, 200 * number + 200):
+            chosen = {name: rng.choice(texts) for name in names if name.endswith("_name")}
+            row = event(seq, transaction_id=None, **(chosen if seq % 3 else {}))
+            good.append(tuple(row[name] for name in names))
+            if seq % 20 == 1:
+                # A record that its writer never finished, made up for the test.
+                whole = ",".join(field(event(-1).get(name)) for name in order)
+                lines.append(whole[: whole.index('"ann') + 2])
+            lines.append(",".join(field(row[name]) for name in order))
+        line_end = "\r\n" if number % 2 else "\n"
+        (tmp_path / f"log_{number}.csv").write_bytes(line_end.join(lines).encode())
+    (tmp_path / "log_short.csv").write_text("event_seq,event_class,start_time\n-2,46,2024-01-01")
+
+    assert values(trace_scan(spark, str(tmp_path))) == good
+    table = TraceTable(spark, out)
+    table.ingest(str(tmp_path))
+    quarantined = {Path(name).name for name in values(table.quarantine.read(), "file_name")}
+    assert quarantined == {path.name for path in tmp_path.glob("*.csv")}

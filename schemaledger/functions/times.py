@@ -55,11 +55,6 @@ def closing_midnight(time: ColumnOrName) -> Column:
     return F.date_add(date_of(as_column(time) - MICROSECOND), 1).cast("timestamp_ntz")
 
 
-def as_instant(time: ColumnOrName) -> Column:
-    """A time read as UTC, for the watermarks that accept only timestamps with a zone."""
-    return F.timestamp_micros(elapsed(timestamp(datetime(1970, 1, 1)), time, MICROSECOND))
-
-
-def from_instant(instant: ColumnOrName) -> Column:
-    """The inverse of `as_instant`."""
-    return timestamp(datetime(1970, 1, 1)) + F.unix_micros(instant) * F.lit(MICROSECOND)
+def rounded_down(time: ColumnOrName, unit: timedelta) -> Column:
+    """The start of the quarter of an hour, or other part of a day, in which a time falls."""
+    return timestamp(datetime.min) + ticks(time, unit) * F.lit(unit)

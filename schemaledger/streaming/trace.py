@@ -1,11 +1,13 @@
 """Streaming jobs over arriving audit trace files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schemaledger.analytics import sessions
 from schemaledger.distributed.scratch import materialize
-from schemaledger.functions.times import as_instant, from_instant, timestamp
+from schemaledger.functions.times import HOUR, MINUTE, rounded_down, timestamp
 from schemaledger.jobs.script_store import ScriptStore
 from schemaledger.model import BEGIN, COMMIT, ROLLBACK, TABLE, TRANSACTION
 from schemaledger.operators.capture import capture_events
@@ -57,69 +59,66 @@ class AuditFeedStream(StreamJob):
         return self.archive.read().drop("event_date")
 
 
-class DropAlerts(MergedTable):
-    """The windows that have raised an alert, each with its latest counts."""
+class DropWindows(MergedTable):
+    """Counts of DROP events by database and sliding hour; `total` combines those of batches."""
 
-    def __init__(self, spark: SparkSession, out: str):
+    def __init__(self, spark: SparkSession, folder: str, total: Callable[[str], Column]):
         schema = """
             db_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, drop_count bigint,
             table_drop_count bigint
         """
-        super().__init__(spark, f"{out}/drop_alerts", schema)
+        super().__init__(spark, folder, schema, sort_by=["window_start"])
+        self.total = total
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        counts = (F.max(name).alias(name) for name in ("drop_count", "table_drop_count"))
+        counts = (self.total(name).alias(name) for name in ("drop_count", "table_drop_count"))
         return rows.groupBy("db_id", "window_start", "window_end").agg(*counts)
 
 
 class DropAlertStream(StreamJob):
     """An alert for each sliding hour in which a database has at least `min_drops` DROP events.
 
-    With `max_lateness`, such as "30 days", Spark forgets older windows and ignores their events.
-    Without it no event is too late, and the state keeps one entry per DROP and window. The catalog
-    is opened when the job starts, so restart it after a new snapshot.
+    No event is too late. An archive admits each DROP once, and its counts are added to a table of
+    all windows, of which a batch reads back only the period that it touches.
     """
 
     name = "drop_alerts"
     input_table = "trace_events"
-    output_mode = "update"
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        data_dir: str,
-        out: str,
-        min_drops: int = 5,
-        max_lateness: str | None = None,
-    ):
+    SLIDE = 15 * MINUTE
+
+    def __init__(self, spark: SparkSession, data_dir: str, out: str, min_drops: int = 5):
         super().__init__(spark, data_dir, out)
         self.min_drops = min_drops
-        self.max_lateness = max_lateness
-
-    def transform(self, arrivals: DataFrame) -> DataFrame:
-        drops = (
-            delivered_events(self.fleet(arrivals))
-            .where("operation = 'DROP'")
-            .select("event_seq", "db_id", "object_type", as_instant("change_time").alias("time"))
-        )
-        if self.max_lateness:
-            drops = drops.withWatermark("time", self.max_lateness)
-        return (
-            drops.dropDuplicates(["event_seq", "time"])
-            .groupBy("db_id", F.window("time", "1 hour", "15 minutes"))
-            .agg(
-                F.count("*").alias("drop_count"),
-                F.count_if(F.col("object_type") == TABLE).alias("table_drop_count"),
-            )
-        )
+        self.counts = DropWindows(spark, f"{out}/drop_counts", F.sum)
+        self.alerts = DropWindows(spark, f"{out}/drop_alerts", F.max)
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        bounds = {f"window_{bound}": from_instant(f"window.{bound}") for bound in ("start", "end")}
-        alerts = batch.where(F.col("drop_count") >= self.min_drops).withColumns(bounds)
-        DropAlerts(self.spark, self.out).merge(alerts)
+        added = self.counts.written(label)
+        if added is None:
+            added = self.counts.merge(self._window_counts(batch, label), label)
+        first, last = added.agg(F.min("window_start"), F.max("window_start")).first()
+        period = F.col("window_start").between(timestamp(first), timestamp(last))
+        alerting = self.counts.read().where(period & (F.col("drop_count") >= self.min_drops))
+        self.alerts.merge(alerting.join(added, ["db_id", "window_start"], "left_semi"))
 
     def read(self) -> DataFrame:
-        return DropAlerts(self.spark, self.out).read()
+        return self.alerts.read()
+
+    def _window_counts(self, batch: DataFrame, label: str) -> DataFrame:
+        schema = "event_seq bigint, db_id bigint, object_type string, change_time timestamp_ntz"
+        seen = Archive(self.spark, f"{self.out}/drop_events", schema, "event_seq", "change_time")
+        delivered = delivered_events(self.fleet(batch)).where("operation = 'DROP'")
+        drops = seen.admit(materialize(delivered.select(*column_names(schema))), label)
+        latest = rounded_down("change_time", self.SLIDE)
+        starts = F.array(*(latest - n * self.SLIDE for n in range(HOUR // self.SLIDE)))
+        one_drop = {
+            "window_end": F.col("window_start") + HOUR,
+            "drop_count": F.lit(1),
+            "table_drop_count": (F.col("object_type") == TABLE).cast("int"),
+        }
+        return self.counts.combine(
+            drops.withColumn("window_start", F.explode(starts)).withColumns(one_drop)
+        )
 
 
 class Sessions(MergedTable):

@@ -85,18 +85,18 @@ def test_drop_alerts_count_each_drop_in_its_four_windows(spark, replay, awkward_
         if types.total() >= 5
     ]
     assert expected
-    assert values(replay(trace.DropAlertStream, stop_after="drop_alerts")) == expected
+    assert values(replay(trace.DropAlertStream, stop_after="drop_counts")) == expected
 
 
-def test_drop_alerts_can_be_told_to_ignore_very_late_events(deliver, make_dir):
-    def alerts(*minutes: int) -> set:
+def test_a_drop_that_is_weeks_late_counts_after_a_restart(deliver, make_dir):
+    def alerts(*minutes: int) -> list:
         drops = [event(minute, operation="DROP", minutes=minute) for minute in minutes]
-        found = deliver(trace.DropAlertStream, data_dir, drops, min_drops=1, max_lateness="2 days")
-        return {start.day for start in values(found, "window_start")}
+        found = deliver(trace.DropAlertStream, data_dir, drops, min_drops=2)
+        return values(found, "window_start", "drop_count")
 
     data_dir = make_dir()
-    assert alerts(5 * 1440 + 600) == {20}
-    assert alerts(600, 4 * 1440 + 600) == {19, 20}
+    assert alerts(600, 40 * 1440) == []
+    assert alerts(600, 659) == [(at(600), 2)]
 
 
 @pytest.mark.parametrize("stop_after", ["session_events", "sessions"])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from schemaledger.distributed import in_task
 from schemaledger.distributed.joins import grid_join, lookup, never_broadcast, roughly_in
-from schemaledger.distributed.ordered import count_before, with_running
+from schemaledger.distributed.ordered import count_before, one_per, with_running
 from schemaledger.distributed.scratch import materialize
 from schemaledger.functions.formats import CRLF, LF, digest, squeezed
 from schemaledger.functions.names import fold
@@ -140,19 +140,25 @@ def module_line_diff(fleet: Fleet) -> DataFrame:
         .join(drifted.select(*base_id).distinct(), base_id)
         .select(*base_id, lines.alias("base_lines"))
     )
-    own = drifted.join(fleet.modules, OBJECT_ID).withColumn("lines", lines)
+    own = materialize(
+        drifted.join(fleet.modules, OBJECT_ID).select(
+            *OBJECT_KEY, *base_id, lines.alias("lines"), digest("definition").alias("text_id")
+        )
+    )
+    # Most copies of a variant are the same text, which is compared with its base only once.
+    pair = [*base_id, "text_id"]
     common_lines = F.udf(in_task.common_subsequence_length, "long", useArrow=True)
-    return (
-        lookup(own, bases, base_id, "inner")
+    differences = (
+        lookup(one_per(own.select(*pair, "lines"), *pair), bases, base_id, "inner")
         .withColumn("lines_kept", common_lines("base_lines", "lines"))
         .selectExpr(
-            *OBJECT_KEY,
-            "base_db_id",
+            *pair,
             "lines_kept",
             "size(lines) - lines_kept AS lines_added",
             "size(base_lines) - lines_kept AS lines_removed",
         )
     )
+    return lookup(own.drop("lines"), differences, pair, "inner").drop("base_object_id", "text_id")
 
 
 def database_compare(fleet: Fleet) -> DataFrame:

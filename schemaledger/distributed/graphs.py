@@ -13,7 +13,7 @@ from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,11 +21,13 @@ from pyspark.sql.types import StructType
 from schemaledger.distributed import in_task
 from schemaledger.distributed.joins import lookup
 from schemaledger.distributed.scratch import materialize, materialize_counted, materialize_with
-from schemaledger.session import group_limit
+from schemaledger.session import group_limit, shuffle_partitions
 
 _EDGE = ["db_id", "source", "target"]
 _OUTPUT_BATCH_ROWS = 10_000
 _STEPS_PER_MERGE = 16
+# A task follows at most about this many times the group limit of edges, from all its origins.
+_SEARCHES_PER_TASK = 20
 
 
 class _Search(NamedTuple):
@@ -36,6 +38,7 @@ class _Search(NamedTuple):
 
 
 _SHORTEST = _Search(in_task.shortest_paths, "origin {node}, node {node}, distance int")
+_NEAREST = _Search(in_task.nearest_origins, "node {node}, origin {node}, distance int")
 _LONGEST = _Search(in_task.longest_paths, "node {node}, length int")
 _CYCLES = _Search(in_task.cycle_groups, "node {node}, component {node}")
 _COMPONENTS = _Search(in_task.connected_components, "node {node}, component {node}")
@@ -49,6 +52,14 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     return _by_size(edges.select(*_EDGE, "is_origin"), _SHORTEST, _shortest_paths_by_joins)
 
 
+def nearest_origins(edges: DataFrame) -> DataFrame:
+    """Each `node` that is or can be reached from an origin, with the least of the nearest ones.
+
+    `is_origin` is as in `shortest_paths`, but every node is visited only once.
+    """
+    return _by_size(edges.select(*_EDGE, "is_origin"), _NEAREST, _nearest_origins_by_joins)
+
+
 def longest_paths(edges: DataFrame) -> DataFrame:
     """The `length` of the longest path from each `node` with edges; null if it reaches a cycle."""
     return _by_size(edges.select(*_EDGE), _LONGEST, _longest_paths_by_joins)
@@ -89,13 +100,35 @@ def _each_graph(edges: DataFrame, search: _Search) -> DataFrame:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         results = (
             (db_id, *found)
-            for db_id, graph in groupby(rows, itemgetter(0))
-            for found in solve([edge[1:] for edge in graph])
+            for (db_id, _), graph in groupby(rows, itemgetter(0, -1))
+            for found in solve([edge[1:-1] for edge in graph])
         )
         while chunk := list(islice(results, _OUTPUT_BATCH_ROWS)):
             yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 
-    return edges.repartition("db_id").sortWithinPartitions("db_id").mapInArrow(solve_all, schema)
+    graph = ["db_id", "block"]
+    if search is _SHORTEST:
+        # Adaptive execution would merge the blocks again, since it goes by their input.
+        dealt = _in_origin_blocks(edges).repartition(shuffle_partitions(edges.sparkSession), *graph)
+    else:
+        dealt = edges.withColumn("block", F.lit(0)).repartition(*graph)
+    return dealt.sortWithinPartitions(*graph).mapInArrow(solve_all, schema)
+
+
+def _in_origin_blocks(edges: DataFrame) -> DataFrame:
+    """A copy of each graph for every `block` of its origins, which bounds the work of a task."""
+    graph = Window.partitionBy("db_id")
+    edge_no = F.row_number().over(Window.partitionBy("db_id", "source").orderBy("target"))
+    origins = F.count_if(F.col("is_origin") & (F.col("edge_no") == 1)).over(graph)
+    budget = _SEARCHES_PER_TASK * group_limit(edges.sparkSession)
+    return (
+        edges.repartition("db_id")
+        .withColumn("edge_no", edge_no)
+        .withColumn("blocks", F.ceil(origins * F.count("*").over(graph) / budget))
+        .where("blocks > 0")
+        .withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
+        .selectExpr(*_EDGE, "is_origin AND pmod(hash(source), blocks) = block AS is_origin", "block")
+    )
 
 
 def _reversed(edges: DataFrame) -> DataFrame:
@@ -152,6 +185,25 @@ def _shortest_paths_by_joins(edges: DataFrame) -> DataFrame:
     return reached.where("distance > 0")
 
 
+def _nearest_origins_by_joins(edges: DataFrame) -> DataFrame:
+    """One breadth-first search that starts from all origins together."""
+    starts = edges.where("is_origin").selectExpr("db_id", "source AS node", "source AS origin")
+    reached = frontier = materialize(starts.distinct().withColumn("distance", F.lit(0)))
+    hops = edges.selectExpr("db_id", "source AS node", "target")
+    for step in count(1):
+        frontier, found = materialize_counted(
+            lookup(hops, frontier, ["db_id", "node"], "inner")
+            .groupBy("db_id", F.col("target").alias("node"))
+            .agg(F.min("origin").alias("origin"), F.lit(step).alias("distance"))
+            .join(reached, ["db_id", "node"], "left_anti")
+        )
+        if not found:
+            return reached
+        reached = reached.unionByName(frontier)
+        if step % _STEPS_PER_MERGE == 0:
+            reached = materialize(reached)
+
+
 def _longest_paths_by_joins(edges: DataFrame) -> DataFrame:
     (*peeled, rest), rest_fits = _peel(edges)
     if rest_fits:

@@ -3,12 +3,16 @@
 import sys
 from collections import Counter, defaultdict
 from collections.abc import Hashable, Iterable, Iterator, Sequence
+from itertools import takewhile
+from operator import eq
 
 from pyspark import cloudpickle
 
 # Ship these functions with each task, so that executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+BLOCK_ITEMS = 2**14
+
 
 def _successors(edges: Iterable[Sequence]) -> dict[Hashable, list]:
     successors = defaultdict(list)
@@ -34,6 +38,19 @@ def shortest_paths(edges: list[tuple]) -> Iterator[tuple]:
             yield from ((origin, node, distance) for node in level if distance)
 
 
+def nearest_origins(edges: list[tuple]) -> Iterator[tuple]:
+    """(node, least of its nearest origins, distance) for edges as in `shortest_paths`."""
+    successors = _successors(edges)
+    level = {source: source for source, _, is_origin in edges if is_origin}
+    seen, distance = set(), 0
+    while level:
+        yield from ((node, origin, distance) for node, origin in level.items())
+        seen.update(level)
+        offers = ((origin, target) for node, origin in level.items() for target in successors[node])
+        level = {target: origin for origin, target in sorted(offers)[::-1] if target not in seen}
+        distance += 1
+
+
 def longest_paths(edges: list[tuple]) -> Iterator[tuple]:
     """(node, length) for each node with outgoing edges; None if it can reach a cycle."""
     predecessors = _successors((target, source) for source, target in edges)
@@ -86,15 +103,27 @@ def cycle_groups(edges: list[tuple]) -> Iterator[tuple]:
 def common_subsequence_length(first: Sequence[str], second: Sequence[str]) -> int:
     """The length of a longest common subsequence, by Hyyrö's bit-parallel method (2004).
 
-    One integer holds a whole row of the usual table, as a 0 wherever the row steps up.
+    A common head and tail count directly. Of the rest, one integer holds a block of a row of the
+    usual table, as a 0 wherever the row steps up, and a block hands the next one carry per row, so
+    memory stays linear.
     """
-    wanted = set(second)
-    shared = [item for item in first if item in wanted]
-    positions = defaultdict(int)
-    for position, item in enumerate(shared):
-        positions[item] |= 1 << position
-    row = every = (1 << len(shared)) - 1
-    for item in second:
-        matches = row & positions.get(item, 0)
-        row = ((row + matches) | (row - matches)) & every
-    return len(shared) - row.bit_count()
+    shared = set(first) & set(second)
+    first, second = ([item for item in items if item in shared] for items in (first, second))
+    length = 0
+    for _ in ("head", "tail"):
+        same = sum(takewhile(bool, map(eq, first, second)))
+        first, second, length = first[same:][::-1], second[same:][::-1], length + same
+    carries = bytearray(len(second))
+    for start in range(0, len(first), BLOCK_ITEMS):
+        block = first[start : start + BLOCK_ITEMS]
+        positions = defaultdict(int)
+        for position, item in enumerate(block):
+            positions[item] |= 1 << position
+        row = every = (1 << len(block)) - 1
+        for step, item in enumerate(second):
+            if carries[step] or item in positions:
+                matches = row & positions.get(item, 0)
+                total = row + matches + carries[step]
+                row, carries[step] = (total | (row - matches)) & every, total >> len(block)
+        length += len(block) - row.bit_count()
+    return length

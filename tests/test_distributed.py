@@ -134,6 +134,12 @@ def shortest(edges) -> list:
     return sorted((a, b, steps) for (a, b), steps in distances(edges).items() if a != b and a % 2)
 
 
+def nearest(edges) -> list:
+    paths = [*shortest(edges), *((a, a, 0) for a, _ in edges if a % 2)]
+    farthest_first = sorted(paths, key=lambda path: (path[2], path[0]), reverse=True)
+    return sorted({node: (node, origin, steps) for origin, node, steps in farthest_first}.values())
+
+
 def longest(edges) -> list:
     paths = distances(edges)
 
@@ -158,6 +164,7 @@ def components(edges) -> list:
 
 SEARCHES = {
     "shortest_paths": shortest,
+    "nearest_origins": nearest,
     "longest_paths": longest,
     "cycle_groups": cycles,
     "connected_components": components,
@@ -168,7 +175,8 @@ NODES = st.integers(-2, 9)
 @pytest.mark.parametrize("search", SEARCHES)
 @given(st.lists(st.tuples(NODES, NODES).filter(lambda e: e[0] != e[1]), max_size=20, unique=True))
 def test_searches_in_one_task(search, edges):
-    given_edges = [(a, b, a % 2) for a, b in edges] if search == "shortest_paths" else edges
+    has_origins = search in ("shortest_paths", "nearest_origins")
+    given_edges = [(a, b, a % 2) for a, b in edges] if has_origins else edges
     assert sorted(getattr(in_task, search)(given_edges)) == SEARCHES[search](edges)
 
 
@@ -207,6 +215,15 @@ def test_a_long_chain_in_a_large_graph_takes_few_steps(spark, monkeypatch):
     assert steps.call_count < 10
 
 
+def test_the_origins_of_one_dense_graph_are_spread_over_tasks(spark):
+    rows = [(1, a, b, True) for a, b in permutations(range(60), 2)]
+    edges = spark.createDataFrame(rows, "db_id long, source long, target long, is_origin boolean")
+    with configured(spark, {GROUP_LIMIT_SETTING: str(len(rows))}):
+        paths = graphs.shortest_paths(edges)
+    assert values(paths) == [(1, a, b, 1) for _, a, b, _ in rows]
+    assert paths.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_a_path_may_be_far_deeper_than_the_call_stack():
     ring = [(n, (n + 1) % 5000) for n in range(5000)]
     assert dict(in_task.longest_paths(ring[:-1]))[0] == 4999

@@ -1,8 +1,9 @@
 """Scripts that bring a drifted table back to the definition most of its copies have.
 
 Columns, indexes and defaults are voted on one by one. Indexes are compared by what they cover and
-defaults by their expression, so generated constraint names do not count as drift. Unlike the
-audit scripts these statements are meant to run, so names are quoted and types are exact.
+defaults by their expression, so generated constraint names do not count as drift. A table has
+one primary key and one clustered index, so those are voted on together. Unlike the audit scripts
+these statements are meant to run, so names are quoted and types are exact.
 """
 
 from collections.abc import Callable
@@ -28,6 +29,8 @@ _FRACTION_TYPES = [41, 42, 43]
 # The form of a part that the snapshot does not fully describe. Such a part is left alone.
 _UNREADABLE = "unreadable"
 _PART = ["name_key", "part_key"]
+# The part keys of a table's primary key, and of a clustered index that is not that key.
+_KEY, _CLUSTERED = "primary key", "clustered index"
 
 
 def drift_repair_scripts(fleet: Fleet) -> DataFrame:
@@ -35,21 +38,24 @@ def drift_repair_scripts(fleet: Fleet) -> DataFrame:
 
     Indexes and defaults on a column that must change are dropped first and created again after.
     `needs_review` marks scripts that can lose data or fail on a table with rows: those that drop
-    or alter a column, or add one that may not be null.
+    or alter a column, add one that may not be null, or add or drop a primary key or a unique
+    constraint. No statement can make a column an identity or end that, so such drift is reported
+    in a comment and marked too.
     """
     names = fleet.objects.select(
         *OBJECT_ID,
         F.concat_ws(".", bracketed("schema_name"), bracketed("object_name")).alias("table"),
     )
     copies = materialize(catalog.baseline_objects(fleet, TABLE).join(names, OBJECT_ID))
-    all_parts = _columns(fleet).union(_indexes(fleet)).union(_defaults(fleet))
+    all_parts = _columns(fleet).union(_identities(fleet))
+    all_parts = all_parts.union(_indexes(fleet)).union(_defaults(fleet))
     parts = materialize(
         all_parts.join(drift.comparable(copies), OBJECT_ID)
         .groupBy(*OBJECT_ID, *_PART, "total_copies")
         .agg(F.min(F.struct("form", "part")).alias("first"), F.collect_set("part").alias("twins"))
         .select(*OBJECT_ID, *_PART, "total_copies", "first.*", "twins")
     )
-    usual = materialize(drift.usual_forms(parts))
+    usual = materialize(_usual_forms(parts))
     drifted = materialize(
         copies.join(drift.deviations(copies, parts, usual), ["db_id", "name_key"], "left_semi")
     )
@@ -79,6 +85,43 @@ def drift_repair_scripts(fleet: Fleet) -> DataFrame:
     )
 
 
+def _usual_forms(parts: DataFrame) -> DataFrame:
+    """The `usual_forms`, with the primary key and the clustered index from one existing layout.
+
+    If at least half of the copies have a key, or are clustered, so is that layout, however much
+    they disagree on the form. Among such layouts the most common wins.
+    """
+
+    def form_of(part_key: str) -> Column:
+        return F.max(F.when(F.col("part_key") == part_key, F.col("form")))
+
+    is_voted_together = F.col("part_key").isin(_KEY, _CLUSTERED)
+    layouts = (
+        parts.where(is_voted_together)
+        .groupBy(*OBJECT_ID, "name_key", "total_copies")
+        .agg(form_of(_KEY).alias("key"), form_of(_CLUSTERED).alias("index"))
+        .groupBy("name_key", "total_copies", "key", "index")
+        .count()
+        .withColumn("has_key", F.isnotnull("key"))
+        .withColumn("is_clustered", F.expr("index IS NOT NULL OR key LIKE 'primary key clustered%'"))
+    )
+    majorities = layouts.groupBy("name_key").agg(
+        F.expr("2 * sum(IF(has_key, count, 0)) >= max(total_copies) AS most_have_key"),
+        F.expr("2 * sum(IF(is_clustered, count, 0)) >= max(total_copies) AS most_are_clustered"),
+    )
+    misses = "has_key != most_have_key, most_are_clustered AND NOT is_clustered"
+    winners = (
+        lookup(layouts, majorities, ["name_key"])
+        .where("most_have_key OR most_are_clustered")
+        .groupBy("name_key")
+        .agg(F.expr(f"min(struct({misses}, -count, key, index)) AS layout"))
+    )
+    of_layout = F.when(F.col("part_key") == _KEY, F.col("layout.key")).otherwise(F.col("layout.index"))
+    expected = F.when(is_voted_together, F.coalesce(of_layout, F.lit(drift.ABSENT)))
+    usual = lookup(drift.usual_forms(parts), winners, ["name_key"])
+    return usual.withColumn("expected_form", F.coalesce(expected, "expected_form")).drop("layout")
+
+
 def _as_parts(
     rows: DataFrame, key: Column, form: Column, kind: Column, name: str, text: Column, uses: Column
 ) -> DataFrame:
@@ -113,6 +156,18 @@ def _columns(fleet: Fleet) -> DataFrame:
     )
 
 
+def _identities(fleet: Fleet) -> DataFrame:
+    return _as_parts(
+        fleet.columns.where("is_identity"),
+        key=render("identity {name}", name=fold("column_name")),
+        form=F.lit("IDENTITY"),
+        kind=F.lit("identity"),
+        name="column_name",
+        text=F.lit(""),
+        uses=F.array(fold("column_name")),
+    )
+
+
 def _indexes(fleet: Fleet) -> DataFrame:
     def names(condition: Callable[[Column], Column]) -> Column:
         return F.filter("all_keys", condition)["column_name"]
@@ -132,10 +187,12 @@ def _indexes(fleet: Fleet) -> DataFrame:
     include = F.when(F.col("included") != "", render(" INCLUDE ({included})")).otherwise("")
     is_plain = F.col("index_kind") == details.PLAIN_INDEX
     coverage = render("({keys}){include}", include=include)
+    form = F.lower(render("{index_kind} {clustering} {coverage}", coverage=coverage))
+    is_key = F.col("index_kind") == details.PRIMARY_KEY
     return _as_parts(
         indexes,
-        key=F.lower(render("{index_kind} {clustering} {coverage}", coverage=coverage)),
-        form=F.lit("present"),
+        key=F.when(is_key, _KEY).when(F.col("index_no") == 1, _CLUSTERED).otherwise(form),
+        form=form,
         kind=F.when(is_plain, render("{clustering} INDEX")).otherwise("constraint"),
         name="index_name",
         text=F.when(is_plain, coverage).otherwise(render("{index_kind} {clustering} ({keys})")),
@@ -167,8 +224,14 @@ def _steps(compared: DataFrame) -> DataFrame:
         chosen = F.when(is_column & condition, either["uses"][0])
         return F.collect_list(chosen).over(Window.partitionBy(*OBJECT_ID))
 
-    table_wide = {"changing": columns_where(differs), "remaining": columns_where(wants)}
-    redone = ~is_column & readable & (differs | F.arrays_overlap(either["uses"], "changing"))
+    table_wide = {
+        "changing": columns_where(differs),
+        "remaining": columns_where(wants),
+        "staying": columns_where(has & wants),
+    }
+    is_identity = either["kind"] == "identity"
+    is_affected = differs | F.arrays_overlap(either["uses"], "changing")
+    redone = ~is_column & ~is_identity & readable & is_affected
     buildable = F.size(F.array_except("wanted.uses", "remaining")) == 0
 
     def drop(part: Column) -> Column:
@@ -183,14 +246,25 @@ def _steps(compared: DataFrame) -> DataFrame:
     add_column = render("ALTER TABLE {table} ADD {wanted.name} {wanted.text}")
     alter_column = render("ALTER TABLE {table} ALTER COLUMN {part.name} {expected_form}")
     drop_column = render("ALTER TABLE {table} DROP COLUMN {part.name}")
+    identity_note = render(
+        "-- Rebuild the table by hand: column {name} should {be} an identity.",
+        name=F.regexp_replace(either["name"], r"\s", " "),
+        be=F.when(wants, "be").otherwise("not be"),
+    )
     in_order = [
         F.when(redone & has, F.transform("twins", drop)),
         F.when(is_column & differs & ~has, F.array(add_column)),
         F.when(is_column & differs & has & wants, F.array(alter_column)),
         F.when(is_column & differs & ~wants, F.array(drop_column)),
         F.when(redone & wants & buildable, F.array(create)),
+        F.when(
+            is_identity & differs & F.arrays_overlap(either["uses"], "staying"),
+            F.array(identity_note),
+        ),
     ]
-    is_risky = is_column & (has | F.col("expected_form").endswith("NOT NULL"))
+    texts = F.array_compact(F.array("part.text", "wanted.text"))
+    is_key = F.exists(texts, lambda text: text.rlike(f"^({details.PRIMARY_KEY}|{details.UNIQUE})"))
+    is_risky = is_key | is_identity | (is_column & (has | F.expr("expected_form LIKE '%NOT NULL'")))
     return (
         compared.withColumns(table_wide)
         .withColumn("is_risky", is_risky)

@@ -2,6 +2,8 @@
 
 import random
 import re
+import tracemalloc
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given
@@ -9,6 +11,7 @@ from hypothesis import strategies as st
 
 from schemaledger.analytics.drift import module_line_diff
 from schemaledger.analytics.repair import drift_repair_scripts
+from schemaledger.distributed import in_task
 from schemaledger.distributed.in_task import common_subsequence_length
 from tests.builders import column, database, index, index_keys, module, obj, values
 
@@ -27,6 +30,22 @@ def test_the_common_subsequence_equals_that_of_the_plain_table(first, second):
     assert common_subsequence_length(first, second) == plain_common_length(first, second)
 
 
+@given(*[st.lists(st.sampled_from("abcde"), max_size=40)] * 2, st.integers(1, 9))
+def test_blocks_of_any_size_give_the_same_common_subsequence(first, second, block_items):
+    with patch.object(in_task, "BLOCK_ITEMS", block_items):
+        assert common_subsequence_length(first, second) == plain_common_length(first, second)
+
+
+def test_very_long_definitions_take_little_memory():
+    lines = list(map(str, range(200_000)))
+    tracemalloc.start()
+    common = common_subsequence_length(lines, lines[150_000:] + lines[:150_000:1000])
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert common == 50_000 and peak_bytes < 60e6
+    assert common_subsequence_length(lines, [*lines[1:], lines[0]]) == 199_999
+
+
 def test_line_differences_ignore_blanks_and_count_whole_texts(make_fleet):
     rng = random.Random(9)
     usual = [f"PRINT {rng.randrange(40)}" for _ in range(600)]
@@ -147,3 +166,44 @@ def test_an_index_is_rebuilt_around_a_change_of_its_column(repairs):
         "CREATE NONCLUSTERED INDEX [ix_name] ON [dbo].[orders] ([name], [id])",
         "",
     ]
+
+
+@pytest.fixture(scope="module")
+def key_repairs(make_fleet):
+    """The statements by table and database, given each copy's key as (index number, column)."""
+    keys = {
+        "two_against_two": [(1, 1), (1, 1), (2, 1), (2, 1)],
+        "three_ways": [(1, 1), (1, 2), (2, 1), None, None],
+        "lost_identity": [(1, 1)] * 3,
+    }
+    tables = {f"catalog_{name}": [] for name in ("objects", "columns", "indexes", "index_keys")}
+    objects, columns, indexes, key_columns = tables.values()
+    for table, (name, copies) in enumerate(keys.items()):
+        for db_id, key in enumerate(copies):
+            is_identity = name == "lost_identity" and db_id > 0
+            objects.append(obj(table, name, db_id=db_id))
+            columns.append(column(table, 1, "a", db_id=db_id, is_identity=is_identity))
+            columns.append(column(table, 2, "b", db_id=db_id))
+            if key:
+                objects.append(obj(10 + table, "pk", "PK", parent=table, db_id=db_id))
+                indexes.append(index(table, key[0], "pk", db_id))
+                key_columns += index_keys(table, key[0], [key[1]], db_id=db_id)
+    fleet = make_fleet(monitored_dbs=list(map(database, range(5))), **tables)
+    rows = drift_repair_scripts(fleet).collect()
+    assert all(row.needs_review for row in rows)
+    found = {name: {} for name in keys}
+    for row in rows:
+        script = row.repair_script.replace(f"ALTER TABLE [dbo].[{row.object_name}] ", "")
+        found[row.object_name][row.db_id] = script.split("\nGO\n")[1:-1]
+    return found
+
+
+def test_a_split_vote_leaves_every_copy_with_the_same_key(key_repairs):
+    drop, add = "DROP CONSTRAINT [pk]", "ADD CONSTRAINT [pk] PRIMARY KEY CLUSTERED ([a])"
+    assert key_repairs["two_against_two"] == {2: [drop, add], 3: [drop, add]}
+    assert key_repairs["three_ways"] == {1: [drop, add], 2: [drop, add], 3: [add], 4: [add]}
+
+
+def test_a_lost_identity_is_reported(key_repairs):
+    note = "-- Rebuild the table by hand: column [a] should be an identity."
+    assert key_repairs["lost_identity"] == {0: [note]}

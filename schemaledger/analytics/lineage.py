@@ -1,45 +1,69 @@
-"""Column lineage: the table columns that each view column is made from."""
+"""Column lineage: the table columns that each view column is made from.
 
-from pyspark.sql import Column, DataFrame
+The nodes of the graph are the columns of tables, of views and of the derived tables and common
+table expressions inside them. Each name is resolved in its own scope against the columns that
+exist, and an edge leads from that column to the one that reads it.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from schemaledger.analytics.select_lists import STAR, column_reads
+from schemaledger.analytics.select_lists import EVERY_COLUMN, READS, STAR, column_reads
 from schemaledger.distributed import graphs
 from schemaledger.distributed.joins import lookup, never_broadcast
 from schemaledger.distributed.scratch import materialize
+from schemaledger.functions import sql_text
 from schemaledger.functions.formats import digest
 from schemaledger.functions.names import fold
 from schemaledger.model import OBJECT_ID, TABLE
 from schemaledger.operators import catalog
 from schemaledger.sources.fleet import Fleet
 
+_TOP = r"top\s*+(?:\([^()]*+\)|(?<=\s)\d++)(?:\s*+percent\b)?(?:\s*+with\s++ties\b)?"
+_TOKEN = rf"{sql_text.COMMENT}|{_TOP}|(n?(?:{sql_text.STRING})++|{sql_text.NAME}(?:\.\*)?|\S)"
+# The origins of what is no table column.
+_CONSTANT, _UNRESOLVED = "constant", "unresolved"
+_RELATION = ["db_id", "relation"]
+
 
 def column_lineage(fleet: Fleet) -> DataFrame:
-    """One row per view column and table column it comes from, through `depth` definitions.
+    """One row per view column and table column it comes from, through `depth` select lists.
 
-    Other views and inline table functions are followed to any depth. A view column that leads to
-    no table column, such as a constant or one whose source is gone, has one row with nulls. Column
-    names are folded.
+    Other views and inline table functions are followed to any depth, and column names are folded.
+    A view column that leads to no table column has one row with nulls. Nothing is guessed:
+    `is_complete` is false for a column that also rests on a name which is gone or ambiguous, or on
+    the order of the columns behind a star.
     """
     objects = materialize(catalog.baseline_objects(fleet, TABLE, "V", "IF").drop("db_name"))
     is_table = F.col("object_type") == TABLE
     reads = materialize(_reads(fleet, objects.where(~is_table), objects))
 
+    itself = _relation("object_id", F.lit(0)).alias("relation")
     stored = fleet.columns.join(objects.where(is_table), OBJECT_ID).select(
-        *OBJECT_ID, fold("column_name").alias("column"), F.lit(True).alias("is_stored")
+        "db_id", itself, fold("column_name").alias("column"), F.lit(True).alias("is_stored")
+    )
+    named = reads.where(~F.col("column").isin(STAR, EVERY_COLUMN))
+    columns = materialize(
+        _with_starred(stored.union(named.selectExpr(*_RELATION, "column", "false")), reads)
     )
-    named = reads.where(F.col("column") != STAR).selectExpr(*OBJECT_ID, "column", "false")
-    columns = materialize(_with_starred(stored.union(named), reads))
 
-    paths = graphs.shortest_paths(_column_edges(reads, columns)).select(
-        "db_id",
-        *_unpacked("node", "object_id", "column"),
-        *_unpacked("origin", "table_id", "table_column"),
-        "distance",
+    origin = F.struct(F.split("origin", " ", 3).alias("parts"), "distance")
+    origins = (
+        graphs.shortest_paths(_column_edges(reads, columns))
+        .groupBy("db_id", "node")
+        .agg(
+            F.bool_and(F.col("origin") != _UNRESOLVED).alias("is_complete"),
+            F.collect_list(F.when(F.col("origin").contains(" "), origin)).alias("origins"),
+        )
+    )
+    views = objects.where("object_type = 'V'").select("*", itself)
+    traced = (
+        columns.join(never_broadcast(views), _RELATION)
+        .withColumn("node", F.concat_ws(" ", "relation", "column"))
+        .join(never_broadcast(origins), ["db_id", "node"], "left")
+        .select("*", F.inline_outer("origins"))
+        .withColumn("table_id", F.col("parts")[0].cast("long"))
     )
-    views = objects.where("object_type = 'V'")
-    view_columns = columns.where("NOT is_stored").join(never_broadcast(views), OBJECT_ID)
-    traced = view_columns.join(never_broadcast(paths), [*OBJECT_ID, "column"], "left")
     table_names = objects.selectExpr("db_id", "object_id AS table_id", "object_name AS table_name")
     return lookup(traced, table_names, ["db_id", "table_id"]).selectExpr(
         "db_id",
@@ -48,51 +72,92 @@ def column_lineage(fleet: Fleet) -> DataFrame:
         "column AS view_column",
         "table_id",
         "table_name",
-        "table_column",
+        "parts[2] AS table_column",
         "distance AS depth",
+        "is_complete IS TRUE AS is_complete",
     )
 
 
+def with_revised_views(fleet: Fleet) -> Fleet:
+    """The fleet with each view's newer text from `view_revisions`, where it has one."""
+    revisions = fleet.table("view_revisions")
+    unrevised = fleet.modules.join(revisions, OBJECT_ID, "left_anti")
+    return fleet.with_tables(catalog_modules=unrevised.unionByName(revisions))
+
+
+def _relation(object_id: str, number: Column) -> Column:
+    """The name in the graph of an object (number 0), or of a relation inside it."""
+    return F.concat(F.col(object_id), F.lit(" "), number)
+
+
 def _reads(fleet: Fleet, views: DataFrame, objects: DataFrame) -> DataFrame:
-    """Each `column` of a view with a `source_id` and `source_column` that it may read.
+    """Each `column` of a `relation` with a `source` and `source_column` that it may read.
 
     Most views have copies all over the fleet, so each different text is read only once.
     """
     modules = catalog.readable_modules(fleet).join(views, OBJECT_ID, "left_semi")
     texts = materialize(modules.withColumn("text_id", digest("definition")))
-    by_text = column_reads(texts.drop(*OBJECT_ID).distinct())
+    tokens = F.array_remove(F.regexp_extract_all(F.lower("definition"), F.lit(_TOKEN), 1), "")
+    reads_in = F.udf(column_reads, READS, useArrow=True)
+    by_text = texts.drop(*OBJECT_ID).distinct().select("text_id", F.inline(reads_in(tokens)))
     by_view = lookup(texts.drop("definition"), by_text, ["text_id"], "inner")
     ids = objects.selectExpr("db_id", "name_key", "object_id AS source_id")
-    return lookup(by_view, ids, ["db_id", "name_key"]).drop("text_id", "name_key")
+    inner, other = _relation("object_id", F.col("source_relation")), _relation("source_id", F.lit(0))
+    return lookup(by_view, ids, ["db_id", "name_key"]).select(
+        "db_id",
+        _relation("object_id", F.col("relation")).alias("relation"),
+        "column",
+        "read_no",
+        "level",
+        F.coalesce(inner, other).alias("source"),
+        "source_column",
+    )
 
 
 def _stars(reads: DataFrame) -> DataFrame:
-    return reads.where(F.col("column") == STAR).select(*OBJECT_ID, "source_id").dropna()
+    stars = reads.where((F.col("column") == STAR) & (F.col("source") != F.col("relation")))
+    return stars.select(*_RELATION, "source")
 
 
 def _with_starred(columns: DataFrame, reads: DataFrame) -> DataFrame:
-    """The given columns, and those that views take over from them through chains of stars."""
-    edges = _stars(reads).selectExpr(
-        "db_id", "source_id AS source", "object_id AS target", "true AS is_origin"
-    )
-    heirs = graphs.shortest_paths(edges).selectExpr("db_id", "origin AS object_id", "node")
-    inherited = lookup(heirs, columns, OBJECT_ID, "inner")
+    """The given columns, and those that relations take over from them through chains of stars."""
+    edges = _stars(reads).selectExpr("db_id", "source", "relation AS target", "true AS is_origin")
+    heirs = graphs.shortest_paths(edges).selectExpr("db_id", "origin AS relation", "node")
+    inherited = lookup(heirs, columns, _RELATION, "inner")
     return columns.union(inherited.selectExpr("db_id", "node", "column", "false")).distinct()
 
 
 def _column_edges(reads: DataFrame, columns: DataFrame) -> DataFrame:
-    """An edge from each existing column to each view column that reads it."""
-    offered = never_broadcast(columns.toDF("db_id", "source_id", "source_column", "is_origin"))
-    by_name = lookup(reads, offered, ["db_id", "source_id", "source_column"], "inner")
-    by_star = lookup(_stars(reads), offered, ["db_id", "source_id"], "inner")
-    return by_name.unionByName(by_star.withColumn("column", F.col("source_column"))).select(
-        "db_id",
-        F.concat_ws(" ", "source_id", "source_column").alias("source"),
-        F.concat_ws(" ", "object_id", "column").alias("target"),
-        "is_origin",
-    )
-
+    """An edge to each column from what it reads: a column, a constant or something unresolved.
 
-def _unpacked(node: str, id_name: str, column_name: str) -> list[Column]:
-    pieces = F.split(node, " ", 2)
-    return [pieces[0].cast("long").alias(id_name), pieces[1].alias(column_name)]
+    A name belongs to the innermost scope with a source that has it or that is gone, and is resolved
+    if exactly one source there has it.
+    """
+    offered = never_broadcast(columns.toDF("db_id", "source", "source_column", "is_stored"))
+    named = reads.where(~F.col("column").isin(STAR, EVERY_COLUMN))
+    read = Window.partitionBy(*_RELATION, "read_no")
+    by_name = (
+        lookup(named, offered, ["db_id", "source", "source_column"])
+        .withColumn("level", F.expr("IF(is_stored IS NOT NULL OR source IS NULL, level, NULL)"))
+        .withColumn("is_nearest", F.col("level").eqNullSafe(F.min("level").over(read)))
+        .where("is_nearest")
+        .withColumn("matches", F.count("is_stored").over(read))
+        .where("is_stored IS NOT NULL OR matches = 0")
+    )
+    by_star = lookup(_stars(reads), offered, ["db_id", "source"], "inner").withColumns(
+        {"column": F.col("source_column"), "matches": F.lit(1)}
+    )
+    unaligned = reads.where(F.col("column") == EVERY_COLUMN).select(*_RELATION, "source_column")
+    in_doubt = columns.drop("is_stored").join(unaligned, _RELATION)
+    source = (
+        F.when(F.col("matches") == 1, F.concat_ws(" ", "source", "source_column"))
+        .when(F.isnull("source_column"), _CONSTANT)
+        .otherwise(_UNRESOLVED)
+    )
+    edges = by_name.unionByName(by_star, True).unionByName(in_doubt, True)
+    return edges.select(
+        "db_id",
+        source.alias("source"),
+        F.concat_ws(" ", "relation", "column").alias("target"),
+        F.expr("IF(matches = 1, is_stored, true)").alias("is_origin"),
+    ).where("source != target")

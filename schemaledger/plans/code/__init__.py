@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from schemaledger.analytics import code, lineage
+from schemaledger.analytics import code, lineage, restore
 from schemaledger.operators.events import touched_objects
 from schemaledger.plans import DEFAULT_SINCE
 from schemaledger.sources.fleet import Fleet
@@ -33,6 +33,16 @@ def column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.column_lineage(Fleet.open(spark, data_dir))
 
 
+def revised_column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `column_lineage` of the views as they have been revised since the catalog snapshot."""
+    return lineage.column_lineage(lineage.with_revised_views(Fleet.open(spark, data_dir)))
+
+
+def restore_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which objects the captured scripts would rebuild, and which script blocks each other one."""
+    return restore.restore_readiness(Fleet.open(spark, data_dir))
+
+
 def change_impact(spark: SparkSession, data_dir: str, since: datetime = DEFAULT_SINCE) -> DataFrame:
     """For every changed table, all code that depends on it and should be retested."""
     fleet = Fleet.open(spark, data_dir)

@@ -44,6 +44,7 @@ TABLES = {
     "source_settings": SOURCE_SETTINGS,
     "run_log": RUN_LOG,
     "run_results": RUN_RESULTS,
+    "view_revisions": CATALOG_TABLES["catalog_modules"],
 }
 
 

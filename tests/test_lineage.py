@@ -4,16 +4,21 @@ import random
 from collections import defaultdict
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from schemaledger.analytics.lineage import column_lineage
+from schemaledger.analytics.select_lists import column_reads
 from tests.builders import column, module, obj
 
 TABLES = {"orders": ["id", "total", "buyer"], "sales.Buyers": ["id", "Full Name"]}
+TABLES |= {"t": ["a", "b"], "u": ["a", "b", "z"]}
 FUNCTION = """
     CREATE FUNCTION due (@buyer decimal(9, 0)) RETURNS TABLE
     AS RETURN (SELECT sum(total) AS due FROM orders WHERE buyer = @buyer)
 """
-# Each view's text after its name, and the table columns behind each of its columns.
+# Each view's text after its name, and the table columns behind each of its columns. A question
+# mark stands for lineage that is not complete.
 VIEWS = {
     "aliases": (
         "AS SELECT o.id, o.total AS gross, net = o.total * 0.8, buyer who FROM dbo.orders o",
@@ -46,9 +51,34 @@ VIEWS = {
         {"total": "orders.total"},
     ),
     "called": ("AS SELECT f.due FROM orders o CROSS APPLY due(o.id) f", {"due": "orders.total"}),
-    "broken": ("AS SELECT g.id, o.gone FROM dbo.gone g, orders o", {"id": "", "gone": ""}),
-    "ring_a": ("AS SELECT id FROM ring_b", {"id": ""}),
-    "ring_b": ("AS SELECT id FROM ring_a", {"id": ""}),
+    "broken": ("AS SELECT g.id, o.gone FROM dbo.gone g, orders o", {"id": "?", "gone": "?"}),
+    "ring_a": ("AS SELECT id FROM ring_b", {"id": "?"}),
+    "ring_b": ("AS SELECT id FROM ring_a", {"id": "?"}),
+    "itself": ("AS SELECT id, * FROM itself", {"id": "?"}),
+    "renamed": ("AS SELECT d.a FROM (SELECT b AS a FROM t) d", {"a": "t.b"}),
+    "common": ("AS WITH c AS (SELECT a AS x FROM t) SELECT x FROM c", {"x": "t.a"}),
+    "branches": ("AS SELECT a FROM t UNION ALL SELECT b FROM u", {"a": "t.a, u.b"}),
+    "subtracted": ("AS (SELECT a FROM t) EXCEPT (SELECT b FROM u)", {"a": "t.a"}),
+    "filtered": ("AS SELECT a FROM t WHERE b IN (SELECT b FROM u)", {"a": "t.a"}),
+    "guarded": ("AS SELECT * FROM t WHERE EXISTS (SELECT 1 FROM u)", {"a": "t.a", "b": "t.b"}),
+    "correlated": (
+        "AS SELECT (SELECT TOP 1 a + z + s.b FROM t s WHERE b > 0) x FROM u s",
+        {"x": "t.a, t.b, u.z"},
+    ),
+    "chained": (
+        "AS WITH t (p, q) AS (SELECT z, 1 FROM u), d AS (SELECT * FROM t) SELECT * FROM d;",
+        {"p": "u.z", "q": ""},
+    ),
+    "recursive": (
+        "AS WITH r AS (SELECT a n FROM t UNION ALL SELECT n + z FROM r, u) SELECT n FROM r",
+        {"n": "t.a, u.z"},
+    ),
+    "typed": (
+        "AS SELECT cast(a AS nvarchar(max)) x, dateadd(day, 1, convert(date, b)) y FROM t",
+        {"x": "t.a", "y": "t.b"},
+    ),
+    "ambiguous": ("AS SELECT a, z FROM t JOIN u ON t.b = u.b", {"a": "?", "z": "u.z"}),
+    "unaligned": ("AS SELECT * FROM t UNION SELECT z, a FROM u", {"a": "t.a?", "b": "t.b?"}),
 }
 
 
@@ -76,7 +106,7 @@ def origins(make_fleet):
     found = defaultdict(lambda: defaultdict(list))
     for row in lineage_of(make_fleet, {name: text for name, (text, _) in VIEWS.items()}):
         origin = f"{row.table_name}.{row.table_column}" if row.table_name else ""
-        found[row.view_name][row.view_column].append(origin)
+        found[row.view_name][row.view_column].append(origin + "?" * (not row.is_complete))
     return found
 
 
@@ -106,3 +136,9 @@ def test_generated_views_lead_back_to_the_columns_they_were_made_from(make_fleet
     for row in lineage_of(make_fleet, views):
         found[row.view_name][row.view_column][row.table_name, row.table_column] = row.depth
     assert found == {view: depths[view] for view in views}
+
+
+@given(st.lists(st.sampled_from("select from with as union join ( ) , = * . a t.* '' 1".split())))
+def test_any_tokens_can_be_read(tokens):
+    assert all(len(read) == 7 for read in column_reads(["as", "select", *tokens]))
+    assert all(len(read) == 7 for read in column_reads(["as", "with", *tokens]))

@@ -119,3 +119,39 @@ def test_one_unreadable_part_empties_its_whole_section(scripts):
 
 def test_a_table_without_columns_is_still_scripted(scripts):
     assert scripts[4] == short_script("bare", "") + "\n"
+
+
+def test_the_layouts_of_a_bare_table_a_log_and_a_registry(make_fleet):
+    required = {"is_nullable": False}
+    fleet = make_fleet(
+        catalog_objects=[
+            *(obj(n, name) for n, name in enumerate(["Bare", "Log", "Registry"], 1)),
+            obj(12, "PK_Log", "PK", parent=2),
+            obj(13, "PK_Registry", "PK", parent=3),
+        ],
+        catalog_columns=[
+            column(1, 1, "Code", "nchar"),
+            column(2, 1, "Id", "bigint", is_identity=True, **required),
+            column(2, 2, "Note", "nvarchar", -1, **required),
+            column(2, 3, "Time", "datetime", **required),
+            column(3, 1, "Id"),
+            column(3, 2, "Name", "nvarchar", 50, **required),
+            column(3, 3, "Active", "bit"),
+        ],
+        catalog_indexes=[index(2, 1, "PK_Log"), index(3, 1, "PK_Registry")],
+        catalog_index_keys=[*index_keys(2, 1, [1]), *index_keys(3, 1, [2])],
+    )
+    assert values(capture(fleet, initial=True).change_set(), "source_code") == [
+        "USE shop\nGO\n\nCREATE TABLE Bare\n(\n       [Code] [nchar] (10) null\n)\nGO\n\n\n",
+        "USE shop\nGO\n\nCREATE TABLE Log\n(\n"
+        "       [Id] [bigint] not null  identity,\n"
+        "       [Note] [ntext] not null ,\n"
+        "       [Time] [datetime] not null \n)\nGO\n\n"
+        "ALTER TABLE Log ADD CONSTRAINT PK_Log PRIMARY KEY CLUSTERED\n(\n    Id\n)\nGO\n\n\n",
+        "USE shop\nGO\n\nCREATE TABLE Registry\n(\n"
+        "       [Id] [int] null,\n"
+        "       [Name] [nvarchar] (50) not null ,\n"
+        "       [Active] [bit] null\n)\nGO\n\n"
+        "ALTER TABLE Registry ADD CONSTRAINT PK_Registry PRIMARY KEY CLUSTERED\n"
+        "(\n    Name\n)\nGO\n\n\n",
+    ]

@@ -39,7 +39,9 @@ _HELP = {
     "top": "objects per database, by default %(default)s",
     "clusters": "the number of groups, by default %(default)s",
     "min_drops": "drops in an hour that raise an alert, by default %(default)s",
-    "max_lateness": 'ignore events that arrive later than this: "30 days"',
+    "rollover_dir": "the folder in which rollover files arrive",
+    "name": "the pattern of the files' names, without extension, by default %(default)s",
+    "names": "the sources, as spelled in the settings",
 }
 
 
@@ -80,7 +82,8 @@ def _add_command(commands, name: str, target: Callable) -> argparse.ArgumentPars
     for parameter in list(inspect.signature(target).parameters.values())[1:]:
         text = _HELP.get(parameter.name)
         if parameter.default is parameter.empty:
-            command.add_argument(parameter.name, help=text)
+            is_list = get_origin(parameter.annotation) is list
+            command.add_argument(parameter.name, help=text, nargs="+" if is_list else None)
         else:
             flag = "--" + parameter.name.replace("_", "-")
             command.add_argument(flag, help=text, **_option(parameter))

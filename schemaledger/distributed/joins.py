@@ -19,8 +19,12 @@ BROADCAST_ROWS = 1_000_000
 # A loop keeps several broadcasts alive at once, so each has to be smaller.
 _BROADCASTS_AT_ONCE = 4
 GRID_BLOCK_ROWS = 500
-# A Bloom filter of 2^25 bits: it lets 3% of other rows pass for each million keys.
-_FILTER_WORDS = 2**19
+# A Bloom filter sets three bits of one 64-bit word per key. At four keys per word it lets 1% of
+# other rows pass, at sixteen 15%.
+_FILTER_WORDS, _MAX_FILTER_WORDS = 2**19, 2**23
+_KEYS_PER_WORD = 4
+_REMEMBERED_COUNTS = 256
+_row_counts: dict[tuple, int] = {}
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -72,8 +76,17 @@ def salted_lookup(
 
 
 def has_few_rows(table: DataFrame) -> bool:
-    """Count a table of narrow rows now, and tell whether it may be broadcast."""
-    return table.count() <= BROADCAST_ROWS
+    """Count a table of narrow rows, and tell whether it may be broadcast.
+
+    A stream asks for every batch, so the count is kept while the plan and its input size stay.
+    """
+    input_bytes = table._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    key = table.semanticHash(), table.schema.simpleString(), str(input_bytes)
+    if (row_count := _row_counts.get(key)) is None:
+        if len(_row_counts) >= _REMEMBERED_COUNTS:
+            _row_counts.clear()
+        row_count = _row_counts[key] = table.count()
+    return row_count <= BROADCAST_ROWS
 
 
 def _typed_like(columns: Sequence[str], fields: Iterable[StructField]) -> list[Column]:
@@ -82,24 +95,23 @@ def _typed_like(columns: Sequence[str], fields: Iterable[StructField]) -> list[C
     return [F.expr(f"try_cast(`{name}` AS {data_type})") for name, data_type in zip(columns, types)]
 
 
-def roughly_in(rows: DataFrame, key: Sequence[ColumnOrName], wanted: DataFrame) -> DataFrame:
+def roughly_in(
+    rows: DataFrame, key: Sequence[ColumnOrName], wanted: DataFrame, size: int = 0
+) -> DataFrame:
     """All rows whose key is a row of `wanted`, and some others; thins out the input of a join.
 
-    `rows` are not shuffled. What is broadcast is a Bloom filter, whose size is fixed.
+    `rows` are not shuffled. What is broadcast is a Bloom filter, which grows with the `size` of
+    `wanted`, if that is given, up to a fixed bound. Equal filters in one plan are built once.
     """
-
-    def word(key_hash: Column) -> Column:
-        return F.pmod(key_hash, F.lit(_FILTER_WORDS))
-
-    def bit(key_hash: Column) -> Column:
-        position = F.shiftrightunsigned(key_hash, 58).cast("int")
-        return F.call_function("shiftleft", F.lit(1).cast("long"), position)
-
-    ours = F.xxhash64(*key)
-    theirs = F.xxhash64(*_typed_like(wanted.columns, rows.select(*key).schema))
-    words = wanted.groupBy(word(theirs).alias("_word")).agg(F.bit_or(bit(theirs)).alias("_bits"))
-    is_set = (word(ours) == F.col("_word")) & (bit(ours).bitwiseAND(F.col("_bits")) != 0)
-    return rows.join(F.broadcast(words), is_set, "left_semi")
+    word_count = min(max(size // _KEYS_PER_WORD, _FILTER_WORDS), _MAX_FILTER_WORDS)
+    word = f"pmod(_hash, {word_count})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(_hash, {n})))" for n in (46, 52, 58))
+    theirs = F.xxhash64(*_typed_like(wanted.columns, rows.select(*key).schema)).alias("_hash")
+    words = wanted.select(theirs).groupBy(F.expr(f"{word} AS _word"))
+    words = words.agg(F.expr(f"bit_or({bits}) AS _bits"))
+    is_set = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+    hashed = rows.withColumn("_hash", F.xxhash64(*key))
+    return hashed.join(F.broadcast(words), is_set, "left_semi").drop("_hash")
 
 
 def never_broadcast(table: DataFrame) -> DataFrame:

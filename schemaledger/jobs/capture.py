@@ -1,21 +1,67 @@
-"""Writing down everything that one capture delivers."""
+"""Writing down what a capture delivers, and capturing from the checkpoints that were written."""
 
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from schemaledger.operators.capture import Capture
-from schemaledger.sources.commits import publish
+from schemaledger.distributed.joins import lookup
+from schemaledger.distributed.scratch import materialize, scratch_scope
+from schemaledger.jobs.script_store import ScriptStore
+from schemaledger.operators.capture import Capture, capture_each
+from schemaledger.operators.events import delivered_events, traced_after_each, traced_databases
+from schemaledger.sources.commits import CommitTable, publish
+from schemaledger.sources.fleet import Fleet
+
+
+class DatabaseTable(CommitTable):
+    """A table with one row for each database."""
+
+    def update(self, rows: DataFrame) -> None:
+        """Replace the rows of these databases and keep those of all others."""
+        self.replace(rows.unionByName(self.read().join(rows, "db_id", "left_anti")))
+
+
+def checkpoints(spark: SparkSession, out: str) -> DatabaseTable:
+    """The written table of the time from which each database is captured next."""
+    schema = "db_id bigint, next_checkpoint timestamp_ntz"
+    return DatabaseTable(spark, f"{out}/next_checkpoints", schema)
+
+
+def tracing(spark: SparkSession, out: str) -> DatabaseTable:
+    """The written table of whether each database was traced when it was last captured."""
+    schema = "db_id bigint, db_name string, trace_enabled boolean"
+    return DatabaseTable(spark, f"{out}/tracing", schema)
 
 
 def publish_capture(captured: Capture, now: datetime, out: str) -> DataFrame:
-    """Write a capture's four tables and return its change set.
+    """Merge a capture into the script store and the other tables, and return its change set.
+
+    The checkpoints come last, so they never run ahead of the scripts that were stored.
+    """
+    spark = captured.scripted.sparkSession
+    stored = ScriptStore(spark, out).upsert(captured.scripted)
+    in_file_name = F.regexp_extract("file_name", r"(?s)^\[\w+\](.*)\.sql\z", 1)
+    stored = stored.withColumn("object_name", in_file_name)
+    written = replace(captured, objects=stored, scripted=stored)
+    tracing(spark, out).update(written.tracing())
+    publish(written.unnamed_events(), f"{out}/unnamed_events")
+    checkpoints(spark, out).update(written.next_checkpoints(now))
+    return written.change_set()
+
+
+def capture_from_checkpoints(fleet: Fleet, now: datetime, out: str) -> DataFrame:
+    """Capture each traced database strictly after its written checkpoint, or in full without one.
 
-    The checkpoints come last, so they never run ahead of the changes that were written.
+    Returns the change set with that `checkpoint_time`.
     """
-    change_set = publish(captured.change_set(), f"{out}/change_set")
-    publish(captured.tracing(), f"{out}/tracing")
-    publish(captured.unnamed_events(), f"{out}/unnamed_events")
-    publish(replace(captured, objects=change_set).next_checkpoints(now), f"{out}/next_checkpoints")
-    return change_set
+    spark = fleet.databases.sparkSession
+    before = checkpoints(spark, out).read()
+    with scratch_scope(spark):
+        databases = traced_databases(fleet.databases).join(before, "db_id", "left")
+        starts = materialize(databases.selectExpr("db_id", "next_checkpoint AS since"))
+        fleet = traced_after_each(fleet, starts)
+        captured = capture_each(fleet, starts, delivered_events(fleet))
+        change_set = publish_capture(captured, now, out)
+    return lookup(change_set, before.toDF("db_id", "checkpoint_time"), ["db_id"])

@@ -6,20 +6,22 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from schemaledger.distributed.joins import lookup
 from schemaledger.distributed.scratch import scratch_scope
 from schemaledger.functions.times import timestamp
 from schemaledger.jobs.run_log import RunLog, SourceSettings
 from schemaledger.jobs.script_store import ScriptStore
 from schemaledger.operators import runs
 from schemaledger.operators.polling import FleetPoll
-from schemaledger.sources.commits import CommitTable
-from schemaledger.sources.fleet import Fleet
+from schemaledger.sources.commits import UNLABELLED, CommitTable
+from schemaledger.sources.fleet import Fleet, InputError
 
 _OUTCOMES = """
     source_name string, source_id bigint, db_id bigint, is_first_run int, is_success boolean,
     update_count bigint, script_chars bigint, last_change_time timestamp_ntz,
-    last_success_time timestamp_ntz, time_use int, error_desc string
+    last_success_time timestamp_ntz, time_use int, error_desc string, checkpoint_time timestamp_ntz
 """
+_LABEL = "poll-%Y%m%dT%H%M%S%f"
 
 
 def poll_cycle(fleet: Fleet, now: datetime, out: str) -> DataFrame:
@@ -28,31 +30,68 @@ def poll_cycle(fleet: Fleet, now: datetime, out: str) -> DataFrame:
     The order of the writes makes a stop harmless. Scripts are stored first, and storing them twice
     changes nothing. The outcomes are written next, under the cycle's time; the log and the
     settings are derived from them, so running the cycle again completes it without polling again.
-    Checkpoints move last, so a cycle that is never completed is covered by the next one.
+    Checkpoints move last. A cycle that was left incomplete is completed before anything else.
     """
-    spark = fleet.settings.sparkSession
-    label = f"poll-{now:%Y%m%dT%H%M%S%f}"
-    settings = SourceSettings(fleet.settings, out)
-    polls = CommitTable(spark, f"{out}/poll_outcomes", _OUTCOMES)
+    spark, label = fleet.settings.sparkSession, now.strftime(_LABEL)
+    polls = _outcome_table(fleet, out)
     with scratch_scope(spark):
-        before = settings.current()
-        outcomes = polls.written(label)
-        if outcomes is None:
-            started = time.monotonic()
-            poll = FleetPoll(fleet.with_tables(source_settings=before), now)
-            stored = ScriptStore(spark, out).upsert(poll.scripts())
-            # The sources are polled together, so each is charged the time of the whole capture.
-            time_use = F.lit(round((time.monotonic() - started) * 1000))
-            outcomes = polls.append(poll.outcomes(stored).withColumn("time_use", time_use), label)
-
-        reports = _as_reports(outcomes, now)
-        RunLog(fleet.run_log, out).record_poll(reports, label)
-        if settings.written(label) is None:
-            latest = runs.latest_runs(reports, "source_name")
-            settings.replace(runs.advance_state(before, latest, on="source_name"), label)
+        _complete_last_cycle(fleet, out)
+        if (outcomes := polls.written(label)) is not None:
+            return outcomes
+        started = time.monotonic()
+        settings = SourceSettings(fleet.settings, out).current()
+        poll = FleetPoll(fleet.with_tables(source_settings=settings), now)
+        stored = ScriptStore(spark, out).upsert(poll.scripts())
+        # The sources are polled together, so each is charged the time of the whole capture.
+        time_use = F.lit(round((time.monotonic() - started) * 1000))
+        outcomes = polls.append(poll.outcomes(stored).withColumn("time_use", time_use), label)
+        _complete_last_cycle(fleet, out)
     return outcomes
 
 
+def poll_round(fleet: Fleet, now: datetime, out: str) -> DataFrame:
+    """A `poll_cycle`, with where each source started and how many scripts its database now has."""
+    outcomes = poll_cycle(fleet, now, out)
+    stored = ScriptStore(outcomes.sparkSession, out).scripts().groupBy("db_id").count()
+    return lookup(outcomes, stored, ["db_id"]).select(
+        "source_name",
+        "db_id",
+        "checkpoint_time",
+        "is_first_run",
+        "is_success",
+        "update_count",
+        "script_chars",
+        "last_change_time",
+        "last_success_time",
+        F.zeroifnull("count").alias("stored_scripts"),
+    )
+
+
+def reset_sources(fleet: Fleet, sources: DataFrame, out: str) -> DataFrame:
+    """Have the next poll reload each `source_name` of `sources` in full; returns the settings."""
+    if unknown := sources.join(fleet.settings, "source_name", "left_anti").first():
+        raise InputError(f"there is no source named {unknown['source_name']!r}")
+    with scratch_scope(sources.sparkSession):
+        _complete_last_cycle(fleet, out)
+    settings = SourceSettings(fleet.settings, out)
+    return settings.replace(runs.reset(settings.current(), sources))
+
+
+def _outcome_table(fleet: Fleet, out: str) -> CommitTable:
+    return CommitTable(fleet.settings.sparkSession, f"{out}/poll_outcomes", _OUTCOMES)
+
+
+def _complete_last_cycle(fleet: Fleet, out: str) -> None:
+    """Log the last written outcomes and move the checkpoints, unless that has been done."""
+    polls, settings = _outcome_table(fleet, out), SourceSettings(fleet.settings, out)
+    for *_, label in polls.live_commits()[-1:]:
+        if label != UNLABELLED and settings.written(label) is None:
+            reports = _as_reports(polls.written(label), datetime.strptime(label, _LABEL))
+            RunLog(fleet.run_log, out).record_poll(reports, label)
+            latest = runs.latest_runs(reports, "source_name")
+            settings.replace(runs.advance_state(settings.current(), latest, "source_name"), label)
+
+
 def _as_reports(outcomes: DataFrame, now: datetime) -> DataFrame:
     reports = outcomes.withColumns(
         {

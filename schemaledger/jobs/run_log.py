@@ -7,7 +7,7 @@ from schemaledger.distributed.scratch import materialize
 from schemaledger.operators import runs
 from schemaledger.sources import schemas
 from schemaledger.sources.commits import Archive, CommitTable
-from schemaledger.sources.fleet import Fleet
+from schemaledger.sources.fleet import Fleet, InputError
 
 
 class RunLog:
@@ -44,12 +44,22 @@ class RunLog:
             self.quarantine.append(resolved.where("reason IS NOT NULL"), label)
 
     def _last_id(self) -> int:
-        """The greatest id so far. Ids rise, so the newest commit that has rows holds it."""
+        """The greatest id so far, of the given log, which may have grown, or of the appended rows.
+
+        Ids rise, so of the latter the newest commit that has rows holds it.
+        """
+        given = self.history.agg(F.max("log_id")).first()[0] or 0
         for commit in reversed(self.appended.live_commits()):
             last = self.appended.scan([commit]).agg(F.max("log_id")).first()[0]
             if last is not None:
-                return last
-        return self.history.agg(F.max("log_id")).first()[0] or 0
+                self._refuse_shared_ids(given)
+                return max(given, last)
+        return given
+
+    def _refuse_shared_ids(self, last_given: int) -> None:
+        overtaken = self.appended.read().select("log_id").where(F.col("log_id") <= last_given)
+        if not overtaken.isEmpty() and (shared := overtaken.join(self.history, "log_id").first()):
+            raise InputError(f"run_log has log_id {shared['log_id']}, which an appended run has too")
 
 
 class SourceSettings(CommitTable):
@@ -64,7 +74,7 @@ class SourceSettings(CommitTable):
 
         A source that has been added, changed or disabled since the last run is thus picked up.
         """
-        if not self.commits():
+        if not self.live_commits():
             return self.configured
         written = self.read().select("source_name", F.struct(*runs.STATE_COLUMNS).alias("written"))
         state = F.coalesce("written", F.struct(*runs.STATE_COLUMNS))
@@ -78,9 +88,14 @@ class SourceSettings(CommitTable):
 def record_runs(fleet: Fleet, out: str) -> DataFrame:
     """Record the fleet's poll reports and return the settings as they were written.
 
-    Both steps can be repeated: the log skips reports it has, and the state depends only on each
-    source's latest reports.
+    A report counts once, however often it is delivered. It is marked as applied only after the
+    state is written; after a stop in between, applying it again gives the same state.
     """
     RunLog(fleet.run_log, out).record_reports(fleet.reports, fleet.settings)
+    schema = "run_seq bigint, run_time timestamp_ntz"
     settings = SourceSettings(fleet.settings, out)
-    return settings.replace(runs.apply_reports(settings.current(), fleet.reports))
+    applied = Archive(settings.spark, f"{out}/applied_reports", schema, "run_seq", "run_time")
+    fresh = applied.unseen(fleet.reports)
+    written = settings.replace(runs.apply_reports(settings.current(), fresh))
+    applied.append(fresh)
+    return written

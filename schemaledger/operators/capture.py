@@ -7,7 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schemaledger.distributed.scratch import materialize
+from schemaledger.distributed.joins import lookup
+from schemaledger.distributed.scratch import materialize_counted
 from schemaledger.functions.formats import LF
 from schemaledger.functions.names import without_spaces
 from schemaledger.model import TABLE
@@ -19,6 +20,7 @@ from schemaledger.sources.fleet import Fleet
 class Capture:
     """Everything that one capture of a fleet delivers."""
 
+    # Its trace is cut to the period that was captured.
     fleet: Fleet
     # One row per captured object, without and with its `source_code`.
     objects: DataFrame
@@ -70,7 +72,8 @@ def capture(
     if db_ids is not None:
         fleet = fleet.only(db_ids)
     if not initial:
-        return capture_events(fleet, events.events_since(fleet, since), newline)
+        fleet = events.traced_after(fleet, since)
+        return capture_events(fleet, events.delivered_events(fleet), newline)
     changed = changes.roll_up_with_trail(events.delivered_events(fleet))
     objects = changes.initial_snapshot(changed, catalog.baseline_objects(fleet))
     bodies = scripts.script_bodies(fleet, newline)
@@ -84,9 +87,22 @@ def capture_events(fleet: Fleet, ddl_events: DataFrame, newline: str = LF) -> Ca
     return script_objects(fleet, objects, newline)
 
 
+def capture_each(fleet: Fleet, checkpoints: DataFrame, ddl_events: DataFrame) -> Capture:
+    """Capture what the events touch, and every object of each database whose `since` is null."""
+    starts = checkpoints.select("db_id", "since")
+    # Of a database that is not reloaded only the tables matter, which are scripted by name.
+    needed = lookup(fleet.objects, starts, ["db_id"], "inner").where(
+        F.isnull("since") | (F.col("object_type") == TABLE)
+    )
+    baseline = catalog.baseline_objects(fleet.with_tables(catalog_objects=needed.drop("since")))
+    known = changes.initial_snapshot(changes.roll_up_with_trail(ddl_events), baseline)
+    captured = lookup(known, starts, ["db_id"]).where("last_event_seq IS NOT NULL OR since IS NULL")
+    return script_objects(fleet, captured.drop("since"))
+
+
 def script_objects(fleet: Fleet, objects: DataFrame, newline: str = LF) -> Capture:
     """Script some of the fleet's objects, rebuilding no more DDL than they need."""
-    objects = materialize(objects)
+    objects, object_count = materialize_counted(objects)
     ids = objects.select("db_id", scripts.script_id().alias("object_id")).dropna()
-    bodies = scripts.script_bodies(catalog.narrowed_to(fleet, ids), newline)
+    bodies = scripts.script_bodies(catalog.narrowed_to(fleet, ids, object_count), newline)
     return Capture(fleet, objects, scripts.with_scripts(objects, bodies, newline))

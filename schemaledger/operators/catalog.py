@@ -39,8 +39,8 @@ def readable_modules(fleet: Fleet) -> DataFrame:
     return fleet.modules.where(F.isnotnull("definition")).select(*OBJECT_ID, "definition")
 
 
-def narrowed_to(fleet: Fleet, object_ids: DataFrame) -> Fleet:
-    """The fleet with a catalog of the given objects, their constraints and little else.
+def narrowed_to(fleet: Fleet, object_ids: DataFrame, size: int) -> Fleet:
+    """The fleet with a catalog of `size` given objects, their constraints and little else.
 
     A poll usually finds a tiny share of the objects changed. The rest of the catalog is dropped as
     it is read, before any shuffle.
@@ -48,14 +48,14 @@ def narrowed_to(fleet: Fleet, object_ids: DataFrame) -> Fleet:
     ids = object_ids.select(*OBJECT_ID)
     is_constraint = F.col("object_type").isin("PK", "UQ", "D")
     owner = F.when(is_constraint, F.col("parent_object_id")).otherwise(F.col("object_id"))
-    objects = roughly_in(fleet.objects, ["db_id", owner], ids)
+    objects = roughly_in(fleet.objects, ["db_id", owner], ids, size)
     default_ids = objects.where("object_type = 'D'").select(*OBJECT_ID)
     return fleet.with_tables(
         catalog_objects=objects,
-        catalog_modules=roughly_in(fleet.modules, OBJECT_ID, ids.union(default_ids)),
-        catalog_columns=roughly_in(fleet.columns, OBJECT_ID, ids),
-        catalog_indexes=roughly_in(fleet.indexes, OBJECT_ID, ids),
-        catalog_index_keys=roughly_in(fleet.index_keys, OBJECT_ID, ids),
+        catalog_modules=roughly_in(fleet.modules, OBJECT_ID, ids.union(default_ids), size),
+        catalog_columns=roughly_in(fleet.columns, OBJECT_ID, ids, size),
+        catalog_indexes=roughly_in(fleet.indexes, OBJECT_ID, ids, size),
+        catalog_index_keys=roughly_in(fleet.index_keys, OBJECT_ID, ids, size),
     )
 
 

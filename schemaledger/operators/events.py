@@ -1,6 +1,7 @@
 """From raw audit records to the clean log of DDL events."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +10,11 @@ from schemaledger.distributed.joins import lookup, salted_lookup
 from schemaledger.distributed.ordered import one_per
 from schemaledger.functions.formats import AUDIT_LINE, label_of, render
 from schemaledger.functions.names import fold, qualified
-from schemaledger.functions.times import clock_text, timestamp
+from schemaledger.functions.times import clock_text, date_of, timestamp
 from schemaledger.model import (
     BEGIN,
     DEFAULT_SCHEMA,
+    NEVER,
     OBJECT_ID,
     OBJECT_KEY,
     OBJECT_TYPES,
@@ -35,6 +37,8 @@ EVENT_COLUMNS = [
     "application_name",
     "transaction_id",
 ]
+# Up to this many databases are named in the filter of a scan.
+_MAX_LISTED_DATABASES = 2000
 
 
 def ddl_records(trace: DataFrame, *subclasses: int) -> DataFrame:
@@ -102,21 +106,16 @@ def _named_records(fleet: Fleet) -> DataFrame:
     return decode(tracked_records(fleet.trace).where(F.isnotnull("object_name")))
 
 
-def _as_events(records: DataFrame, fleet: Fleet, scan: DataFrame) -> DataFrame:
-    """Events from named records; `scan` is where they came from, before any join."""
-    traced, entries = capture_gate(records, fleet.databases), catalog_entries(fleet.objects)
-    located = salted_lookup(traced, entries, OBJECT_ID, spread="event_seq", probe=scan)
-    events = qualify_names(exclude_system_objects(located))
-    return events.select(*EVENT_COLUMNS, "bare_name", "salt")
-
-
 def delivered_events(fleet: Fleet) -> DataFrame:
     """The decoded, qualified DDL events of traced databases, as often as each was delivered.
 
     Use these where a repeat cannot change the result, to save the work of removing repeats.
     """
     records = _named_records(fleet)
-    return _as_events(records, fleet, scan=records)
+    traced, entries = capture_gate(records, fleet.databases), catalog_entries(fleet.objects)
+    located = salted_lookup(traced, entries, OBJECT_ID, spread="event_seq", probe=records)
+    events = qualify_names(exclude_system_objects(located))
+    return events.select(*EVENT_COLUMNS, "bare_name", "salt")
 
 
 def without_repeats(events: DataFrame) -> DataFrame:
@@ -144,25 +143,44 @@ def changes_since(events: DataFrame, since: datetime | None) -> DataFrame:
     return events.where(F.col("change_time") > timestamp(since))
 
 
+def traced_after(fleet: Fleet, since: datetime | None) -> Fleet:
+    """The fleet with the records strictly after a time; a loaded trace skips earlier dates."""
+    is_later = F.col("start_time") > timestamp(since)
+    if "event_date" in fleet.trace.columns:
+        is_later &= F.col("event_date") >= date_of(timestamp(since))
+    return fleet.with_tables(trace_events=fleet.trace.where(is_later))
+
+
 def events_since(fleet: Fleet, since: datetime | None) -> DataFrame:
     """The `delivered_events` strictly after a checkpoint, which reaches the scan of the trace."""
-    records = changes_since(_named_records(fleet), since)
-    return _as_events(records, fleet, scan=records)
+    return delivered_events(traced_after(fleet, since))
 
 
-def events_since_each(fleet: Fleet, checkpoints: DataFrame) -> DataFrame:
-    """The `delivered_events` strictly after their own database's `since`; all if that is null.
+def traced_after_each(fleet: Fleet, checkpoints: DataFrame) -> Fleet:
+    """The fleet with the records strictly after their own database's `since`; all if that is null.
 
-    `checkpoints` has one row per database; other databases give nothing.
+    `checkpoints` is a table with one row per database; other databases give nothing. Databases with
+    a checkpoint are scanned from the earliest of them on. Only those without one, if there are any,
+    are scanned in full.
     """
-    records = _named_records(fleet)
-    paired = lookup(records, checkpoints.select("db_id", "since"), ["db_id"], "inner")
-    return _as_events(paired.where("since IS NULL OR change_time > since"), fleet, scan=records)
+    has_history = F.coalesce(F.col("since") > timestamp(NEVER), F.lit(False))
+    continuing, starting = checkpoints.where(has_history), checkpoints.where(~has_history)
+    (earliest,) = continuing.agg(F.min("since")).first()
+    scans = [(traced_after(fleet, earliest).trace, continuing)]
+    db_ids = starting.select("db_id").dropna().take(_MAX_LISTED_DATABASES + 1)
+    if len(db_ids) > _MAX_LISTED_DATABASES:
+        scans.append((fleet.trace, starting))
+    elif db_ids:
+        listed = ", ".join(str(db_id) for (db_id,) in db_ids)
+        scans.append((fleet.trace.where(f"db_id IN ({listed})"), starting))
+    paired = (lookup(scan, own.select("db_id", "since"), ["db_id"], "inner") for scan, own in scans)
+    records = reduce(DataFrame.union, paired).where("since IS NULL OR start_time > since")
+    return fleet.with_tables(trace_events=records.drop("since"))
 
 
 def touched_objects(fleet: Fleet, since: datetime | None = None) -> DataFrame:
     """The key of each object that has an event at all, or one strictly after `since`."""
-    records = changes_since(_named_records(fleet), since) if since else _named_records(fleet)
+    records = _named_records(traced_after(fleet, since) if since else fleet)
     spellings = records.select(*OBJECT_ID, "object_name", "object_type").distinct()
     located = with_catalog_entry(capture_gate(spellings, fleet.databases), fleet.objects)
     return qualify_names(exclude_system_objects(located)).select(*OBJECT_KEY).distinct()

@@ -21,9 +21,9 @@ from schemaledger.distributed.scratch import materialize
 from schemaledger.functions.formats import MODULE_SCRIPT, render
 from schemaledger.functions.times import MICROSECOND, ticks, timestamp
 from schemaledger.model import OBJECT_ID, OBJECT_KEY, TABLE
-from schemaledger.operators import catalog, changes, runs
-from schemaledger.operators.capture import script_objects
-from schemaledger.operators.events import events_since_each, without_repeats
+from schemaledger.operators import changes, runs
+from schemaledger.operators.capture import capture_each
+from schemaledger.operators.events import delivered_events, traced_after_each, without_repeats
 from schemaledger.sources.fleet import Fleet
 
 
@@ -32,12 +32,9 @@ def pending_changes(fleet: Fleet) -> DataFrame:
     sources = runs.active_sources(fleet.settings).selectExpr(
         "source_name", "db_id", "last_change_time AS time"
     )
-    earliest = sources.groupBy("db_id").agg(F.min("time").alias("since"))
-    pending = materialize(
-        without_repeats(events_since_each(fleet, earliest)).selectExpr(
-            *OBJECT_KEY, "event_seq", "change_time AS time"
-        )
-    )
+    earliest = materialize(sources.groupBy("db_id").agg(F.min("time").alias("since")))
+    events = without_repeats(delivered_events(traced_after_each(fleet, earliest)))
+    pending = materialize(events.selectExpr(*OBJECT_KEY, "event_seq", "change_time AS time"))
     event_facts = pending.selectExpr("db_id", "time", "event_seq", "time AS event_time")
     # An object is pending exactly if its last event is.
     object_facts = pending.groupBy(*OBJECT_KEY).agg(F.max("time").alias("time"))
@@ -62,8 +59,9 @@ class FleetPoll:
         self.now = now
         self.sources = materialize(self._plan())
         earliest = F.when(F.max("is_first_run") == 0, F.min("since")).alias("since")
-        self._databases = self.sources.where("is_success").groupBy("db_id").agg(earliest)
-        self._events = events_since_each(fleet, self._databases)
+        polled = self.sources.where("is_success")
+        self._databases = materialize(polled.groupBy("db_id").agg(earliest))
+        self._events = materialize(delivered_events(traced_after_each(fleet, self._databases)))
 
     def _plan(self) -> DataFrame:
         """The enabled sources with `since`, null for a full reload, and why a poll must fail."""
@@ -81,6 +79,7 @@ class FleetPoll:
             "db_id",
             "last_change_time",
             "last_success_time",
+            runs.stored_checkpoint().alias("checkpoint_time"),
             first_run,
             F.when(first_run == 0, runs.stored_checkpoint()).alias("since"),
             (error == "").alias("is_success"),
@@ -89,12 +88,7 @@ class FleetPoll:
 
     def scripts(self) -> DataFrame:
         """Every object that at least one source captures, with its trail and script."""
-        known = changes.initial_snapshot(
-            changes.roll_up_with_trail(self._events), catalog.baseline_objects(self.fleet)
-        )
-        polled = lookup(known, self._databases, ["db_id"], "inner")
-        captured = polled.where("last_event_seq IS NOT NULL OR since IS NULL").drop("since")
-        return script_objects(self.fleet, captured).scripted
+        return capture_each(self.fleet, self._databases, self._events).scripted
 
     def outcomes(self, scripts: DataFrame) -> DataFrame:
         """What each source captured of `scripts`, and the checkpoint it moves to."""

@@ -144,6 +144,16 @@ def apply_reports(settings: DataFrame, reports: DataFrame) -> DataFrame:
     return advance_state(settings, latest_runs(reports, source_key()))
 
 
+def reset(settings: DataFrame, sources: DataFrame) -> DataFrame:
+    """The settings without the checkpoint and last success of each `source_name` in `sources`."""
+    named = sources.selectExpr("source_name", "true AS is_reset").distinct()
+    forgotten = {
+        name: F.when(F.isnull("is_reset"), F.col(name))
+        for name in ("last_change_time", "last_success_time")
+    }
+    return settings.join(named, "source_name", "left").withColumns(forgotten).drop("is_reset")
+
+
 def with_report_counts(settings: DataFrame, reports: DataFrame) -> DataFrame:
     """Add `runs_applied`: the number of different reports under a source's name."""
     counts = reports.groupBy(source_key()).agg(F.count_distinct("run_seq").alias("runs_applied"))

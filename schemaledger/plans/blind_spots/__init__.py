@@ -5,10 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from schemaledger.analytics import blind_spots
+from schemaledger.jobs.written import written_fleet
 from schemaledger.model import TABLE
 from schemaledger.operators.catalog import baseline_objects, readable_modules
 from schemaledger.operators.events import ddl_events, delivered_events, events_since
-from schemaledger.plans import DEFAULT_NOW, DEFAULT_SINCE
+from schemaledger.plans import DEFAULT_SINCE, clock
 from schemaledger.sources.fleet import Fleet
 
 
@@ -45,18 +46,20 @@ def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return blind_spots.late_events(ddl_events(Fleet.open(spark, data_dir)))
 
 
-def capture_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def capture_lag(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """How long each change waited for the first successful poll of its database."""
-    fleet = Fleet.open(spark, data_dir)
+    fleet = written_fleet(spark, data_dir, out)
     return blind_spots.capture_lag(ddl_events(fleet), fleet.settings, fleet.run_log)
 
 
-def lost_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def lost_versions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Versions that never reached version control because the object changed again first."""
-    fleet = Fleet.open(spark, data_dir)
+    fleet = written_fleet(spark, data_dir, out)
     return blind_spots.lost_versions(ddl_events(fleet), fleet.settings, fleet.run_log)
 
 
-def coverage_gaps(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def coverage_gaps(
+    spark: SparkSession, data_dir: str, now: datetime | None = None, out: str | None = None
+) -> DataFrame:
     """Databases whose changes are not reaching version control, with the reason."""
-    return blind_spots.coverage_gaps(Fleet.open(spark, data_dir), now)
+    return blind_spots.coverage_gaps(written_fleet(spark, data_dir, out), clock(now, out))

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from schemaledger.distributed.scratch import scratch_folder
 from schemaledger.functions.times import timestamp
 from schemaledger.jobs.backfill import DailyChanges
-from schemaledger.jobs.capture import publish_capture
+from schemaledger.jobs.capture import capture_from_checkpoints, publish_capture
+from schemaledger.jobs.ingest import TraceTable
+from schemaledger.jobs.written import with_loaded_trace
 from schemaledger.model import OBJECT_KEY
 from schemaledger.operators import catalog, changes, events
 from schemaledger.operators.capture import capture
-from schemaledger.plans import DEFAULT_NOW, DEFAULT_SINCE
+from schemaledger.plans import DEFAULT_NOW, DEFAULT_SINCE, clock
 from schemaledger.sources.fleet import Fleet
 
 _LAST_CHANGE = ["object_name", "object_id", "last_change_time", "last_operation"]
@@ -24,29 +26,51 @@ def change_set(
     since: datetime = DEFAULT_SINCE,
     initial: bool = False,
     db_ids: list[int] | None = None,
-    now: datetime = DEFAULT_NOW,
+    now: datetime | None = None,
     out: str | None = None,
 ) -> DataFrame:
     """Every object changed since the checkpoint, with its last operation, trail and script.
 
-    It is written along with each database's tracing flag, the events that were set aside because
-    they name no object, and each traced database's next checkpoint.
+    It is merged into the script store, and written along with the events that were set aside
+    because they name no object, and with the tracing flag and next checkpoint of each database.
     """
-    captured = capture(Fleet.open(spark, data_dir), since, initial=initial, db_ids=db_ids)
-    return publish_capture(captured, now, out or scratch_folder(spark))
+    fleet = with_loaded_trace(spark, data_dir, out)
+    captured = capture(fleet, since, initial=initial, db_ids=db_ids)
+    return publish_capture(captured, clock(now, out), out or scratch_folder(spark))
 
 
 def change_set_initial(
     spark: SparkSession,
     data_dir: str,
     db_ids: list[int] | None = None,
-    now: datetime = DEFAULT_NOW,
+    now: datetime | None = None,
     out: str | None = None,
 ) -> DataFrame:
     """An initial or recovery load: the script of every object that the trace or catalog knows."""
     return change_set(spark, data_dir, initial=True, db_ids=db_ids, now=now, out=out)
 
 
+def rollover_capture(
+    spark: SparkSession,
+    data_dir: str,
+    rollover_dir: str,
+    name: str = "log*",
+    db_ids: list[int] | None = None,
+    now: datetime | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """Load the rollover files that have arrived, and capture each database from its checkpoint.
+
+    A database without a checkpoint is scripted in full. `data_dir` needs no trace of its own.
+    """
+    folder = out or scratch_folder(spark)
+    trace = TraceTable(spark, folder)
+    trace.ingest(rollover_dir, name)
+    fleet = Fleet.open(spark, data_dir).with_tables(trace_events=trace.events.read())
+    chosen = fleet if db_ids is None else fleet.only(db_ids)
+    return capture_from_checkpoints(chosen, clock(now, out), folder)
+
+
 def ddl_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean log of CREATE, ALTER and DROP events, decoded and with qualified names."""
     return events.ddl_events(Fleet.open(spark, data_dir)).select(*events.EVENT_COLUMNS)

@@ -5,52 +5,55 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from schemaledger.analytics import poll_health, risk
-from schemaledger.sources.fleet import Fleet
+from schemaledger.jobs.written import written_fleet
 
 
-def source_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_reliability(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The daily success rate, workload and duration of each source's polls."""
-    return poll_health.source_reliability(Fleet.open(spark, data_dir).run_log)
+    return poll_health.source_reliability(written_fleet(spark, data_dir, out).run_log)
 
 
-def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_streaks(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each unbroken series of failed polls, with its first error and its recovery."""
-    return poll_health.failure_streaks(Fleet.open(spark, data_dir).run_log)
+    return poll_health.failure_streaks(written_fleet(spark, data_dir, out).run_log)
 
 
-def checkpoint_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+def checkpoint_regressions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Successful polls that moved a checkpoint backwards, so that changes get captured again."""
-    return poll_health.checkpoint_regressions(Fleet.open(spark, data_dir).run_log)
+    return poll_health.checkpoint_regressions(written_fleet(spark, data_dir, out).run_log)
 
 
-def forced_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def forced_reloads(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """How often an hour without success forced each source into a full reload, and the cost."""
-    return poll_health.forced_reloads(Fleet.open(spark, data_dir).run_log)
+    return poll_health.forced_reloads(written_fleet(spark, data_dir, out).run_log)
 
 
-def error_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_signatures(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The error texts of polls grouped into recurring causes."""
-    return poll_health.error_signatures(Fleet.open(spark, data_dir).run_log)
+    return poll_health.error_signatures(written_fleet(spark, data_dir, out).run_log)
 
 
-def source_state_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_state_rebuild(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Every source's state rebuilt from the run log, and whether the stored state agrees."""
-    fleet = Fleet.open(spark, data_dir)
+    fleet = written_fleet(spark, data_dir, out)
     return poll_health.source_state_rebuild(fleet.settings, fleet.run_log)
 
 
-def run_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_time_quantiles(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The approximate median and tail duration of each day's polls."""
-    return poll_health.run_time_quantiles(Fleet.open(spark, data_dir).run_log)
+    return poll_health.run_time_quantiles(written_fleet(spark, data_dir, out).run_log)
 
 
-def run_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_time_model(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each source's poll duration fitted to the scripts written, to price a full reload."""
-    return poll_health.run_time_model(Fleet.open(spark, data_dir).run_log)
+    return poll_health.run_time_model(written_fleet(spark, data_dir, out).run_log)
 
 
 def run_failure_risk(
-    spark: SparkSession, data_dir: str, cut: datetime = datetime(2024, 1, 25)
+    spark: SparkSession,
+    data_dir: str,
+    cut: datetime = datetime(2024, 1, 25),
+    out: str | None = None,
 ) -> DataFrame:
     """How likely each poll from `cut` on was to fail, learned from the polls before."""
-    return risk.run_failure_risk(Fleet.open(spark, data_dir).run_log, cut)
+    return risk.run_failure_risk(written_fleet(spark, data_dir, out).run_log, cut)

@@ -7,38 +7,59 @@ from pyspark.sql import DataFrame, SparkSession
 from schemaledger.distributed.scratch import scratch_folder
 from schemaledger.jobs import poll_cycle as poll_job
 from schemaledger.jobs import run_log as log_job
+from schemaledger.jobs.written import with_loaded_trace, written_fleet
 from schemaledger.operators import polling, runs
-from schemaledger.plans import DEFAULT_NOW
+from schemaledger.plans import clock
 from schemaledger.sources.fleet import Fleet
 
 
-def active_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_sources(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The enabled sources with their configuration and checkpoint."""
-    return runs.active_sources(Fleet.open(spark, data_dir).settings).select(*runs.PLAN_COLUMNS)
+    return runs.active_sources(written_fleet(spark, data_dir, out).settings).select(*runs.PLAN_COLUMNS)
 
 
-def first_run_flags(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def first_run_flags(
+    spark: SparkSession, data_dir: str, now: datetime | None = None, out: str | None = None
+) -> DataFrame:
     """Whether each source, enabled or not, would be reloaded in full if it were polled now."""
-    settings = Fleet.open(spark, data_dir).settings
-    return settings.select("source_name", "last_success_time", runs.first_run_flag(now))
+    settings = written_fleet(spark, data_dir, out).settings
+    return settings.select("source_name", "last_success_time", runs.first_run_flag(clock(now, out)))
 
 
-def source_plan(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def source_plan(
+    spark: SparkSession, data_dir: str, now: datetime | None = None, out: str | None = None
+) -> DataFrame:
     """The sources to poll, each with its checkpoint and whether it needs a full reload."""
-    return runs.source_plan(Fleet.open(spark, data_dir).settings, now)
+    return runs.source_plan(written_fleet(spark, data_dir, out).settings, clock(now, out))
 
 
-def pending_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_changes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each enabled source's backlog: the changes beyond its own stored checkpoint."""
-    return polling.pending_changes(Fleet.open(spark, data_dir))
+    return polling.pending_changes(written_fleet(spark, data_dir, out))
 
 
 def poll_cycle(
-    spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW, out: str | None = None
+    spark: SparkSession, data_dir: str, now: datetime | None = None, out: str | None = None
 ) -> DataFrame:
     """Poll the fleet once: store each source's scripts, log its run and move its checkpoint."""
-    outcomes = poll_job.poll_cycle(Fleet.open(spark, data_dir), now, out or scratch_folder(spark))
-    return outcomes.drop("source_id", "time_use", "error_desc")
+    fleet = with_loaded_trace(spark, data_dir, out)
+    outcomes = poll_job.poll_cycle(fleet, clock(now, out), out or scratch_folder(spark))
+    return outcomes.drop("source_id", "time_use", "error_desc", "checkpoint_time")
+
+
+def poll_round(
+    spark: SparkSession, data_dir: str, now: datetime | None = None, out: str | None = None
+) -> DataFrame:
+    """Poll the fleet once, and also tell where each source started and how much is stored."""
+    fleet = with_loaded_trace(spark, data_dir, out)
+    return poll_job.poll_round(fleet, clock(now, out), out or scratch_folder(spark))
+
+
+def reset_sources(spark: SparkSession, data_dir: str, out: str, names: list[str]) -> DataFrame:
+    """Make the next poll reload the named sources in full; all others keep their state."""
+    sources = spark.createDataFrame(zip(names), "source_name string")
+    settings = poll_job.reset_sources(Fleet.open(spark, data_dir), sources, out)
+    return settings.select("source_name", *runs.STATE_COLUMNS)
 
 
 def resolve_source_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +102,6 @@ def run_history(spark: SparkSession, data_dir: str, out: str | None = None) -> D
 
     With `out`, it includes the runs that jobs have logged there.
     """
-    fleet = Fleet.open(spark, data_dir)
-    log = log_job.RunLog(fleet.run_log, out).read() if out else fleet.run_log
-    runs.run_history(log, fleet.settings).createOrReplaceTempView("run_history")
+    fleet = written_fleet(spark, data_dir, out)
+    runs.run_history(fleet.run_log, fleet.settings).createOrReplaceTempView("run_history")
     return spark.table("run_history")

@@ -8,15 +8,31 @@ import pytest
 
 from schemaledger import Fleet
 from schemaledger.distributed.scratch import materialize_counted
-from schemaledger.jobs.poll_cycle import poll_cycle
+from schemaledger.jobs.capture import checkpoints
+from schemaledger.jobs.poll_cycle import poll_cycle, reset_sources
 from schemaledger.jobs.run_log import RunLog, SourceSettings, record_runs
 from schemaledger.jobs.script_store import ScriptExport, ScriptStore
 from schemaledger.model import NEVER
-from schemaledger.plans.capture import daily_change_backfill
+from schemaledger.plans import poll_health, polling
+from schemaledger.plans.capture import change_set, daily_change_backfill, rollover_capture
 from schemaledger.plans.polling import run_history
 from schemaledger.plans.scripts import script_export
 from schemaledger.sources.commits import publish
-from tests.builders import NOW, SINCE, at, event, logged, module, obj, report, source, values
+from schemaledger.sources.fleet import InputError
+from tests.builders import (
+    NOW,
+    SINCE,
+    at,
+    database,
+    event,
+    logged,
+    module,
+    obj,
+    report,
+    source,
+    values,
+    write_rows,
+)
 from tests.faults import failing_once, stopped_while_writing
 
 SCRIPTED = """
@@ -165,3 +181,78 @@ def test_the_next_poll_cycle_starts_from_the_new_checkpoints(spark, polled_fleet
     assert values(outcomes, "is_first_run", "update_count") == [(0, 1), (0, 1)]
     assert values(ScriptStore(spark, out).scripts(), "last_operation") == ["ALTER", "DROP"]
     assert values(RunLog(fleet.run_log, out).read(), "log_id") == [1, 2, 3, 4]
+
+
+def test_reports_see_what_polling_wrote_and_a_reset_forces_a_reload(spark, make_dir, out):
+    data_dir = make_dir(
+        source_settings=[source("a"), source("b", 2)],
+        catalog_objects=[obj(1, "t"), obj(2, "u")],
+        trace_events=[event(1)],
+    )
+    polling.poll_cycle(spark, data_dir, at(5), out)
+    plan = polling.source_plan(spark, data_dir, at(6), out)
+    assert values(plan, "last_change_time", "is_first_run") == [(at(1), 0)] * 2
+    assert values(polling.pending_changes(spark, data_dir, out), "pending_events") == [0, 0]
+    assert values(poll_health.source_state_rebuild(spark, data_dir, out), "in_sync") == [True] * 2
+
+    polling.reset_sources(spark, data_dir, out, ["b"])
+    polled = polling.poll_round(spark, data_dir, at(7), out)
+    columns = "source_name", "checkpoint_time", "is_first_run", "update_count", "stored_scripts"
+    assert values(polled, *columns) == [("a", at(1), 0, 0, 2), ("b", NEVER, 1, 2, 2)]
+    with pytest.raises(InputError, match="no source named 'c'"):
+        polling.reset_sources(spark, data_dir, out, ["c"])
+
+
+def test_rerunning_a_stopped_poll_undoes_no_later_reset(polled_fleet, out):
+    fleet = polled_fleet(event(1, "a", kind="P"))
+    with stopped_while_writing("source_settings"):
+        poll_cycle(fleet, NOW, out)
+    reset_sources(fleet, fleet.settings.where("source_name = 'shop'"), out)
+    poll_cycle(fleet, NOW, out)
+    current = SourceSettings(fleet.settings, out).current()
+    assert dict(values(current, "source_name", "last_success_time")) == {
+        "shop": None,
+        "lost": None,
+        "no id": NOW,
+    }
+    assert values(RunLog(fleet.run_log, out).read(), "log_id") == [1, 2]
+
+
+def test_log_ids_stay_unique_when_the_given_log_grows(spark, make_dir, out):
+    def log_ids(given: list[int], seq: int) -> list[int]:
+        tables = {"run_log": list(map(logged, given)), "run_results": [report(seq)]}
+        data_dir = make_dir(source_settings=[source()], **tables)
+        return values(polling.run_log_append(spark, data_dir, out), "log_id")
+
+    assert log_ids([1], seq=1) == [1, 2]
+    assert log_ids([1, 3, 50], seq=2) == [1, 2, 3, 50, 51]
+    with pytest.raises(InputError, match="log_id 51"):
+        log_ids([1, 3, 50, 51], seq=3)
+
+
+def test_a_report_delivered_again_leaves_the_state_but_a_new_older_one_sets_it(make_fleet, out):
+    def checkpoint_after(seq: int, minutes: int):
+        delivered = [report(seq, minutes=minutes, last_change_time=at(minutes))]
+        fleet = make_fleet(source_settings=[source()], run_results=delivered)
+        return record_runs(fleet, out).first().last_change_time
+
+    found = [checkpoint_after(*one) for one in [(1, 1), (2, 90), (1, 1), (3, 5)]]
+    assert found == [at(1), at(90), at(90), at(5)]
+
+
+def test_capture_from_rollover_files_keeps_other_databases(spark, make_dir, tmp_path, out):
+    data_dir = make_dir(monitored_dbs=[database(1), database(2)], catalog_objects=[obj(9, "old")])
+    Path(data_dir, "trace_events.parquet").unlink()
+
+    def captured(*events, **options) -> list:
+        write_rows(tmp_path / "in" / f"log_{events[0]['event_seq']}.parquet", "trace_events", events)
+        found = rollover_capture(spark, data_dir, str(tmp_path / "in"), out=out, **options)
+        return values(found, "name_key", "checkpoint_time")
+
+    assert captured(event(1, "a"), event(2, "b", db_id=2)) == [(n, None) for n in ("a", "b", "old")]
+    later = event(3, "c", minutes=2), event(4, "d", minutes=3, db_id=2), event(5, "late", db_id=2)
+    assert captured(*later, db_ids=[2]) == [("d", at(1))]
+    assert values(checkpoints(spark, out).read()) == [(1, at(1)), (2, at(3))]
+    assert values(change_set(spark, data_dir, at(1), db_ids=[1], out=out), "name_key") == ["c"]
+    assert values(checkpoints(spark, out).read()) == [(1, at(2)), (2, at(3))]
+    assert values(ScriptStore(spark, out).scripts(), "name_key") == ["a", "b", "c", "d", "old"]

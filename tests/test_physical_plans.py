@@ -6,9 +6,10 @@ import pytest
 
 from schemaledger import Fleet, capture
 from schemaledger.distributed import joins
+from schemaledger.jobs.ingest import TraceTable
 from schemaledger.jobs.script_store import ScriptStore
 from schemaledger.operators import details, events
-from tests.builders import SINCE, column, configured, values
+from tests.builders import SINCE, at, column, configured, values
 
 
 @pytest.fixture
@@ -74,3 +75,21 @@ def test_one_database_is_read_from_its_own_part_of_the_store(spark, plan_of, fle
     plan = plan_of(store.scripts(db_id=2))
     assert re.search(r"PartitionFilters: \[.*db_bucket#\d+ = 2", plan)
     assert "EqualTo(db_id,2)" in plan
+
+
+def test_every_incremental_scan_skips_earlier_times_and_dates(spark, plan_of, fleet, out):
+    def scans(rows) -> list[str]:
+        return [line for line in plan_of(rows).splitlines() if "out/trace_events" in line]
+
+    def polled(*checkpoints):
+        table = spark.createDataFrame(checkpoints, "db_id long, since timestamp_ntz")
+        return events.delivered_events(events.traced_after_each(loaded, table))
+
+    loaded = fleet.with_tables(trace_events=TraceTable(spark, out).events.add(fleet.trace))
+    (unnamed,) = scans(capture(loaded, SINCE).unnamed_events())
+    (steady,) = scans(polled((1, SINCE), (2, at(9000))))
+    incremental, reload = scans(polled((1, SINCE), (2, None)))
+    for scan in (unnamed, steady, incremental):
+        assert "GreaterThan(start_time,2024-01-15" in scan
+        assert re.search(r"PartitionFilters: \[.*event_date#\d+ >= 2024-01-15", scan)
+    assert "EqualTo(db_id,2)" in reload

@@ -10,12 +10,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from schemaledger.distributed.joins import sized_lookup
+from schemaledger.distributed.joins import lookup, sized_lookup
 from schemaledger.distributed.scratch import materialize, materialize_counted, materialize_with
 from schemaledger.llm.numbering import numbered, ranked
 from schemaledger.session import shuffle_partitions
 
 _PLACE = ["doc", "pos"]
+# A broadcast pays only for a table that is this many times smaller than the text.
+_BROADCAST_RATIO = 4
 
 
 def suffix_array(symbols: DataFrame) -> DataFrame:
@@ -24,11 +26,11 @@ def suffix_array(symbols: DataFrame) -> DataFrame:
     `lcp` counts the leading symbols that it shares with the suffix in the slot before. Equal
     suffixes are in order of document and position.
     """
-    # How many symbols have at least 0, 1, 2, 4, ... before them bounds the size of each join.
-    counts = (f"count_if(before >= {2**step // 2})" for step in range(32))
-    text, sizes = materialize_with(_with_string_ends(symbols), F.expr(f"array({', '.join(counts)})"))
+    # How many symbols have at least 0, 1, 2, 4, ... before them bounds the joins of each step.
+    counts = ", ".join(f"count_if(before >= {2**step // 2})" for step in range(32))
+    text, sizes = materialize_with(_with_string_ends(symbols), F.expr(f"array({counts})"))
     suffixes = numbered(_prefix_doubling(text, sizes), ["ranks", *_PLACE], "slot")
-    return _with_lcp(suffixes, text, sizes[0]).select(*symbols.columns, "slot", "remaining", "lcp")
+    return _with_lcp(suffixes, text).select(*symbols.columns, "slot", "remaining", "lcp")
 
 
 def lcp_intervals(suffixes: DataFrame, max_depth: int) -> DataFrame:
@@ -64,8 +66,8 @@ def lcp_intervals(suffixes: DataFrame, max_depth: int) -> DataFrame:
         F.min(F.when(F.col("slot") > F.col("opening"), F.col("lcp"))).alias("shared"),
         F.min(F.struct(*_PLACE)).alias("first"),
     )
-    repeats, at_most = intervals.where("shared IS NOT NULL"), length * max_depth // 2
-    return sized_lookup(members, repeats, at_most, ["depth", "opening"], "inner").drop("opening")
+    repeats = intervals.where("shared IS NOT NULL")
+    return lookup(members, repeats, ["depth", "opening"], "inner").drop("opening")
 
 
 def _with_string_ends(symbols: DataFrame) -> DataFrame:
@@ -86,6 +88,11 @@ def _prefix_doubling(text: DataFrame, sizes: list[int]) -> DataFrame:
     handles only those that are still tied (Dementiev et al., 2008). Only distinct pairs of ranks
     are sorted, however many suffixes have them.
     """
+
+    def joined(rows: DataFrame, table: DataFrame, size: int, on: list[str]) -> DataFrame:
+        is_minor = size * _BROADCAST_RATIO <= sizes[0]
+        return sized_lookup(rows, table, size, on) if is_minor else lookup(rows, table, on)
+
     tied, tied_count = text.withColumn("ranks", F.array("symbol")), sizes[0]
     settled, span = [], 1
     while tied_count:
@@ -94,14 +101,14 @@ def _prefix_doubling(text: DataFrame, sizes: list[int]) -> DataFrame:
             .where(F.col("before") >= span)
             .selectExpr("doc", f"pos - {span} AS pos", "ranks AS ahead")
         )
-        paired = sized_lookup(tied, ahead, sizes[span.bit_length()], _PLACE).selectExpr(
+        paired = joined(tied, ahead, sizes[span.bit_length()], _PLACE).selectExpr(
             *tied.columns, "concat(slice(ranks, -1, 1), coalesce(ahead, array())) AS pair"
         )
         span *= 2
         pairs = paired.groupBy("pair").agg(
             ((F.count("*") > 1) & (F.max("remaining") > span)).alias("is_tied")
         )
-        doubled = sized_lookup(paired, ranked(pairs, ["pair"], "rank"), tied_count, ["pair"])
+        doubled = joined(paired, ranked(pairs, ["pair"], "rank"), tied_count, ["pair"])
         step, tied_count = materialize_with(
             doubled.selectExpr(*text.columns, "array_append(ranks, rank) AS ranks", "is_tied"),
             F.count_if("is_tied"),
@@ -111,7 +118,7 @@ def _prefix_doubling(text: DataFrame, sizes: list[int]) -> DataFrame:
     return reduce(DataFrame.unionByName, settled or [tied])
 
 
-def _with_lcp(suffixes: DataFrame, text: DataFrame, length: int) -> DataFrame:
+def _with_lcp(suffixes: DataFrame, text: DataFrame) -> DataFrame:
     """The ranks give each `lcp` within a factor of two, and symbols are compared for the rest.
 
     If the next position's neighbour follows this position's neighbour, both matches end at the
@@ -121,7 +128,7 @@ def _with_lcp(suffixes: DataFrame, text: DataFrame, length: int) -> DataFrame:
     neighbours = suffixes.selectExpr(
         "slot + 1 AS slot", "struct(doc, pos, ranks, remaining) AS other"
     )
-    bounded = sized_lookup(suffixes, neighbours, length, ["slot"]).selectExpr(
+    bounded = suffixes.join(neighbours, "slot", "left").selectExpr(
         *suffixes.drop("ranks").columns,
         "other.doc AS other_doc",
         "other.pos - pos AS shift",
@@ -141,10 +148,10 @@ def _with_lcp(suffixes: DataFrame, text: DataFrame, length: int) -> DataFrame:
     )
     ours = text.selectExpr("doc", "pos AS at", "symbol")
     theirs = text.selectExpr("doc AS other_doc", "pos AS other_at", "symbol AS other_symbol")
-    probes = sized_lookup(unknown, ours, length, ["doc", "at"])
-    probes = probes.withColumn("other_at", F.col("at") + F.col("shift"))
     mismatches = (
-        sized_lookup(probes, theirs, length, ["other_doc", "other_at"])
+        unknown.join(ours, ["doc", "at"])
+        .withColumn("other_at", F.col("at") + F.col("shift"))
+        .join(theirs, ["other_doc", "other_at"])
         .where("symbol != other_symbol")
         .groupBy(*_PLACE)
         .agg(F.min("at").alias("mismatch"))
@@ -152,4 +159,4 @@ def _with_lcp(suffixes: DataFrame, text: DataFrame, length: int) -> DataFrame:
     match_end = F.expr("IF(goes_on, NULL, coalesce(mismatch, pos + at_most))")
     from_the_end = Window.partitionBy("doc").orderBy(F.desc("pos"))
     lcp = F.last(match_end, ignorenulls=True).over(from_the_end) - F.col("pos")
-    return sized_lookup(chained, mismatches, length, _PLACE).withColumn("lcp", lcp)
+    return chained.join(mismatches, _PLACE, "left").withColumn("lcp", lcp)

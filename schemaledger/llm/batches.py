@@ -67,9 +67,16 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[p
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         cuts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // max_bytes)) + 1
         for start, end in pairwise([0, *cuts, len(batch)]):
+            release_memory()
             yield batch.slice(start, end - start)
 
 
+def release_memory() -> None:
+    """Hand freed memory back; a reused Python worker would otherwise stay at its largest size."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """The rows of each value of a numeric column by which the batches are sorted."""
     held, held_key = [], None

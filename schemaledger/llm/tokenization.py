@@ -19,8 +19,8 @@ from tokenizers import Tokenizer
 from schemaledger.llm import batches
 from schemaledger.llm.batches import Ragged
 
-_SLICE_BYTES = 2 * 2**20
-_CACHE_BYTES = 64 * 2**20
+_SLICE_BYTES = 2**20
+_CACHE_BYTES = 40 * 2**20
 _PIECES_PER_CALL = 256
 
 _STOPS = ".,;:!?"
@@ -66,8 +66,6 @@ class TextEncoder:
         """The rows in slices of bounded size, each with the ids of its `text`. Null is empty."""
         for batch in batches.text_slices(rows, _SLICE_BYTES):
             yield batch, self.encode(batch["text"])
-            # The cache is copied as it grows, and Arrow would hold on to the old copies.
-            pa.default_memory_pool().release_unused()
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text, as little-endian unsigned 32-bit numbers."""

@@ -136,7 +136,7 @@ def _least_roots(linked: DataFrame) -> tuple[DataFrame, int]:
     Tiles have connected their own sets already, so the only edges left are between the different
     `roots` that one set got in different tiles.
     """
-    bridges = linked.selectExpr("roots[0] AS root", "explode(slice(roots, 2, size(roots))) AS other")
+    bridges = linked.selectExpr("roots[0] AS root", "explode(array_remove(roots, roots[0])) other")
     edges = bridges.selectExpr("0L AS db_id", "to_json(root) AS source", "to_json(other) AS target")
     roots = materialize(
         connected_components(edges.distinct()).withColumn("root", F.from_json("node", DOC_TYPE))

@@ -266,7 +266,7 @@ class _Page(HTMLParser):
             line.measure()
         filled = [line for line in self.lines if line.text]
         declared = [2 if line.block.in_article else int(line.block.in_main) for line in filled]
-        titled = [level for level, line in zip(declared, filled) if line.block.tag == "h1" and level]
+        titled = [n for n, line in zip(declared, filled) if n and line.block.tag == "h1"]
         wanted = max(titled or declared, default=0)
         for level, line in zip(declared, filled):
             if level < wanted:

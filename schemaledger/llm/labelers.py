@@ -35,7 +35,7 @@ _INSTITUTION_WORDS = (
     "airport bank city college company corp county foundation gmbh hospital hotel inc institute"
     " license ltd museum river school states university"
 )
-_TOP_LEVEL_DOMAINS = "at au be ca ch co com de edu es eu fr gov in info io it jp mx net nl org uk us"
+_DOMAIN_ENDINGS = "at au be ca ch co com de edu es eu fr gov in info io it jp mx net nl org uk us"
 _TITLES = "dear dr frau herr madame miss monsieur mr mrs ms prof señor señora"
 _NAME_CUES = f"{_TITLES} author contact customer name named patient signed"
 # Words that introduce a number or name which belongs to a thing, not to a person.
@@ -89,7 +89,7 @@ KINDS = {
         cues="contact correo courriel email mail mailto write",
         is_valid=lambda value: F.lit(True),
         shape=r"^[A-Za-z0-9][^@]{0,63}@.*\.[A-Za-z]{2,}$",
-        known=rf"\.{_any_word(_TOP_LEVEL_DOMAINS)}$",
+        known=rf"\.{_any_word(_DOMAIN_ENDINGS)}$",
         unrelated=f"^{_any_word('admin info no-reply noreply postmaster sales support')}@",
     ),
     "ip": Kind(
@@ -158,7 +158,7 @@ def votes(kind: Kind, match: Column) -> list[Column]:
     value = match["value"]
 
     def vote(text: Column, in_favour: str | None, against: str | None = None) -> Column:
-        favours, objects = (text.rlike(one) if one else F.lit(False) for one in (in_favour, against))
+        favours, objects = (text.rlike(p) if p else F.lit(False) for p in (in_favour, against))
         return F.when(objects, -1).when(favours, 1).otherwise(0)
 
     def introduced_by(cues: str, words_between: int) -> str:

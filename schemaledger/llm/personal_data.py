@@ -46,7 +46,8 @@ class SpanModel(NamedTuple):
         )
         by_kind = F.expr(f"map({', '.join(entries)})").cast("map<string, array<double>>")
         weights = F.try_element_at(by_kind, candidate["kind"])
-        terms = F.transform(candidate["features"], lambda value, n: weights[n * _LEVELS + value + 1])
+        features = candidate["features"]
+        terms = F.transform(features, lambda value, n: weights[n * _LEVELS + value + 1])
         return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)))
 
 

@@ -46,7 +46,8 @@ def rows():
         texts += [edited(original, edits) for edits in (0, 1, 4)]
     exact, long = words(rng, 54), words(rng, 30_000)
     texts += [" ".join(exact), " ".join(exact[:44]), " ".join(exact[11:])]
-    texts += [None, None, "", " \n", "Two words", "two\nWORDS", "two", edited(long, 9), " ".join(long)]
+    texts += [None, None, "", " \n", "Two words", "two\nWORDS", "two"]
+    texts += [edited(long, 9), " ".join(long)]
     rng.shuffle(texts)
     return [*enumerate(texts), *[(900, "a row that is there twice")] * 2]
 

@@ -83,7 +83,8 @@ def test_one_hit_word_in_twenty_drops_a_document_and_fewer_are_cut(spark, make_d
         (3, before),
         (4, None),
     }
-    assert bag(decontaminate(docs, spark.createDataFrame([], ITEMS)).collect()) == bag(docs.collect())
+    untouched = decontaminate(docs, spark.createDataFrame([], ITEMS))
+    assert bag(untouched.collect()) == bag(docs.collect())
 
 
 def test_the_report_equals_its_sql(spark, sample_dir):

@@ -31,8 +31,8 @@ RULES = {
 
 def plain_report(text):
     found = [
-        [f"{kind}:{m.start()}:{m.end()}" for m in re.finditer(pattern, text or "") if is_valid(m[0])]
-        for kind, (pattern, is_valid) in RULES.items()
+        [f"{kind}:{m.start()}:{m.end()}" for m in re.finditer(pattern, text or "") if holds(m[0])]
+        for kind, (pattern, holds) in RULES.items()
     ]
     return *map(len, found), sha256(",".join(sum(found, [])).encode()).hexdigest()
 

@@ -102,7 +102,8 @@ def _reads(fleet: Fleet, views: DataFrame, objects: DataFrame) -> DataFrame:
     by_text = texts.drop(*OBJECT_ID).distinct().select("text_id", F.inline(reads_in(tokens)))
     by_view = lookup(texts.drop("definition"), by_text, ["text_id"], "inner")
     ids = objects.selectExpr("db_id", "name_key", "object_id AS source_id")
-    inner, other = _relation("object_id", F.col("source_relation")), _relation("source_id", F.lit(0))
+    inner = _relation("object_id", F.col("source_relation"))
+    other = _relation("source_id", F.lit(0))
     return lookup(by_view, ids, ["db_id", "name_key"]).select(
         "db_id",
         _relation("object_id", F.col("relation")).alias("relation"),

@@ -103,7 +103,7 @@ def _usual_forms(parts: DataFrame) -> DataFrame:
         .groupBy("name_key", "total_copies", "key", "index")
         .count()
         .withColumn("has_key", F.isnotnull("key"))
-        .withColumn("is_clustered", F.expr("index IS NOT NULL OR key LIKE 'primary key clustered%'"))
+        .withColumn("is_clustered", F.expr(f"index IS NOT NULL OR key LIKE '{_KEY} clustered%'"))
     )
     majorities = layouts.groupBy("name_key").agg(
         F.expr("2 * sum(IF(has_key, count, 0)) >= max(total_copies) AS most_have_key"),
@@ -116,7 +116,7 @@ def _usual_forms(parts: DataFrame) -> DataFrame:
         .groupBy("name_key")
         .agg(F.expr(f"min(struct({misses}, -count, key, index)) AS layout"))
     )
-    of_layout = F.when(F.col("part_key") == _KEY, F.col("layout.key")).otherwise(F.col("layout.index"))
+    of_layout = F.expr(f"IF(part_key = '{_KEY}', layout.key, layout.index)")
     expected = F.when(is_voted_together, F.coalesce(of_layout, F.lit(drift.ABSENT)))
     usual = lookup(drift.usual_forms(parts), winners, ["name_key"])
     return usual.withColumn("expected_form", F.coalesce(expected, "expected_form")).drop("layout")

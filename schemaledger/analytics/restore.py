@@ -74,7 +74,7 @@ def script_defects(fleet: Fleet) -> DataFrame:
 
 
 def _whole_tables(fleet: Fleet) -> DataFrame:
-    """The objects that have columns, and whose columns, indexes and defaults can all be scripted."""
+    """The objects with columns, all of whose columns, indexes and defaults can be scripted."""
     parts = details.index_parts(fleet) | {
         "columns": details.typed_columns(fleet).select(*COLUMN_ID, "column_name", "type_name"),
         "defaults": details.default_catalog(fleet).where("definition IS NULL"),

@@ -127,7 +127,8 @@ def _in_origin_blocks(edges: DataFrame) -> DataFrame:
         .withColumn("blocks", F.ceil(origins * F.count("*").over(graph) / budget))
         .where("blocks > 0")
         .withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
-        .selectExpr(*_EDGE, "is_origin AND pmod(hash(source), blocks) = block AS is_origin", "block")
+        .withColumn("is_origin", F.expr("is_origin AND pmod(hash(source), blocks) = block"))
+        .select(*_EDGE, "is_origin", "block")
     )
 
 

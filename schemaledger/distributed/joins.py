@@ -48,7 +48,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 def sized_lookup(
     rows: DataFrame, table: DataFrame, size: int, on: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """A `lookup` in a table known to have at most `size` narrow rows, broadcast if those are few."""
+    """A `lookup` in a table of at most `size` narrow rows, broadcast if those are few."""
     if size * _BROADCASTS_AT_ONCE < BROADCAST_ROWS:
         joined = rows.join(F.broadcast(table), list(on), how)
         return joined.select(*rows.columns, *joined.drop(*rows.columns).columns)

@@ -59,7 +59,7 @@ class RunLog:
     def _refuse_shared_ids(self, last_given: int) -> None:
         overtaken = self.appended.read().select("log_id").where(F.col("log_id") <= last_given)
         if not overtaken.isEmpty() and (shared := overtaken.join(self.history, "log_id").first()):
-            raise InputError(f"run_log has log_id {shared['log_id']}, which an appended run has too")
+            raise InputError(f"run_log has log_id {shared['log_id']}, as an appended run does")
 
 
 class SourceSettings(CommitTable):

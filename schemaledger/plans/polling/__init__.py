@@ -15,7 +15,8 @@ from schemaledger.sources.fleet import Fleet
 
 def active_sources(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The enabled sources with their configuration and checkpoint."""
-    return runs.active_sources(written_fleet(spark, data_dir, out).settings).select(*runs.PLAN_COLUMNS)
+    settings = written_fleet(spark, data_dir, out).settings
+    return runs.active_sources(settings).select(*runs.PLAN_COLUMNS)
 
 
 def first_run_flags(

@@ -57,7 +57,8 @@ def _fields(text: Column) -> Column:
     """The fields of a record, still quoted; null unless it has one for each name in `header`."""
     closed = F.regexp_replace(F.concat(text, F.lit(",")), r"\r,\z", ",")
     fields = F.regexp_extract_all(closed, F.lit(f"({_FIELD}),"), 1)
-    return F.when(closed.rlike(rf"^(?:{_FIELD},)++\z") & (F.size(fields) == F.size("header")), fields)
+    is_well_formed = closed.rlike(rf"^(?:{_FIELD},)++\z")
+    return F.when(is_well_formed & (F.size(fields) == F.size("header")), fields)
 
 
 def _with_last_lines(lines: DataFrame, text_columns: int) -> DataFrame:

@@ -245,7 +245,8 @@ def test_capture_from_rollover_files_keeps_other_databases(spark, make_dir, tmp_
     Path(data_dir, "trace_events.parquet").unlink()
 
     def captured(*events, **options) -> list:
-        write_rows(tmp_path / "in" / f"log_{events[0]['event_seq']}.parquet", "trace_events", events)
+        file = tmp_path / "in" / f"log_{events[0]['event_seq']}.parquet"
+        write_rows(file, "trace_events", events)
         found = rollover_capture(spark, data_dir, str(tmp_path / "in"), out=out, **options)
         return values(found, "name_key", "checkpoint_time")
 

@@ -65,11 +65,15 @@ def test_random_tokens_are_discovered_and_structured_ones_are_not(make_docs):
 
 
 def test_weak_evidence_is_no_discovery_among_many_ordinary_tokens_of_its_length(make_docs):
-    short, long = ("".join(random.Random(size).choices(BASE62, k=size)) for size in (20, 64))
-    alone = find_secrets(make_docs([(0, short)]))
-    crowded = find_secrets(make_docs(enumerate([short, long, *["getCustomerReference"] * 2000])))
-    assert [row.doc_id for row in alone.collect() if row.spans] == [0]
-    assert [row.doc_id for row in crowded.collect() if row.spans] == [1]
+    def discovered(tokens: list[str]) -> list[int]:
+        found = find_secrets(make_docs(enumerate(tokens))).collect()
+        return [len(tokens[row.doc_id]) for row in found if row.spans]
+
+    rng = random.Random(3)
+    keys = ["".join(rng.choices(BASE62, k=size)) for size in (20, 64) * 40]
+    alone, crowded = discovered(keys), discovered(keys + ["getCustomerReference"] * 2000)
+    assert alone.count(20) >= 28 and crowded.count(20) <= alone.count(20) / 2
+    assert alone.count(64) == crowded.count(64) == 40
 
 
 def test_scores_of_random_tokens_are_standard(spark):

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schemaledger.distributed.joins import lookup
+from schemaledger.distributed.joins import has_few_rows, lookup
 from schemaledger.distributed.scratch import materialize_counted
 from schemaledger.functions.formats import LF
 from schemaledger.functions.names import without_spaces
@@ -101,8 +101,11 @@ def capture_each(fleet: Fleet, checkpoints: DataFrame, ddl_events: DataFrame) ->
 
 
 def script_objects(fleet: Fleet, objects: DataFrame, newline: str = LF) -> Capture:
-    """Script some of the fleet's objects, rebuilding no more DDL than they need."""
-    objects, object_count = materialize_counted(objects)
-    ids = objects.select("db_id", scripts.script_id().alias("object_id")).dropna()
-    bodies = scripts.script_bodies(catalog.narrowed_to(fleet, ids, object_count), newline)
+    """Script some of the fleet's objects; a large catalog is first narrowed to what they need."""
+    needed = fleet
+    if not (has_few_rows(fleet.columns) and has_few_rows(fleet.objects)):
+        objects, object_count = materialize_counted(objects)
+        ids = objects.select("db_id", scripts.script_id().alias("object_id")).dropna()
+        needed = catalog.narrowed_to(fleet, ids, object_count)
+    bodies = scripts.script_bodies(needed, newline)
     return Capture(fleet, objects, scripts.with_scripts(objects, bodies, newline))

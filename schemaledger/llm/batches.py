@@ -1,6 +1,6 @@
 """Array helpers for the Arrow batches that a task receives, so that no word is a Python object."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -137,7 +137,7 @@ def token_hashes(texts: pa.Array, table: bytes) -> Ragged:
     """A 64-bit hash of each run of `class_runs`, text by text. A line feed must have class 0."""
     data, bounds = joined_texts(texts)
     starts, ends = class_runs(data, table)
-    eight_bytes_at = np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))
+    eight_bytes_at = _eight_bytes_at(data)
 
     def hash_chunks(start: np.ndarray, end: np.ndarray) -> np.ndarray:
         left = end - start
@@ -151,3 +151,17 @@ def token_hashes(texts: pa.Array, table: bytes) -> Ragged:
     rest = hash_chunks(starts[owner] + 8 * ranges(np.ones_like(more), more), ends[owner])
     hashes[long] += np.add.reduceat(rest, bounds_of(more)[:-1])
     return Ragged(hashes, np.searchsorted(starts, bounds))
+
+
+def stem_hashes(texts: pa.Array, table: bytes, lengths: Sequence[int]) -> Ragged:
+    """Like `token_hashes`, but with a hash of each token's first bytes for each length up to 8."""
+    data, bounds = joined_texts(texts)
+    starts, ends = class_runs(data, table)
+    masks = _LOW_BYTES[np.minimum.outer(ends - starts, lengths)]
+    stems = _eight_bytes_at(data)[starts, None] & masks
+    return Ragged(mix(stems), np.searchsorted(starts, bounds))
+
+
+def _eight_bytes_at(data: bytes) -> np.ndarray:
+    """The bytes from each position on as one number, with zeros beyond the end."""
+    return np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))

@@ -4,9 +4,13 @@ Two generative models over hashed unigrams and bigrams are counted, one from the
 good and one from the whole corpus. A document's weight is the ratio of its likelihoods, and the k
 largest log weights plus Gumbel noise are a sample without replacement by those weights.
 
-A few abusive words hardly move that ratio, so the same counts also compare the documents labelled
-toxic with the good ones. Documents are dealt to folds by their text and scored by the counts of
-the other folds, which makes every label a held-out one when the cuts are chosen.
+A few abusive words hardly move that ratio, so a second pair of models compares the documents
+labelled toxic with those labelled harmless. It counts word stems, because an insult that is
+inflected in dozens of ways is too rare in each single form to be learned. A few stems decide here,
+so each is counted in two cells and read from the lesser, and one hash collision does no harm.
+
+Documents are dealt to folds by their text and scored by the counts of the other folds, which makes
+every label a held-out one when the cuts are chosen.
 """
 
 import string
@@ -16,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,12 +35,18 @@ _TOKEN_CLASSES = batches.byte_classes(
     string.punctuation.encode(),
 )
 _START_TOKEN, _REPEAT_TOKEN = 1, 2
-_GROUPS = _OTHER, _GOOD, _TOXIC = range(3)
+_MODELS = _OTHER_NGRAMS, _GOOD_NGRAMS, _HARMLESS_STEMS, _TOXIC_STEMS = range(4)
+_LABELS = ["is_good", "is_poor", "is_toxic"]
 _SLICE_BYTES = 2**20
 _CHUNKS = 256
-_PSEUDO_COUNT = 3.0
-# Only a word that is over six times as frequent in toxic text counts as a sign of it.
-_TOXIC_MARGIN = log(6)
+_NGRAM_PSEUDO_COUNT, _STEM_PSEUDO_COUNT = 3.0, 2.0
+_STEM_BYTES = (4, 6, 8)
+# A stem's weight in one text saturates here, so that one text's pet word is no sign of anything.
+_STEM_SATURATION = 3
+# Only a stem that is over four times as frequent in toxic text counts as a sign of it.
+_TOXIC_MARGIN = log(4)
+# From about this length on, a text is judged by its rate of toxic signs alone.
+_LONG_TOKENS = 1024
 # Neutral tokens added to every text, so that a few words do not get an extreme weight.
 _PRIOR_TOKENS = 20
 _CUTS_PER_UNIT = 50
@@ -86,7 +97,7 @@ def _verdicts(docs: DataFrame, labels: DataFrame, how: Resampling) -> DataFrame:
         is_in_top = ~_is_rejected(scores, -key, F.col("is_poor"), how)
     else:
         is_in_top = F.col("rank") < how.k
-    is_toxic = (toxicity > 0) & _is_rejected(scores, toxicity, F.col("group") == _TOXIC, how)
+    is_toxic = (toxicity > 0) & _is_rejected(scores, toxicity, F.col("is_toxic"), how)
     verdicts = numbered(scores, [key.desc_nulls_last(), "doc"], "rank").select(
         "doc",
         "n_tokens",
@@ -104,7 +115,7 @@ def _is_rejected(scores: DataFrame, badness: Column, is_bad: Column, how: Resamp
 
     Cuts lie on a grid that widens exponentially, so the histogram has a bounded number of steps.
     """
-    is_good = F.col("group") == _GOOD
+    is_good = F.col("is_good")
     histogram = (
         scores.where(badness.isNotNull() & (is_good | is_bad))
         .groupBy(F.floor(F.asinh(badness) * _CUTS_PER_UNIT))
@@ -124,30 +135,30 @@ def _scores(docs: DataFrame, labels: DataFrame, how: Resampling) -> DataFrame:
         raise ValueError(f"need at least 2 folds and 8 to 22 hash bits, not {how}")
     texts = _labelled(docs, labels, how)
     counts = _feature_counts(texts, how)
-    held_out = counts.sum(axis=1, keepdims=True) - counts
-    weights = _log_ratios(held_out[_GOOD], held_out.sum(axis=0))
-    toxic_signs = np.maximum(_log_ratios(held_out[_TOXIC], held_out[_GOOD]) - _TOXIC_MARGIN, 0)
-    model = docs.sparkSession.sparkContext.broadcast((weights, toxic_signs))
+    other, good, harmless, toxic = counts.sum(axis=1, keepdims=True) - counts
+    weights = np.subtract(*_log_models(good, good + other, _NGRAM_PSEUDO_COUNT))
+    model = docs.sparkSession.sparkContext.broadcast(
+        (weights, _log_models(toxic, harmless, _STEM_PSEUDO_COUNT))
+    )
 
     def score(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_feature, toxic_by_feature = model.value
+        by_feature, stem_models = model.value
         for batch in batches.text_slices(rows, _SLICE_BYTES):
             owners, (unigrams, bigrams) = _features(batch, batch["fold"].to_numpy(), how.hash_bits)
             n_tokens = np.bincount(owners, minlength=len(batch))
             scale = how.passage_tokens / (n_tokens + _PRIOR_TOKENS)
             log_weight = np.bincount(owners, by_feature[unigrams] + by_feature[bigrams], len(batch))
-            toxicity = np.bincount(owners, toxic_by_feature[unigrams], len(batch))
             yield (
-                batch.select(["doc", "group", "is_poor"])
+                batch.select(["doc", *_LABELS])
                 .append_column("n_tokens", pa.array(n_tokens))
                 .append_column("log_weight", pa.array(log_weight * scale, mask=n_tokens == 0))
-                .append_column("toxicity", pa.array(toxicity * scale))
+                .append_column("toxicity", pa.array(_toxicity(batch, stem_models, how.hash_bits)))
             )
 
     scored = texts.mapInArrow(
         score,
-        f"doc {DOC_TYPE}, group int, is_poor boolean, n_tokens long, log_weight double,"
-        " toxicity double",
+        f"doc {DOC_TYPE}, is_good boolean, is_poor boolean, is_toxic boolean, n_tokens long,"
+        " log_weight double, toxicity double",
     )
     # Noise from a hash is the same when a lost task runs again.
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(how.seed), "doc"), 12) + 0.5) / 2**52
@@ -155,18 +166,18 @@ def _scores(docs: DataFrame, labels: DataFrame, how: Resampling) -> DataFrame:
 
 
 def _labelled(docs: DataFrame, labels: DataFrame, how: Resampling) -> DataFrame:
-    """Each `doc` with its `text`, its `fold`, the `group` it is counted in, and if it `is_poor`."""
+    """Each `doc` with its `text`, its `fold` and its labels; only `is_good` is never null."""
     is_poor = F.min(F.col("quality").cast("int")) == 0
     is_toxic = F.max(F.col("toxic").cast("int")) == 1
-    group = F.when(is_poor, _OTHER).when(is_toxic, _TOXIC).when(~is_poor, _GOOD)
-    by_id = labels.groupBy(doc_id()).agg(group.alias("group"), is_poor.alias("is_poor"))
+    by_id = labels.groupBy(doc_id()).agg(is_poor.alias("is_poor"), is_toxic.alias("is_toxic"))
     texts = docs.select(doc_id(), doc_key(), F.col("text").alias("text"))
     return texts.join(broadcast_if_few(by_id), "doc_id", "left").selectExpr(
         "doc",
         "text",
         f"pmod(doc.text_hash, {how.folds}) AS fold",
-        f"coalesce(group, {_OTHER}) AS group",
+        "is_poor IS FALSE AND is_toxic IS NOT TRUE AS is_good",
         "is_poor",
+        "is_toxic",
     )
 
 
@@ -190,16 +201,60 @@ def _features(batch: pa.RecordBatch, tables: np.ndarray, bits: int) -> tuple[np.
     ]
 
 
+def _stems(batch: pa.RecordBatch) -> batches.Ragged:
+    """For each token in lower case, the hash of its stem of each length."""
+    return batches.stem_hashes(pc.utf8_lower(batch["text"]), _TOKEN_CLASSES, _STEM_BYTES)
+
+
+def _cells(stems: np.ndarray, tables: np.ndarray, bits: int) -> list[np.ndarray]:
+    """The two places of each stem in its table."""
+    hashes, offsets = stems.view(np.int64), tables << bits
+    return [(hashes >> shift & 2**bits - 1) + offsets for shift in (0, 32)]
+
+
+def _stem_counts(batch: pa.RecordBatch, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, cell and saturated count of each text's stems. A short token has fewer stems."""
+    stems = _stems(batch)
+    tokens, lengths = np.nonzero(np.diff(stems.values, prepend=np.uint64(0)))
+    places = _cells(stems.values[tokens, lengths], stems.owners()[tokens], bits)
+    places, counts = np.unique(places, return_counts=True)
+    return places >> bits, places % 2**bits, np.minimum(counts, _STEM_SATURATION)
+
+
+def _toxicity(batch: pa.RecordBatch, models: np.ndarray, bits: int) -> np.ndarray:
+    """The sum over each text's tokens of their strongest sign, against what chance would give.
+
+    Chance signs scatter with the root of a text's length, and in a long text add up with it.
+    """
+    stems = _stems(batch)
+    folds = np.repeat(batch["fold"].to_numpy(), stems.sizes)
+    signs = np.zeros(len(folds), np.float32)
+    for of_one_length in stems.values.T:
+        first, second = _cells(of_one_length, folds, bits)
+        toxic, harmless = (np.minimum(model[first], model[second]) for model in models)
+        signs = np.maximum(signs, toxic - harmless - _TOXIC_MARGIN)
+    chance = np.sqrt((stems.sizes + _PRIOR_TOKENS) * (1 + stems.sizes / _LONG_TOKENS))
+    return np.bincount(stems.owners(), signs, len(batch)) / chance
+
+
 def _feature_counts(texts: DataFrame, how: Resampling) -> np.ndarray:
-    """The counts of all texts by group, fold and feature. Each task shuffles one such table."""
-    shape = len(_GROUPS), how.folds, 2**how.hash_bits
+    """The counts of all texts by model, fold and feature. Each task shuffles one such table."""
+    shape = len(_MODELS), how.folds, 2**how.hash_bits
+
+    def tables(batch: pa.RecordBatch, label: str, if_set: int, otherwise: int) -> np.ndarray:
+        models = pc.if_else(batch[label], if_set, otherwise).to_numpy()
+        return models * how.folds + batch["fold"].to_numpy()
 
     def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(np.prod(shape), np.int64)
         for batch in batches.text_slices(rows, _SLICE_BYTES):
-            tables = batch["group"].to_numpy() * how.folds + batch["fold"].to_numpy()
-            for features in _features(batch, tables, how.hash_bits)[1]:
+            ngram_tables = tables(batch, "is_good", _GOOD_NGRAMS, _OTHER_NGRAMS)
+            for features in _features(batch, ngram_tables, how.hash_bits)[1]:
                 np.add.at(counts, features, 1)
+            if judged := batch.filter(batch["is_toxic"].is_valid()):
+                stem_tables = tables(judged, "is_toxic", _TOXIC_STEMS, _HARMLESS_STEMS)
+                owners, cells, repeats = _stem_counts(judged, how.hash_bits)
+                np.add.at(counts, (stem_tables[owners] << how.hash_bits) + cells, repeats)
         chunks = batches.matrix_as_binary(counts.reshape(_CHUNKS, -1))
         yield pa.record_batch({"chunk": np.arange(_CHUNKS), "counts": chunks})
 
@@ -212,15 +267,15 @@ def _feature_counts(texts: DataFrame, how: Resampling) -> np.ndarray:
             yield pa.record_batch({"chunk": [chunk], "counts": [total.tobytes()]})
 
     schema = "chunk long, counts binary"
-    by_task = texts.select("text", "group", "fold").mapInArrow(count, schema)
+    by_task = texts.select("text", "fold", "is_good", "is_toxic").mapInArrow(count, schema)
     table = np.zeros(shape, np.int64)
     for chunk, total in by_task.repartition("chunk").mapInArrow(add_up, schema).collect():
         table.reshape(_CHUNKS, -1)[chunk] = np.frombuffer(total, np.int64)
     return table
 
 
-def _log_ratios(counts: np.ndarray, against: np.ndarray) -> np.ndarray:
-    """For each fold and feature, in one row: the log ratio of two models, smoothed alike."""
+def _log_models(counts: np.ndarray, against: np.ndarray, pseudo_count: float) -> np.ndarray:
+    """The log counts of two models, scaled and smoothed alike, each with its folds in one row."""
     scale = counts.sum(axis=1, keepdims=True) / np.maximum(against.sum(axis=1, keepdims=True), 1)
-    ratios = (counts + _PSEUDO_COUNT) / (against * scale + _PSEUDO_COUNT)
-    return np.log(ratios).astype(np.float32).ravel()
+    smoothed = np.stack([counts, against * scale]) + pseudo_count
+    return np.log(smoothed).astype(np.float32).reshape(2, -1)

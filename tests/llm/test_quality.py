@@ -1,10 +1,11 @@
 import random
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from schemaledger.llm.documents import read_table
 from schemaledger.llm.quality import Resampling, resample
-from tests.llm.texts import bag, prose
+from tests.llm.texts import bag, prose, words
 
 LABELS = "doc_id long, quality int, toxic int"
 SMALL = Resampling(hash_bits=12)
@@ -27,6 +28,29 @@ def test_a_few_toxic_words_reject_a_document(spark, make_docs):
     assert {row.doc_id for row in verdicts.collect() if not row.keep} == set(range(0, 1400, 7))
 
 
+def test_an_insult_is_known_in_unseen_forms_and_long_clean_texts_stay(spark, make_docs):
+    rng = random.Random(3)
+
+    def insults() -> str:
+        # The stem is made up for the test, and hardly any of its forms occurs twice.
+        return "".join(f" Grobn{''.join(words(rng, 3))}" for _ in range(2))
+
+    rows = [(n, prose(rng, 150) + (insults() if n % 7 == 0 else "")) for n in range(1400)]
+    labels = spark.createDataFrame([(n, 1, int(n % 7 == 0)) for n in range(700)], LABELS)
+    verdicts = resample(make_docs([*rows, (1401, prose(rng, 300_000))]), labels)
+    assert {row.doc_id for row in verdicts.collect() if row.toxic} == set(range(0, 1400, 7))
+
+
+def test_toxicity_on_held_out_labels_in_every_language(spark, sample_dir):
+    folder = str(Path(sample_dir).with_name("sf0.1"))
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    verdicts = resample(docs, labels.where("doc_id % 3 > 0")).select("doc_id", "keep")
+    held_out = verdicts.join(labels.where("doc_id % 3 = 0 AND quality = 1"), "doc_id")
+    groups = held_out.join(docs, "doc_id").groupBy("lang", "toxic")
+    for lang, toxic, kept in groups.agg(F.avg(F.col("keep").cast("int"))).collect():
+        assert kept <= 0.25 if toxic else kept >= 0.97, (lang, toxic, kept)
+
+
 def test_k_documents_are_drawn_with_gumbel_noise(spark, make_docs):
     rng = random.Random(2)
     docs = make_docs((n, prose(rng, 40) if n % 2 else "buy | now | " * 20) for n in range(2000))

@@ -5,9 +5,12 @@
    average, and the sets that share a sampled token form a child. Splitting stops at a bucket that
    is small, or so dense that it would not come apart.
 3. Runs are added until a pair at the threshold shares a final bucket with the target probability.
-4. Final buckets are brute-forced in tiles of bounded size, by sketches and then by the texts.
+4. Buckets too large for one block overlap heavily, so their sets are gathered once around a central
+   pivot. Jaccard distance is a metric: all sets within half the allowed distance of the pivot are
+   linked to each other. They form a core, whose links are counted without comparing its pairs.
+5. All other pairs are brute-forced in tiles of bounded size, by sketches and then by the texts.
 
-No step lists pairs. Counting the links among m different but similar texts does take m² / 2
+No step lists pairs. A group of m similar texts, r of them outside its core, takes about m (r + 1)
 comparisons, which the tiles spread over the cluster.
 """
 
@@ -17,12 +20,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from schemaledger.distributed.graphs import connected_components
 from schemaledger.distributed.joins import broadcast_if_few, lookup, roughly_in, sized_lookup
-from schemaledger.distributed.scratch import materialize, materialize_counted
+from schemaledger.distributed.scratch import materialize, materialize_counted, materialize_with
 from schemaledger.llm import batches, shingles, tiles
 from schemaledger.llm.documents import DOC_TYPE, doc_key, unwrapped, wrapped
 from schemaledger.session import shuffle_partitions
@@ -112,7 +115,7 @@ def _classes(docs: DataFrame, join: Join) -> DataFrame:
             *(F.first(name).alias(name) for name in ("n_shingles", "tokens", "sketch", "bits")),
         )
     )
-    links = _brute_force(_final_buckets(sets.where("n_shingles > 0"), join), sets, texts, join)
+    links = _links(_final_buckets(sets.where("n_shingles > 0"), join), sets, texts, join)
     linked, linked_count = materialize_counted(
         links.groupBy("doc").agg(
             F.sum("links").alias("links"), F.sort_array(F.collect_set("root")).alias("roots")
@@ -212,45 +215,150 @@ def _dense(members: DataFrame, join: Join) -> DataFrame:
     If a share p of the members have a bit set, (2p - 1)² estimates their mean similarity.
     """
     estimates = " + ".join(f"pow(2 * avg(getbit(bits, {n})) - 1, 2)" for n in range(_TOKENS))
-    load = f"greatest(count(*) / {join.block_sets}, sum(n_shingles) / {join.block_shingles})"
     buckets = members.groupBy("path").agg(
         F.expr(f"({estimates}) / {_TOKENS}").alias("similarity"),
-        F.expr(f"int(least(count(*), ceil({load})))").alias("blocks"),
+        _blocks_for("count(*)", "sum(n_shingles)", join).alias("blocks"),
     )
     return buckets.where(F.col("similarity") >= _DENSE * join.threshold).drop("similarity")
 
 
-def _brute_force(buckets: DataFrame, sets: DataFrame, texts: DataFrame, join: Join) -> DataFrame:
-    """For each tile and each `doc` with a link in it: its `links` and its `root` there."""
-
-    def in_tiles(rows: DataFrame, step: partial, schema: str) -> DataFrame:
-        dealt = rows.repartition(shuffle_partitions(rows.sparkSession), "tile")
-        in_order = dealt.sortWithinPartitions("tile", "doc")
-        return materialize(in_order.mapInArrow(lambda part: tiles.each_tile(step, part), schema))
-
-    members = (
-        buckets.join(sets.select("doc", "copies", "n_shingles", "sketch"), "doc")
-        .select("*", F.inline("buckets"))
-        .withColumn("block", F.pmod(F.xxhash64("doc"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .selectExpr(
-            "xxhash64(path, least(block, other), greatest(block, other)) AS tile",
-            "doc",
-            "copies",
-            "n_shingles",
-            "sketch",
-            "tinyint(sign(block - other)) AS side",
-            "filter(buckets.path, another -> another < path) AS earlier",
+def _blocks_for(n_sets: str, n_shingles: str, join: Join) -> Column:
+    """The blocks that so many sets with so many shingles fill, given as SQL expressions."""
+    load = F.greatest(F.expr(n_sets) / join.block_sets, F.expr(n_shingles) / join.block_shingles)
+    return F.least(F.expr(n_sets), F.ceil(load)).cast("int")
+
+
+def _links(buckets: DataFrame, sets: DataFrame, texts: DataFrame, join: Join) -> DataFrame:
+    """For each tile or core, and each `doc` with a link in it: its `links` and its `root` there."""
+    placed, crowded_count = materialize_with(
+        buckets.join(sets.select("doc", "copies", "n_shingles", "sketch"), "doc"),
+        F.count_if(F.array_max("buckets.blocks") > 1),
+    )
+    if not crowded_count:
+        return _brute_force(_members(placed), texts, join)
+
+    def by_key(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+        return sized_lookup(rows, table, crowded_count, [key])
+
+    followers = _followers(placed)
+    cores = _cores(followers, texts, join)
+    totals = cores.groupBy("core").agg(F.sum("copies").alias("total"), F.min("doc").alias("root"))
+    within = by_key(cores, totals, "core").selectExpr("doc", "total - copies AS links", "root")
+
+    # A pivot's followers are one more bucket, to which all other buckets leave their pairs.
+    roles = by_key(followers.drop("copies"), cores.drop("copies"), "doc")
+    placed = materialize(by_key(placed, roles, "doc"))
+    gathered = placed.dropna(subset="group").withColumns(
+        {"path": F.col("group"), "blocks": F.col("reach"), "earlier": F.array().cast("array<long>")}
+    )
+    members = _members(placed).drop("block").withColumn("core", F.col("group"))
+    beyond = _brute_force(_around_cores(members.unionByName(gathered), join), texts, join)
+    return within.where("links > 0").union(beyond)
+
+
+def _members(placed: DataFrame) -> DataFrame:
+    """Each set in each of its `buckets`, with its `block` there and its `earlier` buckets."""
+    return placed.select("*", F.inline("buckets")).selectExpr(
+        "*",
+        "pmod(xxhash64(doc), blocks) AS block",
+        "filter(buckets.path, another -> another < path) AS earlier",
+    )
+
+
+def _followers(placed: DataFrame) -> DataFrame:
+    """Each set of a bucket of several blocks, with the `pivot` of its largest one.
+
+    A bucket's pivot is its most central set: the one whose buckets have the most blocks in all.
+    That `reach` bounds the blocks that its followers fill, and its hash names their `group`.
+    """
+    reach = F.expr("aggregate(buckets.blocks, 0L, (total, more) -> total + more) AS reach")
+    crowded = _members(placed).where("blocks > 1").groupBy("path")
+    pivots = crowded.agg(F.max(F.struct(reach, "copies", "doc")).alias("pivot"))
+    largest = F.expr("array_max(transform(buckets, one -> struct(one.blocks, one.path)))")
+    in_largest = placed.select("doc", "copies", F.inline(F.array(largest)))
+    return materialize(
+        sized_lookup(in_largest, *materialize_counted(pivots), ["path"], "inner").selectExpr(
+            "doc", "copies", "pivot.doc AS pivot", "pivot.reach", "xxhash64(pivot.doc) AS group"
         )
     )
-    candidates = in_tiles(
-        members,
+
+
+def _cores(followers: DataFrame, texts: DataFrame, join: Join) -> DataFrame:
+    """Each `doc` that is close to its pivot, with its `copies` and its group's name as `core`."""
+    dealt = followers.selectExpr(
+        "xxhash64(group, pmod(xxhash64(doc), reach)) AS tile", "group AS core", "*"
+    )
+    pivots = dealt.selectExpr("tile", "core", "pivot AS doc", "0L AS copies").distinct()
+    return _in_tiles(
+        _with_texts(dealt.select(*pivots.columns).union(pivots), texts),
+        partial(tiles.near_pivot, width=join.width, threshold=join.threshold),
+        f"doc {DOC_TYPE}, copies long, core long",
+    )
+
+
+def _around_cores(members: DataFrame, join: Join) -> DataFrame:
+    """Deal the members to blocks again, so that no tile holds a bucket's largest `core` alone.
+
+    The pairs within a `core` are counted elsewhere, so it acts as an `earlier` bucket. The largest
+    gets the last blocks and meets only the rim before them; a bucket without a rim needs no tile.
+    """
+    parts = members.where("blocks > 1").groupBy("path", "core")
+    loads = parts.agg(F.count("*").alias("n_sets"), F.sum("n_shingles").alias("n_shingles"))
+    buckets = loads.groupBy("path").agg(
+        F.expr("max(IF(core IS NULL, NULL, struct(n_sets, n_shingles, core))) AS main"),
+        *(F.sum(name).alias(name) for name in ("n_sets", "n_shingles")),
+    )
+    layouts = buckets.dropna(subset="main").select(
+        "path",
+        F.col("main.core").alias("main_core"),
+        _blocks_for("main.n_sets", "main.n_shingles", join).alias("core_blocks"),
+        _blocks_for("n_sets - main.n_sets", "n_shingles - main.n_shingles", join).alias("rim"),
+    )
+    layouts, count = materialize_counted(layouts)
+    unsettled = sized_lookup(members, layouts.where("rim = 0"), count, ["path"], "left_anti")
+    laid_out = sized_lookup(unsettled, layouts, count, ["path"])
+    in_main, spread = F.col("core") == F.col("main_core"), F.xxhash64("doc")
+    rim, core_blocks = F.coalesce("rim", "blocks"), F.zeroifnull("core_blocks")
+    block = F.when(in_main, rim + F.pmod(spread, core_blocks)).otherwise(F.pmod(spread, rim))
+    return laid_out.withColumns(
+        {
+            "block": block,
+            "blocks": F.when(in_main, rim).otherwise(rim + core_blocks),
+            "earlier": F.array_compact(F.array_append("earlier", F.col("core"))),
+        }
+    )
+
+
+def _brute_force(members: DataFrame, texts: DataFrame, join: Join) -> DataFrame:
+    """Compare each member's `block` with the first `blocks` blocks of its bucket."""
+    dealt = members.withColumn("other", F.expr("explode(sequence(0, blocks - 1))")).selectExpr(
+        "xxhash64(path, least(block, other), greatest(block, other)) AS tile",
+        "doc",
+        "copies",
+        "n_shingles",
+        "sketch",
+        "tinyint(sign(block - other)) AS side",
+        "earlier",
+    )
+    candidates = _in_tiles(
+        dealt,
         partial(tiles.screen, threshold=join.threshold),
         f"tile long, doc {DOC_TYPE}, copies long, partners binary",
     )
-    wanted = roughly_in(texts, ["doc.doc_id"], candidates.select("doc.doc_id"))
-    return in_tiles(
-        candidates.join(wanted.dropDuplicates(["doc"]), "doc"),
+    return _in_tiles(
+        _with_texts(candidates, texts),
         partial(tiles.verify, width=join.width, threshold=join.threshold),
         f"doc {DOC_TYPE}, links long, root {DOC_TYPE}",
     )
+
+
+def _with_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the `text` of each `doc`; hardly any other text is shuffled."""
+    wanted = roughly_in(texts, ["doc.doc_id"], rows.select("doc.doc_id"))
+    return rows.join(wanted.dropDuplicates(["doc"]), "doc")
+
+
+def _in_tiles(rows: DataFrame, step: partial, schema: str) -> DataFrame:
+    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), "tile")
+    in_order = dealt.sortWithinPartitions("tile", "doc")
+    return materialize(in_order.mapInArrow(lambda part: tiles.each_tile(step, part), schema))

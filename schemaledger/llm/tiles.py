@@ -1,7 +1,7 @@
 """The brute-force steps of the chosen-path join, each on one tile of a bucket.
 
 A tile is one block of a bucket against itself or against another block. Its rows come sorted by
-`doc`, and both steps return at most a row for each of them, never one for each pair.
+`doc`, and every step returns at most a row for each of them, never one for each pair.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -15,6 +15,7 @@ _OUTPUT_BATCH_ROWS = 4096
 _PAIRS_PER_STEP = 2**15
 # A pair at the threshold falls this many standard deviations short once in about 10,000 times.
 _SKETCH_DEVIATIONS = 4
+_ROUNDING = 1e-9
 
 
 def each_tile(
@@ -32,6 +33,20 @@ def each_tile(
         yield pa.concat_batches(held)
 
 
+def near_pivot(tile: pa.RecordBatch, width: int, threshold: float) -> pa.RecordBatch:
+    """The sets so close to the tile's pivot that any two such sets must reach the threshold.
+
+    The pivot is the one row without `copies`.
+    """
+    sets, copies = shingles.shingle_sets(tile["text"], width), tile["copies"].to_numpy()
+    pivot = sets.row(np.argmin(copies))
+    is_shared = pivot.take(np.searchsorted(pivot, sets.values), mode="clip") == sets.values
+    shared = np.bincount(sets.owners(), is_shared, len(tile))
+    distance = 1 - shared / (sets.sizes + len(pivot) - shared)
+    is_near = (2 * distance + _ROUNDING <= 1 - threshold) & (copies > 0)
+    return tile.select(["doc", "copies", "core"]).filter(is_near)
+
+
 def screen(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch | None:
     """The sets in a pair whose sizes and sketches allow the threshold, with bits for `partners`.
 

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from schemaledger.llm import chosen_path
 from schemaledger.llm.chosen_path import (
     Join,
     keep_one_of_each_class,
@@ -61,6 +62,24 @@ def test_deep_splits_and_many_tiles_give_the_same_result(make_docs, rows, spread
     assert bag(similarity_classes(make_docs(rows), join).collect()) == brute_force(rows)
 
 
+def test_a_large_group_of_near_copies_takes_linear_work(make_docs, monkeypatch):
+    rng = random.Random(4)
+    original, size = words(rng, 200), 3000
+    rows = [(n, " ".join([*original, f"visitor{n}"])) for n in range(size)]
+    outlier = (size, " ".join(original[:170]))
+    tiled_rows, in_tiles = [], chosen_path._in_tiles
+
+    def counted(dealt, *arguments):
+        tiled_rows.append(dealt.count())
+        return in_tiles(dealt, *arguments)
+
+    monkeypatch.setattr(chosen_path, "_in_tiles", counted)
+    classes = similarity_classes(make_docs([*rows, outlier]), Join(block_sets=20))
+    assert bag(classes.collect()) == bag((n, 0, size) for n in range(size + 1))
+    # Block against block, each text would go to 150 tiles in each of its buckets.
+    assert sum(tiled_rows) < 5 * size
+
+
 def test_one_row_of_each_class_stays(make_docs):
     text, other = prose(random.Random(2), 99), prose(random.Random(3), 99)
     stay = [(None, text), (2, other), (3, None), (4, None), (5, "alone"), (5, "its namesake")]

@@ -1,8 +1,8 @@
 """The main text of web pages, by text-to-tag ratios (Weninger, Hsu and Han, 2010).
 
 1. The events of the standard library's parser cut a page into lines, one for each block.
-2. Each line gets its ratio of text to tags. Link text, and text that the markup itself declares
-   to be page furniture, does not count.
+2. Each line gets its ratio of text to tags. Link text does not count, nor does text that the markup
+   declares to be page furniture or lays out as a thread of comments.
 3. The ratios are smoothed with a Gaussian kernel, and two-means clustering sets the threshold above
    which a line is dense.
 4. The content region is the element that holds the dense lines, so that an article keeps its
@@ -10,7 +10,7 @@
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -48,6 +48,13 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Eight digits already name no character, and Python refuses to read some thousands.
 _LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+# Headings that open reader comments, in English, French, German and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ |reader |user )?(comments|commentaires|kommentare|comentarios)( \(\d+\))?:?"
+    r"|\d+ (comment|responses?|reply|replies)|leave a (comment|reply)",
+    re.IGNORECASE,
+)
+_BYLINE_CHARS = 80
 _REGION_SHARE = 2 / 3
 _OUTPUT_BATCH_ROWS = 256
 
@@ -145,6 +152,22 @@ class _Line:
             return False
         return self.plain_chars < len(self.text) * (0.2 if self.block.tag == "p" else 0.5)
 
+    @property
+    def style(self) -> tuple[str, str, str]:
+        return self.block.tag, self.block.classes, self.fragments[0][1].tag
+
+    @property
+    def is_label(self) -> bool:
+        """Whether it is short, and no heading of a section."""
+        return len(self.text) <= _BYLINE_CHARS and self.block.tag not in ("h1", "h2", "h3")
+
+    @property
+    def is_signature(self) -> bool:
+        """Whether it is a label with a date, or a bare link such as to a profile or a reply."""
+        return self.is_label and (
+            self.is_link_list or any(holder.tag == "time" for _, holder in self.fragments)
+        )
+
 
 class _Page(HTMLParser):
     """A page's lines and elements, both in page order."""
@@ -162,6 +185,7 @@ class _Page(HTMLParser):
         for element in self._open:
             element.end = len(self.lines)
         self._settle_furniture()
+        self._drop_comments()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -201,27 +225,31 @@ class _Page(HTMLParser):
     def content_region(self, is_dense: np.ndarray) -> list[_Line]:
         """The lines of the innermost container with most of the dense text.
 
-        A section is widened to the container that has its like or its title. On a page without
+        A section is widened to the container that has its like or its title, and a column is
+        narrowed to the title's own container if nothing beside that is longer. On a page without
         such a container, the region runs from the first dense line to the last, with the prose
         around them.
         """
         dense = bounds_of(is_dense * [line.plain_chars for line in self.lines]).tolist()
         holders = [e for e in self._elements if dense[e.end] > dense[e.start]]
         alike = Counter((e.parent, e.tag, e.classes) for e in holders)
-        titles = [n for n, line in enumerate(self.lines) if line.block.tag == "h1" and line.text]
-        region = None
+        title, region = self._title(), None
         for element in holders:
             share = (dense[element.end] - dense[element.start]) / dense[-1]
             if element.tag not in _CONTAINERS or share < _REGION_SHARE:
                 continue
             is_named = element.classes or element.tag in ("article", "section")
             is_section = is_named and alike[element.parent, element.tag, element.classes] > 1
-            loses_title = region and titles and region.start <= titles[0] < element.start
+            loses_title = region and title is not None and region.start <= title < element.start
             if is_section or loses_title or (element.end - element.start == 1 and share < 1):
                 break
             region = element
             if element.in_article:
                 break
+        story = self._story()
+        is_alone = story and alike[story.parent, story.tag, story.classes] == 1
+        if is_alone and not story.in_article and self._outweighs_the_rest(story, is_dense):
+            region = story
         if region:
             return self.lines[region.start : region.end]
         start, end = np.flatnonzero(is_dense)[[0, -1]] + [0, 1]
@@ -232,6 +260,72 @@ class _Page(HTMLParser):
             end += 1
         return self.lines[start:end]
 
+    def _title(self) -> int | None:
+        """The number of the first line that is a main heading."""
+        titles = (n for n, line in enumerate(self.lines) if line.block.tag == "h1" and line.text)
+        return next(titles, None)
+
+    def _story(self) -> _Element | None:
+        """The innermost container with the title and more prose than a lead paragraph."""
+        if (title := self._title()) is None:
+            return None
+        prose = bounds_of([line.plain_chars > _BYLINE_CHARS for line in self.lines])
+        element = self.lines[title].block
+        while element:
+            if element.tag in _CONTAINERS and prose[element.end] - prose[title + 1] > 1:
+                break
+            element = element.parent
+        return element
+
+    def _outweighs_the_rest(self, story: _Element, is_dense: np.ndarray) -> bool:
+        """Whether no other element, together with its like, holds as much dense text."""
+        sizes = Counter()
+        for n in np.flatnonzero(is_dense):
+            block = self.lines[n].block
+            holder = block.parent if block.tag in _PROSE else block
+            kind = holder.parent, holder.tag, holder.classes
+            sizes[story if story.start <= n < story.end else kind] += self.lines[n].plain_chars
+        return max(sizes, key=sizes.get) is story
+
+    def _drop_comments(self) -> None:
+        """Blank the reader comments that no name gives away, if some prose comes before them."""
+        prose = (n for n, line in enumerate(self.lines) if line.plain_chars > _BYLINE_CHARS)
+        first_prose = max(next(prose, len(self.lines)), self._title() or 0)
+        announced = [
+            (n, line.block.parent.end)
+            for n, line in enumerate(self.lines)
+            if line.block.tag in _HEADINGS and _COMMENTS_HEADING.fullmatch(line.text)
+        ]
+        blanked = 0
+        for start, end in sorted([*announced, *self._thread_entries()]):
+            if start > first_prose:
+                for line in self.lines[max(start, blanked) : end]:
+                    line.text, line.plain_chars = "", 0
+                blanked = max(blanked, end)
+
+    def _thread_entries(self) -> Iterator[tuple[int, int]]:
+        """The lines of like siblings that each have a byline.
+
+        Beyond the story, any label that is set off from the text below it is one. Within it, the
+        questions of an interview look the same, so there a byline has to be a signature.
+        """
+        story, siblings = self._story(), defaultdict(list)
+        for element in self._elements:
+            if element.tag in ("article", "div", "li") and element.end - element.start > 1:
+                siblings[element.parent, element.tag, element.classes].append(element)
+
+        def has_byline(entry: _Element) -> bool:
+            first, second = self.lines[entry.start : entry.start + 2]
+            last = self.lines[entry.end - 1]
+            is_set_off = first.is_label and first.style != second.style
+            is_beyond = story is not None and entry.start >= story.end
+            return is_set_off and (is_beyond or first.is_signature or last.is_signature)
+
+        for entries in siblings.values():
+            styles = {self.lines[entry.start].style for entry in entries}
+            if len(entries) > 1 and len(styles) == 1 and all(map(has_byline, entries)):
+                yield from ((entry.start, entry.end) for entry in entries)
+
     def _close(self, tag: str) -> None:
         """End the innermost open element with this tag, and all that are open inside it."""
         while True:

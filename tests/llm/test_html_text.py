@@ -35,6 +35,13 @@ LAYOUTS = {
     "own header": "<article>" + BODY.replace("<h1>Title</h1>", "<header><h1>Title</h1></header>"),
     "sections": f"{MENU}<div><h1>Title</h1><section><p>{ONE}<p>Short.</section>"
     f"<section><h2>Part</h2><p>{TWO}<p>End.</section></div>{MENU}{BITS}",
+    "unnamed thread": f"<div><div class='a'>{BODY}</div><div class='b'>"
+    + f"<div><b>Visitor</b><p>{OTHER}</p></div>" * 9,
+    "signed thread inside": f"<div>{BODY}<ol>"
+    + f"<li><div>Visitor, <time>3 May</time></div><p>{OTHER}</p>" * 4,
+    "announced comments": f"<div>{BODY}<h3>2 Comments</h3><p>{OTHER}<p>{OTHER}</div>",
+    "unnamed boxes": f"<div><div class='a'><p>{OTHER}</div><div class='b'>{BODY}</div>"
+    f"<div class='c'><p>{OTHER}</div><div class='d'>{OTHER}</div></div>",
 }
 
 
@@ -43,6 +50,20 @@ def test_the_article_is_found(layout):
     assert main_text(f"<title>Tab</title><style>p {{}}</style>{LAYOUTS[layout]}") == TEXT
 
 
+@pytest.mark.parametrize(
+    "rest",
+    [
+        f"<div class='q'><p><b>Why?</b></p><p>{OTHER}</p></div>" * 3,
+        "</div>" + f"<div class='part'><h2>Why?</h2><p>{OTHER}</p></div>" * 3,
+        "</div><div class='rest'>" + f"<p>Why?</p><p>{OTHER}</p>" * 3,
+    ],
+    ids=["interview", "sections after the opening", "body after the opening"],
+)
+def test_repeated_parts_of_an_article_are_no_comments(rest):
+    page = f"<div><div class='top'><h1>Title</h1><p>{ONE}</p><p>{TWO}</p>{rest}"
+    assert main_text(page).split("\n\n") == ["Title", ONE, TWO, *["Why?", OTHER] * 3]
+
+
 @pytest.mark.parametrize(
     "markup, text",
     [

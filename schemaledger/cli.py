@@ -37,6 +37,7 @@ _HELP = {
     "newline": "the line break of generated text, by default %(default)r",
     "terms": "the texts to look for, in any case",
     "top": "objects per database, by default %(default)s",
+    "page_events": "events per page, by default %(default)s",
     "clusters": "the number of groups, by default %(default)s",
     "min_drops": "drops in an hour that raise an alert, by default %(default)s",
     "rollover_dir": "the folder in which rollover files arrive",

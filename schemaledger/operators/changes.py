@@ -6,6 +6,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from schemaledger.distributed.ordered import count_before, one_per, with_running
+from schemaledger.distributed.scratch import materialize
 from schemaledger.functions.aggregates import ordered_list
 from schemaledger.functions.formats import INITIAL_LOAD_NOTE, LF, xml_escaped
 from schemaledger.functions.times import HOUR, closing_midnight, ticks, timestamp
@@ -36,20 +38,39 @@ def roll_up(events: DataFrame, *measures: Column, by: Sequence[str] = OBJECT_KEY
     return _latest_event(events, by, *measures).withColumnsRenamed(_LAST_EVENT)
 
 
-def hourly_trails(events: DataFrame, by: Sequence[str] = OBJECT_KEY) -> DataFrame:
-    """Each object's audit trail in pieces of one hour, with the latest event of each piece.
-
-    Repeated events fall in the same hour and collapse there, so they need not be removed first.
-    """
+def _trail_pieces(events: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group as its latest event, with the lines of its distinct events and their counts."""
     line = F.concat(xml_escaped(audit_line()), F.lit(LF)).alias("line")
     entries = F.sort_array(F.collect_set(F.struct(*EVENT_ORDER, "line"))).alias("entries")
-    lines = events.select("*", line, ticks("change_time", HOUR).alias("hour"))
     pieces = {
         "operation_text": F.array_join("entries.line", ""),
         "event_count": F.size("entries").cast("long"),
         "line_count": F.size(F.array_compact("entries.line")).cast("long"),
     }
-    return _latest_event(lines, [*by, "hour"], entries).withColumns(pieces).drop("entries", "hour")
+    return _latest_event(events.select("*", line), by, entries).withColumns(pieces).drop("entries")
+
+
+def hourly_trails(events: DataFrame, by: Sequence[str] = OBJECT_KEY) -> DataFrame:
+    """Each object's audit trail in pieces of one hour, with the latest event of each piece.
+
+    Repeated events fall in the same hour and collapse there, so they need not be removed first.
+    """
+    by_hour = events.withColumn("hour", ticks("change_time", HOUR))
+    return _trail_pieces(by_hour, [*by, "hour"]).drop("hour")
+
+
+def paged_trails(events: DataFrame, page_events: int) -> DataFrame:
+    """Each object's audit trail in pages of `page_events` events; `page_no` counts from 1.
+
+    A busy object's events are numbered slice by slice, so neither a task nor a value grows with
+    it, even if all its events have the same time.
+    """
+    if page_events < 1:
+        raise ValueError(f"page_events must be positive, not {page_events}")
+    distinct = materialize(one_per(events, "event_seq"))
+    numbered = with_running(distinct, OBJECT_KEY, EVENT_ORDER, earlier=count_before())
+    paged = numbered.withColumn("page_no", F.expr(f"earlier DIV {page_events} + 1"))
+    return _trail_pieces(paged, [*OBJECT_KEY, "page_no"])
 
 
 def roll_up_with_trail(events: DataFrame, by: Sequence[str] = OBJECT_KEY) -> DataFrame:

@@ -106,6 +106,16 @@ def hourly_audit_trail(
     )
 
 
+def paged_audit_trail(
+    spark: SparkSession, data_dir: str, since: datetime = DEFAULT_SINCE, page_events: int = 1000
+) -> DataFrame:
+    """The audit trail in numbered pages of bounded size, however many events an object has."""
+    changed = events.events_since(Fleet.open(spark, data_dir), since)
+    return changes.paged_trails(changed, page_events).selectExpr(
+        *OBJECT_KEY, "page_no", "change_time AS last_change_time", "operation_text", "line_count"
+    )
+
+
 def baseline_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trackable object of the traced databases, under its version-control name."""
     return catalog.baseline_objects(Fleet.open(spark, data_dir))

@@ -6,7 +6,8 @@
 3. The ratios are smoothed with a Gaussian kernel, and two-means clustering sets the threshold above
    which a line is dense.
 4. The content region is the element that holds the dense lines, so that an article keeps its
-   headings and short paragraphs.
+   headings and short paragraphs. `<article>` and `<main>` settle what the ratios leave open, and
+   keep no line from being measured.
 """
 
 import re
@@ -89,9 +90,11 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     if not ratios.any():
         return ""
     # On a logarithmic scale, one huge paragraph does not make all others look sparse.
-    smooth = gaussian_smooth(np.log1p(ratios), sigma)
+    levels = np.log1p(ratios)
+    smooth = gaussian_smooth(levels, sigma)
     threshold = min(two_means_threshold(smooth), smooth[ratios > 0].max())
-    region = page.content_region((smooth >= threshold) & (ratios > 0))
+    # Smoothing lifts a short line among long ones, but must not sink a long one among short ones.
+    region = page.content_region((np.maximum(smooth, levels) >= threshold) & (ratios > 0))
     return "\n\n".join(line.text for line in region if line.text and not line.is_link_list)
 
 
@@ -125,8 +128,8 @@ class _Element:
     is_invisible: bool = False
     is_furniture: bool = False
     in_link: bool = False
-    in_main: bool = False
-    in_article: bool = False
+    is_declared: bool = False
+    article: "_Element | None" = None
 
 
 @dataclass
@@ -148,10 +151,14 @@ class _Line:
 
     @property
     def is_link_list(self) -> bool:
-        if self.block.tag in _HEADINGS or (self.block.tag == "p" and self.block.in_article):
+        if self.block.tag in _HEADINGS or (self.block.tag == "p" and self.block.article):
             return False
         return self.plain_chars < len(self.text) * (0.2 if self.block.tag == "p" else 0.5)
 
+    @property
+    def is_prose(self) -> bool:
+        return bool(self.text) and self.block.tag in _PROSE and not self.is_link_list
+
     @property
     def style(self) -> tuple[str, str, str]:
         return self.block.tag, self.block.classes, self.fragments[0][1].tag
@@ -228,12 +235,15 @@ class _Page(HTMLParser):
         A section is widened to the container that has its like or its title, and a column is
         narrowed to the title's own container if nothing beside that is longer. On a page without
         such a container, the region runs from the first dense line to the last, with the prose
-        around them.
+        around them. The title's first paragraph counts as dense, and no longer text displaces it.
         """
-        dense = bounds_of(is_dense * [line.plain_chars for line in self.lines]).tolist()
+        title, region = self._title(), None
+        lead, numbers = self._lead(title, is_dense), np.arange(len(self.lines))
+        is_dense = is_dense | (numbers == lead)
+        sizes = is_dense * [line.plain_chars for line in self.lines]
+        dense, body = bounds_of(sizes).tolist(), bounds_of(sizes * (numbers != title)).tolist()
         holders = [e for e in self._elements if dense[e.end] > dense[e.start]]
         alike = Counter((e.parent, e.tag, e.classes) for e in holders)
-        title, region = self._title(), None
         for element in holders:
             share = (dense[element.end] - dense[element.start]) / dense[-1]
             if element.tag not in _CONTAINERS or share < _REGION_SHARE:
@@ -243,27 +253,72 @@ class _Page(HTMLParser):
             loses_title = region and title is not None and region.start <= title < element.start
             if is_section or loses_title or (element.end - element.start == 1 and share < 1):
                 break
-            region = element
-            if element.in_article:
+            if lead is not None and not element.start <= lead < element.end:
                 break
+            region = element
         story = self._story()
-        is_alone = story and alike[story.parent, story.tag, story.classes] == 1
-        if is_alone and not story.in_article and self._outweighs_the_rest(story, is_dense):
+        if story and self._is_alone(story, is_dense) and self._outweighs_the_rest(story, is_dense):
             region = story
         if region:
-            return self.lines[region.start : region.end]
-        start, end = np.flatnonzero(is_dense)[[0, -1]] + [0, 1]
-        is_prose = [line.block.tag in _PROSE and not line.is_link_list for line in self.lines]
-        while start and (is_prose[start - 1] or not self.lines[start - 1].text):
+            start, end = self._completed(region, is_dense)
+        else:
+            start, end = self._with_prose_around(*np.flatnonzero(is_dense)[[0, -1]] + [0, 1])
+        tied = [e for e in holders if (body[e.start], body[e.end]) == (body[start], body[end])]
+        if declared := [element for element in tied if element.is_declared]:
+            first, last = self._with_title(declared[-1], title)
+            start, end = max(start, first), min(end, last)
+        return self.lines[start:end]
+
+    def _completed(self, region: _Element, is_dense: np.ndarray) -> tuple[int, int]:
+        """A region's bounds, with the other dense lines and prose of an article it is part of."""
+        whole = region.article or region
+        kept = [n for n in range(whole.start, whole.end) if is_dense[n] or self.lines[n].is_prose]
+        return min(region.start, kept[0]), max(region.end, kept[-1] + 1)
+
+    def _with_title(self, element: _Element, title: int | None) -> tuple[int, int]:
+        """An element's bounds, with the prose around it and a title that no menu sets apart."""
+        start = element.start
+        if title is not None and not any(line.is_link_list for line in self.lines[title:start]):
+            start = min(start, title)
+        return self._with_prose_around(start, element.end)
+
+    def _with_prose_around(self, start: int, end: int) -> tuple[int, int]:
+        goes_on = [line.is_prose or not line.text for line in self.lines]
+        while start and goes_on[start - 1]:
             start -= 1
-        while end < len(self.lines) and (is_prose[end] or not self.lines[end].text):
+        while end < len(self.lines) and goes_on[end]:
             end += 1
-        return self.lines[start:end]
+        return start, end
 
     def _title(self) -> int | None:
-        """The number of the first line that is a main heading."""
-        titles = (n for n, line in enumerate(self.lines) if line.block.tag == "h1" and line.text)
-        return next(titles, None)
+        """The number of the first line that is a main heading.
+
+        Articles may have main headings of their own; then those that head the most text count.
+        """
+        titles = [n for n, line in enumerate(self.lines) if line.block.tag == "h1" and line.text]
+        sizes = Counter()
+        for start, end in zip(titles, [*titles[1:], len(self.lines)]):
+            article = self.lines[start].block.article
+            headed = (line for line in self.lines[start:end] if line.block.article is article)
+            sizes[article] += sum(line.plain_chars for line in headed)
+        return max(titles, key=lambda n: sizes[self.lines[n].block.article], default=None)
+
+    def _lead(self, title: int | None, is_dense: np.ndarray) -> int | None:
+        """The number of the first line after the title that is longer than a byline.
+
+        Without a title, it is the longest dense line beside the page's articles, if the dense
+        text there outweighs each of them.
+        """
+        if title is not None:
+            after = range(title + 1, len(self.lines))
+            return next((n for n in after if self.lines[n].plain_chars > _BYLINE_CHARS), None)
+        sizes = Counter()
+        for n in np.flatnonzero(is_dense):
+            sizes[self.lines[n].block.article] += self.lines[n].plain_chars
+        if len(sizes) == 1 or max(sizes, key=sizes.get) is not None:
+            return None
+        beside = (n for n in np.flatnonzero(is_dense) if not self.lines[n].block.article)
+        return max(beside, key=lambda n: self.lines[n].plain_chars)
 
     def _story(self) -> _Element | None:
         """The innermost container with the title and more prose than a lead paragraph."""
@@ -277,13 +332,28 @@ class _Page(HTMLParser):
             element = element.parent
         return element
 
+    def _is_alone(self, story: _Element, is_dense: np.ndarray) -> bool:
+        """Whether no like sibling has dense text, other than in articles that it lists."""
+        kind = story.parent, story.tag, story.classes
+        return not any(
+            is_dense[n] and self.lines[n].block.article is element.article
+            for element in self._elements
+            if element is not story and (element.parent, element.tag, element.classes) == kind
+            for n in range(element.start, element.end)
+        )
+
     def _outweighs_the_rest(self, story: _Element, is_dense: np.ndarray) -> bool:
-        """Whether no other element, together with its like, holds as much dense text."""
+        """Whether no other element, together with its like, holds as much dense text.
+
+        Other articles are no parts of one text, so each of them is weighed alone.
+        """
         sizes = Counter()
         for n in np.flatnonzero(is_dense):
             block = self.lines[n].block
             holder = block.parent if block.tag in _PROSE else block
             kind = holder.parent, holder.tag, holder.classes
+            if block.article not in (None, story.article):
+                kind = block.article
             sizes[story if story.start <= n < story.end else kind] += self.lines[n].plain_chars
         return max(sizes, key=sizes.get) is story
 
@@ -344,7 +414,7 @@ class _Page(HTMLParser):
             self._line = _Line(self._open_blocks[-1])
 
     def _settle_furniture(self) -> None:
-        """Measure the lines without furniture, and without what lies outside a declared article.
+        """Measure the lines without furniture.
 
         An element that has the title and most of the page's text is a wrapper, whatever its name.
         """
@@ -358,30 +428,24 @@ class _Page(HTMLParser):
             element.is_furniture |= element.parent.is_furniture
         for line in self.lines:
             line.measure()
-        filled = [line for line in self.lines if line.text]
-        declared = [2 if line.block.in_article else int(line.block.in_main) for line in filled]
-        titled = [n for n, line in zip(declared, filled) if n and line.block.tag == "h1"]
-        wanted = max(titled or declared, default=0)
-        for level, line in zip(declared, filled):
-            if level < wanted:
-                line.text, line.plain_chars = "", 0
 
 
 def _child(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
     role, classes = attributes.get("role", ""), attributes.get("class", "")
     words = _NAME_WORD.findall(f"{classes} {attributes.get('id', '')} {role}")
     signs = _FURNITURE_WORDS.intersection(map(str.lower, words)) | (_FURNITURE_TAGS & {tag})
-    if parent.in_article:
+    if parent.article:
         signs.discard("header")
     is_page = tag in ("body", "html", "main")
     is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
-    return _Element(
+    element = _Element(
         tag,
         parent,
         classes,
         is_invisible=parent.is_invisible or tag in _INVISIBLE or bool(is_hidden and not is_page),
         is_furniture=bool(signs) and not is_page,
         in_link=parent.in_link or (tag == "a" and "href" in attributes),
-        in_main=parent.in_main or "main" in (tag, role),
-        in_article=parent.in_article or "article" in (tag, role),
+        is_declared=bool({"article", "main"} & {tag, role}),
     )
+    element.article = element if "article" in (tag, role) else parent.article
+    return element

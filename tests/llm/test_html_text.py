@@ -17,6 +17,9 @@ BODY = f"<h1>Title</h1><p>{ONE}<p>Short.<h2>Part</h2><p>{TWO}</p><p>End.</p>"
 TEXT = "\n\n".join(["Title", ONE, "Short.", "Part", TWO, "End."])
 MENU = "<ul>" + "<li><a href='/'>Home page</a>" * 6 + "</ul>"
 BITS = "<div><span>Sign in</span></div><div><b>Today</b> <i>only</i></div>"
+# A teaser and a reader's comment, both made up for the tests.
+CARD = f"<article><h2><a href='/next'>Next story</a></h2><p>{OTHER}</p></article>"
+REMARK = f"<article><p>{OTHER}</p></article>"
 
 LAYOUTS = {
     "semantic": f"<header>Site</header><nav>{MENU}</nav><article>{BODY}</article>"
@@ -42,6 +45,15 @@ LAYOUTS = {
     "announced comments": f"<div>{BODY}<h3>2 Comments</h3><p>{OTHER}<p>{OTHER}</div>",
     "unnamed boxes": f"<div><div class='a'><p>{OTHER}</div><div class='b'>{BODY}</div>"
     f"<div class='c'><p>{OTHER}</div><div class='d'>{OTHER}</div></div>",
+    "one card": f"<div>{BODY}</div>{CARD}",
+    "cards around": f"<div>{CARD * 2}<div>{BODY}</div>{CARD * 3}</div>",
+    "column of cards": f"<div>{BODY}</div><div>{CARD * 9}</div>",
+    "titled cards": f"<div>{CARD.replace('h2', 'h1') * 5}</div><div>{BODY}</div>",
+    "unnamed remarks": f"<main><div>{BODY}</div><div>{REMARK * 9}</div></main>",
+    "teaser as main": f"<div>{BODY}</div><main><p>{OTHER}</p></main>",
+    "article as wrapper": f"<article>{BITS}{MENU}<div>{BODY}</div>{MENU}{BITS}</article>",
+    "title above": "<div>" + BODY.replace("</h1>", "</h1><article>") + f"</article>{MENU}{BITS}",
+    "site title": f"<div><h1>Site</h1>{MENU}{BITS}<article>{BODY}</article>{MENU}{BITS}</div>",
 }
 
 
@@ -50,6 +62,26 @@ def test_the_article_is_found(layout):
     assert main_text(f"<title>Tab</title><style>p {{}}</style>{LAYOUTS[layout]}") == TEXT
 
 
+@pytest.mark.parametrize("page", ["<div>{0}</div>{1}", "{1}<div>{0}</div>", "<body>{0}{1}"])
+def test_a_longer_article_does_not_displace_the_story(page):
+    assert TEXT in main_text(page.format(BODY, f"<article>{f'<p>{OTHER}' * 9}</article>"))
+
+
+def test_cards_do_not_displace_a_story_without_a_main_heading():
+    assert TEXT in main_text(f"<div>{BODY.replace('h1', 'h2')}</div><div>{CARD * 9}</div>")
+
+
+def test_an_article_in_unequal_parts_stays_whole():
+    page = f"<article><div class='a'>{BODY}</div><div class='b'><p>{OTHER}</div><p>Bye.</article>"
+    assert main_text(page) == f"{TEXT}\n\n{OTHER}\n\nBye."
+
+
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_a_declared_element_wins_among_those_with_the_same_dense_lines(tag):
+    story = f"<{tag}>{BODY.replace('h1', 'h2')}</{tag}>"
+    assert main_text(f"<div><h1>Site</h1>{BITS}{MENU}{story}{MENU}{BITS}</div>") == TEXT
+
+
 @pytest.mark.parametrize(
     "rest",
     [

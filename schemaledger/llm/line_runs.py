@@ -15,15 +15,21 @@ from schemaledger.llm.documents import doc_key, unwrapped, wrapped
 from schemaledger.llm.suffix_array import lcp_intervals, suffix_array
 
 _LINE_HASH = ["high_hash", "low_hash"]
+_WORD = r"[\p{L}\p{N}]\S*"
 
 
-def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 50) -> DataFrame:
-    """Delete each line that lies in a long run of lines which also begins at an earlier place.
+def remove_repeated_runs(
+    docs: DataFrame, min_lines: int = 3, min_chars: int = 50, min_docs: int = 20, min_words: int = 3
+) -> DataFrame:
+    """Delete each line in a long or common run of lines which also begins at an earlier place.
 
-    A run is long if it has `min_lines` lines or `min_chars` characters, so a short line that recurs
-    by chance stays. Earlier means in a document with a lesser `doc_id`, or further up in the same
-    one. Lines are compared without the spaces, tabs and carriage returns around them. Blank lines
-    are passed over, and go only from within a deleted run.
+    A run is long if it has `min_lines` lines or `min_chars` characters. A shorter one is common if
+    it has `min_words` words and `min_docs` documents hold it, as they do a copyright notice. Other
+    short runs stay, since a line such as "Yes." or a closing brace recurs by chance.
+
+    Earlier means in a document with a lesser `doc_id`, or further up in the same one. Lines are
+    compared without the spaces, tabs and carriage returns around them. Blank lines are passed over,
+    and go only from within a deleted run.
 
     Returns every row with all its columns, `text` shortened, and with `removed_runs` (the maximal
     deleted spans of line numbers, from 0) and `n_removed_lines`, which replace columns of those
@@ -32,9 +38,11 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 5
     """
     if min_lines < 1:
         raise ValueError(f"min_lines must be positive, not {min_lines}")
-    suffixes = suffix_array(_repeated_lines(docs, min_lines, min_chars))
+    suffixes = suffix_array(_repeated_lines(docs, min_lines, min_chars, min_words))
+    is_long = F.col("shared") >= F.col("lines_needed")
+    is_common = (F.col("shared") >= F.col("lines_for_words")) & (F.col("n_docs") >= min_docs)
     later_copies = lcp_intervals(suffixes, min_lines).where(
-        "shared >= lines_needed AND struct(doc, pos) != first"
+        (is_long | is_common) & F.expr("struct(doc, pos) != first")
     )
     run = spans.span(F.col("pos"), F.col("pos") + F.col("shared"))
     runs = later_copies.groupBy("doc").agg(spans.merged(F.collect_set(run)).alias("runs"))
@@ -54,22 +62,26 @@ def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r"))
 
 
-def _repeated_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+def _repeated_lines(docs: DataFrame, min_lines: int, min_chars: int, min_words: int) -> DataFrame:
     """Each line that occurs more than once, with its id as `symbol`.
 
     `pos` counts the lines that are not blank, and a run that begins there is long from
-    `lines_needed` lines on.
+    `lines_needed` lines on. From `lines_for_words` lines on, it is long or has `min_words` words.
     """
     filled = F.array_remove(F.transform(F.split("text", "\n"), _trimmed), "")
+    # A line that is long by itself needs no count of its words.
+    n_words = F.when(F.length("line") < min_chars, F.regexp_count("line", F.lit(_WORD)))
     lines = materialize(
         docs.select(doc_key(), "text")
         .select("doc", F.posexplode(filled).alias("pos", "line"))
+        .withColumn("n_words", n_words.otherwise(min_words))
         .selectExpr(
             "doc",
             "pos",
             "xxhash64(1, line) AS high_hash",
             "xxhash64(2, line) AS low_hash",
             "length(line) AS n_chars",
+            "n_words",
         )
     )
     line_ids = (
@@ -81,12 +93,22 @@ def _repeated_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFram
     )
     repeated = lookup(lines, materialize(line_ids), _LINE_HASH, "inner")
     by_position = Window.partitionBy("doc").orderBy("pos")
-    too_short = (
-        (F.sum("n_chars").over(by_position.rowsBetween(0, more)) < min_chars).cast("int")
-        for more in range(min_lines - 1)
-    )
+
+    def lines_until(size: str, least: int) -> Column:
+        too_short = (
+            (F.sum(size).over(by_position.rowsBetween(0, more)) < least).cast("int")
+            for more in range(min_lines - 1)
+        )
+        return sum(too_short, F.lit(1))
+
     once = repeated.drop(*_LINE_HASH).repartition("doc").distinct()
-    return once.select("doc", "pos", "symbol", sum(too_short, F.lit(1)).alias("lines_needed"))
+    return once.select(
+        "doc",
+        "pos",
+        "symbol",
+        lines_until("n_chars", min_chars).alias("lines_needed"),
+        lines_until("n_words", min_words).alias("lines_for_words"),
+    )
 
 
 def _without(lines: Column, runs: Column) -> Column:

@@ -37,8 +37,8 @@ def lcp_intervals(suffixes: DataFrame, max_depth: int) -> DataFrame:
     """The repeats that each suffix begins with: a row for each `depth` up to `max_depth` with one.
 
     The slots that are joined by an `lcp` of at least `depth` form an interval. Its suffixes share
-    `shared` symbols and no more, and `first` is the earliest `doc` and `pos` among them. An
-    interval may span any number of tasks.
+    `shared` symbols and no more, lie in `n_docs` documents, and `first` is the earliest `doc` and
+    `pos` among them. An interval may span any number of tasks.
     """
     suffixes, length = materialize_counted(suffixes)
     block_size = length // shuffle_partitions(suffixes.sparkSession) + 1
@@ -65,6 +65,7 @@ def lcp_intervals(suffixes: DataFrame, max_depth: int) -> DataFrame:
     intervals = members.groupBy("depth", "opening").agg(
         F.min(F.when(F.col("slot") > F.col("opening"), F.col("lcp"))).alias("shared"),
         F.min(F.struct(*_PLACE)).alias("first"),
+        F.count_distinct("doc").alias("n_docs"),
     )
     repeats = intervals.where("shared IS NOT NULL")
     return lookup(members, repeats, ["depth", "opening"], "inner").drop("opening")

@@ -49,6 +49,20 @@ def test_deleted_lines_equal_brute_force_with_a_hot_line(make_docs, spread_out):
     assert dict(result.select("doc_id", "text").collect()) == brute_force(texts, 4, 12)
 
 
+def test_short_runs_go_only_if_many_documents_hold_them(make_docs):
+    # The notices and replies are made up for the test.
+    common = ["All rights reserved.", "Read more\nShare"]
+    by_chance = ["Thank you.", "| --- | --- |"]
+    runs = [run for run in common + by_chance for _ in range(20)]
+    runs += ["See you soon."] * 19
+    runs.append("\n".join(f"Sing it again.\nverse {n}" for n in range(25)))
+    rows = [(n, f"own {n}\n{run}") for n, run in enumerate(runs)]
+    rows.append(rows[runs.index("See you soon.")])
+    later = {n for n, run in enumerate(runs) if run in common and n > runs.index(run)}
+    result = remove_repeated_runs(make_docs(rows)).select("doc_id", "text").collect()
+    assert bag(result) == bag((n, f"own {n}" if n in later else text) for n, text in rows)
+
+
 def test_odd_rows(make_docs):
     many = "\n".join(f"line {n}" for n in range(20_000))
     rows = [

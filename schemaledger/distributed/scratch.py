@@ -6,7 +6,7 @@ columns, and tells the optimizer its true size before it chooses a join strategy
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -16,9 +16,15 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from schemaledger.session import defaulting_to
 from schemaledger.sources import files
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+LEAN_WRITES = {
+    "spark.sql.parquet.compression.codec": "zstd",
+    # Otherwise the shuffle files of a write stay on the executors until some garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -63,9 +69,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows now, once, and return them as a scratch table."""
-    folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, and remove the scratch tables that it made on the way."""
+    folder = scratch_folder(spark)
+    with scratch_scope(spark):
+        return _written(build(), folder)
 
 
 def materialize_with(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
@@ -78,3 +89,9 @@ def materialize_with(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Materialize rows and count them in the same pass."""
     return materialize_with(rows, F.count("*"))
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    with defaulting_to(rows.sparkSession, LEAN_WRITES):
+        rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

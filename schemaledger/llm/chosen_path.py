@@ -25,7 +25,12 @@ from pyspark.sql import functions as F
 
 from schemaledger.distributed.graphs import connected_components
 from schemaledger.distributed.joins import broadcast_if_few, lookup, roughly_in, sized_lookup
-from schemaledger.distributed.scratch import materialize, materialize_counted, materialize_with
+from schemaledger.distributed.scratch import (
+    materialize,
+    materialize_counted,
+    materialize_result,
+    materialize_with,
+)
 from schemaledger.llm import batches, shingles, tiles
 from schemaledger.llm.documents import DOC_TYPE, doc_key, unwrapped, wrapped
 from schemaledger.session import shuffle_partitions
@@ -75,8 +80,7 @@ def similarity_classes(docs: DataFrame, join: Join = Join()) -> DataFrame:
 
 def keep_one_of_each_class(docs: DataFrame, join: Join = Join()) -> DataFrame:
     """The rows of `docs`, with all columns, that have no link or are the first of their class."""
-    linked = _classes(docs, join).where("n_links > 0").groupBy("doc", "first").count()
-    surplus = materialize(linked.where("doc != first OR count > 1"))
+    surplus = materialize_result(docs.sparkSession, lambda: _surplus(docs, join))
     rows = wrapped(docs)
     single = rows.join(broadcast_if_few(surplus.select("doc")), "doc", "left_anti")
     repeated_firsts = broadcast_if_few(surplus.where("doc = first").select("doc"))
@@ -102,6 +106,12 @@ def runs_needed(join: Join, depth: int) -> int:
     raise ValueError(f"a recall of {join.recall} is out of reach at threshold {similarity}")
 
 
+def _surplus(docs: DataFrame, join: Join) -> DataFrame:
+    """Each linked `doc` that has several rows or is not the `first` of its class."""
+    linked = _classes(docs, join).where("n_links > 0").groupBy("doc", "first").count()
+    return linked.where("doc != first OR count > 1")
+
+
 def _classes(docs: DataFrame, join: Join) -> DataFrame:
     """Each row's `doc`, the `first` document of its class, and `n_links`."""
     if not 0 < join.threshold <= 1:
@@ -181,25 +191,34 @@ def _final_buckets(sets: DataFrame, join: Join) -> DataFrame:
             sizes = children.groupBy("path").count()
             large, large_count = materialize_counted(sizes.where(F.col("count") > join.bucket_sets))
             if not large_count:
-                small.append(children.select("doc", "path"))
+                small.append(children.select("doc", "path", "n_shingles"))
                 break
             level = materialize(
                 sized_lookup(children, large, large_count, ["path"]).withColumn(
                     "tokens", F.expr("IF(count IS NULL, NULL, tokens)")
                 )
             )
-            small.append(level.where("count IS NULL").select("doc", "path"))
+            small.append(level.where("count IS NULL").select("doc", "path", "n_shingles"))
             crowded = level.where("count IS NOT NULL")
             judged = sized_lookup(crowded, *materialize_counted(_dense(crowded, join)), ["path"])
             dense.append(judged.where("blocks IS NOT NULL").select("doc", "path", "blocks"))
             members = judged.where("blocks IS NULL")
         runs, depth = needed, max(depth, len(small) - first_level)
-    size = F.count("*").over(Window.partitionBy("path"))
-    shared = reduce(DataFrame.union, small).withColumn("size", size).where("size > 1")
+    shared = _with_a_like_size(reduce(DataFrame.union, small), join)
     buckets = reduce(DataFrame.union, dense, shared.selectExpr("doc", "path", "1 AS blocks"))
     return buckets.groupBy("doc").agg(F.collect_list(F.struct("path", "blocks")).alias("buckets"))
 
 
+def _with_a_like_size(members: DataFrame, join: Join) -> DataFrame:
+    """The members whose bucket has another set of a size that allows the threshold.
+
+    The larger the corpus, the more sets share a bucket by chance, and each would be sent there.
+    """
+    by_size, size = Window.partitionBy("path").orderBy("n_shingles"), F.col("n_shingles")
+    ratio = F.greatest(F.lag(size).over(by_size) / size, size / F.lead(size).over(by_size))
+    return members.withColumn("ratio", ratio).where(F.col("ratio") >= join.threshold)
+
+
 def _children(members: DataFrame, join: Join) -> DataFrame:
     """Each member of a bucket in every child: one for each token place that its `path` samples."""
     branches = f"floor({1 / join.threshold}D + pmod(path, 65536) / 65536)"
@@ -308,11 +327,12 @@ def _around_cores(members: DataFrame, join: Join) -> DataFrame:
         F.expr("max(IF(core IS NULL, NULL, struct(n_sets, n_shingles, core))) AS main"),
         *(F.sum(name).alias(name) for name in ("n_sets", "n_shingles")),
     )
-    layouts = buckets.dropna(subset="main").select(
+    core_sets, core_shingles = "zeroifnull(main.n_sets)", "zeroifnull(main.n_shingles)"
+    layouts = buckets.select(
         "path",
         F.col("main.core").alias("main_core"),
-        _blocks_for("main.n_sets", "main.n_shingles", join).alias("core_blocks"),
-        _blocks_for("n_sets - main.n_sets", "n_shingles - main.n_shingles", join).alias("rim"),
+        _blocks_for(core_sets, core_shingles, join).alias("core_blocks"),
+        _blocks_for(f"n_sets - {core_sets}", f"n_shingles - {core_shingles}", join).alias("rim"),
     )
     layouts, count = materialize_counted(layouts)
     unsettled = sized_lookup(members, layouts.where("rim = 0"), count, ["path"], "left_anti")

@@ -8,8 +8,8 @@ so it stands as a gap between strings and needs no suffix of its own.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from schemaledger.distributed.joins import lookup
-from schemaledger.distributed.scratch import materialize
+from schemaledger.distributed.joins import lookup, never_broadcast
+from schemaledger.distributed.scratch import materialize, materialize_result
 from schemaledger.llm import spans
 from schemaledger.llm.documents import doc_key, unwrapped, wrapped
 from schemaledger.llm.suffix_array import lcp_intervals, suffix_array
@@ -38,26 +38,36 @@ def remove_repeated_runs(
     """
     if min_lines < 1:
         raise ValueError(f"min_lines must be positive, not {min_lines}")
-    suffixes = suffix_array(_repeated_lines(docs, min_lines, min_chars, min_words))
-    is_long = F.col("shared") >= F.col("lines_needed")
-    is_common = (F.col("shared") >= F.col("lines_for_words")) & (F.col("n_docs") >= min_docs)
-    later_copies = lcp_intervals(suffixes, min_lines).where(
-        (is_long | is_common) & F.expr("struct(doc, pos) != first")
+    runs = materialize_result(
+        docs.sparkSession, lambda: _later_runs(docs, min_lines, min_chars, min_docs, min_words)
     )
-    run = spans.span(F.col("pos"), F.col("pos") + F.col("shared"))
-    runs = later_copies.groupBy("doc").agg(spans.merged(F.collect_set(run)).alias("runs"))
 
     text = F.col("row.text")
     shortened = spans.bind(F.split(text, "\n"), lambda lines: _without(lines, F.col("runs")))
     untouched = F.struct(text, F.array().cast("array<struct<start: int, end: int>>").alias("runs"))
     result = F.when(F.col("runs").isNull(), untouched).otherwise(shortened)
-    rows = wrapped(docs).join(runs, "doc", "left").select("row", F.inline(F.array(result)))
+    joined = wrapped(docs).join(never_broadcast(runs), "doc", "left")
+    rows = joined.select("row", F.inline(F.array(result)))
     n_removed = F.aggregate("runs", F.lit(0), lambda total, one: total + one["end"] - one["start"])
     return unwrapped(
         rows, text=F.col("text"), removed_runs=F.col("runs"), n_removed_lines=n_removed.cast("long")
     )
 
 
+def _later_runs(
+    docs: DataFrame, min_lines: int, min_chars: int, min_docs: int, min_words: int
+) -> DataFrame:
+    """Each `doc` that loses lines, with those `runs` as spans of its lines that are not blank."""
+    suffixes = suffix_array(_repeated_lines(docs, min_lines, min_chars, min_words))
+    is_long = F.col("shared") >= F.col("lines_needed")
+    is_common = (F.col("shared") >= F.col("lines_for_words")) & (F.col("n_docs") >= min_docs)
+    later_copies = lcp_intervals(suffixes, min_lines).where(
+        (is_long | is_common) & F.expr("struct(doc, pos) != first")
+    )
+    run = spans.span(F.col("pos"), F.col("pos") + F.col("shared"))
+    return later_copies.groupBy("doc").agg(spans.merged(F.collect_set(run)).alias("runs"))
+
+
 def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r"))
 

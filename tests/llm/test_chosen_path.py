@@ -80,6 +80,20 @@ def test_a_large_group_of_near_copies_takes_linear_work(make_docs, monkeypatch):
     assert sum(tiled_rows) < 5 * size
 
 
+def test_sets_of_unlike_sizes_are_sent_to_no_tile(make_docs, monkeypatch):
+    original = words(random.Random(5), 400)
+    rows = [(size, " ".join(original[:size])) for size in (100, 200, 400)]
+    tiled_rows, in_tiles = [], chosen_path._in_tiles
+
+    def counted(dealt, *arguments):
+        tiled_rows.append(dealt.count())
+        return in_tiles(dealt, *arguments)
+
+    monkeypatch.setattr(chosen_path, "_in_tiles", counted)
+    assert bag(similarity_classes(make_docs(rows)).collect()) == brute_force(rows)
+    assert sum(tiled_rows) == 0
+
+
 def test_one_row_of_each_class_stays(make_docs):
     text, other = prose(random.Random(2), 99), prose(random.Random(3), 99)
     stay = [(None, text), (2, other), (3, None), (4, None), (5, "alone"), (5, "its namesake")]

@@ -261,6 +261,18 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert not scoped.exists()
 
 
+def test_a_result_outlasts_the_scratch_tables_that_led_to_it(spark):
+    steps = []
+
+    def build():
+        step = scratch.materialize(spark.range(3))
+        steps.extend(Path(urlparse(name).path) for name in step.inputFiles())
+        return step.where("id > 0")
+
+    assert values(scratch.materialize_result(spark, build), "id") == [1, 2]
+    assert steps and not any(path.exists() for path in steps)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="set spark.checkpoint.dir"):

@@ -103,6 +103,22 @@ def roughly_in(
     `rows` are not shuffled. What is broadcast is a Bloom filter, which grows with the `size` of
     `wanted`, if that is given, up to a fixed bound. Equal filters in one plan are built once.
     """
+    return _filtered(rows, key, wanted, size, "left_semi")
+
+
+def without_keys(rows: DataFrame, keys: DataFrame, size: int) -> DataFrame:
+    """An anti join with a table of `size` keys, which shuffles hardly any row that it keeps."""
+    on = keys.columns
+    if size * _BROADCASTS_AT_ONCE < BROADCAST_ROWS:
+        return sized_lookup(rows, keys, size, on, "left_anti")
+    doubtful = roughly_in(rows, on, keys, size).join(never_broadcast(keys), on, "left_anti")
+    return _filtered(rows, on, keys, size, "left_anti").unionByName(doubtful)
+
+
+def _filtered(
+    rows: DataFrame, key: Sequence[ColumnOrName], wanted: DataFrame, size: int, how: str
+) -> DataFrame:
+    """The semi or anti join of rows with a Bloom filter of `wanted`."""
     word_count = min(max(size // _KEYS_PER_WORD, _FILTER_WORDS), _MAX_FILTER_WORDS)
     word = f"pmod(_hash, {word_count})"
     bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(_hash, {n})))" for n in (46, 52, 58))
@@ -111,7 +127,7 @@ def roughly_in(
     words = words.agg(F.expr(f"bit_or({bits}) AS _bits"))
     is_set = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
     hashed = rows.withColumn("_hash", F.xxhash64(*key))
-    return hashed.join(F.broadcast(words), is_set, "left_semi").drop("_hash")
+    return hashed.join(F.broadcast(words), is_set, how).drop("_hash")
 
 
 def never_broadcast(table: DataFrame) -> DataFrame:

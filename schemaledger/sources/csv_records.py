@@ -3,16 +3,23 @@
 A file has a header, in any column order, and RFC 4180 quoting with LF or CR LF line ends. An empty
 field is null and `""` the empty string. Spark's multi-line reader lets an open quote swallow the
 records after it and rewrites line ends inside values, so files are read as lines here, and lines
-are joined only where together they form a whole record. Every window spans one file.
+are joined only where together they form a whole record. Only lines that may belong to such a record
+are shuffled, so no task holds a whole file.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from schemaledger.distributed.joins import never_broadcast, roughly_in, sized_lookup, without_keys
+from schemaledger.distributed.scratch import materialize, materialize_counted
 from schemaledger.functions.aggregates import ordered_list
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"\n]*+)'
+_ENDS_A_VALUE = r'^(?:[^"]++|"")*+"(?:,|\r?\z)'
+_BLOCK = ["file_no", "block"]
+_LINE = ["file_no", "line_no"]
+_SPAN = ["file_no", "first_line", "last_line"]
 
 
 def parse_csv(text_files: DataFrame, schema: StructType) -> DataFrame:
@@ -21,20 +28,21 @@ def parse_csv(text_files: DataFrame, schema: StructType) -> DataFrame:
     Adds `file_name` and `unparsed`, which holds the text of a record that does not fit its file's
     header or the schema, and of every record under a header that lacks a column.
     """
-    lines = text_files.selectExpr(
-        "_metadata.file_path AS file_name",
-        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
-        "value AS line",
-    )
-    in_file = Window.partitionBy("file_name").orderBy("place")
+    lines = _numbered_lines(text_files)
     names = F.split(F.regexp_replace(F.lower("line"), r'["\s]', ""), ",")
-    body = (
-        lines.withColumn("line_no", F.row_number().over(in_file))
-        .withColumn("header", F.first(F.when(F.col("line_no") == 1, names)).over(in_file))
-        .where("line_no > 1")
-    )
+    headers = lines.where("line_no = 1").select("file_no", "file_name", names.alias("header"))
+    headers, file_count = materialize_counted(headers)
+
+    def with_header(rows: DataFrame) -> DataFrame:
+        return sized_lookup(rows, headers, file_count, ["file_no"], "inner")
+
+    body = lines.where("line_no > 1")
     text_columns = sum(isinstance(field.dataType, StringType) for field in schema)
-    records = _joined(_with_last_lines(body, text_columns)).where("record NOT IN ('', '\\r')")
+    spanned = _spanned_lines(body, _quoted_spans(body))
+    outlines = with_header(_outlines(spanned, text_columns))
+    whole = materialize(outlines.where(_fields(F.col("outline")).isNotNull()).select(*_SPAN))
+    records = _joined(body, spanned.join(never_broadcast(_without_rivals(whole)), _SPAN))
+    records = with_header(records.where("record NOT IN ('', '\\r')"))
     records = records.withColumn("fields", _fields(F.col("record")))
 
     def text_of(name: str) -> Column:
@@ -61,38 +69,108 @@ def _fields(text: Column) -> Column:
     return F.when(is_well_formed & (F.size(fields) == F.size("header")), fields)
 
 
-def _with_last_lines(lines: DataFrame, text_columns: int) -> DataFrame:
-    """Add `last_line` to each line that begins a whole record of several lines.
+def _numbered_lines(text_files: DataFrame) -> DataFrame:
+    """Each `line` with its `file_no` and `line_no`, and whether its count of quotes `is_odd`.
+
+    Lines are counted in the `block` of the file that one task reads, and then shifted by the sizes
+    of the blocks before. Blocks may differ from scan to scan, so the counts are written down.
+    """
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    lines = materialize(
+        text_files.select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("id"),
+            F.col("value").alias("line"),
+            (quotes % 2 == 1).alias("is_odd"),
+        )
+    )
+    blocks = lines.groupBy("file_name", "block").agg(
+        F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.count("*").alias("size")
+    )
+    so_far = Window.partitionBy("file_name").orderBy("block")
+    shifts = blocks.select(
+        "file_name",
+        "block",
+        F.first("first_id").over(so_far).alias("file_no"),
+        (F.sum("size").over(so_far) - F.col("last_id")).alias("shift"),
+    )
+    shifted = sized_lookup(lines, *materialize_counted(shifts), ["file_name", "block"], "inner")
+    return shifted.withColumn("line_no", F.col("id") + F.col("shift"))
+
+
+def _quoted_spans(lines: DataFrame) -> DataFrame:
+    """The `first_line` and `last_line` of all that could be a record of several lines.
+
+    Such a record runs from a line with an odd number of quotes to the next one, which begins with
+    the end of a quoted value.
+    """
+    mark = F.struct("line_no", F.col("line").rlike(_ENDS_A_VALUE).alias("closes"))
+    odd = materialize(lines.where("is_odd").select(*_BLOCK, mark.alias("mark")))
+    firsts = odd.groupBy(*_BLOCK).agg(F.min("mark").alias("mark"))
+    in_file = Window.partitionBy("file_no").orderBy("block")
+    beyond = firsts.select(*_BLOCK, F.lead("mark").over(in_file).alias("mark")).dropna()
+    in_block = Window.partitionBy(*_BLOCK).orderBy("mark.line_no")
+    return (
+        odd.union(beyond)
+        .withColumn("next", F.lead("mark").over(in_block))
+        .where("next.closes")
+        .selectExpr("file_no", "mark.line_no AS first_line", "next.line_no AS last_line")
+    )
+
+
+def _spanned_lines(lines: DataFrame, spans: DataFrame) -> DataFrame:
+    """Each span with each of its lines, which are listed in pages so that no array is long."""
+    pages = spans.selectExpr("*", "explode(sequence(first_line, last_line, 1024)) AS page")
+    numbers = "explode(sequence(page, least(page + 1023, last_line))) AS line_no"
+    listed, count = materialize_counted(pages.selectExpr(*_SPAN, numbers))
+    nearby = roughly_in(lines.select(*_LINE, "line"), _LINE, listed.select(*_LINE), count)
+    return materialize(nearby.join(never_broadcast(listed), _LINE))
+
 
-    Only lines on which a quote opens or closes decide that, and a record has at most one more of
-    them than it has text columns.
+def _outlines(spanned: DataFrame, text_columns: int) -> DataFrame:
+    """Each span's `outline`: the lines on which a quote opens or closes.
+
+    Only they decide whether it is a whole record, which has at most one more of them than it has
+    text columns.
     """
-    has_quote = F.replace("line", F.lit('""')).contains('"')
-    quoting = Window.partitionBy("file_name", "has_quote").orderBy("line_no")
-    steps = range(1, text_columns + 1)
-    ahead = F.array(*(F.lead(F.struct("line_no", "line"), n).over(quoting) for n in steps))
-
-    def ends_after(step: int) -> Column:
-        text = F.concat_ws("\n", "line", F.slice("ahead.line", 1, step))
-        return F.when(_fields(text).isNotNull(), step)
-
-    is_open = F.regexp_count("line", F.lit('"')) % 2 == 1
-    lines = lines.withColumn("has_quote", has_quote).withColumn("ahead", ahead)
-    lines = lines.withColumn("step", F.when(is_open, F.coalesce(*map(ends_after, steps))))
-    lines = lines.withColumn("begins", F.isnotnull("step"))
-    # A cut-off record can seem to end on the line that begins a good one. The later record wins,
-    # and the second pass restores one whose rival has lost in its turn.
-    for _ in range(2):
-        rivals = F.array(*(F.lead("begins", n).over(quoting) for n in steps))
-        lines = lines.withColumn("begins", F.isnotnull("step") & ~F.get(rivals, F.col("step") - 1))
-    return lines.withColumn("last_line", F.expr("IF(begins, ahead[step - 1].line_no, NULL)"))
-
-
-def _joined(lines: DataFrame) -> DataFrame:
-    """Each `record` with its `file_name` and `header`; a line in no longer record is its own."""
-    reach = F.max("last_line").over(Window.partitionBy("file_name").orderBy("line_no"))
+    quoting = spanned.where(F.replace("line", F.lit('""')).contains('"'))
+    place = F.row_number().over(Window.partitionBy(*_SPAN).orderBy("line_no"))
     return (
-        lines.withColumn("record_end", F.greatest(reach, "line_no"))
-        .groupBy("file_name", "record_end", "header")
-        .agg(F.array_join(ordered_list("line", ["line_no"]), "\n").alias("record"))
+        quoting.withColumn("place", place)
+        .where(F.col("place") <= text_columns + 1)
+        .groupBy(*_SPAN)
+        .agg(_text().alias("outline"), F.max("line_no").alias("reached"))
+        .where("reached = last_line")
     )
+
+
+def _without_rivals(whole: DataFrame) -> DataFrame:
+    """A cut-off record can seem to end on the line that begins a good one.
+
+    The later record wins, unless it has a rival in its turn.
+    """
+    rivals = never_broadcast(whole.toDF("file_no", "last_line", "rival_end"))
+    theirs = never_broadcast(whole.toDF("file_no", "rival_end", "next_end"))
+    return (
+        whole.join(rivals, ["file_no", "last_line"], "left")
+        .withColumn("has_rival", F.isnotnull("rival_end"))
+        # Null keys would all meet in one task.
+        .withColumn("rival_end", F.coalesce("rival_end", "last_line"))
+        .join(theirs, ["file_no", "rival_end"], "left")
+        .where("NOT has_rival OR next_end IS NOT NULL")
+        .select(*_SPAN)
+    )
+
+
+def _joined(lines: DataFrame, spanned: DataFrame) -> DataFrame:
+    """Each `record` with its `file_no`; a line in no longer record is its own."""
+    ends = spanned.groupBy(*_LINE, "line").agg(F.max("last_line").alias("record_end"))
+    parts, count = materialize_counted(ends)
+    longer = parts.groupBy("file_no", "record_end").agg(_text().alias("record"))
+    single = without_keys(lines.select(*_LINE, "line"), parts.select(*_LINE), count)
+    return single.selectExpr("file_no", "line AS record").union(longer.drop("record_end"))
+
+
+def _text() -> Column:
+    return F.array_join(ordered_list("line", ["line_no"]), "\n")

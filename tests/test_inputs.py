@@ -16,7 +16,8 @@ from schemaledger.operators.events import ddl_events
 from schemaledger.plans.loading import catalog_load, trace_scan
 from schemaledger.sources.fleet import InputError
 from schemaledger.sources.schemas import CATALOG_TABLES
-from tests.builders import event, values, write_rows
+from tests.builders import configured, event, values, write_rows
+from tests.shuffles import shuffled_rows
 
 # Made up for the test, the damaged records included.
 CSV = (
@@ -121,3 +122,26 @@ def test_cut_off_csv_records_cost_only_themselves(spark, tmp_path, out):
     table.ingest(str(tmp_path))
     quarantined = {Path(name).name for name in values(table.quarantine.read(), "file_name")}
     assert quarantined == {path.name for path in tmp_path.glob("*.csv")}
+
+
+def test_the_lines_of_a_csv_file_do_not_meet_in_one_task(spark, tmp_path):
+    records = [f"{n},1,1,t,8277,46,0,2024-01-15,srv,ann,editor,7" for n in range(5000)]
+    (tmp_path / "log.csv").write_text("\n".join([CSV.partition("\n")[0], *records]))
+
+    def scan():
+        assert values(trace_scan(spark, str(tmp_path)), "event_seq") == list(range(5000))
+
+    assert shuffled_rows(spark, scan) < 100
+
+
+def test_csv_records_reach_across_the_blocks_of_a_file(spark, spread_out, tmp_path):
+    plain = "0,1,1,t,8277,46,0,2024-01-15,srv,ann,editor,7\n"
+    names = ["t", "a\nb", f"a\n{plain * 40}b", "\n" * 1100] * 3
+    lines = [CSV.partition("\n")[0]]
+    for seq, name in enumerate(names):
+        # The first of each two is a cut-off record, made up for the test.
+        lines += ['-1,1,1,"cut', f'{seq},1,1,"{name}",8277,46,0,2024-01-15,srv,"a\nn",editor,7']
+    (tmp_path / "log.csv").write_text("\n".join(lines))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        scanned = trace_scan(spark, str(tmp_path))
+    assert values(scanned, "event_seq", "object_name") == list(enumerate(names))

@@ -77,9 +77,12 @@ class CommitTable:
         self.partition_by = dict(partition_by or {})
         self.sort_by = sort_by
 
-    def append(self, rows: DataFrame, label: str = UNLABELLED) -> DataFrame:
-        """Add rows, and return them as they were written."""
-        written = self._write(rows, "append", label, self.live_commits())
+    def append(self, rows: DataFrame, label: str = UNLABELLED, *, deal: bool = True) -> DataFrame:
+        """Add rows, and return them as they were written.
+
+        Without `deal` they are not shuffled by subfolder: each task writes the rows that it has.
+        """
+        written = self._write(rows, "append", label, self.live_commits(), deal)
         self._tidy()
         return written
 
@@ -167,7 +170,9 @@ class CommitTable:
     def _merged(self, commits: Sequence[Commit]) -> DataFrame:
         return self.scan(commits)
 
-    def _write(self, rows: DataFrame, mode: str, label: str, kept: Sequence[Commit]) -> DataFrame:
+    def _write(
+        self, rows: DataFrame, mode: str, label: str, kept: Sequence[Commit], deal: bool = True
+    ) -> DataFrame:
         index = self._manifest_count()
         commit = Commit(self._state(index)[1] + 1, mode, label)
         listing = "/".join(one.folder for one in [*kept, commit])
@@ -175,7 +180,7 @@ class CommitTable:
         if label != UNLABELLED and not commit.tier:
             files.write_new(self.spark, f"{self.folder}/_labels/{label}/{commit.folder}", "")
         rows = rows.withColumns(self.partition_by).select(*self.columns)
-        if self.partition_by:
+        if self.partition_by and deal:
             # Unlike a repartition, this spreads a large partition over as many tasks as it needs.
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
@@ -239,20 +244,20 @@ class Archive(CommitTable):
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The rows whose id is not in the archive, once each. Reads `rows` twice."""
-        key = self.id_column
-        distinct = one_per(rows, key)
+        distinct = one_per(rows, self.id_column)
         if not self.live_commits():
             return distinct
-        days = rows.groupBy(self.partition_by["event_date"].alias("day")).agg(
-            F.min(key).alias("first"), F.max(key).alias("last")
-        )
-        first, last, dates = days.agg(F.min("first"), F.max("last"), F.collect_list("day")).first()
-        nearby = F.col("event_date").isin(dates) & F.col(key).between(first, last)
-        return distinct.join(self.read().where(nearby), key, "left_anti")
+        return distinct.join(self._ids_near(rows), self.id_column, "left_anti")
 
     def add(self, rows: DataFrame) -> DataFrame:
-        """Append the unseen rows and return them."""
-        return self.append(self.unseen(rows))
+        """Append the unseen rows and return them. Reads `rows` several times.
+
+        One shuffle into ranges of ids brings the repeats together and lays out the files.
+        """
+        key = self.id_column
+        if self.live_commits():
+            rows = rows.join(self._ids_near(rows), key, "left_anti")
+        return self.append(one_per(rows.repartitionByRange(key), key), deal=False)
 
     def admit(self, rows: DataFrame, label: str) -> DataFrame:
         """Like `add`, but a retry under the same label returns the same rows again."""
@@ -262,3 +267,13 @@ class Archive(CommitTable):
     def on(self, day: date) -> DataFrame:
         """The rows of one date, read from that date's folders only."""
         return self.read().where(F.col("event_date") == day)
+
+    def _ids_near(self, rows: DataFrame) -> DataFrame:
+        """The stored ids on the dates, and in the range of ids, of some rows."""
+        key = self.id_column
+        days = rows.groupBy(self.partition_by["event_date"].alias("day")).agg(
+            F.min(key).alias("first"), F.max(key).alias("last")
+        )
+        first, last, dates = days.agg(F.min("first"), F.max("last"), F.collect_list("day")).first()
+        nearby = F.col("event_date").isin(dates) & F.col(key).between(first, last)
+        return self.read().where(nearby).select(key)

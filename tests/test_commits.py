@@ -9,6 +9,7 @@ from schemaledger.sources import files
 from schemaledger.sources.commits import Archive, CommitTable
 from tests.builders import values
 from tests.faults import stopped_while_writing
+from tests.shuffles import shuffled_rows
 
 
 def events(spark, *ids: int):
@@ -41,6 +42,17 @@ def test_stopped_writes_and_torn_manifests_are_passed_over(spark, archive):
     assert values(archive.read(), "id") == [1, 3]
 
 
+def hourly_events(spark, start: int, end: int):
+    time = "TIMESTAMP_NTZ '2024-01-15' + id DIV 100 * INTERVAL 1 HOUR AS time"
+    return spark.range(start, end).selectExpr("id", time)
+
+
+def test_added_rows_are_shuffled_once(spark, archive):
+    rows = hourly_events(spark, 0, 5000).union(hourly_events(spark, 0, 100))
+    assert shuffled_rows(spark, lambda: archive.add(rows)) <= 5100
+    assert values(archive.read(), "id") == list(range(5000))
+
+
 def test_a_day_of_minutely_writes_leaves_few_commits_and_needs_no_listing(monkeypatch):
     stored = {}
     listing = Mock(return_value=[])

@@ -34,8 +34,11 @@ class ScriptStore(MergedTable):
         super().__init__(spark, f"{out}/scripts", schema, _bucket(), OBJECT_KEY)
 
     def upsert(self, scripted: DataFrame) -> DataFrame:
-        """Merge in the `scripted` rows of a capture, and return them as they were written."""
-        return self.merge(scripted.select("*", file_name()))
+        """Merge in the `scripted` rows of a capture, and return them as they were written.
+
+        Scripts and trails are long, so they are written by the tasks that put them together.
+        """
+        return self.append(scripted.select("*", file_name()), deal=False)
 
     def combine(self, rows: DataFrame) -> DataFrame:
         """Scripts show the catalog at the time of capture, so the last merge has the right one.
@@ -47,8 +50,10 @@ class ScriptStore(MergedTable):
         event = ["last_change_time", "last_event_seq"]
         history = F.struct(*event, "last_operation", "operation_text", "file_name")
         recency = F.struct(F.isnotnull("last_event_seq"), *event, -F.col("commit_no"))
+        # A commit has each key once, so aggregating before the shuffle would sort it for nothing.
         return (
-            rows.groupBy(*OBJECT_KEY, "db_bucket")
+            rows.repartition(*OBJECT_KEY)
+            .groupBy(*OBJECT_KEY, "db_bucket")
             .agg(
                 F.max_by(script, "commit_no").alias("script"),
                 F.max_by(history, recency).alias("history"),

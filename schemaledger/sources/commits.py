@@ -19,7 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schemaledger.distributed.ordered import one_per
+from schemaledger.distributed.scratch import LEAN_WRITES
 from schemaledger.functions.times import date_of
+from schemaledger.session import defaulting_to
 from schemaledger.sources import files
 from schemaledger.sources.schemas import column_names
 
@@ -186,7 +188,8 @@ class CommitTable:
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*self.partition_by).parquet(self.path(commit))
+        with defaulting_to(rows.sparkSession, LEAN_WRITES):
+            writer.partitionBy(*self.partition_by).parquet(self.path(commit))
         return self.scan([commit]).select(*self.columns)
 
 

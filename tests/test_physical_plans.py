@@ -6,10 +6,12 @@ import pytest
 
 from schemaledger import Fleet, capture
 from schemaledger.distributed import joins
+from schemaledger.distributed.scratch import materialize
 from schemaledger.jobs.ingest import TraceTable
 from schemaledger.jobs.script_store import ScriptStore
 from schemaledger.operators import details, events
 from tests.builders import SINCE, at, column, configured, values
+from tests.shuffles import shuffled_rows
 
 
 @pytest.fixture
@@ -77,6 +79,13 @@ def test_one_database_is_read_from_its_own_part_of_the_store(spark, plan_of, fle
     assert "EqualTo(db_id,2)" in plan
 
 
+def test_scripts_are_stored_without_a_shuffle_and_merged_in_one_sort(spark, plan_of, fleet, out):
+    store, scripted = ScriptStore(spark, out), materialize(capture(fleet, SINCE).scripted)
+    assert shuffled_rows(spark, lambda: [store.upsert(scripted), store.upsert(scripted)]) == 0
+    assert plan_of(store.scripts()).count("Sort [") == 1
+    assert store.scripts().count() == scripted.count() > 0
+
+
 def test_every_incremental_scan_skips_earlier_times_and_dates(spark, plan_of, fleet, out):
     def scans(rows) -> list[str]:
         return [line for line in plan_of(rows).splitlines() if "out/trace_events" in line]

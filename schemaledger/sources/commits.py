@@ -18,8 +18,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from schemaledger.distributed.joins import without_keys
 from schemaledger.distributed.ordered import one_per
-from schemaledger.distributed.scratch import LEAN_WRITES
+from schemaledger.distributed.scratch import LEAN_WRITES, materialize_counted
 from schemaledger.functions.times import date_of
 from schemaledger.session import defaulting_to
 from schemaledger.sources import files
@@ -259,7 +260,7 @@ class Archive(CommitTable):
         """
         key = self.id_column
         if self.live_commits():
-            rows = rows.join(self._ids_near(rows), key, "left_anti")
+            rows = without_keys(rows, *materialize_counted(self._ids_near(rows)))
         return self.append(one_per(rows.repartitionByRange(key), key), deal=False)
 
     def admit(self, rows: DataFrame, label: str) -> DataFrame:

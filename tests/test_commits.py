@@ -53,6 +53,13 @@ def test_added_rows_are_shuffled_once(spark, archive):
     assert values(archive.read(), "id") == list(range(5000))
 
 
+def test_a_later_delivery_is_not_shuffled_to_meet_the_stored_ids(spark, spread_out, out):
+    archive = Archive(spark, out, "id bigint, time timestamp_ntz", "id", "time")
+    archive.add(hourly_events(spark, 0, 1050))
+    assert shuffled_rows(spark, lambda: archive.add(hourly_events(spark, 1000, 6000))) < 5500
+    assert values(archive.read(), "id") == list(range(6000))
+
+
 def test_a_day_of_minutely_writes_leaves_few_commits_and_needs_no_listing(monkeypatch):
     stored = {}
     listing = Mock(return_value=[])

@@ -12,6 +12,7 @@ from schemaledger.functions.times import timestamp
 from schemaledger.jobs.run_log import RunLog, SourceSettings
 from schemaledger.jobs.script_store import ScriptStore
 from schemaledger.operators import runs
+from schemaledger.operators.capture import RenderedCatalog
 from schemaledger.operators.polling import FleetPoll
 from schemaledger.sources.commits import UNLABELLED, CommitTable
 from schemaledger.sources.fleet import Fleet, InputError
@@ -24,13 +25,17 @@ _OUTCOMES = """
 _LABEL = "poll-%Y%m%dT%H%M%S%f"
 
 
-def poll_cycle(fleet: Fleet, now: datetime, out: str) -> DataFrame:
+def poll_cycle(
+    fleet: Fleet, now: datetime, out: str, rendered: RenderedCatalog | None = None
+) -> DataFrame:
     """Poll every enabled source at `now` and return each one's outcome.
 
     The order of the writes makes a stop harmless. Scripts are stored first, and storing them twice
     changes nothing. The outcomes are written next, under the cycle's time; the log and the
     settings are derived from them, so running the cycle again completes it without polling again.
     Checkpoints move last. A cycle that was left incomplete is completed before anything else.
+
+    Cycles over one catalog snapshot can share it as `rendered`, which spares each the rendering.
     """
     spark, label = fleet.settings.sparkSession, now.strftime(_LABEL)
     polls = _outcome_table(fleet, out)
@@ -41,7 +46,7 @@ def poll_cycle(fleet: Fleet, now: datetime, out: str) -> DataFrame:
         started = time.monotonic()
         settings = SourceSettings(fleet.settings, out).current()
         poll = FleetPoll(fleet.with_tables(source_settings=settings), now)
-        stored = ScriptStore(spark, out).upsert(poll.scripts())
+        stored = ScriptStore(spark, out).upsert(poll.scripts(rendered))
         # The sources are polled together, so each is charged the time of the whole capture.
         time_use = F.lit(round((time.monotonic() - started) * 1000))
         outcomes = polls.append(poll.outcomes(stored).withColumn("time_use", time_use), label)
@@ -49,9 +54,11 @@ def poll_cycle(fleet: Fleet, now: datetime, out: str) -> DataFrame:
     return outcomes
 
 
-def poll_round(fleet: Fleet, now: datetime, out: str) -> DataFrame:
+def poll_round(
+    fleet: Fleet, now: datetime, out: str, rendered: RenderedCatalog | None = None
+) -> DataFrame:
     """A `poll_cycle`, with where each source started and how many scripts its database now has."""
-    outcomes = poll_cycle(fleet, now, out)
+    outcomes = poll_cycle(fleet, now, out, rendered)
     stored = ScriptStore(outcomes.sparkSession, out).scripts().groupBy("db_id").count()
     return lookup(outcomes, stored, ["db_id"]).select(
         "source_name",

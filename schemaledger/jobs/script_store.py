@@ -7,6 +7,7 @@ from schemaledger.distributed.joins import lookup
 from schemaledger.distributed.scratch import materialize
 from schemaledger.functions.names import file_name
 from schemaledger.model import OBJECT_KEY
+from schemaledger.session import SORTED_GROUPS, defaulting_to
 from schemaledger.sources.commits import CommitTable, MergedTable
 
 # Scripts lie in this many subfolders, sorted by database. Stored tables depend on the number.
@@ -38,7 +39,8 @@ class ScriptStore(MergedTable):
 
         Scripts and trails are long, so they are written by the tasks that put them together.
         """
-        return self.append(scripted.select("*", file_name()), deal=False)
+        with defaulting_to(scripted.sparkSession, SORTED_GROUPS):
+            return self.append(scripted.select("*", file_name()), deal=False)
 
     def combine(self, rows: DataFrame) -> DataFrame:
         """Scripts show the catalog at the time of capture, so the last merge has the right one.

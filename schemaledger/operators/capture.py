@@ -7,12 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schemaledger.distributed.joins import has_few_rows, lookup
-from schemaledger.distributed.scratch import materialize_counted
+from schemaledger.distributed.joins import has_few_rows, lookup, roughly_in
+from schemaledger.distributed.scratch import materialize, materialize_counted
 from schemaledger.functions.formats import LF
 from schemaledger.functions.names import without_spaces
-from schemaledger.model import TABLE
+from schemaledger.model import OBJECT_ID, TABLE
 from schemaledger.operators import catalog, changes, events, scripts
+from schemaledger.session import SORTED_GROUPS, defaulting_to
 from schemaledger.sources.fleet import Fleet
 
 
@@ -56,6 +57,25 @@ class Capture:
         return events.unnamed_events(self.fleet)
 
 
+@dataclass(frozen=True)
+class RenderedCatalog:
+    """The names and script bodies of a catalog snapshot, worked out once for several captures.
+
+    It holds for as long as the catalog and the list of databases stay as they are.
+    """
+
+    baseline: DataFrame
+    bodies: DataFrame
+
+    @classmethod
+    def of(cls, fleet: Fleet) -> "RenderedCatalog":
+        """Render the fleet's catalog into scratch tables; stored module texts are not copied."""
+        bodies, is_table = scripts.script_bodies(fleet), F.col("is_table")
+        tables = materialize(bodies.where(is_table))
+        baseline = materialize(catalog.baseline_objects(fleet))
+        return cls(baseline, bodies.where(~is_table).union(tables))
+
+
 def capture(
     fleet: Fleet,
     since: datetime | None = None,
@@ -87,25 +107,51 @@ def capture_events(fleet: Fleet, ddl_events: DataFrame, newline: str = LF) -> Ca
     return script_objects(fleet, objects, newline)
 
 
-def capture_each(fleet: Fleet, checkpoints: DataFrame, ddl_events: DataFrame) -> Capture:
-    """Capture what the events touch, and every object of each database whose `since` is null."""
+def capture_each(
+    fleet: Fleet,
+    checkpoints: DataFrame,
+    ddl_events: DataFrame,
+    rendered: RenderedCatalog | None = None,
+) -> Capture:
+    """Capture what the events touch, and every object of each database whose `since` is null.
+
+    Unless the fleet's catalog is given as `rendered`, the part that is needed is rendered here.
+    """
     starts = checkpoints.select("db_id", "since")
-    # Of a database that is not reloaded only the tables matter, which are scripted by name.
-    needed = lookup(fleet.objects, starts, ["db_id"], "inner").where(
-        F.isnull("since") | (F.col("object_type") == TABLE)
-    )
-    baseline = catalog.baseline_objects(fleet.with_tables(catalog_objects=needed.drop("since")))
-    known = changes.initial_snapshot(changes.roll_up_with_trail(ddl_events), baseline)
-    captured = lookup(known, starts, ["db_id"]).where("last_event_seq IS NOT NULL OR since IS NULL")
-    return script_objects(fleet, captured.drop("since"))
+
+    def needed(objects: DataFrame) -> DataFrame:
+        # Of a database that is not reloaded only the tables matter, which are scripted by name.
+        matters = F.isnull("since") | (F.col("object_type") == TABLE)
+        return lookup(objects, starts, ["db_id"], "inner").where(matters).drop("since")
+
+    def captured(baseline: DataFrame) -> DataFrame:
+        known = changes.initial_snapshot(changes.roll_up_with_trail(ddl_events), baseline)
+        is_captured = F.isnotnull("last_event_seq") | F.isnull("since")
+        return lookup(known, starts, ["db_id"]).where(is_captured).drop("since")
+
+    if rendered is None:
+        narrowed = fleet.with_tables(catalog_objects=needed(fleet.objects))
+        return script_objects(fleet, captured(catalog.baseline_objects(narrowed)))
+    objects, bodies = captured(needed(rendered.baseline)), rendered.bodies
+    if not starts.dropna(subset="since").isEmpty():
+        objects, ids, object_count = _with_script_ids(objects)
+        bodies = roughly_in(bodies, OBJECT_ID, ids, object_count)
+    return Capture(fleet, objects, scripts.with_scripts(objects, bodies))
 
 
 def script_objects(fleet: Fleet, objects: DataFrame, newline: str = LF) -> Capture:
     """Script some of the fleet's objects; a large catalog is first narrowed to what they need."""
     needed = fleet
     if not (has_few_rows(fleet.columns) and has_few_rows(fleet.objects)):
-        objects, object_count = materialize_counted(objects)
-        ids = objects.select("db_id", scripts.script_id().alias("object_id")).dropna()
+        objects, ids, object_count = _with_script_ids(objects)
         needed = catalog.narrowed_to(fleet, ids, object_count)
     bodies = scripts.script_bodies(needed, newline)
     return Capture(fleet, objects, scripts.with_scripts(objects, bodies, newline))
+
+
+def _with_script_ids(objects: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """The objects as a scratch table, the catalog ids they are scripted from, and their number."""
+    with defaulting_to(objects.sparkSession, SORTED_GROUPS):
+        objects, object_count = materialize_counted(objects)
+    ids = objects.select("db_id", scripts.script_id().alias("object_id")).dropna()
+    return objects, ids, object_count

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from schemaledger.distributed.hot_keys import hot_key_hashes
 from schemaledger.distributed.ordered import count_before, one_per, with_running
 from schemaledger.distributed.scratch import materialize
 from schemaledger.functions.aggregates import ordered_list
@@ -14,6 +15,17 @@ from schemaledger.functions.times import HOUR, closing_midnight, ticks, timestam
 from schemaledger.model import EVENT_ORDER, IDLE_LOOKBACK, NEVER, OBJECT_KEY
 from schemaledger.operators.events import audit_line, traced_databases
 
+# The columns of an event that `roll_up_with_trail` reads.
+TRAIL_INPUT = [
+    *OBJECT_KEY,
+    *EVENT_ORDER,
+    "db_name",
+    "object_name",
+    "object_id",
+    "operation",
+    "server_name",
+    "login_name",
+]
 _LAST_EVENT = {
     "change_time": "last_change_time",
     "event_seq": "last_event_seq",
@@ -77,8 +89,24 @@ def roll_up_with_trail(events: DataFrame, by: Sequence[str] = OBJECT_KEY) -> Dat
     """`roll_up` plus `operation_text`, the object's whole audit trail, and its two counts.
 
     The events of a busy object are sorted and rendered hour by hour in many tasks; only the
-    finished pieces of text meet in the one value that has to hold them.
+    finished pieces of text meet in the one value that has to hold them. All other events are
+    shuffled once, before they become text. Finds the busy objects now, and reads `events` again.
     """
+    hot_hashes = hot_key_hashes(events, by)
+    if not hot_hashes:
+        return _trails_at_once(events, by)
+    is_busy = F.xxhash64(*by).isin(hot_hashes)
+    ordinary = _trails_at_once(events.where(~is_busy), by)
+    return ordinary.unionByName(_trails_from_hours(events.where(is_busy), by))
+
+
+def _trails_at_once(events: DataFrame, by: Sequence[str]) -> DataFrame:
+    trails = _trail_pieces(events.repartition(*by).sortWithinPartitions(*by), by)
+    text = F.when(F.col("line_count") > 0, F.col("operation_text"))
+    return trails.withColumn("operation_text", text).withColumnsRenamed(_LAST_EVENT)
+
+
+def _trails_from_hours(events: DataFrame, by: Sequence[str]) -> DataFrame:
     trail = F.array_join(ordered_list("operation_text", EVENT_ORDER), "")
     return roll_up(
         hourly_trails(events, by),

@@ -161,7 +161,7 @@ def traced_after_each(fleet: Fleet, checkpoints: DataFrame) -> Fleet:
 
     `checkpoints` is a table with one row per database; other databases give nothing. Databases with
     a checkpoint are scanned from the earliest of them on. Only those without one, if there are any,
-    are scanned in full.
+    are scanned in full; if they are too many to name, that one scan serves all databases.
     """
     has_history = F.coalesce(F.col("since") > timestamp(NEVER), F.lit(False))
     continuing, starting = checkpoints.where(has_history), checkpoints.where(~has_history)
@@ -169,7 +169,7 @@ def traced_after_each(fleet: Fleet, checkpoints: DataFrame) -> Fleet:
     scans = [(traced_after(fleet, earliest).trace, continuing)]
     db_ids = starting.select("db_id").dropna().take(_MAX_LISTED_DATABASES + 1)
     if len(db_ids) > _MAX_LISTED_DATABASES:
-        scans.append((fleet.trace, starting))
+        scans = [(fleet.trace, checkpoints)]
     elif db_ids:
         listed = ", ".join(str(db_id) for (db_id,) in db_ids)
         scans.append((fleet.trace.where(f"db_id IN ({listed})"), starting))

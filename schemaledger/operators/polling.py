@@ -1,7 +1,8 @@
 """Polling every source of the fleet at once, each from its own checkpoint.
 
 Sources can share a database. Its events are still read and its objects scripted only once, from
-the earliest of their checkpoints, and each source's share is then read off a running total.
+the earliest of their checkpoints, and each source's share is then read off a running total. That
+takes single objects only where the sources are staggered, that is, start at different times.
 """
 
 from datetime import datetime
@@ -9,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schemaledger.distributed.joins import lookup
+from schemaledger.distributed.joins import lookup, sized_lookup
 from schemaledger.distributed.ordered import (
     max_before,
     min_before,
@@ -17,12 +18,12 @@ from schemaledger.distributed.ordered import (
     with_later_facts,
     with_running,
 )
-from schemaledger.distributed.scratch import materialize
+from schemaledger.distributed.scratch import materialize, materialize_with
 from schemaledger.functions.formats import MODULE_SCRIPT, render
 from schemaledger.functions.times import MICROSECOND, ticks, timestamp
 from schemaledger.model import OBJECT_ID, OBJECT_KEY, TABLE
 from schemaledger.operators import changes, runs
-from schemaledger.operators.capture import capture_each
+from schemaledger.operators.capture import RenderedCatalog, capture_each
 from schemaledger.operators.events import delivered_events, traced_after_each, without_repeats
 from schemaledger.sources.fleet import Fleet
 
@@ -58,10 +59,14 @@ class FleetPoll:
         self.fleet = fleet
         self.now = now
         self.sources = materialize(self._plan())
-        earliest = F.when(F.max("is_first_run") == 0, F.min("since")).alias("since")
-        polled = self.sources.where("is_success")
-        self._databases = materialize(polled.groupBy("db_id").agg(earliest))
-        self._events = materialize(delivered_events(traced_after_each(fleet, self._databases)))
+        earliest = F.when(F.max("is_first_run") == 0, F.min("since"))
+        is_staggered = (~earliest.eqNullSafe(F.max("since"))).alias("is_staggered")
+        polled = self.sources.where("is_success").groupBy("db_id")
+        self._databases, self._staggered_count = materialize_with(
+            polled.agg(earliest.alias("since"), is_staggered), F.count_if("is_staggered")
+        )
+        events = delivered_events(traced_after_each(fleet, self._databases))
+        self._events = materialize(events.select(*changes.TRAIL_INPUT))
 
     def _plan(self) -> DataFrame:
         """The enabled sources with `since`, null for a full reload, and why a poll must fail."""
@@ -86,21 +91,21 @@ class FleetPoll:
             error.alias("error_desc"),
         )
 
-    def scripts(self) -> DataFrame:
+    def scripts(self, rendered: RenderedCatalog | None = None) -> DataFrame:
         """Every object that at least one source captures, with its trail and script."""
-        return capture_each(self.fleet, self._databases, self._events).scripted
+        return capture_each(self.fleet, self._databases, self._events, rendered).scripted
 
     def outcomes(self, scripts: DataFrame) -> DataFrame:
         """What each source captured of `scripts`, and the checkpoint it moves to."""
-        facts = self._script_facts(scripts).unionByName(
-            self._definition_facts(), allowMissingColumns=True
-        )
+        facts = self._script_facts(scripts)
+        if self._staggered_count:
+            facts = facts.unionByName(self._definition_facts(), allowMissingColumns=True)
         totals = with_later_facts(
             self.sources.withColumnRenamed("since", "time"),
             facts,
             ["db_id"],
             "time",
-            update_count=sum_before(F.isnotnull("captured_change").cast("int")),
+            update_count=sum_before("objects"),
             script_chars=sum_before("chars"),
             latest_change=max_before("captured_change"),
         )
@@ -113,32 +118,43 @@ class FleetPoll:
             {name: F.when(succeeded, new).otherwise(F.col(name)) for name, new in advanced.items()}
         ).drop("time", "latest_change")
 
-    @staticmethod
-    def _script_facts(scripts: DataFrame) -> DataFrame:
-        """Each object at its last event, with the characters that every source would see of it.
+    def _staggered(self, rows: DataFrame, how: str) -> DataFrame:
+        """Join rows with the databases whose sources are staggered."""
+        staggered = self._databases.where("is_staggered").drop("since")
+        return sized_lookup(rows, staggered, self._staggered_count, ["db_id"], how)
 
-        An untouched object has no time, so only a full reload counts it.
+    def _script_facts(self, scripts: DataFrame) -> DataFrame:
+        """The objects by their last event, with the characters that every source would see of them.
+
+        An untouched object has no time, so only a full reload counts it. Sources that are not
+        staggered all see everything, so their database is one fact.
         """
-        is_changed = F.isnotnull("last_event_seq")
+        is_changed, is_staggered = F.isnotnull("last_event_seq"), F.isnotnull("is_staggered")
         header = render(MODULE_SCRIPT, body=F.lit(""))
         is_changed_module = is_changed & (F.col("object_type") != TABLE)
-        text = F.when(is_changed_module, header).otherwise(F.col("source_code"))
-        return scripts.select(
-            "db_id",
-            "object_id",
-            F.when(is_changed, F.col("last_change_time")).alias("time"),
-            F.col("last_change_time").alias("captured_change"),
-            F.length(text).alias("chars"),
+        text = F.when(is_staggered & is_changed_module, header).otherwise(F.col("source_code"))
+        time = F.when(is_changed, F.col("last_change_time"))
+        return (
+            self._staggered(scripts, "left")
+            .groupBy("db_id", F.when(is_staggered, time).alias("step"))
+            .agg(
+                F.max(time).alias("time"),
+                F.count("*").alias("objects"),
+                F.max("last_change_time").alias("captured_change"),
+                F.sum(F.length(text)).alias("chars"),
+            )
+            .drop("step")
         )
 
     def _definition_facts(self) -> DataFrame:
-        """How the length of module text changes as the checkpoint moves back in time.
+        """How the length of module text changes as a staggered checkpoint moves back in time.
 
         A module is scripted from the greatest id among its captured events. Each time a greater
         id comes into view, its text is added and that of the greatest id so far is taken away.
         """
         ids = (
-            self._events.where((F.col("object_type") != TABLE) & F.isnotnull("object_id"))
+            self._staggered(self._events, "left_semi")
+            .where((F.col("object_type") != TABLE) & F.isnotnull("object_id"))
             .groupBy(*OBJECT_KEY, "object_id")
             .agg(F.max("change_time").alias("time"))
             .withColumn("age", -ticks("time", MICROSECOND))
@@ -149,7 +165,8 @@ class FleetPoll:
         signed = takeovers.selectExpr(
             "db_id", "time", "stack(2, object_id, 1, replaced, -1) AS (object_id, sign)"
         )
-        lengths = self.fleet.modules.selectExpr(*OBJECT_ID, "length(definition) AS chars")
+        modules = self._staggered(self.fleet.modules, "left_semi")
+        lengths = modules.selectExpr(*OBJECT_ID, "length(definition) AS chars")
         return signed.join(lengths, OBJECT_ID).selectExpr(
             *OBJECT_ID, "time", "sign * chars AS chars"
         )

@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 GROUP_LIMIT_SETTING = "spark.schemaledger.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 100_000
+# Has rows that are already dealt and sorted by group aggregated in one pass, without more sorts.
+SORTED_GROUPS = {"spark.sql.execution.replaceHashWithSortAgg": "true"}
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",

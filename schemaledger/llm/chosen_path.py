@@ -39,7 +39,7 @@ _TOKENS = 64
 _SKETCH_BYTES = 128
 _SLICE_BYTES = 2**20
 _PLANNED_DEPTH = 8
-# Splitting hardly thins out a bucket whose mean similarity is this share of the threshold.
+# Splitting hardly thins out a bucket if its largest children hold this share of its rows in all.
 _DENSE = 0.9
 _SIGNATURES = (
     f"doc {DOC_TYPE}, digest binary, n_shingles long, tokens binary, sketch binary, bits long"
@@ -231,14 +231,17 @@ def _children(members: DataFrame, join: Join) -> DataFrame:
 def _dense(members: DataFrame, join: Join) -> DataFrame:
     """The `path` of each dense bucket, and the number of `blocks` to cut it into.
 
-    If a share p of the members have a bit set, (2p - 1)² estimates their mean similarity.
+    If a share p of the members have a bit set, (2p - 1)² estimates their mean similarity s. That is
+    the chance that two of them stay together, so a child holds a share of up to √s, and does so in
+    each of the 1 / threshold branches. Where that leaves about as many rows as before, every level
+    copies the whole group again, and the levels and the runs that they call for grow with its size.
     """
     estimates = " + ".join(f"pow(2 * avg(getbit(bits, {n})) - 1, 2)" for n in range(_TOKENS))
     buckets = members.groupBy("path").agg(
         F.expr(f"({estimates}) / {_TOKENS}").alias("similarity"),
         _blocks_for("count(*)", "sum(n_shingles)", join).alias("blocks"),
     )
-    return buckets.where(F.col("similarity") >= _DENSE * join.threshold).drop("similarity")
+    return buckets.where(F.sqrt("similarity") >= _DENSE * join.threshold).drop("similarity")
 
 
 def _blocks_for(n_sets: str, n_shingles: str, join: Join) -> Column:

@@ -80,6 +80,27 @@ def test_a_large_group_of_near_copies_takes_linear_work(make_docs, monkeypatch):
     assert sum(tiled_rows) < 5 * size
 
 
+def test_texts_from_one_template_are_not_split_level_after_level(make_docs, monkeypatch):
+    rng = random.Random(6)
+    template, size = words(rng, 200), 1500
+    texts = [" ".join([*template, *(f"own{n}x{k}" for k in range(50))]) for n in range(size)]
+    copied = range(0, size, 100)
+    rows = [*enumerate(texts), *((size + n, f"{texts[n]} more") for n in copied)]
+    split_rows, children = [], chosen_path._children
+
+    def counted(*arguments):
+        split = children(*arguments)
+        split_rows.append(split.count())
+        # The first level alone puts each text in one or two buckets for each run.
+        assert sum(split_rows) <= 2 * runs_needed(Join(), chosen_path._PLANNED_DEPTH) * len(rows)
+        return split
+
+    monkeypatch.setattr(chosen_path, "_children", counted)
+    expected = bag((n, n % size, int(n % size in copied)) for n, _ in rows)
+    assert bag(similarity_classes(make_docs(rows)).collect()) == expected
+    assert split_rows
+
+
 def test_sets_of_unlike_sizes_are_sent_to_no_tile(make_docs, monkeypatch):
     original = words(random.Random(5), 400)
     rows = [(size, " ".join(original[:size])) for size in (100, 200, 400)]
